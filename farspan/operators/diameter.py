@@ -56,7 +56,7 @@ def diameter_k_center(points: DataFrame, sizes: Sequence[int]) -> DataFrame:
         F.col("n_points").alias("n_centers"),
         diameter,
         radius,
-        F.least(2 * diameter, diameter + 2 * radius).alias("upper_bound"),
+        F.least(F.when(F.col("k") > 1, 2 * diameter), diameter + 2 * radius).alias("upper_bound"),
     )
 
 

@@ -4,6 +4,7 @@ A selection has the columns ``rnk``, the order of choice from 0, ``id`` and ``v`
 """
 
 from collections.abc import Sequence
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -97,27 +98,35 @@ def diversity_any_split(points: DataFrame, k: int, n_parts: int) -> DataFrame:
     return greedy_diverse_subset(locations, k, at_most=k * n_parts)
 
 
-def diversity_sweep(points: DataFrame, sizes: Sequence[int], bucket_counts: Sequence[int]) -> DataFrame:
+def diversity_sweep(
+    points: DataFrame, sizes: Sequence[int], bucket_counts: Sequence[int]
+) -> DataFrame:
     """Score ``diversity_maximize`` for each ``k`` and ``n_buckets``: ``n_coreset`` and ``avg_dist``.
 
     The coreset for a smaller k is the beginning of that for the largest, so each bucket is
     traversed only once.
     """
     require_positive(k=min(sizes), n_buckets=min(bucket_counts))
-    each_split = F.explode(F.lit(sorted(set(bucket_counts))).cast("array<bigint>"))
-    splits = points.withColumn("n_buckets", each_split).withColumn("bucket", F.pmod("id", "n_buckets"))
-    centers = checkpointed(k_center_per_group(splits, ["n_buckets", "bucket"], max(sizes)))
-
-    coresets, selections = [], []
-    for k in sorted(set(sizes)):
-        coreset = centers.where(F.col("rnk") < k)
-        chosen = diverse_subset_per_group(coreset, ["n_buckets"], k)
-        coresets.append(coreset.withColumn("k", F.lit(k).cast("bigint")))
-        selections.append(chosen.withColumn("k", F.lit(k).cast("bigint")))
+    sizes, bucket_counts = sorted(set(sizes)), sorted(set(bucket_counts))
+    splits = points.withColumn("n_buckets", F.explode(F.lit(bucket_counts)))
+    buckets = splits.withColumn("bucket", F.pmod("id", "n_buckets"))
+    centers = checkpointed(k_center_per_group(buckets, ["n_buckets", "bucket"], sizes[-1]))
+
     setting = ["k", "n_buckets"]
+    coresets = [centers.where(F.col("rnk") < k).withColumn("k", F.lit(k)) for k in sizes]
+    selections = [
+        diverse_subset_per_group(coreset, setting, k, at_most=k * bucket_counts[-1])
+        for k, coreset in zip(sizes, coresets)
+    ]
     n_coreset = union_all(coresets).groupBy(*setting).agg(F.count("*").alias("n_coreset"))
-    scores = pair_statistics(union_all(selections), setting, at_most=max(sizes))
-    return n_coreset.join(scores.select(*setting, "avg_dist"), setting)
+    scores = pair_statistics(union_all(selections), setting, at_most=sizes[-1])
+    grid = list(product(sizes, bucket_counts))
+    return (
+        local_frame(points.sparkSession, grid, "k bigint, n_buckets bigint")
+        .join(n_coreset, setting, "left")
+        .join(scores.select(*setting, "avg_dist"), setting, "left")
+        .fillna({"n_coreset": 0})
+    )
 
 
 def compare_diversity_methods(points: DataFrame, k: int, n_buckets: int) -> DataFrame:
@@ -129,7 +138,10 @@ def compare_diversity_methods(points: DataFrame, k: int, n_buckets: int) -> Data
     }
     named = [df.select(F.lit(name).alias("method"), "id", "v") for name, df in selections.items()]
     scores = pair_statistics(union_all(named), ["method"], at_most=k)
-    return scores.select("method", F.col("n_points").alias("n_chosen"), "avg_dist", "min_dist")
+    methods = local_frame(points.sparkSession, [[name] for name in selections], "method string")
+    return methods.join(scores, "method", "left").select(
+        "method", F.coalesce("n_points", F.lit(0)).alias("n_chosen"), "avg_dist", "min_dist"
+    )
 
 
 def refine_by_swaps(points: DataFrame, selection: DataFrame, min_gain: float = 1e-4) -> DataFrame:

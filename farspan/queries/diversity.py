@@ -70,20 +70,22 @@ def diversity_parameter_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return diversity.diversity_sweep(inputs.features(spark, folder), [4, 10, 20], [1, 4, 16, 64])
 
 
-def _sweep_selection(k: int) -> str:
-    return sql.matching(f"chosen{k}", f"FROM coresets WHERE g[1] = {k}", k)
+def _sweep_scores(k: int) -> str:
+    return f"""{sql.matching(f"chosen{k}", f"FROM coresets WHERE rnk < {k}", k)},
+{sql.spread(f"spread{k}", f"FROM chosen{k}")},
+scores{k} AS (
+  SELECT {k}::BIGINT AS k, n AS n_buckets,
+         (SELECT count(*) FROM coresets WHERE g = n AND rnk < {k}) AS n_coreset, avg_dist
+  FROM splits LEFT JOIN spread{k} ON g = n)"""
 
 
 DIVERSITY_PARAMETER_SWEEP_SQL = f"""
 WITH RECURSIVE {sql.FEATURES},
 splits AS (SELECT unnest([1, 4, 16, 64])::BIGINT AS n),
-settings AS (SELECT [k, n] AS g FROM splits, (SELECT unnest([4, 10, 20]) AS k)),
 {sql.traversal("centers", "SELECT [n, (id % n + n) % n] AS g, id, v FROM points, splits", 20)},
-coresets AS (SELECT s.g, id, v FROM settings s JOIN centers c ON c.g[1] = s.g[2] AND rnk < s.g[1]),
-{_sweep_selection(4)}, {_sweep_selection(10)}, {_sweep_selection(20)},
-{sql.spread("scores", "FROM chosen4 UNION ALL FROM chosen10 UNION ALL FROM chosen20")}
-SELECT g[1] AS k, g[2] AS n_buckets, count(id) AS n_coreset, any_value(avg_dist) AS avg_dist
-FROM settings LEFT JOIN coresets USING (g) LEFT JOIN scores USING (g) GROUP BY g"""
+coresets AS (SELECT g[1] AS g, rnk, id, v FROM centers),
+{_sweep_scores(4)}, {_sweep_scores(10)}, {_sweep_scores(20)}
+FROM scores4 UNION ALL FROM scores10 UNION ALL FROM scores20"""
 
 
 def diversity_method_comparison(spark: SparkSession, folder: str) -> DataFrame:

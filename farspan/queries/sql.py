@@ -96,14 +96,24 @@ def traversal(name: str, source: str, k: int | None, radius: float = 0.0, gap: s
 
 
 def greedy_pairs(name: str, source: str, n_pairs: int, owner: str = "id") -> str:
-    """``name(g, rnk, id, v)``: the ends of each group's farthest pairs of unused owners, in order."""
+    """``name(g, rnk, id, v)``: the ends of each group's farthest pairs of unused owners, in order.
+
+    Fewer than ``2 * n_pairs`` points are ever in use, so a pair with that many longer rivals is out.
+    """
+    rivals = "g, id_a" if owner == "id" else "g, owner_a, owner_b"
     return f"""
 {name}_points AS MATERIALIZED ({source}),
-{name}_pairs AS MATERIALIZED (
+{name}_all AS MATERIALIZED (
   SELECT a.g, a.id AS id_a, b.id AS id_b, a.{owner} AS owner_a, b.{owner} AS owner_b,
-         row_number() OVER (ORDER BY list_distance(a.v, b.v) DESC, a.id, b.id) AS place
+         list_distance(a.v, b.v) AS dist
   FROM {name}_points a JOIN {name}_points b
     ON a.g = b.g AND a.id < b.id AND a.{owner} <> b.{owner}),
+{name}_pairs AS MATERIALIZED (
+  SELECT *, row_number() OVER (ORDER BY dist DESC, id_a, id_b) AS place
+  FROM {name}_all
+  JOIN (SELECT {rivals}, list_min(max(dist, {2 * n_pairs})) AS low FROM {name}_all GROUP BY ALL)
+    USING ({rivals})
+  WHERE dist >= low),
 {name}_walk(g, step, place, used) AS (
   SELECT g, 0::BIGINT, place, [owner_a, owner_b]
   FROM (SELECT min(place) AS place FROM {name}_pairs GROUP BY g) JOIN {name}_pairs USING (place)
