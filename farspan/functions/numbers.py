@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from farspan.functions.geometry import all_finite
 
-# Anything but the characters of decimal numbers, spaces and commas. Without this test Spark's
-# cast would also read hexadecimal numbers, type suffixes, control characters, NaN and Infinity.
-_FOREIGN_CHARACTER = r"[^0-9eE+\-., ]"
+# The characters of decimal numbers, spaces and commas. Without this test Spark's cast would also
+# read hexadecimal numbers, type suffixes, control characters, NaN and Infinity.
+_DECIMAL_TEXT = r"\A[0-9.,\- +eE]*+\z"
 
 
 def parse_numbers(line: Column) -> Column:
     """The fields of a line as doubles. Unreadable input gives a null array or null elements."""
     fields = F.split(F.rtrim(line, F.lit(",")), ",")
-    return F.when(~line.rlike(_FOREIGN_CHARACTER), fields.try_cast("array<double>"))
+    return F.when(line.rlike(_DECIMAL_TEXT), fields.try_cast("array<double>"))
 
 
 def line_defect(line: Column, numbers: Column, dim: int) -> Column:

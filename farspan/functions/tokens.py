@@ -28,9 +28,12 @@ def tokens(text: Column) -> Column:
 def records(text: Column) -> Column:
     """A text cut in front of each id, so that every piece holds one id and the labels after it.
 
-    The first piece has no id if the text begins with a label.
+    The first piece has no id if the text begins with a label, and is null if it has no tokens.
     """
-    return F.split(_without_trailing_spaces(text), _SPACE_BEFORE_ID)
+    # `split` compiles its pattern for every row and `rlike` only once, and most texts are one piece.
+    trimmed = _without_trailing_spaces(text)
+    pieces = F.when(text.rlike(_SPACE_BEFORE_ID), F.split(trimmed, _SPACE_BEFORE_ID))
+    return pieces.otherwise(F.array(trimmed))
 
 
 def id_tokens(text: Column) -> Column:

@@ -47,5 +47,5 @@ def run_class_count(spark: SparkSession, source: str, target: str, n_parts: int)
 def check_counts_agree(first: DataFrame, second: DataFrame) -> None:
     """Raise ``RuntimeError`` unless two tables of partial counts add up to the same counts."""
     signed = first.select("label", "n").union(second.select("label", -F.col("n")))
-    if differing := sum_counts(signed).where(F.col("n") != 0).first():
+    if differing := sum_counts(signed).where(F.col("n") != 0).orderBy("label").first():
         raise RuntimeError(f"the counts of {differing.label!r} differ by {differing.n}")

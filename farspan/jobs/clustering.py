@@ -21,7 +21,7 @@ def resume_k_center(points: DataFrame, path: str, k: int, save_every: int = 16)
     require_positive(k=k, save_every=save_every)
     current = latest_snapshot(points.sparkSession, path)
     while True:
-        saved = current.table("centers") if current.schemas else None
+        saved = current.table("centers") if current.exists else None
         last = None if saved is None else saved.orderBy(F.desc("rnk")).first()
         n_saved = last.rnk + 1 if last else 0
         if saved is not None and (not last or n_saved >= k or last.radius == 0):

@@ -5,19 +5,18 @@ next one, which it returns. A run that stops halfway leaves the last snapshot as
 same input can simply be offered again.
 """
 
-import datetime
-from bisect import bisect_right
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farspan.operators.diversity import diverse_subset_per_group
-from farspan.operators.hull import convex_hull, planar_diameter
+from farspan.operators.hull import outline_points, outlines
 from farspan.operators.pairs import pair_statistics
 from farspan.operators.parsing import class_tokens
 from farspan.operators.traversal import k_center_per_group
-from farspan.plans.arrow import local_frame
-from farspan.plans.cluster import checkpointed
+from farspan.plans.broadcast import side_table
+from farspan.plans.cluster import cached, checkpointed
 from farspan.sources.snapshots import Snapshot, latest_snapshot, next_snapshot
 
 
@@ -29,17 +28,22 @@ def merge_class_counts(lines: DataFrame, path: str) -> Snapshot:
     ``files`` lists what has been counted.
     """
     current = latest_snapshot(lines.sparkSession, path)
-    if current.schemas:
-        lines = lines.join(current.table("files"), "file_name", "anti")
-        if lines.isEmpty():
+    new_files = lines.select("file_name").distinct()
+    if current.exists:
+        new_files = side_table(new_files.join(current.table("files"), "file_name", "anti"))
+        if new_files is None:
             return current
-    added = class_tokens(lines).groupBy("label").agg(
+        lines = lines.join(new_files, "file_name", "semi")
+
+    per_file = class_tokens(lines).groupBy("file_name", "label")
+    added = per_file.agg(
         F.count("*").alias("n"),
-        F.count_distinct("file_name").alias("n_files"),
+        F.lit(1).alias("n_files"),
         F.min("landed_at").alias("first_landed"),
         F.max("landed_at").alias("last_landed"),
     )
-    merged = current.plus("counts", added).groupBy("label").agg(
+    per_label = current.plus("counts", added.drop("file_name")).groupBy("label")
+    merged = per_label.agg(
         F.sum("n").alias("n"),
         F.sum("n_files").alias("n_files"),
         F.min("first_landed").alias("first_landed"),
@@ -47,35 +51,34 @@ def merge_class_counts(lines: DataFrame, path: str) -> Snapshot:
     )
     with next_snapshot(current) as draft:
         draft.write("counts", merged)
-        draft.write("files", current.plus("files", lines.select("file_name")).distinct())
+        draft.write("files", current.plus("files", new_files).hint("rebalance"))
     return draft
 
 
 def merge_daily_hulls(points: DataFrame, path: str) -> Snapshot:
     """Extend the stored hulls by the days that are not yet taken in, in whatever order they come.
 
-    ``points`` holds whole days, as ``day``, ``x`` and ``y``. For each day, ``hulls`` has the vertices
-    of the hull of all points up to it, and ``history`` has ``n_points``, ``n_vertices`` and
-    ``diameter``. A day that comes late is merged into the hulls of the days after it too.
+    ``points`` holds whole days, as ``day``, ``x`` and ``y``. For each day, ``history`` has the
+    ``n_points``, ``n_vertices``, ``diameter`` and ``vertices`` of all points up to it. A day that
+    comes late is merged into the days after it too. Table ``hull`` lists the latest vertices.
     """
-    current = latest_snapshot(points.sparkSession, path)
-    stored_days = _days(current.table("history")) if current.schemas else []
-    fresh = points.where(~F.col("day").isin(stored_days))
-    weighted = fresh.select("day", "x", "y", F.lit(1).cast("bigint").alias("weight"))
-    own_hulls = checkpointed(convex_hull(weighted, ["day"]))
-    new_days = _days(own_hulls)
-    if current.schemas and not new_days:
+    current, day = latest_snapshot(points.sparkSession, path), F.col("day")
+    stored_days = _days(current.table("history")) if current.exists else []
+    added = checkpointed(outlines(points.where(~day.isin(stored_days)), ["day"]))
+    days = stored_days + _days(added)
+    if current.exists and days == stored_days:
         return current
 
-    # A day's hull is that of the last stored one up to it and of all new days up to it.
-    links = []
-    for day in stored_days + new_days:
-        parts = stored_days[: bisect_right(stored_days, day)][-1:]
-        links += [(part, day) for part in parts + new_days[: bisect_right(new_days, day)]]
-    vertices = _carry_forward(current.plus("hulls", own_hulls), links)
+    # A new day counts towards all later days, a stored one until the next stored day takes over.
+    parts = added.withColumn("day", F.explode(_days_from(day, days)))
+    if current.exists:
+        next_stored = F.array_min(_days_from(day + 1, stored_days))
+        span = F.array_except(_days_from(day, days), _days_from(next_stored, days))
+        parts = parts.unionByName(current.table("history").withColumn("day", F.explode(span)))
     with next_snapshot(current) as draft:
-        hulls = draft.write("hulls", convex_hull(vertices, ["day"]))
-        draft.write("history", planar_diameter(hulls, ["day"]))
+        history = draft.write("history", outlines(outline_points(parts, ["day"]), ["day"]))
+        latest = history.where(day == F.lit(max(days, default=None)))
+        draft.write("hull", latest.select(F.posexplode("vertices")).select("pos", "col.*"))
     return draft
 
 
@@ -86,29 +89,25 @@ def merge_daily_coresets(points: DataFrame, path: str, k: int) -> Snapshot:
     centers. For each day, ``selection`` has the ``k`` points matched among the centers up to it, and
     ``history`` has their ``avg_dist`` and the number ``n_coreset`` that they were chosen from.
     """
-    current = latest_snapshot(points.sparkSession, path)
-    centers = k_center_per_group(points, ["day"], k).select("day", "rnk", "id", "v")
-    if current.schemas:
-        centers = checkpointed(centers)
-        centers = current.table("coreset").join(centers, "day", "anti").unionByName(centers)
-    with next_snapshot(current) as draft:
-        coreset = draft.write("coreset", centers)
-        sizes = dict(coreset.groupBy("day").count().collect())
-        links = [(part, day) for day in sizes for part in sizes if part <= day]
-        n_coreset = [(day, sum(n for part, n in sizes.items() if part <= day)) for day in sizes]
-        so_far = _carry_forward(coreset, links)
-        chosen = diverse_subset_per_group(so_far, ["day"], k, at_most=sum(sizes.values()))
-        scores = pair_statistics(draft.write("selection", chosen), ["day"], at_most=k)
-        history = local_frame(points.sparkSession, n_coreset, "day date, n_coreset bigint")
-        draft.write("history", history.join(scores.select("day", "avg_dist"), "day"))
+    current, same_day = latest_snapshot(points.sparkSession, path), Window.partitionBy("day")
+    with cached(points.select("day", "id", "v")) as offered, next_snapshot(current) as draft:
+        centers = k_center_per_group(offered, ["day"], k).withColumn("run", F.lit(draft.version))
+        both = current.plus("coreset", centers).withColumn("last", F.max("run").over(same_day))
+        coreset = draft.write("coreset", both.where(F.col("run") == F.col("last")).drop("last"))
+
+        days, keys = _days(coreset.where(F.col("rnk") == 0)), ["day", "n_coreset"]
+        so_far = coreset.withColumn("day", F.explode(_days_from(F.col("day"), days)))
+        counted = so_far.withColumn("n_coreset", F.count("*").over(same_day))
+        chosen = diverse_subset_per_group(counted, keys, k, at_most=k * len(days))
+        scores = pair_statistics(draft.write("selection", chosen), keys, at_most=k)
+        draft.write("history", scores.select(*keys, "avg_dist"))
     return draft
 
 
-def _days(df: DataFrame) -> list[datetime.date]:
-    return sorted(row.day for row in df.select("day").distinct().collect())
+def _days(one_row_per_day: DataFrame) -> list[date]:
+    return [row.day for row in one_row_per_day.select("day").collect()]
 
 
-def _carry_forward(df: DataFrame, links: list[tuple[datetime.date, datetime.date]]) -> DataFrame:
-    """Copy the rows of each day to the days that it is linked to."""
-    routes = local_frame(df.sparkSession, links, "day date, later_day date")
-    return df.join(routes, "day").drop("day").withColumnRenamed("later_day", "day")
+def _days_from(first: Column, days: list[date]) -> Column:
+    """Those of ``days`` that are not before ``first``; none if that is null."""
+    return F.filter(F.lit(days).cast("array<date>"), lambda day: day >= first)

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from farspan.kernels.distance import STRIP_CELLS, exact, strips
+from farspan.kernels.distance import by_column, exact, strips
 
 
 class BoxTree:
@@ -24,18 +24,17 @@ class BoxTree:
             nodes = padded.reshape(2**level, -1, 2)
             upright = np.ptp(nodes[..., 1] / 2, axis=1) > np.ptp(nodes[..., 0] / 2, axis=1)
             half = nodes.shape[1] // 2
-            keys = np.partition(_sort_keys(nodes, upright[:, None]), half, axis=1)
-            self._cuts.append((upright, keys[:, half].copy()))
-            padded = _swapped(keys[..., None].view(float), upright[:, None])
-        self._leaves = padded.reshape(2**depth, -1, 2)
-        self.set_boxes(self._leaves.min(axis=1), self._leaves.max(axis=1))
-
-    @property
-    def n_leaves(self) -> int:
-        return len(self._leaves)
+            # Complex numbers order by one part and then the other, which halves even a line.
+            _swapped(nodes, upright).view(complex).partition(half, axis=1)
+            self._cuts.append((upright, *nodes[:, half].T.copy()))
+            _swapped(nodes, upright)
+        self.n_leaves = 2**depth
+        self._leaves = padded.reshape(self.n_leaves, -1, 2).T.copy()
+        self.set_boxes(self._leaves.min(axis=1).T, self._leaves.max(axis=1).T)
 
     def set_boxes(self, low: np.ndarray, high: np.ndarray) -> None:
         """Give each leaf the bounding box of the points that it stands for."""
+        low, high = np.ascontiguousarray(low), np.ascontiguousarray(high)
         self._boxes = [(low, high)]
         while len(low) > 1:
             low, high = np.minimum(low[::2], low[1::2]), np.maximum(high[::2], high[1::2])
@@ -44,8 +43,13 @@ class BoxTree:
     def leaf_of(self, points: np.ndarray) -> np.ndarray:
         """The leaf on whose side of every cut each point lies."""
         node = np.zeros(len(points), np.int64)
-        for upright, cut in self._cuts:
-            node = 2 * node + (_sort_keys(points, upright[node]) >= cut[node])
+        x, y = points.T
+        for upright, cut, tie_cut in self._cuts:
+            turned, at = upright[node], cut[node]
+            along = np.where(turned, y, x)
+            beyond, tied = along > at, np.flatnonzero(along == at)
+            beyond[tied] = np.where(turned[tied], x[tied], y[tied]) >= tie_cut[node[tied]]
+            node = 2 * node + beyond
         return node
 
     def leaves_within(
@@ -53,43 +57,46 @@ class BoxTree:
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Batches of (row, leaf) for all boxes within ``reach[row]`` of ``points[row]``.
 
-        The caller may lower ``reach`` between batches to narrow the rest of the search.
+        A point's own leaf comes first, and then what lies across each cut above it, nearest cut
+        first. The caller may lower ``reach`` between batches to narrow the rest of the search.
         """
-        pending = [(0, np.arange(len(points)), np.zeros(len(points), np.int64))]
-        while pending:
-            level, rows, nodes = pending.pop()
-            if len(rows) > STRIP_CELLS // 8:
-                pending += [(level, rows[part], nodes[part]) for part in strips(len(rows), 16)]
-                continue
-            (low, high), own = self._boxes[level], points[rows]
-            near = exact(own, np.clip(own, low[nodes], high[nodes])) <= reach[rows]
-            rows, nodes = rows[near], nodes[near]
-            if level == len(self._cuts):
-                yield rows, nodes
-            else:
-                pending.append((level + 1, rows.repeat(2), (2 * nodes[:, None] + (0, 1)).ravel()))
+        depth = len(self._cuts)
+        for part in strips(len(points), 4):
+            rows, (x, y) = np.arange(*part.indices(len(points))), points[part].T
+            node = self.leaf_of(points[part])
+            yield from self._descend(points, reach, depth, rows, node)
+            for level, (upright, cut, _) in reversed(list(enumerate(self._cuts, 1))):
+                sibling, node = node ^ 1, node >> 1
+                to_cut = exact(np.where(upright[node], y, x)[:, None], cut[node][:, None])
+                across = np.flatnonzero(to_cut <= reach[part])
+                yield from self._descend(points, reach, level, rows[across], sibling[across])
 
     def nearest(self, points: np.ndarray) -> np.ndarray:
         """The exact distance from each of ``points`` to the closest point of the tree."""
         best = np.full(len(points), np.inf)
-
-        def search(rows: np.ndarray, leaves: np.ndarray) -> None:
-            for part in strips(len(rows), self._leaves[0].size):
-                found = exact(points[rows[part], None], self._leaves[leaves[part]])
-                np.minimum.at(best, rows[part], found.min(axis=1))
-
-        home = self.leaf_of(points)
-        search(np.arange(len(points)), home)
         for rows, leaves in self.leaves_within(points, best):
-            away = leaves != home[rows]
-            search(rows[away], leaves[away])
+            for part in strips(len(rows), self._leaves[..., 0].size):
+                members = np.moveaxis(self._leaves.take(leaves[part], axis=2), 0, 2)
+                found = exact(by_column(points[rows[part]]), members)
+                np.minimum.at(best, rows[part], found.min(axis=0))
         return best
 
-
-def _swapped(points: np.ndarray, upright: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(np.where(upright[..., None], points[..., ::-1], points))
-
-
-def _sort_keys(points: np.ndarray, upright: np.ndarray) -> np.ndarray:
-    """Complex numbers order by one part and then the other, so even points in line can be halved."""
-    return _swapped(points, upright).view(complex)[..., 0]
+    def _descend(
+        self, points: np.ndarray, reach: np.ndarray, level: int, rows: np.ndarray, nodes: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        low, high = (corner.take(nodes, axis=0) for corner in self._boxes[level])
+        own = points[rows]
+        near = exact(own, np.minimum(np.maximum(own, low), high)) <= reach[rows]
+        rows, nodes = rows[near], nodes[near]
+        if level == len(self._cuts):
+            yield rows, nodes
+            return
+        for part in strips(len(rows), 8):
+            children = np.concatenate([2 * nodes[part], 2 * nodes[part] + 1])
+            yield from self._descend(points, reach, level + 1, np.tile(rows[part], 2), children)
+
+
+def _swapped(nodes: np.ndarray, upright: np.ndarray) -> np.ndarray:
+    """Exchange x and y, in place, in the nodes that are cut along y."""
+    nodes[upright] = nodes[upright, :, ::-1]
+    return nodes

@@ -1,19 +1,20 @@
 """Euclidean distances between blocks of points.
 
 Every distance that is reported or breaks a tie comes from ``exact``, so it does not depend on how
-the points were split. Matrix products are far faster but less accurate; they only rule pairs out.
+the points were split. Matrix products are far faster but less accurate; they only rule pairs out
+or go into means.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 
-from farspan.kernels.tables import run_starts
-
-# Matrix cells worked on at a time, few enough to stay in the processor's cache.
-STRIP_CELLS = 1 << 17
+#: Matrix cells worked on at a time, few enough to stay in the processor's cache.
+STRIP_CELLS = 1 << 16
 # Up to this many differences, one call for all dimensions beats a loop over them.
 _FEW_VALUES = 1 << 13
+# Up to this many target coordinates, measuring all targets beats ruling most of them out first.
+_FEW_COORDINATES = 64
 
 
 def exact(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -21,102 +22,168 @@ def exact(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
     Squares are added in the order of the coordinates, like ``euclidean_distance`` on columns.
     """
-    with np.errstate(over="ignore"):
-        if np.broadcast(a, b).size <= _FEW_VALUES:
-            return np.sqrt(np.square(a - b).cumsum(axis=-1)[..., -1])
-        total = np.square(a[..., 0] - b[..., 0])
-        for axis in range(1, a.shape[-1]):
-            step = a[..., axis] - b[..., axis]
-            total += step * step
-    return np.sqrt(total)
+    return np.sqrt(_exact_squares(a, b))
 
 
 def exact_pairs(a: np.ndarray, b: np.ndarray, rows: np.ndarray, cols: np.ndarray) -> np.ndarray:
     """The distance from ``a[rows[i]]`` to ``b[cols[i]]`` for every ``i``, in bounded memory."""
     found = np.empty(len(rows))
     for part in strips(len(rows), a.shape[1]):
-        found[part] = exact(a[rows[part]], b[cols[part]])
+        found[part] = exact(a.take(rows[part], axis=0), b.take(cols[part], axis=0))
     return found
 
 
+def distance_to_nearest(sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """The exact distance from each source to the nearest target."""
+    if len(targets) > 1 and targets.size > _FEW_COORDINATES:
+        return Targets(targets).closest(sources)[1]
+    squares = np.empty(len(sources))
+    for part in strips(len(sources), max(2 * len(targets), sources.strides[0] // 8)):
+        squares[part] = _exact_squares(targets[:, None], by_column(sources[part])).min(axis=0)
+    return np.sqrt(squares, out=squares)
+
+
+def by_column(points: np.ndarray) -> np.ndarray:
+    """The same matrix with each coordinate's values next to each other, as ``exact`` likes it."""
+    return points if points.strides[0] == points.itemsize else np.asfortranarray(points)
+
+
 def strips(n_rows: int, width: int) -> Iterator[slice]:
     """Cut rows of ``width`` cells into slices of about ``STRIP_CELLS`` cells."""
     height = max(1, STRIP_CELLS // max(1, width))
     return (slice(start, start + height) for start in range(0, n_rows, height))
 
 
+def _exact_squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    with np.errstate(over="ignore"):
+        if a.shape[-1] > 4 and np.broadcast(a, b).size <= _FEW_VALUES:
+            return np.square(a - b).cumsum(axis=-1)[..., -1]
+        step = a[..., 0] - b[..., 0]
+        total = np.square(step)
+        for axis in range(1, a.shape[-1]):
+            total += np.square(np.subtract(a[..., axis], b[..., axis], out=step), out=step)
+    return total
+
+
 class Targets:
     """A block of points, laid out so that one matrix product estimates squared distances to it."""
 
     def __init__(self, points: np.ndarray):
-        self.points = points
+        self.points = np.ascontiguousarray(points)
         with np.errstate(all="ignore"):
             self._origin = points.mean(axis=0)
             moved = points - self._origin
             norms = np.einsum("ij,ij->i", moved, moved)
-            self._factors = np.vstack([-2 * moved.T, np.ones(len(points)), norms])
+            self._factors = np.column_stack([-2 * moved, np.ones(len(points)), norms])
         self._widest = norms.max()
 
-    def squares(self, sources: np.ndarray, start: int = 0) -> tuple[np.ndarray, np.ndarray]:
-        """Estimated squared distances to the targets from ``start`` on, and each row's error bound.
+    def squares(
+        self, sources: np.ndarray, among: slice = slice(None)
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Estimated squared distances, one column per source, and each column's error bound.
 
         Estimates that overflow are NaN or have an infinite bound, and so rule nothing out.
         """
-        floats = np.finfo(np.float64)
+        dim, floats = sources.shape[1], np.finfo(np.float64)
+        terms = np.ones((dim + 2, len(sources)))
         with np.errstate(all="ignore"):
-            moved = sources - self._origin
-            norms = np.einsum("ij,ij->i", moved, moved)[:, None]
-            estimate = np.hstack([moved, norms, np.ones_like(norms)]) @ self._factors[:, start:]
-            slack = 4 * (sources.shape[1] + 4) * (norms + self._widest) * floats.eps + floats.tiny
-        return estimate, slack
+            moved = np.subtract(sources.T, self._origin[:, None], out=terms[:dim])
+            norms = np.einsum("ij,ij->j", moved, moved, out=terms[dim])
+            slack = 4 * (dim + 4) * (norms + self._widest) * floats.eps + floats.tiny
+            factors = self._factors[among]
+            # The product and later reductions are fastest with the longer side laid out in runs.
+            return (factors @ terms if len(factors) < len(sources) else (terms.T @ factors.T).T), slack
 
     def closest(self, sources: np.ndarray, farthest: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """For each source the index of the nearest or farthest target, and the exact distance.
 
         The lowest index wins a tie.
         """
-        index, dist = np.empty(len(sources), np.int64), np.empty(len(sources))
-        for part in strips(len(sources), len(self.points)):
+        index = np.full(len(sources), len(self.points))
+        dist = np.full(len(sources), 0.0 if farthest else np.inf)
+        for part in strips(len(sources), max(self.points.shape)):
             squares, slack = self.squares(sources[part])
             with np.errstate(invalid="ignore"):
                 if farthest:
-                    beaten = squares < squares.max(axis=1, keepdims=True) - 2 * slack
+                    beaten = squares < squares.max(axis=0) - 2 * slack
                 else:
-                    beaten = squares > squares.min(axis=1, keepdims=True) + 2 * slack
-            rows, cols = np.divmod(np.flatnonzero(~beaten), len(self.points))
-            found = exact_pairs(sources[part], self.points, rows, cols)
-            extreme = np.maximum if farthest else np.minimum
-            dist[part] = extreme.reduceat(found, np.flatnonzero(run_starts(rows)))
-            tied = found == dist[part][rows]
-            index[part] = cols[tied][run_starts(rows[tied])]
+                    beaten = squares > squares.min(axis=0) + 2 * slack
+            rows, cols = _cells(~beaten)
+            found = exact_pairs(self.points, sources[part], rows, cols)
+            (np.maximum if farthest else np.minimum).at(dist[part], cols, found)
+            tied = found == dist[part][cols]
+            np.minimum.at(index[part], cols[tied], rows[tied])
         return index, dist
 
-    def distances(self, sources: np.ndarray, start: int = 0) -> np.ndarray:
-        """All distances to the targets from ``start`` on, good to ten digits.
+    def reach(self, sources: np.ndarray, among: slice = slice(None)) -> np.ndarray:
+        """A tight upper bound on each source's distance to the farthest target."""
+        bound = np.empty(len(sources))
+        for part in strips(len(sources), max(self.points[among].shape) // 2):
+            squares, slack = self.squares(sources[part], among)
+            with np.errstate(invalid="ignore"):
+                bound[part] = np.fmin(np.sqrt(squares.max(axis=0) + slack), np.inf)
+        return bound
+
+    def distances(self, sources: np.ndarray, among: slice = slice(None)) -> np.ndarray:
+        """All distances, one column per source, good to ten digits.
 
         The smallest and the largest are exact, and so are those too short for the estimate.
         """
-        squares, slack = self.squares(sources, start)
+        squares, slack = self.squares(sources, among)
         with np.errstate(all="ignore"):
             margin = 2 * slack.max()
-            low = np.maximum(slack * 1e10, squares.min() + margin)
+            low = np.maximum(margin * 1e9, squares.min() + margin)
             trusted = (squares > low) & (squares < squares.max() - margin)
             found = np.sqrt(squares, out=squares)
-        rows, cols = np.divmod(np.flatnonzero(~trusted), found.shape[1])
-        found[rows, cols] = exact_pairs(sources, self.points, rows, cols + start)
+        rows, cols = _cells(~trusted)
+        found[rows, cols] = exact_pairs(self.points[among], sources, rows, cols)
         return found
 
 
-def tile_distances(left: np.ndarray, right: np.ndarray | None) -> Iterator[np.ndarray]:
-    """Non-empty arrays that hold each distance of a tile once. Without ``right``, within ``left``."""
-    if right is not None:
-        targets = Targets(right)
-        yield from (targets.distances(left[part]) for part in strips(len(left), len(right)))
-        return
-    height = 32
-    targets = Targets(left) if len(left) > height else None
-    for start in range(0, len(left) - 1, height):
-        strip = left[start : start + height]
-        yield exact_pairs(strip, strip, *np.triu_indices(len(strip), 1))
-        if start + height < len(left):
-            yield targets.distances(strip, start + height)
+def rough_total(sources: np.ndarray, partners: np.ndarray) -> float:
+    """The sum of the distances from all sources to all partners, good to about seven digits."""
+    targets, total = Targets(partners), 0.0
+    for part in strips(len(sources), len(partners)):
+        squares, _ = targets.squares(sources[part])
+        total += np.sqrt(np.abs(squares, out=squares), out=squares).sum()
+    return total
+
+
+def _cells(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``np.nonzero`` of a matrix, several times faster where few cells are set."""
+    if not mask.flags.c_contiguous:
+        return _cells(np.ascontiguousarray(mask.T))[::-1]
+    flat = np.flatnonzero(mask)
+    rows = flat // mask.shape[1]
+    return rows, flat - rows * mask.shape[1]
+
+
+def tile_statistics(left: np.ndarray, right: np.ndarray | None) -> tuple[float, float, float]:
+    """The sum, minimum and maximum of a tile's distances. Without ``right``, within ``left``.
+
+    Copies of a point are measured once and weighted.
+    """
+    sources, weights = _distinct(left)
+    partners, partner_weights = (sources, weights) if right is None else _distinct(right)
+    total, low, high = 0.0, 0.0 if right is None and len(sources) < len(left) else np.inf, 0.0
+    width = max(32, STRIP_CELLS // len(partners)) if right is not None else 32
+    targets = Targets(partners) if right is not None or len(sources) > width else None
+    for start in range(0, len(sources), width):
+        own, own_weights = sources[start : start + width], weights[start : start + width]
+        among = slice(start + width if right is None else 0, None)
+        if right is None:
+            dist = exact(own[:, None], own)
+            total, high = total + own_weights @ dist @ own_weights / 2, max(high, dist.max())
+            np.fill_diagonal(dist, np.inf)
+            low = min(low, dist.min())
+        if among.start < len(partners):
+            dist = targets.distances(own, among)
+            total += partner_weights[among] @ dist @ own_weights
+            low, high = min(low, dist.min()), max(high, dist.max())
+    return float(total), float(low), float(high)
+
+
+def _distinct(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    whole_rows = np.ascontiguousarray(points).view(f"V{points[0].nbytes}").ravel()
+    _, firsts, counts = np.unique(whole_rows, return_index=True, return_counts=True)
+    return points[firsts], counts.astype(float)

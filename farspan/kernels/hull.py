@@ -5,8 +5,9 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 
-from farspan.kernels.distance import exact
+from farspan.kernels.distance import by_column, exact
 from farspan.kernels.tables import (
+    concat,
     group_codes,
     locations,
     run_starts,
@@ -42,10 +43,15 @@ def hull_rows(table: pa.Table, by: Sequence[str] = ()) -> pa.Table:
     column, the first corner of a group takes the weight of the whole group.
     """
     xy, group = locations(table), group_codes(table, by)
-    rows = np.flatnonzero(~_boxed_in(xy, group))
-    ids = [table["id"].to_numpy()[rows]] if "id" in table.column_names else []
-    rows = rows[np.lexsort([*ids, xy[rows, 1], xy[rows, 0], group[rows]])]
-    rows = rows[run_starts(group[rows], *xy[rows].T)]
+    rows = np.flatnonzero(~_boxed_in(xy, group, xy, group))
+    rows = rows[np.argsort(_spots(xy[rows]))]
+    rows = rows[np.argsort(group[rows].astype(np.min_scalar_type(group.max())), kind="stable")]
+    new_spot = run_starts(group[rows], *xy[rows].T)
+    if "id" in table.column_names:
+        ids, spot = table["id"].to_numpy()[rows], np.cumsum(new_spot) - 1
+        smallest = ids == np.minimum.reduceat(ids, np.flatnonzero(new_spot))[spot]
+        rows, new_spot = rows[smallest], run_starts(spot[smallest])
+    rows, xy = rows[new_spot], np.ascontiguousarray(xy)
 
     lower = _left_turning(rows, xy, group)
     upper = _left_turning(rows[::-1], xy, group)
@@ -60,16 +66,26 @@ def hull_rows(table: pa.Table, by: Sequence[str] = ()) -> pa.Table:
     return with_columns(hull, weight=weight)
 
 
-def _boxed_in(xy: np.ndarray, group: np.ndarray) -> np.ndarray:
-    """Mark points that have one of their group's four diagonal extremes in each open quadrant."""
+def _spots(xy: np.ndarray) -> np.ndarray:
+    """Locations as complex numbers, which sort by x and then by y."""
+    return np.ascontiguousarray(xy).view(complex).ravel()
+
+
+def _boxed_in(xy: np.ndarray, group: np.ndarray, fence: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Mark points that lie well inside the hull of the ``fence`` points that their group owns.
+
+    They have one of that hull's four diagonal extremes in each open quadrant around them.
+    """
     inside = np.ones(len(xy), bool)
-    for x in (xy[:, 0], -xy[:, 0]):
-        for y in (xy[:, 1], -xy[:, 1]):
-            reach, best = x / 2 + y / 2, np.full(group.max() + 1, -np.inf)
-            np.maximum.at(best, group, reach)
-            at_best = np.flatnonzero(reach == best[group])
-            extreme = at_best[np.unique(group[at_best], return_index=True)[1]]
-            inside &= (x < x[extreme][group]) & (y < y[extreme][group])
+    for right, up in ((1, 1), (1, -1), (-1, 1), (-1, -1)):
+        reach = right / 2 * fence[:, 0] + up / 2 * fence[:, 1]
+        best = np.full(owner.max() + 1, -np.inf)
+        np.maximum.at(best, owner, reach)
+        at_best = np.flatnonzero(reach == best[owner])
+        extremes = fence[at_best[np.unique(owner[at_best], return_index=True)[1]]]
+        for axis, sign in enumerate((right, up)):
+            limit = extremes[:, axis] if len(extremes) == 1 else extremes[:, axis][group]
+            inside &= xy[:, axis] < limit if sign > 0 else xy[:, axis] > limit
     return inside
 
 
@@ -81,20 +97,20 @@ def _left_turning(path: np.ndarray, xy: np.ndarray, group: np.ndarray) -> np.nda
     sweep, so when dents are few, a stretch on either side of each is tested against its other side.
     """
     while True:
-        inner = np.flatnonzero(group[path[:-2]] == group[path[2:]]) + 1
-        points = xy[path]
-        dents = inner[turns(points[inner - 1], points[inner], points[inner + 1]) <= 0]
+        points, own = by_column(xy.take(path, axis=0)), group[path]
+        bends = turns(points[:-2], points[1:-1], points[2:])
+        dents = np.flatnonzero((bends <= 0) & (own[:-2] == own[2:])) + 1
         if not len(dents):
             return path
         keep = np.ones(len(path), bool)
         keep[dents] = False
-        span = len(path) // (4 * len(dents))
+        span = len(path) // (32 * len(dents))
         for side in (-1, 1) if span > 1 else ():
             at = (dents[:, None] + side * np.arange(1, span)).ravel()
             far = np.repeat(dents - side, span - 1)
             valid = (at > 0) & (at < len(path) - 1)
             at, ends = at[valid], np.sort([far[valid], at[valid] + side], axis=0)
-            valid = group[path[ends[0]]] == group[path[ends[1]]]
+            valid = own[ends[0]] == own[ends[1]]
             at, (before, after) = at[valid], ends[:, valid]
             keep[at[turns(points[before], points[at], points[after]) <= 0]] = False
         path = path[keep]
@@ -103,14 +119,19 @@ def _left_turning(path: np.ndarray, xy: np.ndarray, group: np.ndarray) -> np.nda
 def outer_layers(table: pa.Table, n_layers: int) -> pa.Table:
     """Columns ``layer``, ``x`` and ``y`` for the corners of the outermost nested hulls."""
     rest = table.select(["x", "y"])
-    spots = locations(rest) @ [1, 1j]
+    if len(rest) > 256 * n_layers:
+        # Whatever lies inside the last layer of a few points also does among all of them.
+        few = outer_layers(rest.take(np.arange(0, len(rest), 16)), n_layers)
+        fence = locations(few.filter(few["layer"].to_numpy() == n_layers - 1))
+        if len(fence):
+            group = np.zeros(len(rest), np.int64)
+            rest = rest.filter(~_boxed_in(locations(rest), group, fence, group[: len(fence)]))
     layers = []
     while len(rest) and len(layers) < n_layers:
         hull = hull_rows(rest)
         layers.append(with_columns(hull, layer=np.full(len(hull), len(layers))))
-        stays = ~np.isin(spots, locations(hull) @ [1, 1j])
-        rest, spots = rest.filter(stays), spots[stays]
-    return pa.concat_tables(layers)
+        rest = rest.filter(~np.isin(_spots(locations(rest)), _spots(locations(hull))))
+    return concat(layers)
 
 
 def _successors(group: np.ndarray) -> np.ndarray:
@@ -121,7 +142,8 @@ def _successors(group: np.ndarray) -> np.ndarray:
 
 
 def hull_measures(hulls: pa.Table, by: Sequence[str] = ()) -> pa.Table:
-    """The first row of each hull from ``hull_rows``, with ``n_vertices`` and ``diameter``.
+    """The first row of each hull from ``hull_rows``, with ``n_vertices``, ``diameter`` and
+    the list of ``vertices``.
 
     The diameter joins two corners touched by parallel lines (rotating calipers). Sorting all edge
     directions together with their opposites finds the corner across from each edge.
@@ -143,7 +165,9 @@ def hull_measures(hulls: pa.Table, by: Sequence[str] = ()) -> pa.Table:
         partner = xy[firsts[group] + (across + shift) % sizes[group]]
         longest = np.maximum.reduce([longest, exact(xy, partner), exact(following, partner)])
     diameter = np.maximum.reduceat(longest, firsts)
-    return with_columns(hulls.take(firsts), n_vertices=sizes, diameter=diameter)
+    corners = pa.StructArray.from_arrays(list(xy.T), ["x", "y"])
+    vertices = pa.ListArray.from_arrays(np.append(firsts, len(xy)), corners)
+    return with_columns(hulls.take(firsts), n_vertices=sizes, diameter=diameter, vertices=vertices)
 
 
 def hull_edges(hull: pa.Table) -> pa.Table:

@@ -12,11 +12,13 @@ from typing import Any, NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from farspan.kernels.distance import Targets, exact, strips
+from farspan.kernels.distance import Targets, by_column, exact
 from farspan.kernels.tables import group_codes, vectors, with_columns
 
 # Points whose distances are worked out exactly in one go.
 _ROWS_AT_ONCE = 32
+# Up to this many points are matched on their full distance matrix.
+_ALL_AT_ONCE = 128
 
 
 class Pair(NamedTuple):
@@ -65,10 +67,10 @@ def tile_contenders(
     both = left.sort_by("id") if right is None else pa.concat_tables([left, right.sort_by("id")])
     points, codes = vectors(both), group_codes(both, [owner])
     ids, owners = both["id"].to_numpy().tolist(), both[owner].to_numpy().tolist()
-    partners, partner_codes = np.asfortranarray(points[first_right:]), codes[first_right:]
+    partners, partner_codes = by_column(points[first_right:]), codes[first_right:]
     depth = 2 * n_pairs - 1
 
-    reach = _reach(points[: len(left)], partners)
+    reach = Targets(partners).reach(points[: len(left)])
     order = np.argsort(-reach)
     found = []
     for start in range(0, len(order), _ROWS_AT_ONCE):
@@ -92,25 +94,20 @@ def tile_contenders(
     return found
 
 
-def _reach(sources: np.ndarray, partners: np.ndarray) -> np.ndarray:
-    """An upper bound on each source's distance to any partner."""
-    reach = np.full(len(sources), np.inf)
-    if len(sources) > _ROWS_AT_ONCE:
-        targets = Targets(partners)
-        for part in strips(len(sources), len(partners)):
-            squares, slack = targets.squares(sources[part])
-            with np.errstate(invalid="ignore"):
-                reach[part] = np.fmin(np.sqrt(squares.max(axis=1) + slack[:, 0]), np.inf)
-    return reach
-
-
 def diverse_rows(table: pa.Table, k: int) -> pa.Table:
     """The ``k`` rows that greedy matching takes from a whole table, with their order as ``rnk``."""
     ids = table["id"].to_numpy()
-    by_id = np.argsort(ids)
+    by_id, n_pairs = np.argsort(ids), k // 2 if k < len(table) else 0
     chosen = []
-    if 1 < k < len(table):
-        for pair in take_greedily(tile_contenders(table, None, k // 2), k // 2):
+    if n_pairs and len(table) <= _ALL_AT_ONCE:
+        points = by_column(vectors(table)[by_id])
+        dist = exact(points[:, None], points)
+        np.fill_diagonal(dist, -1.0)
+        for _ in range(n_pairs):
+            chosen += divmod(int(dist.argmax()), len(dist))
+            dist[chosen[-2:]] = dist[:, chosen[-2:]] = -1.0
+    elif n_pairs:
+        for pair in take_greedily(tile_contenders(table, None, n_pairs), n_pairs):
             chosen += np.searchsorted(ids, [pair.id_a, pair.id_b], sorter=by_id).tolist()
     unused = sorted(set(range(min(k, len(table)))) - set(chosen))
     rows = by_id[(chosen + unused)[:k]]

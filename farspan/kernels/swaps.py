@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pyarrow as pa
 
-from farspan.kernels.distance import exact, strips
+from farspan.kernels.distance import by_column, exact, strips
 from farspan.kernels.tables import vectors, with_columns
 
 
@@ -23,10 +23,10 @@ def best_swaps(table: pa.Table, chosen: pa.Table) -> pa.Table:
     members, member_ids = vectors(chosen), chosen["id"].to_numpy()
     shares = exact(members[:, None], members).sum(axis=1, keepdims=True)
     without = shares.sum() / 2 - shares
-    points = np.asfortranarray(vectors(table))
+    points = vectors(table)
     total, outgoing = np.empty(len(table)), np.empty(len(table), np.int64)
     for part in strips(len(table), len(chosen)):
-        dist = exact(members[:, None], points[part])
+        dist = exact(members[:, None], by_column(points[part]))
         totals = without + (dist.cumsum(axis=0)[-1] - dist)
         total[part], outgoing[part] = totals.max(axis=0), member_ids[totals.argmax(axis=0)]
     offers = with_columns(table, score=total / math.comb(len(chosen), 2), outgoing=outgoing)

@@ -27,6 +27,11 @@ def with_columns(table: pa.Table, **columns) -> pa.Table:
     return pa.table(dict(zip(table.column_names, table.columns)) | columns)
 
 
+def concat(tables: Sequence[pa.Table]) -> pa.Table:
+    """One table of all rows. The parts may differ in which columns they declare nullable."""
+    return pa.concat_tables(tables, promote_options="permissive").combine_chunks()
+
+
 def group_codes(table: pa.Table, by: Sequence[str]) -> np.ndarray:
     """Number the groups of a table from 0 in order of first appearance. Null is a key too."""
     codes = np.zeros(len(table), np.int64)
@@ -37,9 +42,12 @@ def group_codes(table: pa.Table, by: Sequence[str]) -> np.ndarray:
 
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:
-    """Mark the rows that differ from the row before them in any of the columns."""
-    starts = np.ones(len(columns[0]), bool)
-    starts[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    """Mark the rows that differ from the row before them in any of the columns or matrices."""
+    starts = np.zeros(len(columns[0]), bool)
+    starts[:1] = True
+    for column in columns:
+        differs = column[1:] != column[:-1]
+        starts[1:] |= differs if differs.ndim == 1 else differs.any(axis=1)
     return starts
 
 

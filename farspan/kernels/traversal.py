@@ -1,42 +1,39 @@
 """Steps of a farthest-first traversal.
 
-A point's *gap* is its distance to the nearest center so far, infinite before the first.
+A point's *gap* is its distance to the nearest center so far. It is infinite before the first
+center, and in tables without a column ``gap``.
 """
 
 import numpy as np
 import pyarrow as pa
 
-from farspan.kernels.distance import Targets, exact
-from farspan.kernels.tables import rows_by_code, run_starts, vectors, with_columns
+from farspan.kernels.distance import by_column, distance_to_nearest
+from farspan.kernels.tables import run_starts, vectors, with_columns
 
 
-def close_gaps(table: pa.Table, centers: dict[int, np.ndarray]) -> pa.Table:
-    """Lower each row's ``gap`` to its distance from the centers of its ``slot``."""
-    points, slots, gaps = vectors(table), table["slot"].to_numpy(), table["gap"].to_numpy().copy()
-    for rows in rows_by_code(slots):
-        own = centers[slots[rows[0]]]
-        if len(own):
-            gaps[rows] = np.minimum(gaps[rows], Targets(own).closest(points[rows])[1])
+def close_gaps(table: pa.Table, centers: np.ndarray) -> pa.Table:
+    """Lower each row's ``gap`` to its distance from the nearest of ``centers``."""
+    gaps = _gaps(table)
+    if len(centers):
+        np.minimum(gaps, distance_to_nearest(vectors(table), centers), out=gaps)
     return with_columns(table, gap=gaps)
 
 
 def widest_gaps(table: pa.Table, size: int) -> pa.Table:
-    """The ``size`` rows of each ``slot`` with the widest gaps, ordered by gap and then by id.
+    """The ``size`` rows with the widest gaps, ordered by gap and then by id.
 
     A copy that directly follows its original is left out, as it can never be chosen.
     """
     points, gaps, ids = vectors(table), table["gap"].to_numpy(), table["id"].to_numpy()
-
-    def ranked(rows: np.ndarray) -> np.ndarray:
+    n_tried = 2 * size
+    while True:
+        spare = max(0, len(table) - n_tried)
+        rows = np.flatnonzero(gaps >= np.partition(gaps, spare)[spare])
         rows = rows[np.lexsort([ids[rows], -gaps[rows]])]
-        return rows[run_starts(*points[rows].T)][:size]
-
-    kept = []
-    for rows in rows_by_code(table["slot"].to_numpy()):
-        spare = max(0, len(rows) - 2 * size)
-        best = ranked(rows[gaps[rows] >= np.partition(gaps[rows], spare)[spare]])
-        kept.append(best if len(best) == size or not spare else ranked(rows))
-    return table.take(np.concatenate(kept))
+        best = rows[run_starts(points[rows])][:size]
+        if len(best) == size or len(rows) == len(table):
+            return table.take(best)
+        n_tried = 2 * len(rows)
 
 
 def farthest_first(
@@ -48,23 +45,21 @@ def farthest_first(
     ``radius`` is the last. If the table is ``partial``, a shortlist from ``widest_gaps``, picking
     ends as soon as a point that was left off the list might be due instead.
     """
-    table = table.sort_by("id")
-    points, ids = np.asfortranarray(vectors(table)), table["id"].to_numpy()
-    known = "gap" in table.column_names
-    gaps = table["gap"].to_numpy().copy() if known else np.full(len(table), np.inf)
+    points, ids, gaps = by_column(vectors(table)), table["id"].to_numpy(), _gaps(table)
     cut_gap = gaps.min() if partial else -1.0
-    cut_id = ids[gaps == cut_gap][-1] if partial else None
+    cut_id = ids[gaps == cut_gap].max() if partial else None
 
     picks, picked_gaps = [], []
     while True:
-        best = gaps.argmax()
+        widest = np.flatnonzero(gaps == gaps.max())
+        best = widest[ids[widest].argmin()]
         if gaps[best] < cut_gap or (gaps[best] == cut_gap and ids[best] > cut_id):
             break
         picks.append(best)
         picked_gaps.append(gaps[best])
         if len(picks) == n_picks or gaps[best] <= radius:
             break
-        np.minimum(gaps, exact(points, points[best]), out=gaps)
+        np.minimum(gaps, distance_to_nearest(points, points[best, None]), out=gaps)
     return with_columns(table.take(picks), gap=np.array(picked_gaps))
 
 
@@ -80,3 +75,8 @@ def as_centers(picks: pa.Table) -> pa.Table:
 def k_centers(table: pa.Table, k: int) -> pa.Table:
     """Up to ``k`` farthest-first centers of a whole table."""
     return as_centers(farthest_first(table, k + 1))
+
+
+def _gaps(table: pa.Table) -> np.ndarray:
+    known = "gap" in table.column_names
+    return table["gap"].to_numpy().copy() if known else np.full(len(table), np.inf)

@@ -15,10 +15,10 @@ from farspan.operators.partitioning import modulo_bucket
 from farspan.operators.sampling import sample_points
 from farspan.operators.traversal import k_center_from_starts, k_center_per_group
 from farspan.plans.arrow import map_groups, schema_of
-from farspan.plans.cluster import checkpointed
+from farspan.plans.cluster import cached, checkpointed
 
 # Inverse of the rank error allowed in the quantile that separates outliers.
-_QUANTILE_ACCURACY = 100_000
+_QUANTILE_ACCURACY = 10_000
 
 
 def k_center_coreset(points: DataFrame, k: int, n_buckets: int) -> DataFrame:
@@ -42,8 +42,9 @@ def k_center_trials(points: DataFrame, k: int, n_trials: int, seed: int) -> Data
     Returns the centers of each ``trial`` with that trial's final ``radius``. ``best`` marks the
     trial with the smallest, the first on ties.
     """
-    starts = sample_points(points.select("id", "v"), n_trials, seed)
-    centers = k_center_from_starts(points, k, starts.withColumnRenamed("rnk", "trial"))
+    n_rows = points.count()
+    starts = sample_points(points.select("id", "v"), n_trials, seed, n_rows)
+    centers = k_center_from_starts(points, k, starts.withColumnRenamed("rnk", "trial"), n_rows)
     winner = F.min_by("trial", F.struct("radius", "trial")).over(Window.partitionBy())
     marked = centers.withColumn("best", F.col("trial") == winner)
     final_radius = F.min("radius").over(Window.partitionBy("trial")).alias("radius")
@@ -68,7 +69,8 @@ def k_center_with_outliers(
     Plain traversal spends its centers on outliers. Here they go where the points are dense, as
     judged on a uniform sample, which should hold at least a few outliers per center. The figures
     are then measured on all points: every center has ``n_points`` within ``radius`` and
-    ``n_outliers`` beyond it, and the outliers add up to no more than the allowed share.
+    ``n_outliers`` beyond it, and the outliers add up to no more than the allowed share. Repeated
+    rows count once.
     """
     require_positive(k=k)
     if not 0 <= outlier_share < 1:
@@ -83,10 +85,11 @@ def k_center_with_outliers(
     centers = checkpointed(map_groups(sample, (), choose, schema_of(sample, sample.columns)))
     served = nearest_center(points, centers.select("rnk", "v"), tie_break="rnk")
     inliers = min(1.0, 1 - outlier_share + 1 / _QUANTILE_ACCURACY)
-    [(radius,)] = served.agg(F.percentile_approx("dist", inliers, _QUANTILE_ACCURACY)).collect()
-    radius = F.lit(radius).cast("double")
-    loads = served.groupBy(F.col("center_rnk").alias("rnk")).agg(
-        F.count_if(F.col("dist") <= radius).alias("n_points"),
-        F.count_if(F.col("dist") > radius).alias("n_outliers"),
-    )
-    return centers.join(loads, "rnk").withColumn("radius", radius)
+    with cached(served.distinct()) as served:
+        [(radius,)] = served.agg(F.percentile_approx("dist", inliers, _QUANTILE_ACCURACY)).collect()
+        radius = F.lit(radius).cast("double")
+        loads = served.groupBy(F.col("center_rnk").alias("rnk")).agg(
+            F.count_if(F.col("dist") <= radius).alias("n_points"),
+            F.count_if(F.col("dist") > radius).alias("n_outliers"),
+        )
+        return checkpointed(centers.join(loads, "rnk").withColumn("radius", radius))

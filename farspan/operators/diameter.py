@@ -74,7 +74,7 @@ def diameter_report(points: DataFrame, k: int, seed: int) -> DataFrame:
         raise ValueError(f"k must not exceed the square root of the {n_points} points, got {k}")
     drawn = sample_points(points, k, seed, n_points)
     start = drawn.where(F.col("rnk") == 0).withColumnRenamed("rnk", "trial")
-    centers = k_center_from_starts(points, k, start)
+    centers = k_center_from_starts(points, k, start, n_points)
     return start.select(
         F.lit(n_points).cast("bigint").alias("n_points"),
         F.lit(k).cast("bigint").alias("k"),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farspan.kernels.distance import Targets, exact, strips
+from farspan.kernels.distance import Targets, by_column, exact, strips
 from farspan.kernels.tables import vectors, with_columns
 from farspan.plans.arrow import schema_of
 from farspan.plans.broadcast import collect_if_small
@@ -23,9 +23,9 @@ def probe_distances(points: DataFrame, probes: DataFrame) -> DataFrame:
     """The ``dist`` from every point ``id`` to every ``probe_id``."""
 
     def measure(table: pa.Table, others: pa.Table) -> Iterator[pa.Table]:
-        ids, own = table["id"].to_numpy(), np.asfortranarray(vectors(table))
+        ids, own = table["id"].to_numpy(), vectors(table)
         for part in strips(len(table), len(others)) if len(others) else ():
-            dist = exact(vectors(others)[:, None], own[part])
+            dist = exact(vectors(others)[:, None], by_column(own[part]))
             id_, probe_id = np.meshgrid(ids[part], others["id"].to_numpy())
             yield pa.table({"id": id_.ravel(), "probe_id": probe_id.ravel(), "dist": dist.ravel()})
 

@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farspan.kernels.cover import smallest_ball
-from farspan.kernels.distance import exact_pairs, tile_distances
+from farspan.kernels.distance import exact_pairs, rough_total
 from farspan.kernels.tables import vector_array, vectors
 from farspan.kernels.traversal import close_gaps, widest_gaps
 from farspan.limits import require_positive
 from farspan.operators.sampling import sample_points, ticket
 from farspan.operators.traversal import k_center
 from farspan.plans.arrow import local_frame, map_groups, schema_of
-from farspan.plans.summaries import combine, sum_over
+from farspan.plans.summaries import combine, count_and_mean, sum_over
 
 # Points per block within which random pairs are formed.
 _PAIRING_BLOCK = 16_384
@@ -25,7 +25,7 @@ _PAIRING_BLOCK = 16_384
 _SUPPORT_PER_SCAN = 256
 
 
-def approx_avg_pairwise_distance(points: DataFrame, seed: int, n_anchors: int = 2048) -> DataFrame:
+def approx_avg_pairwise_distance(points: DataFrame, seed: int, n_anchors: int = 1024) -> DataFrame:
     """Estimate ``avg_dist`` over all pairs from the distances of all points to random anchors.
 
     Anchors that happen to lie far out inflate the point-to-anchor mean, and the mean among the
@@ -38,14 +38,11 @@ def approx_avg_pairwise_distance(points: DataFrame, seed: int, n_anchors: int =
     estimate = None
     if n > 1:
         anchors = vectors(sample_points(points.select("id", "v"), n_anchors, seed, n).toArrow())
-
-        def total(left: np.ndarray, right: np.ndarray | None) -> np.ndarray:
-            return np.array([sum(block.sum() for block in tile_distances(left, right))])
-
-        to_anchors = sum_over(points, partial(total, right=anchors))[0] / (len(anchors) * (n - 1))
-        among_anchors = total(anchors, None)[0] / math.comb(len(anchors), 2)
+        [total] = sum_over(points, lambda matrix: np.array([rough_total(matrix, anchors)]))
+        to_anchors = total / (len(anchors) * (n - 1))
+        among_anchors = rough_total(anchors, anchors) / math.perm(len(anchors), 2)
         # The last digits depend on the order in which tasks add up, so they are dropped.
-        estimate = float(f"{(2 * (n - 1) * to_anchors - (n - 2) * among_anchors) / n:.8g}")
+        estimate = float(f"{(2 * (n - 1) * to_anchors - (n - 2) * among_anchors) / n:.6g}")
     n_pairs = math.comb(n, 2)
     row = (n, n_pairs if n_pairs < 2**63 else None, estimate)
     return local_frame(points.sparkSession, [row], "n_points bigint, n_pairs bigint, avg_dist double")
@@ -117,20 +114,20 @@ def enclosing_ball(points: DataFrame, tolerance: float = 0.01) -> DataFrame:
     if not tolerance > 0:
         raise ValueError(f"tolerance must be positive, got {tolerance}")
     spark, schema = points.sparkSession, "n_points bigint, center array<double>, radius double"
-    sums = sum_over(points, lambda matrix: np.append(matrix.sum(axis=0), len(matrix)))
-    if sums is None:
+    n_points, center = count_and_mean(points)
+    if n_points == 0:
         return local_frame(spark, [(0, None, None)], schema)
 
-    rows = points.select(F.lit(0).alias("slot"), "id", "v", F.lit(math.inf).alias("gap"))
+    points, gaps = points.select("id", "v"), schema_of(points, ["id", "v"], "gap double")
     shrink = partial(widest_gaps, size=_SUPPORT_PER_SCAN)
-    center, lower_bound, support = np.nan_to_num(sums[:-1] / sums[-1]), 0.0, {}
+    lower_bound, support = 0.0, {}
     while True:
-        measure = partial(close_gaps, centers={0: center[None]})
-        outermost = shrink(combine(rows, shrink, prepare=measure).toArrow())
+        measure = partial(close_gaps, centers=center[None])
+        outermost = shrink(combine(points, shrink, (), measure, gaps).toArrow())
         radius = outermost["gap"][0].as_py()
         found = dict(zip(outermost["id"].to_pylist(), vectors(outermost)))
         if radius <= (1 + tolerance) * lower_bound or found.keys() <= support.keys():
-            return local_frame(spark, [(int(sums[-1]), center.tolist(), radius)], schema)
+            return local_frame(spark, [(n_points, center.tolist(), radius)], schema)
         support |= found
         center, lower_bound = smallest_ball(np.array(list(support.values())), tolerance / 4)
 

@@ -31,15 +31,13 @@ def convex_hull(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The rows at the vertices of each group's hull, with ``pos`` added.
 
     ``pos`` is 0 at the smallest (x, y) and rises counter-clockwise. If there is an ``id``, a vertex
-    has the smallest on its spot. If there is a ``weight``, a hull keeps its group's total, so that
-    it can stand in for the points in a later call or in ``planar_diameter``.
+    has the smallest on its spot.
     """
     shrink = partial(hull_rows, by=by)
 
     def numbered(hulls: pa.Table) -> pa.Table:
         return with_columns(hulls, pos=run_positions(group_codes(hulls, by)))
 
-    points = points.drop("pos")
     schema = schema_of(points, points.columns, "pos bigint")
     return complete(combine(points, shrink, by), shrink, by, numbered, schema)
 
@@ -57,6 +55,19 @@ def planar_diameter(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return measures.agg(*counts, F.max("diameter").alias("diameter"))
 
 
+def outlines(points: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``planar_diameter`` with each hull's ``vertices`` added: all that must be kept of a group."""
+    partials = combine(_weighted(points, by), partial(hull_rows, by=by), by)
+    return _measure(partials, by, ", vertices array<struct<x: double, y: double>>")
+
+
+def outline_points(stored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The vertices of ``outlines`` as weighted points, which stand in for all that they enclose."""
+    corners = stored.select(*by, "n_points", F.posexplode("vertices").alias("pos", "corner"))
+    weight = F.when(F.col("pos") == 0, F.col("n_points")).otherwise(0)
+    return corners.select(*by, "corner.x", "corner.y", weight.alias("weight"))
+
+
 def small_group_diameters(points: DataFrame, by: Sequence[str]) -> DataFrame:
     """``planar_diameter`` for very many, mostly small groups, with repeated rows counted once.
 
@@ -129,7 +140,7 @@ def _weighted(points: DataFrame, by: Sequence[str]) -> DataFrame:
     return points.select(*by, "x", "y", weight.cast("bigint").alias("weight"))
 
 
-def _measure(partials: DataFrame, by: Sequence[str]) -> DataFrame:
-    schema = schema_of(partials, [*by, "weight"], "n_vertices bigint, diameter double")
+def _measure(partials: DataFrame, by: Sequence[str], added: str = "") -> DataFrame:
+    schema = schema_of(partials, [*by, "weight"], f"n_vertices bigint, diameter double{added}")
     found = complete(partials, partial(hull_rows, by=by), by, partial(hull_measures, by=by), schema)
     return found.withColumnRenamed("weight", "n_points")

@@ -4,6 +4,7 @@ The work is quadratic in the size of a group and is spread over equal tiles. For
 that, see ``operators.estimates``.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -11,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farspan.kernels.distance import exact, strips, tile_distances
+from farspan.kernels.distance import by_column, exact, strips, tile_statistics
 from farspan.kernels.matching import Pair, contenders, take_greedily, tile_contenders
 from farspan.kernels.tables import group_codes, rows_by_code, run_positions, vectors, with_columns
 from farspan.limits import Limits, require_positive
@@ -34,7 +35,7 @@ def pairwise_distances(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     def list_pairs(left: pa.Table, right: pa.Table | None) -> Iterator[pa.Table]:
         other = left if right is None else right
         ids, other_ids = left["id"].to_numpy()[:, None], other["id"].to_numpy()
-        own, others = vectors(left)[:, None], np.asfortranarray(vectors(other))
+        own, others = vectors(left)[:, None], by_column(vectors(other))
         for part in strips(len(left), len(other)):
             start = part.start if right is None else 0
             dist = exact(own[part], others[start:])
@@ -57,11 +58,11 @@ def pair_statistics(
     """
 
     def summarise(left: pa.Table, right: pa.Table | None) -> Iterator[pa.Table]:
-        blocks = tile_distances(vectors(left), None if right is None else vectors(right))
-        found = [(block.size, block.sum(), block.min(), block.max()) for block in blocks]
-        sizes, totals, lows, highs = zip(*found) if found else ([0], [0.0], [None], [0.0])
-        row = (len(left) if right is None else 0, sum(sizes), sum(totals), min(lows), max(highs))
-        yield pa.table([[value] for value in row], ["n", "pairs", "total", "low", "high"])
+        n = len(left) if right is None else 0
+        n_pairs = math.comb(n, 2) if right is None else len(left) * len(right)
+        total, low, high = tile_statistics(vectors(left), None if right is None else vectors(right))
+        row = {"n": n, "pairs": n_pairs, "total": total, "low": low, "high": high}
+        yield pa.table({name: np.array([value]) for name, value in row.items()})
 
     schema = schema_of(points, by, "n bigint, pairs bigint, total double, low double, high double")
     tiles = group_tiles(points.select(*by, "id", "v"), by, at_most).reduce(summarise, schema)
@@ -69,7 +70,7 @@ def pair_statistics(
         F.coalesce(F.sum("n"), F.lit(0)).alias("n_points"),
         F.coalesce(F.sum("pairs"), F.lit(0)).alias("n_pairs"),
         F.try_divide(F.sum("total"), F.sum("pairs")).alias("avg_dist"),
-        F.min("low").alias("min_dist"),
+        F.min(F.when(F.col("pairs") > 0, F.col("low"))).alias("min_dist"),
         F.max("high").alias("diameter"),
     )
 
@@ -106,9 +107,7 @@ def farthest_pairs(
         used = [end for pair in taken for end in (pair.owner_a, pair.owner_b)]
         n_left = n_pairs - len(taken)
         tiles, floor = shell_tiles(points.where(~F.col(owner).isin(used)), n_left, owner)
-        if tiles is not None:
-            found = match_tiles(tiles, n_left, owner, floor).collect()
-            taken += sorted(found, key=lambda pair: pair.step)
+        taken += sorted(match_tiles(tiles, n_left, owner, floor).collect())
         if floor == 0:
             break
     rows = [(step, *pair[1:]) for step, pair in enumerate(taken)]

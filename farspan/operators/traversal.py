@@ -12,6 +12,7 @@ to a center once it has been added.
 import math
 from collections.abc import Sequence
 from itertools import batched
+from statistics import fmean
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -46,42 +47,47 @@ def k_center(
         require_positive(k=k)
     if not 0 <= radius < math.inf:
         raise ValueError(f"radius must be finite and not negative, got {radius}")
-    points = points.select(F.lit(0).alias("slot"), "id", "v", F.lit(math.inf).alias("gap"))
+    points = points.select("id", "v")
     known = None if given is None else collect_if_small(given.select("v"))
     if given is not None and known is None:
         points = _with_stored_gaps(points, given)
-    start = vectors(known) if known else None
-    first = points.orderBy("id").limit(1).toArrow() if given is None else None
+    census = points.agg(
+        F.count("*").alias("n"), F.min("id").alias("id"), F.min_by("v", "id").alias("v")
+    )
+    census = census.withColumn("slot", F.lit(0)).toArrow()
+    n_points = census["n"][0].as_py()
+    first = census if given is None and n_points else None
+    before = vectors(known) if known else None
 
     leg_size = min(_CENTERS_PER_LEG, Limits.of(points).broadcast_rows(row_width(points)))
     legs, n_found = [], 0
     while True:
         wanted = leg_size if k is None else min(leg_size, k - n_found)
-        found = Traversals(points, [0], wanted, radius, start, first).run()
+        found = Traversals(points, [0], wanted, radius, before, first).run(n_points)
         legs.append(_centers_frame(points, found).withColumn("rnk", F.col("rnk") + n_found))
         n_found += wanted
         if not found or n_found == k or found["radius"][-1].as_py() <= radius:
             return _present(union_all(legs))
         legs[-1] = checkpointed(legs[-1])
-        points, start, first = _with_stored_gaps(points, legs[-1]), None, None
+        points, before, first = _with_stored_gaps(points, legs[-1]), None, None
 
 
-def k_center_from_starts(points: DataFrame, k: int, starts: DataFrame) -> DataFrame:
+def k_center_from_starts(
+    points: DataFrame, k: int, starts: DataFrame, n_rows: int | None = None
+) -> DataFrame:
     """One traversal of all points from each of a few ``starts``, in the same scans.
 
-    ``starts`` is a vector frame with a column ``trial`` of different small integers.
+    ``starts`` is a vector frame with a column ``trial`` of different small integers. Pass
+    ``n_rows``, the size of ``points``, if it is known, to save a count.
     """
     require_positive(k=k)
-    endless = F.lit(math.inf).alias("gap")
-    slot = F.col("trial").cast("int").alias("slot")
-    first = collect_if_small(starts.select(slot, "id", "v", endless))
-    if first is None or len(first) * k > Limits.of(points).broadcast_rows(row_width(starts)):
+    points = points.select("id", "v")
+    first = collect_if_small(starts.select(F.col("trial").cast("int").alias("slot"), "id", "v"))
+    if first is None or len(first) * k > Limits.of(points).broadcast_rows(row_width(points)):
         trials = [_from_one_start(points, k, starts, row.trial) for row in starts.toLocalIterator()]
         return union_all(trials)
-    slots = first["slot"].to_pylist()
-    in_each = F.explode(F.lit(slots).cast("array<int>")).alias("slot")
-    copies = points.select(in_each, "id", "v", endless)
-    found = _centers_frame(copies, Traversals(copies, slots, k, first=first).run())
+    traversals = Traversals(points, first["slot"].to_pylist(), k, first=first)
+    found = _centers_frame(points, traversals.run(points.count() if n_rows is None else n_rows))
     return _present(found.withColumn("trial", F.col("slot").cast("bigint")), ["trial"])
 
 
@@ -123,8 +129,9 @@ def _traverse_large_groups(
         rows = [(*group, slot) for slot, group in enumerate(groups)]
         slots = F.broadcast(local_frame(spark, rows, slot_schema))
         members = join_on(points, slots, by).repartition("slot", block)
-        with cached(members.select("slot", "id", "v", F.lit(math.inf).alias("gap"))) as members:
-            found = Traversals(members, range(len(groups)), k).run()
+        with cached(members.select("slot", "id", "v")) as members:
+            traversals = Traversals(members, range(len(groups)), k)
+            found = traversals.run(fmean(group.group_rows for group in groups))
         named = _centers_frame(members, found).join(slots, "slot")
         waves.append(checkpointed(named.drop("slot", "group_rows")))
     return waves
@@ -140,12 +147,14 @@ def _from_one_start(points: DataFrame, k: int, starts: DataFrame, trial: int) ->
 
 
 def _with_stored_gaps(points: DataFrame, centers: DataFrame) -> DataFrame:
-    measured = nearest_center(points, centers.select("id", "v"), keep=["slot", "v", "gap"])
-    return checkpointed(measured.select("slot", "id", "v", F.least("gap", "dist").alias("gap")))
+    if "gap" not in points.columns:
+        points = points.withColumn("gap", F.lit(math.inf))
+    measured = nearest_center(points, centers.select("id", "v"), keep=["v", "gap"])
+    return checkpointed(measured.select("id", "v", F.least("gap", "dist").alias("gap")))
 
 
 def _centers_frame(points: DataFrame, found: pa.Table | None) -> DataFrame:
-    schema = schema_of(points, ["slot", "id", "v", "gap"], "rnk bigint, radius double")
+    schema = schema_of(points, ["id", "v"], "slot int, gap double, rnk bigint, radius double")
     return local_frame(points.sparkSession, found or [], schema)
 
 

@@ -1,15 +1,22 @@
 """Run functions of Arrow tables over partitions and groups."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from farspan.kernels.tables import with_columns
+from farspan.kernels.tables import concat, group_codes, run_starts, with_columns
 from farspan.limits import Limits
 
+Kernel = Callable[[pa.Table], pa.Table]
+
+# Result rows that are gathered before they are sent back.
+_OUTPUT_ROWS = 10_000
+
 
 def schema_of(df: DataFrame, columns: Sequence[str], added: str = "") -> StructType:
     """The schema of some columns of ``df``, followed by those in the DDL string ``added``."""
@@ -42,32 +49,71 @@ def map_partitions(
     return df.mapInArrow(run, schema)
 
 
-def map_tables(df: DataFrame, work: Callable[[pa.Table], pa.Table], schema: StructType) -> DataFrame:
+def map_tables(df: DataFrame, work: Kernel, schema: StructType) -> DataFrame:
     """Apply ``work`` to all rows, one non-empty table of bounded size at a time."""
     return map_partitions(df, lambda tables: map(work, tables), schema)
 
 
-def map_groups(
+def map_whole_groups(
     df: DataFrame,
     by: Sequence[str],
     work: Callable[[pa.Table], Iterable[pa.Table]],
     schema: StructType,
+    shrink: Kernel = lambda table: table,
 ) -> DataFrame:
-    """Apply ``work`` to each group, whose size the caller has bounded.
+    """Shuffle by group, and apply ``work`` to tables that hold many whole groups, one after another.
 
-    Columns of ``by`` that ``schema`` names are added to the output if it lacks them.
+    The caller either has bounded the groups or passes a ``shrink`` that keeps them small as their
+    rows arrive. It must leave the groups in order.
     """
-    target = to_arrow_schema(schema)
-    keys = [name for name in by if name in target.names]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group = pa.Table.from_batches(list(batches))
-        for table in work(group):
-            lacking = [name for name in keys if name not in table.column_names]
-            filled = {name: pa.repeat(group[name][0], len(table)) for name in lacking}
-            yield from _conform(with_columns(table, **filled), target).to_batches()
+    def run(tables: Iterator[pa.Table]) -> Iterator[pa.Table]:
+        unfinished = []
+        for table in tables:
+            rows = shrink(concat([*unfinished, table]))
+            codes = group_codes(rows, by)
+            last = np.searchsorted(codes, codes[-1])
+            if last:
+                yield from work(rows[:last])
+            unfinished = [rows[last:]]
+        for rows in unfinished:
+            yield from work(rows)
+
+    gathered = df.repartition(*by).sortWithinPartitions(*by) if by else df.repartition(1)
+    return map_partitions(gathered, run, schema)
+
+
+def map_groups(
+    df: DataFrame,
+    by: Sequence[str],
+    work: Callable[[pa.Table], Iterable[pa.Table]],
+    schema: StructType,
+) -> DataFrame:
+    """Apply ``work`` to each group, whose size the caller has bounded, and add the group's keys.
 
-    return df.groupBy(*by).applyInArrow(run, schema)
+    Unlike ``applyInArrow``, this moves many small groups to and from Python in one batch.
+    """
+    keys = [name for name in by if name in schema.names]
+
+    def each(groups: pa.Table) -> Iterator[pa.Table]:
+        def with_keys(results: list[tuple[int, pa.Table]]) -> pa.Table:
+            starts, tables = zip(*results)
+            origin = np.repeat(starts, list(map(len, tables)))
+            return with_columns(concat(tables), **{key: groups[key].take(origin) for key in keys})
+
+        bounds = np.flatnonzero(run_starts(group_codes(groups, by))).tolist()
+        held, n_held = [], 0
+        for start, end in pairwise([*bounds, len(groups)]):
+            for table in work(groups[start:end]):
+                held.append((start, table))
+                n_held += len(table)
+                if n_held >= _OUTPUT_ROWS:
+                    yield with_keys(held)
+                    held, n_held = [], 0
+        if held:
+            yield with_keys(held)
+
+    return map_whole_groups(df, by, each, schema)
 
 
 def _buffered(batches: Iterator[pa.RecordBatch], table_bytes: int) -> Iterator[pa.Table]:

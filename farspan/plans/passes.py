@@ -8,137 +8,140 @@ Very large sets apply the same argument once more: one scan caches the *pool* of
 gap exceeds a floor, and passes read only the pool until the gaps have come down to that floor.
 """
 
-from collections.abc import Iterable
-from functools import partial
+from collections.abc import Callable, Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farspan.kernels.tables import rows_by_code, vectors, with_columns
+from farspan.kernels.tables import concat, rows_by_code, vectors, with_columns
 from farspan.kernels.traversal import as_centers, close_gaps, farthest_first, widest_gaps
 from farspan.limits import Limits
-from farspan.plans.arrow import map_tables, schema_of
+from farspan.plans.arrow import Kernel, map_tables, schema_of
 from farspan.plans.cluster import cached
 from farspan.plans.summaries import combine, complete
 from farspan.points import dimension
 
-COLUMNS = ["slot", "id", "v", "gap"]
-
-# Passes that are tried before the points are counted to see whether a pool would pay.
-_PLAIN_PASSES = 3
 # A pool holds about one in this many points.
 _POOL_RATIO = 16
-# Sampled points per traversal from which a floor is read.
+# Sampled points per traversal from which the floor of a pool is read.
 _FLOOR_SAMPLE = 2000
+_NO_FLOOR = -1.0
 
 
 class Traversals:
-    """Independent traversals that share their scans, one for each value of the column ``slot``.
+    """Independent traversals that share their scans, each known by a small integer, its *slot*.
 
-    ``points`` has the ``COLUMNS``. Each traversal ends with ``k`` centers, or once no gap exceeds
-    ``radius``. All begin from the ``given`` centers, and from their row in ``first`` if any.
+    ``points`` is a vector frame. If it has a column ``slot``, each traversal sees only its own rows,
+    otherwise all. A column ``gap`` may hold the distance to centers that exist beforehand, and so
+    may the matrix ``given`` hold such centers. A traversal starts at its row in ``first``, if any,
+    and ends with ``k`` centers or once no gap exceeds ``radius``.
     """
 
     def __init__(
         self,
         points: DataFrame,
-        slots: Iterable[int],
+        slots: Collection[int],
         k: int,
         radius: float = 0.0,
         given: np.ndarray | None = None,
         first: pa.Table | None = None,
     ):
         dim, limits = dimension(points), Limits.of(points)
-        self._points = points.select(*COLUMNS)
-        self._slots, self._k, self._radius = list(slots), k, radius
+        self._points, self._slots, self._k, self._radius = points, list(slots), k, radius
+        self._schema = schema_of(points, ["id", "v"], "slot int, gap double")
         self._given = np.empty((0, dim)) if given is None else given
         self._shortlist = min(limits.shortlist_rows, limits.task_rows(4 * (dim + 3)))
         self._picks: dict[int, pa.Table] = {}
         if first is not None:
-            self._record(first)
-
-    def run(self) -> pa.Table | None:
-        """The centers of all traversals with ``rnk`` and ``radius`` added; None without points."""
-        active, n_passes = self._slots, 0
-        while active:
-            if n_passes == _PLAIN_PASSES:
-                rows_per_slot = self._points.count() / len(self._slots)
-                if rows_per_slot > 4 * _POOL_RATIO * self._shortlist:
-                    self._run_on_pools(active, min(1.0, _FLOOR_SAMPLE / rows_per_slot))
-                    break
-            active = self._pass(self._points, dict.fromkeys(active, -1.0))
-            n_passes += 1
-        found = [as_centers(picks) for picks in self._picks.values()]
-        return pa.concat_tables(found, promote_options="permissive") if found else None
-
-    def _run_on_pools(self, active: list[int], fraction: float) -> None:
+            self._record(with_columns(first, gap=np.full(len(first), np.inf)))
+
+    def run(self, rows_per_slot: float) -> pa.Table | None:
+        """All centers as ``slot``, ``rnk``, ``id``, ``v``, ``gap`` and ``radius``, or None.
+
+        The number of points per traversal only decides whether pools would pay.
+        """
+        if rows_per_slot > 4 * _POOL_RATIO * self._shortlist:
+            self._run_on_pools(min(1.0, _FLOOR_SAMPLE / rows_per_slot))
+        else:
+            self._exhaust(self._points, dict.fromkeys(self._slots, _NO_FLOOR))
+        return concat([as_centers(picks) for picks in self._picks.values()]) if self._picks else None
+
+    def _run_on_pools(self, fraction: float) -> None:
+        edge = F.percentile_approx("gap", 1 - 1 / _POOL_RATIO)
         with cached(self._points.sample(fraction, seed=0)) as sample:
+            active = self._slots
             while active:
-                edge = F.percentile_approx("gap", 1 - 1 / _POOL_RATIO)
-                edges = self._above(sample, dict.fromkeys(active, -1.0)).groupBy("slot").agg(edge)
-                floors = dict(edges.collect())
-                n_before = {slot: len(self._picks[slot]) for slot in active}
+                sampled = self._above(sample, dict.fromkeys(active, _NO_FLOOR))
+                floors = dict(sampled.groupBy("slot").agg(edge).collect())
+                left_before = {slot: self._picks_left(slot) for slot in active}
                 with cached(self._above(self._points, floors)) as pool:
-                    while floors:
-                        floors = {slot: floors[slot] for slot in self._pass(pool, floors)}
+                    self._exhaust(pool, {slot: at for slot, at in floors.items() if at < np.inf})
                 # Many equal gaps leave a pool empty. A pass over all points always makes progress.
-                stuck = [slot for slot in active if len(self._picks[slot]) == n_before[slot]]
+                stuck = [slot for slot in active if self._picks_left(slot) == left_before[slot]]
                 if stuck:
-                    self._pass(self._points, dict.fromkeys(stuck, -1.0))
-                active = [slot for slot in active if self._picks_left(slot)]
-
-    def _above(self, points: DataFrame, floors: dict[int, float]) -> DataFrame:
-        """The points of the listed slots, with current gaps, whose gap exceeds the slot's floor."""
-        centers = self._centers(floors)
+                    self._pass(self._points, dict.fromkeys(stuck, _NO_FLOOR))
+                active = [slot for slot in active if slot in self._picks and self._picks_left(slot)]
 
-        def keep(table: pa.Table) -> pa.Table:
-            table = close_gaps(table, centers)
-            slots, inverse = np.unique(table["slot"].to_numpy(), return_inverse=True)
-            floor = np.array([floors[slot] for slot in slots])[inverse]
-            return table.filter(table["gap"].to_numpy() > floor)
-
-        return map_tables(self._only(points, floors), keep, schema_of(points, COLUMNS))
+    def _exhaust(self, points: DataFrame, floors: dict[int, float]) -> None:
+        """Make passes until each listed traversal has ended or has come down to its floor."""
+        while floors:
+            floors = {slot: floors[slot] for slot in self._pass(points, floors)}
 
     def _pass(self, points: DataFrame, floors: dict[int, float]) -> list[int]:
         """Scan once and accept picks above the floors. Returns the slots that advanced and go on."""
         size, radius = self._shortlist, self._radius
         wanted = {slot: self._picks_left(slot) for slot in floors}
 
+        def shrink(table: pa.Table) -> pa.Table:
+            return concat([widest_gaps(own, size) for _, own in _by_slot(table)])
+
         def pick(shortlists: pa.Table) -> pa.Table:
-            slots, found = shortlists["slot"].to_numpy(), []
-            for rows in rows_by_code(slots):
-                slot = slots[rows[0]]
-                picks = farthest_first(shortlists.take(rows), wanted[slot], radius, len(rows) == size)
-                picks = with_columns(picks, step=np.arange(len(picks)))
+            found = []
+            for slot, own in _by_slot(shortlists):
+                picks = farthest_first(own, wanted[slot], radius, partial=len(own) == size)
                 found.append(picks.filter(picks["gap"].to_numpy() > floors[slot]))
-            return pa.concat_tables(found)
+            return concat(found)
 
-        shrink = partial(widest_gaps, size=size)
-        measure = partial(close_gaps, centers=self._centers(floors))
-        shortlists = combine(self._only(points, floors), shrink, ["slot"], prepare=measure)
-        picks = complete(shortlists, shrink, ["slot"], pick, schema_of(points, COLUMNS, "step bigint"))
-        advanced = self._record(picks.toArrow().sort_by("step"))
+        measure = self._measuring(floors, lambda _, own: widest_gaps(own, size))
+        shortlists = combine(self._only(points, floors), shrink, ["slot"], measure, self._schema)
+        picks = complete(shortlists, shrink, ["slot"], pick, self._schema).toArrow()
+        advanced = self._record(picks.sort_by([("gap", "descending"), ("id", "ascending")]))
         return [slot for slot in advanced if self._picks_left(slot)]
 
-    def _only(self, points: DataFrame, slots: Iterable[int]) -> DataFrame:
-        slots = list(slots)
-        return points if len(slots) == len(self._slots) else points.where(F.col("slot").isin(slots))
-
-    def _centers(self, slots: Iterable[int]) -> dict[int, np.ndarray]:
-        own = {slot: [vectors(self._picks[slot])] if slot in self._picks else [] for slot in slots}
-        return {slot: np.vstack([self._given, *picked]) for slot, picked in own.items()}
+    def _above(self, points: DataFrame, floors: dict[int, float]) -> DataFrame:
+        """The points of the listed traversals whose current gap exceeds the floor."""
+        keep = self._measuring(
+            floors, lambda slot, own: own.filter(own["gap"].to_numpy() > floors[slot])
+        )
+        return map_tables(self._only(points, floors), keep, self._schema)
+
+    def _measuring(self, slots: Collection[int], keep: Callable[[int, pa.Table], pa.Table]) -> Kernel:
+        """A kernel that brings each traversal's gaps up to date and passes its rows to ``keep``."""
+        picked = {slot: [vectors(self._picks[slot])] if slot in self._picks else [] for slot in slots}
+        centers = {slot: np.vstack([self._given, *own]) for slot, own in picked.items()}
+
+        def measure(table: pa.Table) -> pa.Table:
+            shared = "slot" not in table.column_names
+            found = []
+            for slot, own in ((slot, table) for slot in centers) if shared else _by_slot(table):
+                kept = keep(slot, close_gaps(own, centers[slot]))
+                found.append(with_columns(kept, slot=np.full(len(kept), slot, np.int32)))
+            return concat(found)
+
+        return measure
+
+    def _only(self, points: DataFrame, slots: Collection[int]) -> DataFrame:
+        if "slot" not in points.columns or len(slots) == len(self._slots):
+            return points
+        return points.where(F.col("slot").isin(list(slots)))
 
     def _record(self, picks: pa.Table) -> list[int]:
-        slots, advanced = picks["slot"].to_numpy(), []
-        for rows in rows_by_code(slots):
-            slot = int(slots[rows[0]])
-            earlier = [self._picks[slot]] if slot in self._picks else []
-            own = [*earlier, picks.take(rows).select(COLUMNS)]
-            self._picks[slot] = pa.concat_tables(own, promote_options="permissive")
-            advanced.append(slot)
-        return advanced
+        added = dict(_by_slot(picks.select(self._schema.names)))
+        for slot, own in added.items():
+            self._picks[slot] = concat([self._picks[slot], own]) if slot in self._picks else own
+        return list(added)
 
     def _picks_left(self, slot: int) -> int:
         """Picks still to be made, counting the one after the last center that gives the radius."""
@@ -146,3 +149,9 @@ class Traversals:
             return self._k + 1
         gaps = self._picks[slot]["gap"]
         return 0 if gaps[-1].as_py() <= self._radius else self._k + 1 - len(gaps)
+
+
+def _by_slot(table: pa.Table) -> Iterator[tuple[int, pa.Table]]:
+    slots = table["slot"].to_numpy()
+    for rows in rows_by_code(slots):
+        yield int(slots[rows[0]]), table if len(rows) == len(table) else table.take(rows)

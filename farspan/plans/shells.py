@@ -1,97 +1,135 @@
 """Tiles for only those pairs that can be long.
 
-Two points are at most as far apart as the sum of their distances from the mean. So points are
-sorted into concentric shells, and only shells that together reach a required length are paired.
-In clustered data that is a tiny share of all pairs. On a sphere it is all of them.
+Two points are at most as far apart as the sum of their *radii*, their distances from the mean. So
+points are sorted into concentric shells, and only shells that together reach a required length
+are paired. In clustered data that is a tiny share of all pairs. On a sphere it is all of them.
 """
 
 import math
-from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farspan.kernels.distance import exact
+from farspan.kernels.distance import Targets, distance_to_nearest
 from farspan.kernels.matching import take_greedily, tile_contenders
-from farspan.kernels.tables import group_codes, run_positions, run_starts, vectors, with_columns
+from farspan.kernels.tables import (
+    group_codes,
+    rows_by_code,
+    run_positions,
+    run_starts,
+    vectors,
+    with_columns,
+)
 from farspan.limits import Limits
-from farspan.plans.arrow import map_partitions, schema_of
+from farspan.plans.arrow import map_tables, schema_of
 from farspan.plans.cluster import checkpointed
-from farspan.plans.summaries import combine, complete, sum_over
-from farspan.plans.tiles import Tiles, block_tiles
+from farspan.plans.summaries import combine, complete, count_and_mean
+from farspan.plans.tiles import Tiles, block_tiles, group_tiles
 
 _N_SHELLS = 256
 # Relative allowance for rounding in the triangle inequality.
 _ROUNDING = 1e-9
 
 
-def shell_tiles(points: DataFrame, n_pairs: int, owner: str) -> tuple[Tiles | None, float]:
-    """A floor, and tiles that hold every pair of that length or more that matching could take.
+def shell_tiles(points: DataFrame, n_pairs: int, owner: str) -> tuple[Tiles, float]:
+    """Tiles and a floor such that the tiles hold every pair of that length that could be matched.
 
-    The floor is the last of ``n_pairs`` pairs matched among the outermost points, so at least one
-    pair reaches it. It is 0 if no pair is found there. The tiles are None without points.
+    The floor is the last of ``n_pairs`` pairs matched among the *seeds*, the outermost points, so at
+    least one pair reaches it. It is 0 if the seeds hold no pair.
     """
-    sums = sum_over(points, lambda matrix: np.append(matrix.sum(axis=0), len(matrix)))
-    if sums is None:
-        return None, 0.0
-    mean = np.nan_to_num(sums[:-1] / sums[-1])
-    schema = schema_of(points, points.columns, "radius double")
+    n_points, mean = count_and_mean(points)
+    if n_points == 0:
+        return group_tiles(points, at_most=0), 0.0
+    side = Limits.of(points).tile_rows
 
     def with_radius(table: pa.Table) -> pa.Table:
-        return with_columns(table, radius=exact(np.asfortranarray(vectors(table)), mean))
+        radius = distance_to_nearest(vectors(table), mean[None])
+        return with_columns(table, radius=radius, inner=np.zeros(len(table)))
+
+    shrink = partial(_outermost, size=side, owner=owner)
+    schema = schema_of(points, points.columns, "radius double, inner double")
+    seeds = complete(combine(points, shrink, (), with_radius, schema), shrink).toArrow()
+    taken = take_greedily(tile_contenders(seeds, None, n_pairs, owner), n_pairs)
+    floor, top = taken[-1].dist if taken else 0.0, seeds["radius"][0].as_py()
+    if not math.isfinite(floor + top):
+        return group_tiles(points, at_most=n_points), floor
+
+    length = floor - top * _ROUNDING
+    shell_tops = np.linspace(top, max(0.0, length - top), _N_SHELLS, endpoint=False)
+
+    def in_reach(table: pa.Table) -> pa.Table:
+        table = with_radius(table)
+        table = table.filter(_may_reach(table, seeds, length))
+        shell = np.searchsorted(-shell_tops, -table["radius"].to_numpy(), side="right") - 1
+        return _first_copies(with_columns(table, shell=shell), 2 * n_pairs, owner)
+
+    candidates = map_tables(points, in_reach, schema_of(points, points.columns, "shell int"))
+    candidates = checkpointed(_without_spare_copies(candidates, 2 * n_pairs, owner))
+    return _pair_shells(candidates, shell_tops, length), floor
+
+
+def _outermost(table: pa.Table, size: int, owner: str) -> pa.Table:
+    """The seeds, outermost first. ``inner`` is the widest radius on any spot without a seed.
+
+    Neither copies nor one label may crowd out the points that they could be paired with.
+    """
+    points, codes, radius = vectors(table), group_codes(table, [owner]), table["radius"].to_numpy()
+    rows = np.lexsort([table["id"].to_numpy(), -radius])
+    rows = rows[run_starts(points[rows])]
+    by_owner = np.argsort(codes[rows], kind="stable")
+    allowed = np.sort(by_owner[run_positions(codes[rows][by_owner]) <= size // 8])[:size]
+    inner = radius[np.delete(rows, allowed)].max(initial=table["inner"].to_numpy().max())
+    return with_columns(table.take(rows[allowed]), inner=np.full(len(allowed), inner))
+
+
+def _may_reach(table: pa.Table, seeds: pa.Table, length: float) -> np.ndarray:
+    """Mark the points that are ``length`` from a seed, or may be so far from some other point."""
+    points, radius = vectors(table), table["radius"].to_numpy()
+    targets, seed_radius = Targets(vectors(seeds)), seeds["radius"].to_numpy()
+    found = radius + seeds["inner"][0].as_py() >= length
+    n_seeds = np.searchsorted(-seed_radius, radius - length, side="right")
+    undecided = np.flatnonzero(~found & (n_seeds > 0))
+    for band in rows_by_code(np.frexp(n_seeds[undecided])[1]):
+        rows = undecided[band]
+        found[rows] = targets.reach(points[rows], slice(n_seeds[rows].max())) >= length
+    return found
+
+
+def _first_copies(table: pa.Table, n_kept: int, owner: str) -> pa.Table:
+    """What ``_without_spare_copies`` keeps, as far as one table can tell."""
+    if len(table) == 0:
+        return table
+    table = table.sort_by([("radius", "ascending"), ("id", "ascending")])
+    table = with_columns(table, spot=np.cumsum(run_starts(vectors(table))))
+    table = table.take(np.unique(group_codes(table, ["spot", owner]), return_index=True)[1])
+    return table.filter(run_positions(table["spot"].to_numpy()) < n_kept)
+
+
+def _without_spare_copies(points: DataFrame, n_kept: int, owner: str) -> DataFrame:
+    """Keep the first ``n_kept`` owners on each spot. One of them is always free, and wins the tie."""
+    if owner != "id":
+        points = points.groupBy("shell", "v", owner).agg(F.min("id").alias("id"))
+    place = F.row_number().over(Window.partitionBy("spot", "v").orderBy("id"))
+    numbered = points.withColumn("spot", F.xxhash64("v")).withColumn("place", place)
+    return numbered.where(F.col("place") <= n_kept).drop("spot", "place")
 
-    side = Limits.of(points).tile_rows
 
-    def outermost(table: pa.Table) -> pa.Table:
-        # Copies and a dominant label must not crowd out the points that they could be paired with.
-        table = table.sort_by([("radius", "descending"), ("id", "ascending")])
-        table = table.filter(run_starts(group_codes(table, [owner]), *vectors(table).T))
-        codes = group_codes(table, [owner])
-        order = np.argsort(codes, kind="stable")
-        return table.take(np.sort(order[run_positions(codes[order]) <= side // 8])[:side])
-
-    def match(seeds: pa.Table) -> pa.Table:
-        taken = take_greedily(tile_contenders(seeds, None, n_pairs, owner), n_pairs)
-        return pa.table({"floor": [taken[-1].dist if taken else 0.0], "top": seeds["radius"][:1]})
-
-    seeds = combine(points, outermost, prepare=with_radius, schema=schema)
-    bounds = complete(seeds, outermost, (), match, schema_of(points, [], "floor double, top double"))
-    [(floor, top)] = bounds.collect()
-    bottom = max(0.0, floor - top * (1 + _ROUNDING)) if math.isfinite(floor + top) else 0.0
-    shell_tops = np.linspace(top, bottom, _N_SHELLS, endpoint=False) if top < math.inf else [top]
-
-    def in_reach(tables: Iterator[pa.Table]) -> Iterator[pa.Table]:
-        for table in map(with_radius, tables):
-            radius = table["radius"].to_numpy()
-            shell = np.searchsorted(np.negative(shell_tops), -radius, side="right") - 1
-            yield with_columns(table, shell=shell).filter(radius >= bottom)
-
-    reaching = map_partitions(points, in_reach, schema_of(points, points.columns, "shell int"))
-    reaching = checkpointed(_without_spare_copies(reaching, n_pairs, owner))
+def _pair_shells(points: DataFrame, shell_tops: np.ndarray, length: float) -> Tiles:
+    """Lay the shells end to end, cut that line into blocks, and pair those that reach ``length``."""
+    side = Limits.of(points).tile_rows
     counts = np.zeros(len(shell_tops), np.int64)
-    for shell, count in reaching.groupBy("shell").count().collect():
+    for shell, count in points.groupBy("shell").count().collect():
         counts[shell] = count
-
-    # Lay the shells end to end, outermost first, and cut that line into blocks.
     starts = np.cumsum(counts) - counts
-    block_starts = np.arange(0, counts.sum(), side)
-    block_tops = np.asarray(shell_tops)[np.searchsorted(starts, block_starts, side="right") - 1]
-    needed = np.nan_to_num(min(floor, 1e150) - block_tops * (1 + _ROUNDING) - top * _ROUNDING)
-    last_partner = np.searchsorted(-block_tops, -needed, side="right") - 1
+    block_tops = shell_tops[np.searchsorted(starts, range(0, counts.sum(), side), side="right") - 1]
+    last_partner = np.searchsorted(-block_tops[1:], block_tops - length, side="right")
 
     def at(values: np.ndarray, index: Column) -> Column:
         return F.from_json(F.lit(str(values.tolist())), "array<bigint>")[index.cast("int")]
 
     shell = F.col("shell")
     block = F.floor((at(starts, shell) + F.pmod(F.xxhash64("id"), at(counts, shell))) / side)
-    return block_tiles(reaching, (), block, at(np.maximum(last_partner, 0), block)), floor
-
-
-def _without_spare_copies(points: DataFrame, n_pairs: int, owner: str) -> DataFrame:
-    """Keep the first ``2 * n_pairs`` owners on each spot. Ties go to the smallest free id."""
-    if owner != "id":
-        points = points.groupBy("shell", "v", owner).agg(F.min("id").alias("id"))
-    place = F.row_number().over(Window.partitionBy("v").orderBy("id"))
-    return points.withColumn("place", place).where(F.col("place") <= 2 * n_pairs).drop("place")
+    return block_tiles(points, (), block, at(last_partner, block))

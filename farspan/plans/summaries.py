@@ -14,13 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farspan.kernels.tables import group_codes, vector_array, vectors
+from farspan.kernels.tables import concat, vector_array, vectors
 from farspan.limits import Limits
-from farspan.plans.arrow import map_partitions, schema_of
+from farspan.plans.arrow import Kernel, map_partitions, map_whole_groups, schema_of
 from farspan.plans.cluster import task_count
 
-Kernel = Callable[[pa.Table], pa.Table]
-
 
 def combine(
     df: DataFrame,
@@ -39,14 +37,12 @@ def combine(
     summary_bytes = 8 * limits.task_values
 
     def merge(tables: Iterator[pa.Table]) -> Iterator[pa.Table]:
-        summary = None
+        held = []
         for table in filter(len, tables):
-            summary = shrink(_joined(summary, table))
-            if summary.nbytes > summary_bytes:
-                yield summary
-                summary = None
-        if summary is not None:
-            yield summary
+            held = [shrink(concat([*held, table]))]
+            if held[0].nbytes > summary_bytes:
+                yield held.pop()
+        yield from held
 
     width = max(task_count(df.sparkSession), limits.fan_in)
     first = (lambda tables: merge(map(prepare, tables))) if prepare else merge
@@ -59,28 +55,19 @@ def combine(
 
 
 def complete(
-    partials: DataFrame, shrink: Kernel, by: Sequence[str], finish: Kernel, schema: StructType
+    partials: DataFrame,
+    shrink: Kernel,
+    by: Sequence[str] = (),
+    finish: Kernel = lambda summary: summary,
+    schema: StructType | None = None,
 ) -> DataFrame:
-    """Merge each group's partial summaries and turn them into result rows with ``finish``.
+    """Merge each group's partial summaries, and turn them into rows of ``schema`` with ``finish``.
 
     ``shrink`` must keep groups in order of first appearance. ``finish`` gets whole groups, many at
     a time, so that very many small groups do not each pay for a call.
     """
-
-    def run(tables: Iterator[pa.Table]) -> Iterator[pa.Table]:
-        unfinished = None
-        for table in tables:
-            summary = shrink(_joined(unfinished, table))
-            codes = group_codes(summary, by)
-            last = np.searchsorted(codes, codes[-1])
-            if last:
-                yield finish(summary[:last])
-            unfinished = summary[last:]
-        if unfinished is not None:
-            yield finish(unfinished)
-
-    gathered = partials.repartition(*by).sortWithinPartitions(*by) if by else partials.repartition(1)
-    return map_partitions(gathered, run, schema)
+    schema = schema or partials.schema
+    return map_whole_groups(partials, by, lambda summaries: [finish(summaries)], schema, shrink)
 
 
 def sum_over(points: DataFrame, term: Callable[[np.ndarray], np.ndarray]) -> np.ndarray | None:
@@ -98,7 +85,7 @@ def sum_over(points: DataFrame, term: Callable[[np.ndarray], np.ndarray]) -> np.
     return vectors(partials).sum(axis=0) if len(partials) else None
 
 
-def _joined(summary: pa.Table | None, table: pa.Table) -> pa.Table:
-    if summary is None:
-        return table
-    return pa.concat_tables([summary, table], promote_options="permissive").combine_chunks()
+def count_and_mean(points: DataFrame) -> tuple[int, np.ndarray | None]:
+    """The number of points in a vector frame and their mean, clipped if it overflows."""
+    sums = sum_over(points, lambda matrix: np.append(matrix.sum(axis=0), len(matrix)))
+    return (0, None) if sums is None else (int(sums[-1]), np.nan_to_num(sums[:-1] / sums[-1]))

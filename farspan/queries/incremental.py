@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farspan.jobs import incremental
+from farspan.operators.partitioning import hashed_bucket
 from farspan.plans.cluster import fresh_folder
 from farspan.points import project_xy
 from farspan.queries import inputs, sql
@@ -24,13 +25,11 @@ def _periods(lines: DataFrame) -> list[DataFrame]:
 
 
 def merge_class_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """The count table after three runs, each offered all files that have landed by then."""
+    """The count table after three runs, each offered a third more of the files than the last."""
     lines, path = read_table(spark, folder, "class_lines"), fresh_folder(spark, "counts")
-    landed = None
-    for period in _periods(lines):
-        names = period.select("file_name")
-        landed = names if landed is None else landed.union(names)
-        stored = incremental.merge_class_counts(lines.join(landed.distinct(), "file_name", "semi"), path)
+    deliveries = hashed_bucket(lines, N_RUNS, "file_name")
+    for run in range(N_RUNS):
+        stored = incremental.merge_class_counts(deliveries.where(F.col("bucket") <= run), path)
     return stored.table("counts")
 
 

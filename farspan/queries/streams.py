@@ -92,7 +92,7 @@ def stream_depot_diameter(spark: SparkSession, folder: str) -> DataFrame:
         return diameters.start_group_diameters(points, ["depot_id"], path)
 
     replay(read_table(spark, folder, "pickups").select("pickup_id", "depot_id", "x", "y"), start)
-    return latest_snapshot(spark, path).table("diameters")
+    return latest_snapshot(spark, path).table("outlines").select("depot_id", "n_vertices", "diameter")
 
 
 STREAM_DEPOT_DIAMETER_SQL = f"""
@@ -111,7 +111,7 @@ def stream_hourly_diameter(spark: SparkSession, folder: str) -> DataFrame:
         return diameters.start_hourly_diameter(points, path, allowed_delay=timedelta(hours=2))
 
     replay(read_table(spark, folder, "pickups").drop("depot_id", "vehicle_id"), start)
-    return latest_snapshot(spark, path).table("hours")
+    return latest_snapshot(spark, path).table("hours").drop("vertices")
 
 
 STREAM_HOURLY_DIAMETER_SQL = f"""

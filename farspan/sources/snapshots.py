@@ -24,6 +24,11 @@ class Snapshot:
     version: int = -1
     schemas: dict[str, dict] = field(default_factory=dict)
 
+    @property
+    def exists(self) -> bool:
+        """Whether any run has been completed."""
+        return self.version >= 0
+
     def table(self, name: str) -> DataFrame:
         """A stored table. It stays readable until two further snapshots have been completed."""
         schema = StructType.fromJson(self.schemas[name])

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farspan.operators.hull import convex_hull, planar_diameter
+from farspan.operators.hull import outline_points, outlines
+from farspan.plans.groups import union_all
 from farspan.sources.snapshots import Snapshot
 from farspan.streaming.sinks import start_snapshots
 
@@ -15,16 +16,18 @@ from farspan.streaming.sinks import start_snapshots
 def start_group_diameters(
     points: DataFrame, by: Sequence[str], path: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the snapshot tables ``hulls`` and ``diameters``, the latter with one row per group.
+    """Keep the snapshot table ``outlines``: each group's ``n_vertices``, ``diameter`` and hull.
 
-    Repeated and late rows need no care, as a hull depends on neither count nor order.
+    Repeated and late rows need no care, as a hull depends on neither count nor order. The column
+    ``n_points`` counts all rows that have arrived.
     """
 
     def update(batch: DataFrame, current: Snapshot, draft: Snapshot) -> None:
-        hulls = draft.write("hulls", convex_hull(current.plus("hulls", batch), by))
-        draft.write("diameters", planar_diameter(hulls, by).drop("n_points"))
+        if current.exists:
+            batch = batch.unionByName(outline_points(current.table("outlines"), by))
+        draft.write("outlines", outlines(batch, by))
 
-    return start_snapshots(points.select(*by, "x", "y"), path, update, every)
+    return start_snapshots(points.select(*by, "x", "y", F.lit(1).alias("weight")), path, update, every)
 
 
 def start_hourly_diameter(
@@ -43,12 +46,18 @@ def start_hourly_diameter(
     """
 
     def update(batch: DataFrame, current: Snapshot, draft: Snapshot) -> None:
-        keys, late = ["hour_start", "late"], F.col("late")
-        hulls = draft.write("hulls", convex_hull(current.plus("hulls", batch), keys))
-        hours = planar_diameter(hulls, keys).groupBy("hour_start").agg(
-            F.sum(F.when(late, 0).otherwise(F.col("n_points"))).alias("n_points"),
-            F.sum(F.when(late, F.col("n_points")).otherwise(0)).alias("n_late"),
+        late, n_points = F.col("late"), F.col("n_points")
+        if current.exists:
+            stored = current.table("hours")
+            on_time = outline_points(stored, ["hour_start"]).withColumn("late", F.lit(False))
+            # Late points are only counted, so one weighted row on any spot stands for them.
+            counted = stored.selectExpr("hour_start", "true late", "0d x", "0d y", "n_late weight")
+            batch = union_all([batch, on_time, counted])
+        hours = outlines(batch, ["hour_start", "late"]).groupBy("hour_start").agg(
+            F.sum(F.when(late, 0).otherwise(n_points)).alias("n_points"),
+            F.sum(F.when(late, n_points).otherwise(0)).alias("n_late"),
             F.max(F.when(~late, F.col("diameter"))).alias("diameter"),
+            F.max(F.when(~late, F.col("vertices"))).alias("vertices"),
         )
         draft.write("hours", hours)
 

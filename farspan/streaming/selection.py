@@ -15,8 +15,8 @@ from farspan.kernels.swaps import mean_distance
 from farspan.kernels.tables import locations, vector_array, with_columns
 from farspan.kernels.traversal import k_centers
 from farspan.limits import require_positive
-from farspan.plans.arrow import map_groups, schema_of
-from farspan.plans.summaries import Kernel, combine, complete
+from farspan.plans.arrow import Kernel, map_groups, schema_of
+from farspan.plans.summaries import combine, complete
 from farspan.sources.snapshots import Snapshot
 from farspan.streaming.sinks import start_snapshots
 
@@ -83,5 +83,4 @@ def start_diversity(points: DataFrame, path: str, k: int, every: str | None = No
 
 
 def _summary(rows: DataFrame, shrink: Kernel) -> DataFrame:
-    schema = schema_of(rows, rows.columns)
-    return complete(combine(rows, shrink), shrink, (), lambda summary: summary, schema)
+    return complete(combine(rows, shrink), shrink)

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from farspan.operators import hull
 from tests import brute_force
@@ -51,9 +50,9 @@ def test_diameters_of_awkward_shapes(shapes):
     assert rows_of(hull.small_group_diameters(shapes.union(shapes), ["g"])) == MEASURES
 
 
-def test_a_weighted_hull_stands_in_for_its_points(shapes):
-    outlines = hull.convex_hull(shapes.withColumn("weight", F.lit(1)), ["g"])
-    assert rows_of(hull.planar_diameter(outlines, ["g"])) == MEASURES
+def test_an_outline_stands_in_for_its_points(shapes):
+    corners = hull.outline_points(hull.outlines(shapes, ["g"]), ["g"])
+    assert rows_of(hull.planar_diameter(corners, ["g"])) == MEASURES
 
 
 def test_no_points_have_no_diameter(spark):

@@ -69,8 +69,8 @@ def test_daily_hulls_take_days_in_any_order(spark, tmp_path):
     for day in sorted(set(map(day_of, POINTS))):
         spots = [v for i, v in POINTS.items() if day_of(i) <= day]
         expected.append((day, len(spots), len(brute_force.hull(spots)), brute_force.diameter(spots)))
-    assert rows_of(stored.table("history")) == expected
-    assert stored.table("hulls").count() == sum(row[2] for row in expected)
+    assert rows_of(stored.table("history").drop("vertices")) == expected
+    assert [row[1:] for row in rows_of(stored.table("hull"))] == brute_force.hull(POINTS.values())
     assert stored.version == 2
 
 

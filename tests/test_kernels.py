@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from farspan.kernels import cover, hull
 from farspan.kernels.boxes import BoxTree
-from farspan.kernels.distance import Targets, exact, tile_distances
+from farspan.kernels.distance import Targets, exact, tile_statistics
 from farspan.kernels.matching import contenders, diverse_rows, take_greedily, tile_contenders
 from farspan.kernels.tables import group_codes, locations
 from farspan.kernels.traversal import k_centers
@@ -66,11 +66,12 @@ def test_closest_target_is_exact(sources, targets, farthest):
 
 
 @given(point_lists(3, max_size=80))
-def test_tile_holds_each_distance_once(points):
-    found = sorted(chain(*(block.ravel() for block in tile_distances(np.array(points), None))))
-    expected = sorted(brute_force.all_distances(points))
-    assert found == pytest.approx(expected, rel=1e-10, abs=0)
-    assert (found[:1], found[-1:]) == (expected[:1], expected[-1:])
+def test_statistics_of_tiles_add_up_to_those_of_all_pairs(points):
+    left, right = np.array(points[:1] + points[::3]), np.array(points)
+    totals, lows, highs = zip(*map(tile_statistics, [left, right, left], [None, None, right]))
+    expected = brute_force.all_distances([*left.tolist(), *points])
+    assert sum(totals) == pytest.approx(sum(expected), rel=1e-10, abs=0)
+    assert (min(lows), max(highs)) == (min(expected), max(expected))
 
 
 def test_group_codes_keep_nulls_and_combinations_apart():
@@ -97,6 +98,14 @@ def test_hull_of_an_arc_that_one_far_point_hides():
     assert spots_of(found) == [arc[0], (50_000.0, -1e12), arc[-1]]
 
 
+def test_layers_of_many_points_equal_hulls_peeled_one_by_one():
+    spots = list(cloud(20_000, 2).values())
+    found, expected = hull.outer_layers(planar_table(spots), 4), []
+    for _ in range(4):
+        expected += spots_of(hull.hull_rows(planar_table(list(set(spots) - set(expected)))))
+    assert spots_of(found) == expected
+
+
 def test_diameter_of_a_hull_with_many_corners():
     spots = [(3 * x + y, y) for x, y in ring(301).values()]
     measures = hull.hull_measures(hull.hull_rows(planar_table(spots)))

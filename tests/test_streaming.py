@@ -103,9 +103,8 @@ def test_only_vertices_are_kept_between_batches(spark, tmp_path):
     feed.run()
     groups = sorted(brute_force.grouped(cloud(120, 2), lambda i: i % 3).items())
     hulls = {key: brute_force.hull(group.values()) for key, group in groups}
-    assert feed.table("hulls").count() == sum(map(len, hulls.values()))
-    assert rows_of(feed.table("diameters")) == [
-        (key, len(corners), brute_force.diameter(corners)) for key, corners in hulls.items()
+    assert rows_of(feed.table("outlines").drop("n_points")) == [
+        (key, len(own), brute_force.diameter(own), own) for key, own in hulls.items()
     ]
 
 
@@ -124,7 +123,7 @@ def test_hours_count_each_pickup_once_in_any_time_zone(spark, configure, tmp_pat
     feed.deliver([pickup(1, 0.0, 0, 7200), pickup(2, 9.0, 59, 7201)])
     feed.repeat_last_batch()
     feed.deliver([pickup(1, 0.0, 0, 7200), pickup(3, 2.0, 5, -60), pickup(4, 1.0, 60, 9000)])
-    assert rows_of(feed.table("hours")) == [
+    assert rows_of(feed.table("hours").drop("vertices")) == [
         (skipped_hour, 2, 1, 2.0),
         (skipped_hour + timedelta(hours=1), 0, 1, None),
     ]
