@@ -54,7 +54,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.builder.appName("farspan").getOrCreate()
     try:
         job(spark, **arguments).show(truncate=60)
-    except ValueError as error:
+    except (ValueError, FileExistsError) as error:
         parser.exit(1, f"farspan: {error}\n")
 
 

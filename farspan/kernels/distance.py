@@ -71,7 +71,7 @@ class Targets:
     def __init__(self, points: np.ndarray):
         self.points = np.ascontiguousarray(points)
         with np.errstate(all="ignore"):
-            self._origin = points.mean(axis=0)
+            self._origin = points[0] + (points - points[0]).mean(axis=0)
             moved = points - self._origin
             norms = np.einsum("ij,ij->i", moved, moved)
             self._factors = np.column_stack([-2 * moved, np.ones(len(points)), norms])

@@ -17,7 +17,7 @@ def mean_distance(chosen: pa.Table) -> float | None:
     return float(exact(points[:, None], points).sum() / math.perm(len(chosen), 2))
 
 
-def best_swaps(table: pa.Table, chosen: pa.Table) -> pa.Table:
+def swap_offers(table: pa.Table, chosen: pa.Table) -> pa.Table:
     """The unselected rows, each with its best ``outgoing`` id and the ``score`` after that swap."""
     chosen = chosen.sort_by("id")
     members, member_ids = vectors(chosen), chosen["id"].to_numpy()
@@ -31,3 +31,9 @@ def best_swaps(table: pa.Table, chosen: pa.Table) -> pa.Table:
         total[part], outgoing[part] = totals.max(axis=0), member_ids[totals.argmax(axis=0)]
     offers = with_columns(table, score=total / math.comb(len(chosen), 2), outgoing=outgoing)
     return offers.filter(~np.isin(table["id"].to_numpy(), member_ids))
+
+
+def best_offer(offers: pa.Table) -> pa.Table:
+    """The row with the highest ``score``, the smallest id on ties; no row if there is none."""
+    scores = offers["score"].to_numpy()
+    return offers.filter(~(scores < scores.max(initial=0.0))).sort_by("id")[:1]

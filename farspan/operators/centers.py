@@ -15,7 +15,8 @@ from farspan.operators.partitioning import modulo_bucket
 from farspan.operators.sampling import sample_points
 from farspan.operators.traversal import k_center_from_starts, k_center_per_group
 from farspan.plans.arrow import map_groups, schema_of
-from farspan.plans.cluster import cached, checkpointed
+from farspan.plans.broadcast import settled
+from farspan.plans.cluster import cached
 
 # Inverse of the rank error allowed in the quantile that separates outliers.
 _QUANTILE_ACCURACY = 10_000
@@ -82,7 +83,7 @@ def k_center_with_outliers(
         yield with_columns(sample.take(rows), rnk=np.arange(len(rows)))
 
     sample = sample_points(points.select("id", "v"), sample_size, seed)
-    centers = checkpointed(map_groups(sample, (), choose, schema_of(sample, sample.columns)))
+    centers = settled(map_groups(sample, (), choose, schema_of(sample, sample.columns)))
     served = nearest_center(points, centers.select("rnk", "v"), tie_break="rnk")
     inliers = min(1.0, 1 - outlier_share + 1 / _QUANTILE_ACCURACY)
     with cached(served.distinct()) as served:
@@ -92,4 +93,4 @@ def k_center_with_outliers(
             F.count_if(F.col("dist") <= radius).alias("n_points"),
             F.count_if(F.col("dist") > radius).alias("n_outliers"),
         )
-        return checkpointed(centers.join(loads, "rnk").withColumn("radius", radius))
+        return settled(centers.join(loads, "rnk").withColumn("radius", radius))

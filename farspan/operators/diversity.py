@@ -3,34 +3,40 @@
 A selection has the columns ``rnk``, the order of choice from 0, ``id`` and ``v``.
 """
 
+import math
 from collections.abc import Sequence
+from functools import partial
 from itertools import product
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farspan.kernels.matching import diverse_rows
-from farspan.kernels.swaps import best_swaps, mean_distance
+from farspan.kernels.swaps import best_offer, mean_distance, swap_offers
+from farspan.kernels.tables import concat
 from farspan.limits import Limits, require_positive
 from farspan.operators.centers import k_center_coreset
 from farspan.operators.pairs import farthest_pairs, match_tiles, pair_statistics
 from farspan.operators.partitioning import hashed_bucket
 from farspan.operators.traversal import k_center, k_center_per_group
 from farspan.plans.arrow import local_frame, map_groups, schema_of
-from farspan.plans.broadcast import collect_if_small, side_table
+from farspan.plans.broadcast import collect_if_small, settled
 from farspan.plans.cluster import cached, checkpointed
 from farspan.plans.groups import join_on, large_groups, union_all
 from farspan.plans.summaries import combine
 from farspan.plans.tiles import hashed_tiles
 
+# Tiles per core from which a group is matched faster on its own, with most pairs ruled out.
+_TILES_WORTH_OWN_JOBS = 16
+
 
 def greedy_diverse_subset(points: DataFrame, k: int, at_most: int | None = None) -> DataFrame:
-    """Take ``k // 2`` times the farthest pair of unused points (Hassin, Rubinstein and Tamir, 1997).
+    """Take ``k // 2`` times the farthest pair of unused points.
 
-    The average distance is at least half the best possible. Ties go to the smallest ids, and the
-    smaller id of a pair ranks first. An odd ``k`` ends with the smallest unused id. With at most
-    ``k`` points, all are returned in order of id. ``at_most`` is a known bound on their number.
+    The average distance is at least half the best possible (Hassin, Rubinstein and Tamir, 1997).
+    Ties go to the smallest ids, and the smaller id of a pair ranks first. An odd ``k`` ends with
+    the smallest unused id. With at most ``k`` points, all are returned in order of id. ``at_most``
+    is a known bound on their number.
     """
     require_positive(k=k)
     points = points.select("id", "v")
@@ -41,32 +47,43 @@ def greedy_diverse_subset(points: DataFrame, k: int, at_most: int | None = None)
         points = checkpointed(points)
     n_points = points.count()
     if n_points <= one_task:
-        chosen = side_table(_match_in_one_task(points, (), k))
+        chosen = settled(_match_in_one_task(points, (), k))
     else:
         pairs = farthest_pairs(points, k // 2, n_points=n_points) if k > 1 else None
         chosen = _selection(points, pairs, (), k)
-    if chosen is None:
-        chosen = local_frame(points.sparkSession, [], _selection_schema(points, ()))
     check_selection_size(chosen, min(k, n_points))
-    return chosen.select("rnk", "id", "v")
+    return chosen
 
 
 def diverse_subset_per_group(
     points: DataFrame, by: Sequence[str], k: int, at_most: int | None = None
 ) -> DataFrame:
-    """``greedy_diverse_subset`` within each group. A group too large for a task is cut into tiles.
+    """``greedy_diverse_subset`` within each group, however unequal the groups are.
 
-    ``at_most`` is a known bound on the size of the groups. It saves counting them.
+    Small groups are matched in one task each and large ones in tiles. A giant group, whose tiles
+    alone would keep the cluster busy, is matched on its own so that most of its pairs are ruled
+    out. ``at_most`` is a known bound on the size of the groups. It saves counting them.
     """
     require_positive(k=k)
+    spark, side = points.sparkSession, Limits.of(points).tile_rows
     points = points.select(*by, "id", "v")
-    large = large_groups(points, by, max(k, Limits.of(points).tile_rows), at_most)
+    large = large_groups(points, by, max(k, side), at_most)
     if large is None:
         return _match_in_one_task(points, by, k)
-    members = join_on(points, large, by)
+    found = [_match_in_one_task(join_on(points, large, by, "anti"), by, k)]
+
+    n_blocks = math.sqrt(2 * _TILES_WORTH_OWN_JOBS * spark.sparkContext.defaultParallelism)
+    is_giant = F.col("group_rows") > n_blocks * side
+    members = join_on(points, large.where(~is_giant), by)
     pairs = match_tiles(hashed_tiles(members, by), k // 2) if k > 1 else None
-    in_tiles = _selection(members.drop("group_rows"), pairs, by, k)
-    return _match_in_one_task(join_on(points, large, by, "anti"), by, k).unionByName(in_tiles)
+    found.append(_selection(members.drop("group_rows"), pairs, by, k))
+
+    keys = schema_of(points, by)
+    for giant in large.where(is_giant).select(*by).toLocalIterator():
+        own = join_on(points, local_frame(spark, [giant], keys), by, "semi")
+        names = {key.name: F.lit(value).cast(key.dataType) for key, value in zip(keys, giant)}
+        found.append(greedy_diverse_subset(own, k).withColumns(names))
+    return union_all(found)
 
 
 def diverse_subset_one_per_label(points: DataFrame, k: int, label_col: str = "label") -> DataFrame:
@@ -156,25 +173,23 @@ def refine_by_swaps(points: DataFrame, selection: DataFrame, min_gain: float = 1
     chosen = collect_if_small(selection.select("id", "v"))
     if chosen is None:
         raise ValueError("the selection exceeds the broadcast limit; one scan per swap is too slow")
-    start_avg, n_swaps = mean_distance(chosen), 0
+    start_avg = score = mean_distance(chosen)
+    n_swaps = 0
     with cached(points.select("id", "v")) as candidates:
-        offer_schema = schema_of(candidates, ["id", "v"], "score double, outgoing bigint")
-        while len(chosen) > 1:
-            offers = combine(
-                candidates, _best_offer, prepare=_offers_for(chosen), schema=offer_schema
-            ).toArrow()
-            offer = _best_offer(offers)
-            if not (len(offer) and offer["score"][0].as_py() > (1 + min_gain) * mean_distance(chosen)):
+        schema = schema_of(candidates, ["id", "v"], "score double, outgoing bigint")
+        while score is not None:
+            offers = combine(candidates, best_offer, (), partial(swap_offers, chosen=chosen), schema)
+            offer = best_offer(offers.toArrow())
+            if not (len(offer) and offer["score"][0].as_py() > (1 + min_gain) * score):
                 break
             staying = chosen.filter(chosen["id"].to_numpy() != offer["outgoing"][0].as_py())
-            both = [staying, offer.select(["id", "v"])]
-            chosen, n_swaps = pa.concat_tables(both, promote_options="permissive"), n_swaps + 1
-    return local_frame(points.sparkSession, chosen, schema_of(points, ["id", "v"])).withColumns(
-        {
-            "start_avg": F.lit(start_avg).cast("double"),
-            "final_avg": F.lit(mean_distance(chosen)).cast("double"),
-            "n_swaps": F.lit(n_swaps).cast("bigint"),
-        }
+            chosen = concat([staying, offer.select(["id", "v"])])
+            score, n_swaps = mean_distance(chosen), n_swaps + 1
+    return local_frame(points.sparkSession, chosen, schema_of(points, ["id", "v"])).select(
+        "*",
+        F.lit(start_avg).cast("double").alias("start_avg"),
+        F.lit(score).cast("double").alias("final_avg"),
+        F.lit(n_swaps).cast("bigint").alias("n_swaps"),
     )
 
 
@@ -185,20 +200,10 @@ def check_selection_size(selection: DataFrame, expected: int) -> None:
         raise RuntimeError(f"expected {expected} different points, but the selection is {ids}")
 
 
-def _offers_for(chosen: pa.Table):
-    return lambda table: best_swaps(table, chosen)
-
-
-def _best_offer(offers: pa.Table) -> pa.Table:
-    return offers.sort_by([("score", "descending"), ("id", "ascending")])[:1]
-
-
-def _selection_schema(points: DataFrame, by: Sequence[str]):
-    return schema_of(points.withColumn("rnk", F.lit(0).cast("bigint")), [*by, "rnk", "id", "v"])
-
-
 def _match_in_one_task(points: DataFrame, by: Sequence[str], k: int) -> DataFrame:
-    return map_groups(points, by, lambda group: [diverse_rows(group, k)], _selection_schema(points, by))
+    schema = schema_of(points, [*by, "id", "v"], "rnk bigint")
+    chosen = map_groups(points, by, lambda group: [diverse_rows(group, k)], schema)
+    return chosen.select(*by, "rnk", "id", "v")
 
 
 def _ends(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -220,9 +225,9 @@ def _selection(points: DataFrame, pairs: DataFrame | None, by: Sequence[str], k:
     if pairs is None:
         ranked = points.withColumn("rnk", last_rank)
     else:
-        ends = side_table(_ends(pairs, by).drop("owner"))
+        ends = settled(_ends(pairs, by).drop("owner"))
         ranked = join_on(points, ends, [*by, "id"], "left")
         ranked = ranked.withColumn("rnk", F.coalesce("rnk", last_rank))
     ranks = ranked.where(F.col("rnk").isNotNull()).groupBy(*by, "rnk")
     v = F.min_by("v", "id").alias("v", metadata=points.schema["v"].metadata)
-    return side_table(ranks.agg(F.min("id").alias("id"), v))
+    return settled(ranks.agg(F.min("id").alias("id"), v))

@@ -11,9 +11,7 @@ from pyspark.sql import functions as F
 
 from farspan.functions.tokens import id_tokens, tokens
 from farspan.limits import require_positive
-
-# `monotonically_increasing_id` keeps the row's place within its partition in the low 33 bits.
-_PLACE_MASK = (1 << 33) - 1
+from farspan.plans.ranking import place_in_partition
 
 
 def modulo_bucket(df: DataFrame, n_buckets: int, id_col: str = "id") -> DataFrame:
@@ -35,7 +33,7 @@ def balanced_partition(df: DataFrame, n_parts: int) -> DataFrame:
     long as the row order does, as in a file scan. After a shuffle, sort within partitions first.
     """
     require_positive(n_parts=n_parts)
-    turn = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK) + F.spark_partition_id()
+    turn = place_in_partition() + F.spark_partition_id()
     return df.withColumn("partition_id", turn % n_parts)
 
 

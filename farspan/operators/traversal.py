@@ -35,29 +35,33 @@ _GROUPS_PER_WAVE = 4096
 
 
 def k_center(
-    points: DataFrame, k: int | None, radius: float = 0.0, given: DataFrame | None = None
+    points: DataFrame,
+    k: int | None,
+    radius: float = 0.0,
+    given: DataFrame | None = None,
+    start_id: int | None = None,
 ) -> DataFrame:
     """Traverse a vector frame until there are ``k`` centers or all points are within ``radius``.
 
-    ``k=None`` sets no limit on the centers. The traversal continues from the ``given`` centers if
-    there are any; they are neither counted nor returned. The points are scanned a few times and
-    never shuffled, so cache them first if they are costly to compute.
+    ``k=None`` sets no limit on the centers. The traversal may start at the point ``start_id``, or
+    continue from ``given`` centers, which are neither counted nor returned. The points are scanned
+    a few times and never shuffled, so cache them first if they are costly to compute.
     """
     if k is not None:
         require_positive(k=k)
     if not 0 <= radius < math.inf:
         raise ValueError(f"radius must be finite and not negative, got {radius}")
+    if given is not None and start_id is not None:
+        raise ValueError("pass either given centers or a start_id, not both")
     points = points.select("id", "v")
-    known = None if given is None else collect_if_small(given.select("v"))
-    if given is not None and known is None:
-        points = _with_stored_gaps(points, given)
-    census = points.agg(
-        F.count("*").alias("n"), F.min("id").alias("id"), F.min_by("v", "id").alias("v")
-    )
-    census = census.withColumn("slot", F.lit(0)).toArrow()
-    n_points = census["n"][0].as_py()
-    first = census if given is None and n_points else None
-    before = vectors(known) if known else None
+    n_points, first = _count_and_start(points, start_id)
+    before = None
+    if given is not None:
+        known = collect_if_small(given.select("v"))
+        if known is None:
+            points, first = _with_stored_gaps(points, given), None
+        elif len(known):
+            before, first = vectors(known), None
 
     leg_size = min(_CENTERS_PER_LEG, Limits.of(points).broadcast_rows(row_width(points)))
     legs, n_found = [], 0
@@ -84,8 +88,11 @@ def k_center_from_starts(
     points = points.select("id", "v")
     first = collect_if_small(starts.select(F.col("trial").cast("int").alias("slot"), "id", "v"))
     if first is None or len(first) * k > Limits.of(points).broadcast_rows(row_width(points)):
-        trials = [_from_one_start(points, k, starts, row.trial) for row in starts.toLocalIterator()]
-        return union_all(trials)
+        one_by_one = [
+            k_center(points, k, start_id=id_).select(F.lit(trial).cast("bigint").alias("trial"), "*")
+            for trial, id_ in starts.select("trial", "id").toLocalIterator()
+        ]
+        return union_all(one_by_one)
     traversals = Traversals(points, first["slot"].to_pylist(), k, first=first)
     found = _centers_frame(points, traversals.run(points.count() if n_rows is None else n_rows))
     return _present(found.withColumn("trial", F.col("slot").cast("bigint")), ["trial"])
@@ -137,13 +144,19 @@ def _traverse_large_groups(
     return waves
 
 
-def _from_one_start(points: DataFrame, k: int, starts: DataFrame, trial: int) -> DataFrame:
-    start = starts.where(F.col("trial") == trial).select("id", "v")
-    rest = k_center(points, k, given=start).withColumn("rnk", F.col("rnk") + 1)
-    radius = rest.agg(F.coalesce(F.max("gap"), F.lit(0.0))).scalar()
-    head = start.withColumns({"rnk": F.lit(0), "radius": radius})
-    centers = rest.unionByName(head, allowMissingColumns=True).where(F.col("rnk") < k)
-    return centers.select(F.lit(trial).cast("bigint").alias("trial"), "*")
+def _count_and_start(points: DataFrame, start_id: int | None) -> tuple[int, pa.Table | None]:
+    """In one scan, the number of rows and the first center, if there is a point."""
+    eligible = F.col("id") if start_id is None else F.when(F.col("id") == start_id, F.col("id"))
+    found = points.agg(
+        F.count("*").alias("n_rows"),
+        F.min(eligible).alias("id"),
+        F.min_by("v", eligible).alias("v"),
+        F.lit(0).alias("slot"),
+    ).toArrow()
+    if start_id is not None and found["id"].null_count:
+        raise ValueError(f"there is no point with id {start_id}")
+    n_rows = found["n_rows"][0].as_py()
+    return n_rows, found if n_rows else None
 
 
 def _with_stored_gaps(points: DataFrame, centers: DataFrame) -> DataFrame:

@@ -22,6 +22,12 @@ def collect_if_small(df: DataFrame) -> pa.Table | None:
     return rows if len(rows) <= allowed else None
 
 
+def settled(df: DataFrame) -> DataFrame:
+    """Compute a result once for several readers: held locally if small, checkpointed if not."""
+    rows = collect_if_small(df)
+    return checkpointed(df) if rows is None else local_frame(df.sparkSession, rows, df.schema)
+
+
 def side_table(df: DataFrame) -> DataFrame | None:
     """Compute the smaller side of a join once: broadcast if small, checkpointed if not.
 

@@ -53,6 +53,7 @@ class Traversals:
         self._schema = schema_of(points, ["id", "v"], "slot int, gap double")
         self._given = np.empty((0, dim)) if given is None else given
         self._shortlist = min(limits.shortlist_rows, limits.task_rows(4 * (dim + 3)))
+        self._rows_worth_a_pool = _POOL_RATIO // 2 * limits.task_rows(dim + 1)
         self._picks: dict[int, pa.Table] = {}
         if first is not None:
             self._record(with_columns(first, gap=np.full(len(first), np.inf)))
@@ -62,7 +63,7 @@ class Traversals:
 
         The number of points per traversal only decides whether pools would pay.
         """
-        if rows_per_slot > 4 * _POOL_RATIO * self._shortlist:
+        if rows_per_slot > self._rows_worth_a_pool:
             self._run_on_pools(min(1.0, _FLOOR_SAMPLE / rows_per_slot))
         else:
             self._exhaust(self._points, dict.fromkeys(self._slots, _NO_FLOOR))
@@ -90,25 +91,27 @@ class Traversals:
             floors = {slot: floors[slot] for slot in self._pass(points, floors)}
 
     def _pass(self, points: DataFrame, floors: dict[int, float]) -> list[int]:
-        """Scan once and accept picks above the floors. Returns the slots that advanced and go on."""
-        size, radius = self._shortlist, self._radius
-        wanted = {slot: self._picks_left(slot) for slot in floors}
+        """Scan once and accept the picks above the floors. Returns the slots that can go on."""
+        size = self._shortlist
+        goals = {slot: (self._picks_left(slot), max(self._radius, floors[slot])) for slot in floors}
 
         def shrink(table: pa.Table) -> pa.Table:
             return concat([widest_gaps(own, size) for _, own in _by_slot(table)])
 
         def pick(shortlists: pa.Table) -> pa.Table:
-            found = []
-            for slot, own in _by_slot(shortlists):
-                picks = farthest_first(own, wanted[slot], radius, partial=len(own) == size)
-                found.append(picks.filter(picks["gap"].to_numpy() > floors[slot]))
-            return concat(found)
+            lists = _by_slot(shortlists)
+            return concat([farthest_first(own, *goals[at], len(own) == size) for at, own in lists])
 
         measure = self._measuring(floors, lambda _, own: widest_gaps(own, size))
         shortlists = combine(self._only(points, floors), shrink, ["slot"], measure, self._schema)
-        picks = complete(shortlists, shrink, ["slot"], pick, self._schema).toArrow()
-        advanced = self._record(picks.sort_by([("gap", "descending"), ("id", "ascending")]))
-        return [slot for slot in advanced if self._picks_left(slot)]
+        found = complete(shortlists, shrink, ["slot"], pick).toArrow()
+        going_on = []
+        for slot, picks in _by_slot(found.sort_by([("gap", "descending"), ("id", "ascending")])):
+            certain = picks["gap"].to_numpy() > floors[slot]
+            self._record(picks.filter(certain))
+            if certain.all() and self._picks_left(slot):
+                going_on.append(slot)
+        return going_on
 
     def _above(self, points: DataFrame, floors: dict[int, float]) -> DataFrame:
         """The points of the listed traversals whose current gap exceeds the floor."""
@@ -137,11 +140,9 @@ class Traversals:
             return points
         return points.where(F.col("slot").isin(list(slots)))
 
-    def _record(self, picks: pa.Table) -> list[int]:
-        added = dict(_by_slot(picks.select(self._schema.names)))
-        for slot, own in added.items():
+    def _record(self, picks: pa.Table) -> None:
+        for slot, own in _by_slot(picks.select(self._schema.names)):
             self._picks[slot] = concat([self._picks[slot], own]) if slot in self._picks else own
-        return list(added)
 
     def _picks_left(self, slot: int) -> int:
         """Picks still to be made, counting the one after the last center that gives the radius."""

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farspan.kernels.tables import with_columns
@@ -11,11 +11,17 @@ from farspan.limits import Limits
 from farspan.plans.arrow import local_frame
 from farspan.plans.broadcast import row_width, side_table
 from farspan.plans.cluster import fresh_folder, task_count
+from farspan.sources.sinks import replace_table
 
 # Spark pads the numbers in file names to five digits, so only this many sort correctly by name.
 _MAX_ORDERED_FILES = 100_000
 
 
+def place_in_partition() -> Column:
+    """A row's place from 0 in its partition: the low 33 bits of Spark's increasing id."""
+    return F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+
+
 def number_rows(df: DataFrame, piece: Sequence[str], place: str, name: str) -> DataFrame:
     """Add a running number ``name`` to rows that come in ordered pieces, such as file splits.
 
@@ -32,16 +38,13 @@ def number_rows(df: DataFrame, piece: Sequence[str], place: str, name: str) -> D
 
 def sorted_for_files(df: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort ``df`` so that its written files, read in name order, follow ``order``."""
-    if task_count(df.sparkSession) <= _MAX_ORDERED_FILES:
-        return df.orderBy(*order)
-    return df.repartitionByRange(_MAX_ORDERED_FILES, *order).sortWithinPartitions(*order)
+    n_files = min(task_count(df.sparkSession), _MAX_ORDERED_FILES)
+    return df.repartitionByRange(n_files, *order).sortWithinPartitions(*order)
 
 
 def write_ranked(df: DataFrame, order: Sequence[str], path: str, name: str) -> DataFrame:
     """Store ``df`` in sorted Parquet files and read it back with each row's place as ``name``."""
-    sorted_for_files(df, order).write.mode("overwrite").parquet(path)
-    stored = df.sparkSession.read.schema(df.schema).parquet(path)
-    located = stored.select(
+    located = replace_table(sorted_for_files(df, order), path).select(
         "*", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row")
     )
     return number_rows(located, ["file"], "row", name).select(*df.columns, name)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from farspan.jobs import clustering
 from farspan.operators import centers, distances, estimates, frequency, traversal
-from farspan.plans.cluster import checkpointed, fresh_folder
+from farspan.plans.broadcast import settled
+from farspan.plans.cluster import fresh_folder
 from farspan.queries import inputs, sql
 
 _ALL_POINTS = "SELECT 0 AS g, id, v FROM points"
@@ -75,7 +76,7 @@ def k_center_two_round(spark: SparkSession, folder: str) -> DataFrame:
     """A hundred centers chosen among those of sixteen buckets, and the pickups that each serves."""
     chosen = centers.k_center_by_coreset(inputs.pickup_vectors(spark, folder), k=100, n_buckets=16)
     points = inputs.distinct_pickup_vectors(spark, folder)
-    loads = distances.center_coverage(points, checkpointed(chosen), tie_break="rnk")
+    loads = distances.center_coverage(points, settled(chosen), tie_break="rnk")
     return loads.select(
         "rnk", F.col("id").alias("pickup_id"), "n_points", F.col("max_dist").alias("radius")
     )

@@ -26,6 +26,13 @@ def diameter_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def diameter_report_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The same job on ``vector_lines``, whose dimension it finds out and where no hull can help."""
+    work = fresh_folder(spark, "diameter")
+    write_lines(read_table(spark, folder, "vector_lines"), f"{work}/text", order="line_id")
+    return run_diameter_report(spark, f"{work}/text", work, k=10, seed=inputs.SEED)
+
+
 def diameter_exact(spark: SparkSession, folder: str) -> DataFrame:
     """The exact largest distance between two embeddings."""
     return diameter.diameter_exact(inputs.embeddings(spark, folder))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from farspan.jobs.diversity import run_diversity
 from farspan.operators import diversity, estimates, pairs, traversal
-from farspan.plans.cluster import cached, checkpointed, fresh_folder
+from farspan.plans.broadcast import settled
+from farspan.plans.cluster import cached, fresh_folder
 from farspan.queries import inputs, sql
 from farspan.sources.tables import read_table
 from farspan.sources.text import write_lines
@@ -60,7 +61,7 @@ SELECT rnk, id AS vector_id FROM chosen"""
 def diversity_any_split(spark: SparkSession, folder: str) -> DataFrame:
     """Ten widely spread pickups by way of 64 even parts, whatever pattern the ids have."""
     k = 10
-    chosen = checkpointed(diversity.diversity_any_split(inputs.pickup_vectors(spark, folder), k, 64))
+    chosen = settled(diversity.diversity_any_split(inputs.pickup_vectors(spark, folder), k, 64))
     score = pairs.avg_pairwise_distance(chosen, at_most=k).select("avg_dist").scalar()
     return chosen.select("rnk", *inputs.pickup_columns(), score.alias("avg_dist"))
 

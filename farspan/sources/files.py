@@ -1,4 +1,4 @@
-"""Single-file operations on any file system that the session can reach."""
+"""Small file operations on any file system that the session can reach."""
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +25,14 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def visible_names(spark: SparkSession, path: str) -> list[str]:
+    """The entries of a folder that Spark would read, or a file's own name; none if it is missing."""
+    system, location = _resolve(spark, path)
+    entries = system.listStatus(location) if system.exists(location) else []
+    names = (entry.getPath().getName() for entry in entries)
+    return [name for name in names if not name.startswith(("_", "."))]
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder unless it exists."""
     system, location = _resolve(spark, path)

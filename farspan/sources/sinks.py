@@ -2,17 +2,25 @@
 
 from pyspark.sql import DataFrame
 
+from farspan.sources.files import visible_names
+
 
 def replace_table(df: DataFrame, path: str, folder_by: str | None = None) -> DataFrame:
     """Write ``df`` in place of the table at ``path``, and return the stored table.
 
+    Only a table is ever replaced: if ``path`` holds anything else, ``FileExistsError`` is raised.
     With ``folder_by`` there is one folder per value of that column. Rows are rebalanced first, so
     that a large folder is written by many tasks and a small one is not strewn with tiny files.
     """
+    for name in visible_names(df.sparkSession, path):
+        is_part = name.startswith("part-") and name.endswith(".parquet")
+        if not (is_part or name.startswith(f"{folder_by}=")):
+            raise FileExistsError(f"{path} holds {name}, which is not part of an earlier result")
     if folder_by is None:
         writer = df.write
     else:
         # In dynamic mode, folders that the new rows leave empty would survive from the last run.
         writer = df.hint("rebalance", folder_by).write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy=folder_by)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    return stored if folder_by is None else stored.select(*df.columns)

@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from farspan.operators.parsing import infer_dimension, labeled_records, parse_point_lines
 from farspan.plans.cluster import checkpointed
-from farspan.plans.ranking import number_rows, sorted_for_files
+from farspan.plans.ranking import number_rows, place_in_partition, sorted_for_files
+from farspan.sources.sinks import replace_table
+
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 class MalformedInputError(ValueError):
@@ -40,7 +43,7 @@ def read_points(
         F.col("value").alias("line_text"),
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("place"),
+        place_in_partition().alias("place"),
     )
     parsed = parse_point_lines(lines, infer_dimension(lines) if dim is None else dim)
     bad = F.col("reason").isNotNull()
@@ -67,19 +70,21 @@ def read_locations(
 
 
 def write_lines(lines: DataFrame, path: str, order: str | None = None) -> None:
-    """Write the non-null ``line_text`` as text files, replacing those at ``path``.
+    """Write the non-null ``line_text`` as text files in the new folder ``path``.
 
     With ``order``, the files follow that column when they are read in name order.
     """
     present = lines.where(F.col("line_text").isNotNull())
     if order is not None:
         present = sorted_for_files(present.select(order, "line_text"), [order])
-    present.select("line_text").write.mode("overwrite").text(path)
+    # Readers drop a byte order mark at the start of a file, so a line that has one there gets two.
+    text = F.col("line_text")
+    at_risk = (place_in_partition() == 0) & text.startswith(_BYTE_ORDER_MARK)
+    present.select(F.concat(F.when(at_risk, _BYTE_ORDER_MARK).otherwise(""), text)).write.text(path)
 
 
 def _set_aside(bad_lines: DataFrame, quarantine: str | None, strict: bool) -> None:
     if quarantine is not None:
-        bad_lines.write.mode("overwrite").parquet(quarantine)
-        bad_lines = bad_lines.sparkSession.read.schema(bad_lines.schema).parquet(quarantine)
+        bad_lines = replace_table(bad_lines, quarantine)
     if strict and (line := bad_lines.first()):
         raise MalformedInputError(f"{line.reason} in {line.file}: {line.line_text!r}")

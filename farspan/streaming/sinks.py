@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from farspan.sources.sinks import replace_table
 from farspan.sources.snapshots import Snapshot, latest_snapshot, next_snapshot
 
 
@@ -48,7 +49,7 @@ def start_appends(
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
         for name, rows in tables(batch).items():
-            rows.write.mode("overwrite").parquet(f"{path}/{name}/batch={batch_id}")
+            replace_table(rows, f"{path}/{name}/batch={batch_id}")
 
     return _start(stream, path, take_in, every, "append")
 

@@ -1,7 +1,6 @@
 """What the operators compute, in the plainest Python. Points are a dict from id to coordinates."""
 
 import math
-from fractions import Fraction
 from itertools import combinations
 
 
@@ -103,7 +102,9 @@ def k_means(points, start, n_steps):
 
 
 def cross(origin, a, b):
-    ox, oy, ax, ay, bx, by = map(Fraction, (*origin, *a, *b))
+    ratios = [value.as_integer_ratio() for value in (*origin, *a, *b)]
+    scale = max(denominator for _, denominator in ratios)
+    ox, oy, ax, ay, bx, by = (numerator * (scale // denominator) for numerator, denominator in ratios)
     return (ax - ox) * (by - oy) - (ay - oy) * (bx - ox)
 
 

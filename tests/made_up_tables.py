@@ -112,7 +112,7 @@ def _odd_rows(rng):
     return {
         "class_lines": lines(CLASS_LINES * 3 + ["12 b"] * 20),
         "point_lines": lines(number_lines([spot() for _ in range(120)])),
-        "vector_lines": lines(number_lines(vectors(24, 70)[:70])),
+        "vector_lines": lines(number_lines(vectors(24, 110)[:110])),
         "pickups": pickups + pickups[:11] + pickups[1:2] * 70,
         "depots": [(9, 10.25, -19.75), (4, 10.75, -19.25), (2, 10.25, -19.75), (1, None, 2.0)],
         "feature_vectors": [

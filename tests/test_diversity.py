@@ -43,9 +43,9 @@ def test_matching_scores_at_least_half_the_best(spark):
     assert brute_force.mean_distance([points[i] for i in chosen]) >= best / 2
 
 
-@pytest.mark.parametrize("k", [1, 4, 5])
-def test_matching_within_groups_of_very_unequal_size(spark, either_plan, k):
-    points = lattice(55)
+@pytest.mark.parametrize(("n", "k"), [(55, 1), (55, 4), (380, 5)])
+def test_matching_within_groups_of_very_unequal_size(spark, either_plan, n, k):
+    points = lattice(n)
     expected = [
         (key, rnk, i)
         for key, group in brute_force.grouped(points, skewed_group).items()

@@ -107,19 +107,28 @@ def approx_coverage_quantiles(spark, folder):
             assert sum(own <= value) >= (share - 0.005) * n - 1
 
 
-def diameter_report(spark, folder):
-    bad = {row[0] for row in rows_of(ingest.validate_point_lines(spark, folder))}
-    lines = {row["line_id"]: row["line_text"] for row in table(folder, "point_lines")}
-    points = {i: tuple(map(float, lines[i].rstrip(",").split(","))) for i in lines.keys() - bad}
+def check_diameter_report(query, spark, folder, points):
     if len(points) < 100:
         with pytest.raises(ValueError, match="square root"):
-            diameters.diameter_report(spark, folder)
+            query(spark, folder)
         return
-    [(n, k, exact, sampled, x, y, by_centers)] = diameters.diameter_report(spark, folder).collect()
-    chosen = brute_force.centers(points, 10, start=min(i for i in points if points[i] == (x, y)))
+    [(n, k, exact, sampled, *start, by_centers)] = query(spark, folder).collect()
+    start_id = min(i for i in points if points[i] == tuple(np.ravel(start)))
     assert (n, k, exact) == (len(points), 10, brute_force.diameter(points.values()))
     assert exact / 2 <= sampled <= exact
-    assert by_centers == brute_force.diameter(chosen.values())
+    assert by_centers == brute_force.diameter(brute_force.centers(points, 10, start=start_id).values())
+
+
+def diameter_report(spark, folder):
+    bad = {row[0] for row in rows_of(ingest.validate_point_lines(spark, folder))}
+    lines = {row["line_id"]: row["line_text"] for row in table(folder, "point_lines")}
+    points = {i: tuple(map(float, lines[i].rstrip(",").split(","))) for i in lines.keys() - bad}
+    check_diameter_report(diameters.diameter_report, spark, folder, points)
+
+
+def diameter_report_vectors(spark, folder):
+    points = {i: tuple(v) for i, v in ingest.read_points(spark, folder).collect()}
+    check_diameter_report(diameters.diameter_report_vectors, spark, folder, points)
 
 
 def diameter_two_approx(spark, folder):
@@ -265,6 +274,7 @@ def stream_k_center(spark, folder):
         sample_points,
         approx_coverage_quantiles,
         diameter_report,
+        diameter_report_vectors,
         diameter_two_approx,
         enclosing_ball,
         principal_plane_diameter,

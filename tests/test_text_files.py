@@ -8,6 +8,7 @@ from farspan.sources.sinks import replace_table
 from farspan.sources.text import (
     MalformedInputError,
     read_labeled_text,
+    read_lines,
     read_locations,
     read_points,
     write_lines,
@@ -15,11 +16,6 @@ from farspan.sources.text import (
 from tests.helpers import frame, rows_of
 
 
-@pytest.fixture
-def many_files(configure):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-
-
 @pytest.mark.parametrize("split_bytes", [300, 1 << 27])
 def test_line_numbers_run_on_across_files_and_splits(spark, configure, tmp_path, split_bytes):
     configure({"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": 1})
@@ -55,15 +51,29 @@ def test_an_id_does_not_carry_over_to_the_next_line(spark, tmp_path):
     assert rows_of(read_labeled_text(spark, str(tmp_path))) == [(0, "b"), (5, "é")]
 
 
-def test_points_survive_a_trip_through_text(spark, tmp_path, many_files):
+def test_points_survive_a_trip_through_text(spark, tmp_path):
     vectors = [[i / 7, 5e-324 * i, -1.7e308 / (i + 1)] for i in range(200)]
     rows = [(-i, ",".join(map(repr, v))) for i, v in enumerate(reversed(vectors))] + [(-50.5, None)]
-    write_lines(frame(spark, rows, "place double, line_text string"), str(tmp_path), order="place")
-    assert len(list(tmp_path.glob("part-*"))) > 1
-    assert rows_of(read_points(spark, str(tmp_path), 3, strict=True)) == list(enumerate(vectors))
+    folder = tmp_path / "text"
+    write_lines(frame(spark, rows, "place double, line_text string"), str(folder), order="place")
+    assert len(list(folder.glob("part-*"))) > 1
+    assert rows_of(read_points(spark, str(folder), 3, strict=True)) == list(enumerate(vectors))
+
+
+def test_lines_that_begin_with_a_byte_order_mark_survive_too(spark, tmp_path):
+    rows = [(f"\ufeff{i} a",) for i in range(10)]
+    write_lines(frame(spark, rows, "line_text string"), str(tmp_path / "text"))
+    assert rows_of(read_lines(spark, str(tmp_path / "text"))) == rows
+
+
+def test_a_folder_that_holds_other_files_is_not_replaced(spark, tmp_path):
+    (tmp_path / "points.csv").write_text("1,2")
+    with pytest.raises(FileExistsError, match="points.csv"):
+        replace_table(spark.range(1), str(tmp_path))
+    assert (tmp_path / "points.csv").read_text() == "1,2"
 
 
-def test_sorted_files_follow_code_point_order_by_name(spark, tmp_path, many_files):
+def test_sorted_files_follow_code_point_order_by_name(spark, tmp_path):
     labels = ["", "Z", "a", "～", "\U0001f600", *(f"w{i}" for i in range(300))]
     table = frame(spark, [(label,) for label in labels], "label string")
     stored = write_ranked(table, ["label"], str(tmp_path), "pos")

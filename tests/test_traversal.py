@@ -57,6 +57,18 @@ def test_groups_of_very_unequal_size(spark, points):
     assert rows_of(found, "g", "rnk", "id", "radius") == sorted(expected, key=nulls_last)
 
 
+def test_several_groups_that_are_each_large_enough_for_a_pool(spark):
+    points = cloud(900, dim=1)
+    expected = [
+        (bucket, *step)
+        for bucket, group in brute_force.grouped(points, lambda i: str(i % 8)).items()
+        for step in numbered(brute_force.traversal(group, 4))
+    ]
+    table = vector_frame(spark, points, lambda i: str(i % 8))
+    found = traversal.k_center_per_group(table.union(table), ["g"], 4)
+    assert rows_of(found, "g", "rnk", "id", "radius") == sorted(expected)
+
+
 def test_coreset_of_the_rectangle(spark):
     found = centers.k_center_coreset(vector_frame(spark, RECTANGLE), k=2, n_buckets=2)
     assert rows_of(found, "bucket", "rnk", "id") == [(0, 0, 0), (0, 1, 2), (1, 0, 1), (1, 1, 3)]
@@ -109,6 +121,8 @@ def test_bad_arguments_are_rejected(spark):
     for k, radius in [(0, 0.0), (None, -1.0), (None, float("nan"))]:
         with pytest.raises(ValueError):
             traversal.k_center(points, k, radius)
+    with pytest.raises(ValueError, match="no point with id 9"):
+        traversal.k_center(points, 2, start_id=9)
     for k, n_buckets in [(0, 1), (1, 0)]:
         with pytest.raises(ValueError, match="at least 1"):
             centers.k_center_coreset(points, k, n_buckets)
