@@ -30,7 +30,7 @@ def records(text: Column) -> Column:
 
     The first piece has no id if the text begins with a label, and is null if it has no tokens.
     """
-    # `split` compiles its pattern for every row and `rlike` only once, and most texts are one piece.
+    # Most texts are one piece, and `rlike` finds that out without compiling its pattern per row.
     trimmed = _without_trailing_spaces(text)
     pieces = F.when(text.rlike(_SPACE_BEFORE_ID), F.split(trimmed, _SPACE_BEFORE_ID))
     return pieces.otherwise(F.array(trimmed))

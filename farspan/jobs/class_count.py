@@ -21,9 +21,9 @@ from farspan.sources.text import read_lines
 def run_class_count(spark: SparkSession, source: str, target: str, n_parts: int) -> DataFrame:
     """Count the labels in the files twice, by even parts and by record id, and store the result.
 
-    ``<target>/counts`` holds the counts in label order. ``<target>/summary`` names the most frequent
-    label and the most labels in one part. Nothing is stored unless both counts agree. Returns each
-    ``label`` with ``pos``, ``n``, ``most_frequent`` and ``max_partition_size``.
+    ``<target>/counts`` holds the counts in label order. ``<target>/summary`` names the most
+    frequent label and the most labels in one part. Nothing is stored unless both counts agree.
+    Returns each ``label`` with ``pos``, ``n``, ``most_frequent`` and ``max_partition_size``.
     """
     require_positive(n_parts=n_parts)
     lines = read_lines(spark, source)

@@ -45,14 +45,14 @@ def store_clusters(points: DataFrame, target: str, k: int) -> DataFrame:
 
 
 def train_k_means(points: DataFrame, target: str, k: int, n_steps: int) -> DataFrame:
-    """Learn ``k`` cluster means from farthest-first centers and store them as ``<target>/centers``."""
+    """Learn ``k`` means from farthest-first centers and store them as ``<target>/centers``."""
     with cached(points.select("id", "v")) as members:
         model = k_means(members, k_center(members, k), n_steps)
     return replace_table(model.coalesce(1), f"{target}/centers")
 
 
 def fill_in_labels(points: DataFrame, target: str) -> DataFrame:
-    """Store each label's mean as ``<target>/centers``, and label the unlabelled points from there."""
+    """Store each label's mean as ``<target>/centers``, and label the other points from there."""
     labelled = F.col("label").isNotNull()
     class_means = replace_table(centroids(points.where(labelled), ["label"]), f"{target}/centers")
     return nearest_centroid_labels(points.where(~labelled), class_means)

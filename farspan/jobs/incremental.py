@@ -85,9 +85,9 @@ def merge_daily_hulls(points: DataFrame, path: str) -> Snapshot:
 def merge_daily_coresets(points: DataFrame, path: str, k: int) -> Snapshot:
     """Store ``k`` centers of each offered day, in place of any that the day had, and select anew.
 
-    ``points`` is a vector frame of whole days with a column ``day``. Table ``coreset`` has each day's
-    centers. For each day, ``selection`` has the ``k`` points matched among the centers up to it, and
-    ``history`` has their ``avg_dist`` and the number ``n_coreset`` that they were chosen from.
+    ``points`` is a vector frame of whole days with a column ``day``. Table ``coreset`` has each
+    day's centers. For each day, ``selection`` has the ``k`` points matched among the centers up to
+    it, and ``history`` has their ``avg_dist`` and the number of those centers, ``n_coreset``.
     """
     current, same_day = latest_snapshot(points.sparkSession, path), Window.partitionBy("day")
     with cached(points.select("day", "id", "v")) as offered, next_snapshot(current) as draft:

@@ -84,6 +84,8 @@ class BoxTree:
     def _descend(
         self, points: np.ndarray, reach: np.ndarray, level: int, rows: np.ndarray, nodes: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        if len(rows) == 0:
+            return
         low, high = (corner.take(nodes, axis=0) for corner in self._boxes[level])
         own = points[rows]
         near = exact(own, np.minimum(np.maximum(own, low), high)) <= reach[rows]

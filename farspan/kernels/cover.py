@@ -5,8 +5,8 @@ from bisect import bisect_left
 import numpy as np
 import pyarrow as pa
 
-from farspan.kernels.distance import exact, strips
-from farspan.kernels.tables import group_codes, locations, with_columns
+from farspan.kernels.distance import exact
+from farspan.kernels.tables import first_of_each, group_codes, locations, with_columns
 
 #: The grid level whose cells, of side 2 ** level, are so fine that each holds a single location.
 FINEST_LEVEL = -1074
@@ -25,8 +25,10 @@ def thin_to_grid(table: pa.Table, max_cells: int) -> pa.Table:
         xy = locations(rows)
         with np.errstate(over="ignore"):
             steps = np.floor(np.ldexp(xy, -level))
-            x, y = np.where(np.isfinite(steps), np.ldexp(steps, level), xy).T + 0.0
-        return np.unique(group_codes(pa.table({"x": x, "y": y}), ["x", "y"]), return_index=True)[1]
+            corners = np.where(np.isfinite(steps), np.ldexp(steps, level), xy)
+        # Adding zero turns -0.0 into 0.0, which Arrow would otherwise tell apart.
+        x, y = corners.T + 0.0
+        return first_of_each(group_codes(pa.table({"x": x, "y": y}), ["x", "y"]))
 
     level = int(table["level"].to_numpy().max())
     table = table.take(firsts(table, level))
@@ -44,7 +46,7 @@ def densest_disks(points: np.ndarray, k: int, n_outliers: int) -> list[int]:
     everything within three radii as covered is a 3-approximation (Charikar, Khuller, Mount and
     Narasimhan, 2001); counting only the disk itself is usually tighter. The better result wins.
     """
-    dist = np.vstack([exact(points[part, None], points) for part in strips(len(points), len(points))])
+    dist = exact(points[:, None], points)
     radii = np.unique(dist)
     attempts = []
 

@@ -6,6 +6,7 @@ or go into means.
 """
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 
@@ -15,6 +16,8 @@ STRIP_CELLS = 1 << 16
 _FEW_VALUES = 1 << 13
 # Up to this many target coordinates, measuring all targets beats ruling most of them out first.
 _FEW_COORDINATES = 64
+# Up to this many points, measuring all pairs beats a matrix product.
+_FEW_POINTS = 48
 
 
 def exact(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -92,7 +95,8 @@ class Targets:
             slack = 4 * (dim + 4) * (norms + self._widest) * floats.eps + floats.tiny
             factors = self._factors[among]
             # The product and later reductions are fastest with the longer side laid out in runs.
-            return (factors @ terms if len(factors) < len(sources) else (terms.T @ factors.T).T), slack
+            estimate = factors @ terms if len(factors) < len(sources) else (terms.T @ factors.T).T
+        return estimate, slack
 
     def closest(self, sources: np.ndarray, farthest: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """For each source the index of the nearest or farthest target, and the exact distance.
@@ -124,19 +128,19 @@ class Targets:
                 bound[part] = np.fmin(np.sqrt(squares.max(axis=0) + slack), np.inf)
         return bound
 
-    def distances(self, sources: np.ndarray, among: slice = slice(None)) -> np.ndarray:
+    def distances(self, sources: np.ndarray) -> np.ndarray:
         """All distances, one column per source, good to ten digits.
 
         The smallest and the largest are exact, and so are those too short for the estimate.
         """
-        squares, slack = self.squares(sources, among)
+        squares, slack = self.squares(sources)
         with np.errstate(all="ignore"):
             margin = 2 * slack.max()
             low = np.maximum(margin * 1e9, squares.min() + margin)
             trusted = (squares > low) & (squares < squares.max() - margin)
             found = np.sqrt(squares, out=squares)
         rows, cols = _cells(~trusted)
-        found[rows, cols] = exact_pairs(self.points[among], sources, rows, cols)
+        found[rows, cols] = exact_pairs(self.points, sources, rows, cols)
         return found
 
 
@@ -163,24 +167,36 @@ def tile_statistics(left: np.ndarray, right: np.ndarray | None) -> tuple[float,
 
     Copies of a point are measured once and weighted.
     """
-    sources, weights = _distinct(left)
-    partners, partner_weights = (sources, weights) if right is None else _distinct(right)
-    total, low, high = 0.0, 0.0 if right is None and len(sources) < len(left) else np.inf, 0.0
-    width = max(32, STRIP_CELLS // len(partners)) if right is not None else 32
-    targets = Targets(partners) if right is not None or len(sources) > width else None
-    for start in range(0, len(sources), width):
-        own, own_weights = sources[start : start + width], weights[start : start + width]
-        among = slice(start + width if right is None else 0, None)
-        if right is None:
-            dist = exact(own[:, None], own)
-            total, high = total + own_weights @ dist @ own_weights / 2, max(high, dist.max())
-            np.fill_diagonal(dist, np.inf)
-            low = min(low, dist.min())
-        if among.start < len(partners):
-            dist = targets.distances(own, among)
-            total += partner_weights[among] @ dist @ own_weights
-            low, high = min(low, dist.min()), max(high, dist.max())
-    return float(total), float(low), float(high)
+    points, weights = _distinct(left)
+    if right is not None:
+        parts = _between(points, weights, *_distinct(right))
+    else:
+        between_copies = [(0.0, 0.0, 0.0)] if len(points) < len(left) else []
+        parts = chain(between_copies, _within(points, weights))
+    totals, lows, highs = zip(*parts)
+    return float(sum(totals)), float(min(lows)), float(max(highs))
+
+
+def _between(
+    left: np.ndarray, left_weights: np.ndarray, right: np.ndarray, right_weights: np.ndarray
+) -> Iterator[tuple[float, float, float]]:
+    targets = Targets(right)
+    for part in strips(len(left), len(right)):
+        dist = targets.distances(left[part])
+        yield right_weights @ dist @ left_weights[part], dist.min(), dist.max()
+
+
+def _within(points: np.ndarray, weights: np.ndarray) -> Iterator[tuple[float, float, float]]:
+    """Halve a set until its pieces are small enough to measure directly."""
+    if len(points) <= _FEW_POINTS:
+        dist = exact(points[:, None], points)
+        low = dist.min(initial=np.inf, where=~np.eye(len(points), dtype=bool))
+        yield weights @ dist @ weights / 2, low, dist.max()
+        return
+    halves = [(points[start::2], weights[start::2]) for start in (0, 1)]
+    yield from _between(*halves[0], *halves[1])
+    for half in halves:
+        yield from _within(*half)
 
 
 def _distinct(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -8,6 +8,7 @@ import pyarrow as pa
 from farspan.kernels.distance import by_column, exact
 from farspan.kernels.tables import (
     concat,
+    first_of_each,
     group_codes,
     locations,
     run_starts,
@@ -18,7 +19,7 @@ from farspan.kernels.tables import (
 
 
 def turns(origin: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For rows of points: 1 where ``b`` is left of the line from ``origin`` to ``a``, -1 right, 0 on.
+    """For rows of points, whether ``b`` is left of (1), on (0) or right of (-1) a line to ``a``.
 
     Doubles decide where their rounding error cannot flip the sign, whole numbers elsewhere.
     """
@@ -36,6 +37,25 @@ def turns(origin: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return sign
 
 
+def inner_boxes(xy: np.ndarray, group: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The low and high corner, per group, of a box whose inside lies inside the group's hull.
+
+    Any point in the box has one of the four diagonal extremes in each quadrant around it.
+    """
+    group = np.zeros(len(xy), np.int64) if group is None else group
+
+    def extreme(right: float, up: float) -> np.ndarray:
+        reach, best = right * xy[:, 0] + up * xy[:, 1], np.full(group.max() + 1, -np.inf)
+        np.maximum.at(best, group, reach)
+        at_best = np.flatnonzero(reach == best[group])
+        return xy[at_best[first_of_each(group[at_best])]]
+
+    top_left, bottom_right = extreme(-0.5, 0.5), extreme(0.5, -0.5)
+    low = np.maximum(extreme(-0.5, -0.5), np.column_stack([top_left[:, 0], bottom_right[:, 1]]))
+    high = np.minimum(extreme(0.5, 0.5), np.column_stack([bottom_right[:, 0], top_left[:, 1]]))
+    return low, high
+
+
 def hull_rows(table: pa.Table, by: Sequence[str] = ()) -> pa.Table:
     """The rows at the corners of each group's hull, counter-clockwise from the smallest (x, y).
 
@@ -43,19 +63,13 @@ def hull_rows(table: pa.Table, by: Sequence[str] = ()) -> pa.Table:
     column, the first corner of a group takes the weight of the whole group.
     """
     xy, group = locations(table), group_codes(table, by)
-    rows = np.flatnonzero(~_boxed_in(xy, group, xy, group))
-    rows = rows[np.argsort(_spots(xy[rows]))]
-    rows = rows[np.argsort(group[rows].astype(np.min_scalar_type(group.max())), kind="stable")]
-    new_spot = run_starts(group[rows], *xy[rows].T)
-    if "id" in table.column_names:
-        ids, spot = table["id"].to_numpy()[rows], np.cumsum(new_spot) - 1
-        smallest = ids == np.minimum.reduceat(ids, np.flatnonzero(new_spot))[spot]
-        rows, new_spot = rows[smallest], run_starts(spot[smallest])
-    rows, xy = rows[new_spot], np.ascontiguousarray(xy)
-
-    lower = _left_turning(rows, xy, group)
-    upper = _left_turning(rows[::-1], xy, group)
-    corners = np.concatenate([lower, upper[1:-1][group[upper[:-2]] == group[upper[2:]]]])
+    boxes = [corner.take(group, axis=0) if by else corner for corner in inner_boxes(xy, group)]
+    path = _sorted_spots(table, np.flatnonzero(~_inside(xy, *boxes)), xy, group)
+
+    xy = np.ascontiguousarray(xy)
+    lower, upper = _left_turning(path, xy, group), _left_turning(path[::-1], xy, group)
+    upper_without_ends = upper[1:-1][group[upper[:-2]] == group[upper[2:]]]
+    corners = np.concatenate([lower, upper_without_ends])
     corners = corners[np.argsort(group[corners], kind="stable")]
 
     hull = table.take(corners)
@@ -66,118 +80,59 @@ def hull_rows(table: pa.Table, by: Sequence[str] = ()) -> pa.Table:
     return with_columns(hull, weight=weight)
 
 
-def _spots(xy: np.ndarray) -> np.ndarray:
-    """Locations as complex numbers, which sort by x and then by y."""
-    return np.ascontiguousarray(xy).view(complex).ravel()
-
-
-def _boxed_in(xy: np.ndarray, group: np.ndarray, fence: np.ndarray, owner: np.ndarray) -> np.ndarray:
-    """Mark points that lie well inside the hull of the ``fence`` points that their group owns.
-
-    They have one of that hull's four diagonal extremes in each open quadrant around them.
-    """
-    inside = np.ones(len(xy), bool)
-    for right, up in ((1, 1), (1, -1), (-1, 1), (-1, -1)):
-        reach = right / 2 * fence[:, 0] + up / 2 * fence[:, 1]
-        best = np.full(owner.max() + 1, -np.inf)
-        np.maximum.at(best, owner, reach)
-        at_best = np.flatnonzero(reach == best[owner])
-        extremes = fence[at_best[np.unique(owner[at_best], return_index=True)[1]]]
-        for axis, sign in enumerate((right, up)):
-            limit = extremes[:, axis] if len(extremes) == 1 else extremes[:, axis][group]
-            inside &= xy[:, axis] < limit if sign > 0 else xy[:, axis] > limit
-    return inside
-
-
-def _left_turning(path: np.ndarray, xy: np.ndarray, group: np.ndarray) -> np.ndarray:
-    """Thin a sorted path until it turns left at every point within a group.
-
-    A point on or inside the chord between an earlier and a later point is no corner, so each sweep
-    drops all such dents at once. A long arc that one far point hides would lose a single point per
-    sweep, so when dents are few, a stretch on either side of each is tested against its other side.
-    """
-    while True:
-        points, own = by_column(xy.take(path, axis=0)), group[path]
-        bends = turns(points[:-2], points[1:-1], points[2:])
-        dents = np.flatnonzero((bends <= 0) & (own[:-2] == own[2:])) + 1
-        if not len(dents):
-            return path
-        keep = np.ones(len(path), bool)
-        keep[dents] = False
-        span = len(path) // (32 * len(dents))
-        for side in (-1, 1) if span > 1 else ():
-            at = (dents[:, None] + side * np.arange(1, span)).ravel()
-            far = np.repeat(dents - side, span - 1)
-            valid = (at > 0) & (at < len(path) - 1)
-            at, ends = at[valid], np.sort([far[valid], at[valid] + side], axis=0)
-            valid = own[ends[0]] == own[ends[1]]
-            at, (before, after) = at[valid], ends[:, valid]
-            keep[at[turns(points[before], points[at], points[after]) <= 0]] = False
-        path = path[keep]
-
-
 def outer_layers(table: pa.Table, n_layers: int) -> pa.Table:
     """Columns ``layer``, ``x`` and ``y`` for the corners of the outermost nested hulls."""
     rest = table.select(["x", "y"])
     if len(rest) > 256 * n_layers:
-        # Whatever lies inside the last layer of a few points also does among all of them.
-        few = outer_layers(rest.take(np.arange(0, len(rest), 16)), n_layers)
-        fence = locations(few.filter(few["layer"].to_numpy() == n_layers - 1))
-        if len(fence):
-            group = np.zeros(len(rest), np.int64)
-            rest = rest.filter(~_boxed_in(locations(rest), group, fence, group[: len(fence)]))
+        box = core_box(rest.take(np.arange(0, len(rest), 16)), n_layers)
+        rest = rest.filter(~_inside(locations(rest), *box))
     layers = []
     while len(rest) and len(layers) < n_layers:
         hull = hull_rows(rest)
         layers.append(with_columns(hull, layer=np.full(len(hull), len(layers))))
-        rest = rest.filter(~np.isin(_spots(locations(rest)), _spots(locations(hull))))
+        rest = rest.filter(~np.isin(_as_complex(locations(rest)), _as_complex(locations(hull))))
     return concat(layers)
 
 
-def _successors(group: np.ndarray) -> np.ndarray:
-    firsts = np.flatnonzero(run_starts(group))
-    following = np.arange(1, len(group) + 1)
-    following[np.append(firsts[1:], len(group)) - 1] = firsts
-    return following
+def core_box(table: pa.Table, n_layers: int) -> tuple[np.ndarray, np.ndarray]:
+    """A box, possibly empty, inside the ``n_layers`` outer hulls of any superset of the points."""
+    layers = outer_layers(table, n_layers)
+    last = layers.filter(layers["layer"].to_numpy() == n_layers - 1)
+    return inner_boxes(locations(last if len(last) else layers[:1]))
 
 
 def hull_measures(hulls: pa.Table, by: Sequence[str] = ()) -> pa.Table:
-    """The first row of each hull from ``hull_rows``, with ``n_vertices``, ``diameter`` and
-    the list of ``vertices``.
+    """The first row of each hull, with ``n_vertices``, ``diameter`` and the list of ``vertices``.
 
-    The diameter joins two corners touched by parallel lines (rotating calipers). Sorting all edge
-    directions together with their opposites finds the corner across from each edge.
+    The diameter joins two corners that parallel lines touch (rotating calipers), so each edge is
+    measured only against the corner across from it and, for safety, that corner's neighbours.
     """
     xy, group = locations(hulls), group_codes(hulls, by)
     firsts, sizes = np.flatnonzero(run_starts(group)), np.bincount(group)
-    following = xy[_successors(group)]
-    dx, dy = (following / 2 - xy / 2).T
-    # Directions rise from 0 to two half turns along a hull that starts at its smallest corner.
-    back = (dx < 0) | ((dx == 0) & (dy < 0))
-    slope = np.arctan2(np.abs(dx), np.where(back, dy, -dy))
-    order = np.lexsort([np.tile(slope, 2), np.append(back, ~back), np.tile(group, 2)])
-    edges_passed = np.empty(len(order), np.int64)
-    edges_passed[order] = np.cumsum(order < len(xy))
-    across = edges_passed[len(xy) :] - firsts[group]
 
-    longest = np.zeros(len(xy))
-    for shift in (-1, 0, 1):
-        partner = xy[firsts[group] + (across + shift) % sizes[group]]
-        longest = np.maximum.reduce([longest, exact(xy, partner), exact(following, partner)])
-    diameter = np.maximum.reduceat(longest, firsts)
-    corners = pa.StructArray.from_arrays(list(xy.T), ["x", "y"])
-    vertices = pa.ListArray.from_arrays(np.append(firsts, len(xy)), corners)
-    return with_columns(hulls.take(firsts), n_vertices=sizes, diameter=diameter, vertices=vertices)
+    def corner(rows: np.ndarray) -> np.ndarray:
+        return xy[firsts[group] + (rows - firsts[group]) % sizes[group]]
+
+    following = corner(np.arange(len(xy)) + 1)
+    across = _rows_across(following / 2 - xy / 2, group)
+    spans = [exact(end, corner(across + shift)) for end in (xy, following) for shift in (-1, 0, 1)]
+    points = pa.StructArray.from_arrays(list(xy.T), ["x", "y"])
+    return with_columns(
+        hulls.take(firsts),
+        n_vertices=sizes,
+        diameter=np.maximum.reduceat(np.max(spans, axis=0), firsts),
+        vertices=pa.ListArray.from_arrays(np.append(firsts, len(xy)), points),
+    )
 
 
 def hull_edges(hull: pa.Table) -> pa.Table:
-    """The edges of one hull from ``hull_rows``.
+    """The edges of one hull from ``hull_rows``, each on the row of the corner where it begins.
 
     Column ``v`` holds four points: the edge's two ends and the corners of the hull's bounding box.
     """
     xy = locations(hull)
     parts = np.broadcast_arrays(xy, np.roll(xy, -1, axis=0), xy.min(axis=0), xy.max(axis=0))
-    return pa.table({"v": vector_array(np.hstack(parts))})
+    return with_columns(hull, v=vector_array(np.hstack(parts)))
 
 
 def beyond_edges(points: pa.Table, edges: pa.Table) -> pa.Table:
@@ -195,3 +150,70 @@ def beyond_edges(points: pa.Table, edges: pa.Table) -> pa.Table:
             edge = chain[np.searchsorted(left_end[chain[1:]], xy[:, 0], side="right")]
             outside |= turns(tail[edge], head[edge], xy) < 0
     return points.filter(outside)
+
+
+def _inside(xy: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    x, y = xy.T
+    return (x > low[:, 0]) & (x < high[:, 0]) & (y > low[:, 1]) & (y < high[:, 1])
+
+
+def _as_complex(xy: np.ndarray) -> np.ndarray:
+    """Locations as complex numbers, which sort by x and then by y."""
+    return np.ascontiguousarray(xy).view(complex).ravel()
+
+
+def _sorted_spots(
+    table: pa.Table, rows: np.ndarray, xy: np.ndarray, group: np.ndarray
+) -> np.ndarray:
+    """One of ``rows`` per group and location, that with the smallest id, in sorted order."""
+    rows = rows[np.argsort(_as_complex(xy[rows]))]
+    rows = rows[np.argsort(group[rows].astype(np.min_scalar_type(group.max())), kind="stable")]
+    new_spot = run_starts(group[rows], *xy[rows].T)
+    if "id" not in table.column_names:
+        return rows[new_spot]
+    ids, spot = table["id"].to_numpy()[rows], np.cumsum(new_spot) - 1
+    smallest = ids == np.minimum.reduceat(ids, np.flatnonzero(new_spot))[spot]
+    return rows[smallest][run_starts(spot[smallest])]
+
+
+def _left_turning(path: np.ndarray, xy: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """Thin a sorted path until it turns left at every point within a group.
+
+    A point on or inside the chord between an earlier and a later point is no corner, so each sweep
+    drops all such *dents* at once.
+    """
+    while True:
+        points, own = by_column(xy.take(path, axis=0)), group[path]
+        bends = turns(points[:-2], points[1:-1], points[2:])
+        dents = np.flatnonzero((bends <= 0) & (own[:-2] == own[2:])) + 1
+        if not len(dents):
+            return path
+        hidden = [_hidden_beside(dents, side, points, own) for side in (-1, 1)]
+        path = np.delete(path, np.concatenate([dents, *hidden]))
+
+
+def _hidden_beside(dents: np.ndarray, side: int, points: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """The points on one ``side`` of each dent that the point on its other side hides as well.
+
+    Without this, a long arc behind one far point would lose a single point per sweep. The fewer the
+    dents, the farther it looks, so that it always costs a small part of a sweep.
+    """
+    steps = side * np.arange(1, len(points) // (32 * len(dents)))
+    at, far = (dents[:, None] + steps).ravel(), np.repeat(dents - side, len(steps))
+    before, after = np.sort([far, at + side], axis=0)
+    valid = (before >= 0) & (after < len(points))
+    valid[valid] = own[before[valid]] == own[after[valid]]
+    before, at, after = before[valid], at[valid], after[valid]
+    return at[turns(points[before], points[at], points[after]) <= 0]
+
+
+def _rows_across(edges: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """For each edge vector of some hulls, the row at which the outline heads the opposite way."""
+    dx, dy = edges.T
+    # Along a hull that starts at its smallest corner, directions rise through two half turns.
+    second_half = (dx < 0) | ((dx == 0) & (dy < 0))
+    angle = np.arctan2(np.abs(dx), np.where(second_half, dy, -dy))
+    order = np.lexsort([np.tile(angle, 2), np.append(second_half, ~second_half), np.tile(group, 2)])
+    edges_passed = np.empty(len(order), np.int64)
+    edges_passed[order] = np.cumsum(order < len(edges))
+    return edges_passed[len(edges) :]

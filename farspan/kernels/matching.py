@@ -6,7 +6,7 @@ at most ``2m - 2`` owners are ever in use beforehand. So of an owner's pairs onl
 """
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -62,31 +62,21 @@ def contenders(pairs: Iterable[Pair], n_pairs: int) -> list[Pair]:
 def tile_contenders(
     left: pa.Table, right: pa.Table | None, n_pairs: int, owner: str = "id", floor: float = 0.0
 ) -> list[Pair]:
-    """The ``contenders`` of length ``floor`` or more in a tile. Without ``right``, within ``left``."""
-    first_right = 0 if right is None else len(left)
-    both = left.sort_by("id") if right is None else pa.concat_tables([left, right.sort_by("id")])
-    points, codes = vectors(both), group_codes(both, [owner])
-    ids, owners = both["id"].to_numpy().tolist(), both[owner].to_numpy().tolist()
-    partners, partner_codes = by_column(points[first_right:]), codes[first_right:]
-    depth = 2 * n_pairs - 1
+    """A tile's ``contenders`` of length ``floor`` or more. Without ``right``, within ``left``.
 
-    reach = Targets(partners).reach(points[: len(left)])
+    The points of ``left`` are measured exactly in order of their reach, until it is too short.
+    """
+    partners = _Side.of((left if right is None else right).sort_by("id"), owner)
+    own = partners if right is None else _Side.of(left, owner)
+    depth = 2 * n_pairs - 1
+    reach = Targets(partners.points).reach(own.points)
     order = np.argsort(-reach)
     found = []
     for start in range(0, len(order), _ROWS_AT_ONCE):
         rows = order[start : start + _ROWS_AT_ONCE]
         if reach[rows[0]] < floor:
             break
-        dist = exact(points[rows, None], partners)
-        spent = codes[rows]
-        for _ in range(depth):
-            dist[spent[:, None] == partner_codes] = -1.0
-            cols, best = dist.argmax(axis=1), dist.max(axis=1)
-            spent, long = partner_codes[cols], best >= floor
-            ends = zip(rows[long].tolist(), (cols[long] + first_right).tolist())
-            for length, (i, j) in zip(best[long].tolist(), ends):
-                a, b = (i, j) if ids[i] < ids[j] else (j, i)
-                found.append(Pair(length, ids[a], ids[b], owners[a], owners[b]))
+        found += _longest_pairs(own, rows, partners, depth, floor)
         # Of `depth` pairs without a common owner one is always free, so no shorter pair is taken.
         disjoint = take_greedily(found, depth)
         floor = max(floor, disjoint[-1].dist) if len(disjoint) == depth else floor
@@ -94,6 +84,39 @@ def tile_contenders(
     return found
 
 
+class _Side(NamedTuple):
+    """One block of a tile. ``code_of`` numbers its owners, and ``codes`` has each row's number."""
+
+    points: np.ndarray
+    ids: list[int]
+    owners: list
+    code_of: dict[Any, int]
+    codes: np.ndarray
+
+    @classmethod
+    def of(cls, table: pa.Table, owner: str) -> "_Side":
+        ids, owners = (table[name].to_numpy().tolist() for name in ("id", owner))
+        codes = group_codes(table, [owner])
+        return cls(by_column(vectors(table)), ids, owners, dict(zip(owners, codes.tolist())), codes)
+
+
+def _longest_pairs(
+    own: _Side, rows: np.ndarray, partners: _Side, depth: int, floor: float
+) -> Iterator[Pair]:
+    """For each of ``rows``, the longest pair with each of its ``depth`` farthest other owners."""
+    dist = exact(own.points[rows, None], partners.points)
+    spent = np.array([partners.code_of.get(own.owners[row], -1) for row in rows])
+    for _ in range(depth):
+        dist[spent[:, None] == partners.codes] = -1.0
+        cols, lengths = dist.argmax(axis=1), dist.max(axis=1)
+        spent = partners.codes[cols]
+        for length, row, col in zip(lengths.tolist(), rows.tolist(), cols.tolist()):
+            if length >= floor:
+                ends = (own.ids[row], own.owners[row]), (partners.ids[col], partners.owners[col])
+                (id_a, owner_a), (id_b, owner_b) = sorted(ends)
+                yield Pair(length, id_a, id_b, owner_a, owner_b)
+
+
 def diverse_rows(table: pa.Table, k: int) -> pa.Table:
     """The ``k`` rows that greedy matching takes from a whole table, with their order as ``rnk``."""
     ids = table["id"].to_numpy()

@@ -57,6 +57,11 @@ def run_positions(codes: np.ndarray) -> np.ndarray:
     return rows - np.maximum.accumulate(np.where(run_starts(codes), rows, 0))
 
 
+def first_of_each(codes: np.ndarray) -> np.ndarray:
+    """The first row of each code that occurs, in ascending order of code."""
+    return np.unique(codes, return_index=True)[1]
+
+
 def rows_by_code(codes: np.ndarray) -> list[np.ndarray]:
     """The row numbers of each code that occurs, in ascending order of code."""
     order = np.argsort(codes, kind="stable")

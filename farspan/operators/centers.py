@@ -23,7 +23,7 @@ _QUANTILE_ACCURACY = 10_000
 
 
 def k_center_coreset(points: DataFrame, k: int, n_buckets: int) -> DataFrame:
-    """Up to ``k`` centers from each ``bucket`` of id mod ``n_buckets``: a stand-in for all points."""
+    """A stand-in for all points: up to ``k`` centers per ``bucket`` of id mod ``n_buckets``."""
     return k_center_per_group(modulo_bucket(points, n_buckets), ["bucket"], k)
 
 

@@ -32,8 +32,8 @@ def diameter_exact(points: DataFrame, n_points: int | None = None) -> DataFrame:
 def diameter_two_approx(points: DataFrame, k: int, seed: int) -> DataFrame:
     """Draw ``k`` points and find the point farthest from each.
 
-    Returns ``rnk``, ``sample_id``, ``far_id`` and ``dist``. The largest such distance, ``diameter``,
-    is at least half the true diameter.
+    Returns ``rnk``, ``sample_id``, ``far_id`` and ``dist``. The largest such distance,
+    ``diameter``, is at least half the true diameter.
     """
     reaches = farthest_from_each(sample_points(points.select("id", "v"), k, seed), points)
     diameter = F.max("dist").over(Window.partitionBy()).alias("diameter")

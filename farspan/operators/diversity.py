@@ -118,7 +118,7 @@ def diversity_any_split(points: DataFrame, k: int, n_parts: int) -> DataFrame:
 def diversity_sweep(
     points: DataFrame, sizes: Sequence[int], bucket_counts: Sequence[int]
 ) -> DataFrame:
-    """Score ``diversity_maximize`` for each ``k`` and ``n_buckets``: ``n_coreset`` and ``avg_dist``.
+    """The ``n_coreset`` and ``avg_dist`` of ``diversity_maximize`` per ``k`` and ``n_buckets``.
 
     The coreset for a smaller k is the beginning of that for the largest, so each bucket is
     traversed only once.
@@ -178,8 +178,8 @@ def refine_by_swaps(points: DataFrame, selection: DataFrame, min_gain: float = 1
     with cached(points.select("id", "v")) as candidates:
         schema = schema_of(candidates, ["id", "v"], "score double, outgoing bigint")
         while score is not None:
-            offers = combine(candidates, best_offer, (), partial(swap_offers, chosen=chosen), schema)
-            offer = best_offer(offers.toArrow())
+            offers = partial(swap_offers, chosen=chosen)
+            offer = best_offer(combine(candidates, best_offer, (), offers, schema).toArrow())
             if not (len(offer) and offer["score"][0].as_py() > (1 + min_gain) * score):
                 break
             staying = chosen.filter(chosen["id"].to_numpy() != offer["outgoing"][0].as_py())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from farspan.kernels.cover import smallest_ball
 from farspan.kernels.distance import exact_pairs, rough_total
-from farspan.kernels.tables import vector_array, vectors
+from farspan.kernels.tables import vectors
 from farspan.kernels.traversal import close_gaps, widest_gaps
 from farspan.limits import require_positive
 from farspan.operators.sampling import sample_points, ticket
@@ -31,7 +31,8 @@ def approx_avg_pairwise_distance(points: DataFrame, seed: int, n_anchors: int =
     Anchors that happen to lie far out inflate the point-to-anchor mean, and the mean among the
     anchors twice as much, so a weighted difference of the two cancels that luck. Outliers count in
     full whether they are drawn or not. The relative error is of the order of ``1 / n_anchors``, and
-    none if all points are anchors. ``n_points`` and ``n_pairs`` are exact. Nothing is shuffled.
+    none if all points are anchors. ``n_points`` and ``n_pairs`` are exact; the latter is null where
+    it overflows bigint. The points are not shuffled.
     """
     require_positive(n_anchor_pairs=math.comb(n_anchors, 2))
     n = points.count()
@@ -45,7 +46,8 @@ def approx_avg_pairwise_distance(points: DataFrame, seed: int, n_anchors: int =
         estimate = float(f"{(2 * (n - 1) * to_anchors - (n - 2) * among_anchors) / n:.6g}")
     n_pairs = math.comb(n, 2)
     row = (n, n_pairs if n_pairs < 2**63 else None, estimate)
-    return local_frame(points.sparkSession, [row], "n_points bigint, n_pairs bigint, avg_dist double")
+    schema = "n_points bigint, n_pairs bigint, avg_dist double"
+    return local_frame(points.sparkSession, [row], schema)
 
 
 def approx_pair_distance_quantiles(
@@ -69,29 +71,26 @@ def approx_pair_distance_quantiles(
         else:
             rows, steps = np.divmod(np.arange(len(own) * n_partners), n_partners)
             cols = (rows + steps + 1) % len(own)
-        yield pa.table({"v": vector_array(exact_pairs(own, own, rows, cols)[None])})
-
-    def read_off(blocks: pa.Table) -> Iterator[pa.Table]:
-        dist = blocks["v"].combine_chunks().flatten().to_numpy()
-        yield pa.table({"pct": percents, "dist": np.percentile(dist, percents, method="inverted_cdf")})
-
-    schema = schema_of(points, [], "pct bigint, dist double")
-    if n < 2:
-        quantiles = local_frame(points.sparkSession, [(pct, None) for pct in percents], schema)
-    else:
-        block = F.pmod(F.hash(F.lit(seed), "id"), F.lit(math.ceil(n_drawn / _PAIRING_BLOCK)))
-        drawn = points.select("id", "v", ticket(seed).alias("ticket"), block.alias("block"))
-        drawn = drawn.where(F.col("ticket") <= n_drawn / n)
-        dist = map_groups(drawn, ["block"], pair_up, schema_of(points, [], "v array<double>"))
-        quantiles = map_groups(dist, (), read_off, schema)
-    return quantiles.withColumn("n_points", F.lit(n).cast("bigint"))
+        yield pa.table({"dist": exact_pairs(own, own, rows, cols)})
+
+    block = F.pmod(F.hash(F.lit(seed), "id"), F.lit(math.ceil(n_drawn / _PAIRING_BLOCK)))
+    entered = points.select("id", "v", ticket(seed).alias("ticket"), block.alias("block"))
+    drawn = entered.where(F.col("ticket") <= n_drawn / max(1, n))
+    pairs = map_groups(drawn, ["block"], pair_up, schema_of(points, [], "dist double"))
+    found = pairs.agg(F.percentile_approx("dist", [pct / 100 for pct in percents]).alias("dist"))
+    return found.select("dist", F.posexplode(F.lit(list(percents)).cast("array<bigint>"))).select(
+        F.col("col").alias("pct"),
+        F.get("dist", "pos").alias("dist"),
+        F.lit(n).cast("bigint").alias("n_points"),
+    )
 
 
 def distance_quantiles(
     served: DataFrame, by: Sequence[str], percents: Sequence[int], accuracy: int = 2000
 ) -> DataFrame:
-    """Per group of rows with a ``dist``: ``n_points``, a column such as ``p90`` for each percent,
-    and ``max_dist``. Ranks are off by at most ``1 / accuracy``, and only sketches are shuffled.
+    """Summarise ``dist`` per group as ``n_points``, columns such as ``p90``, and ``max_dist``.
+
+    Ranks are off by at most ``1 / accuracy``, and only sketches are shuffled.
     """
     shares = [pct / 100 for pct in percents]
     groups = served.where(F.col("dist").isNotNull()).groupBy(*by)
@@ -147,6 +146,8 @@ def doubling_dimension(points: DataFrame, max_centers: int = 128) -> DataFrame:
     halvings, doublings = -F.log2("radius"), F.log2("n_centers")
     step = halvings - F.lag(halvings).over(Window.orderBy("n_centers"))
     slope = F.regr_slope(halvings, doublings).over(Window.partitionBy())
-    return nets.withColumns(
-        {"local_dimension": F.try_divide(F.lit(1), step), "dimension": F.try_divide(F.lit(1), slope)}
+    return nets.select(
+        "*",
+        F.try_divide(F.lit(1), step).alias("local_dimension"),
+        F.try_divide(F.lit(1), slope).alias("dimension"),
     )

@@ -46,7 +46,7 @@ def exclude_labels(counts: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 
 def most_frequent_class(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each group's most frequent ``label``, the smallest on ties, with its ``n`` and ``n_total``."""
+    """Each group's most frequent ``label``, the smallest on ties, with ``n`` and ``n_total``."""
     best = F.min(F.struct((-F.col("n")).alias("minus_n"), "label"))
     groups = counts.groupBy(*by).agg(best.alias("best"), F.sum("n").alias("n_total"))
     filled = groups.where(F.col("n_total").isNotNull())
@@ -99,8 +99,8 @@ def approx_frequent_classes(records: DataFrame, min_share: float) -> DataFrame:
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("n").alias("n_total"),
     )
-    items = F.inline(F.expr(f"approx_top_k_estimate(sketch, {listed})")).alias("label", "n_estimate")
-    estimates = merged.select(items, "n_total")
+    items = F.inline(F.expr(f"approx_top_k_estimate(sketch, {listed})"))
+    estimates = merged.select(items.alias("label", "n_estimate"), "n_total")
     return estimates.where(F.col("n_estimate") >= 0.75 * min_share * F.col("n_total"))
 
 

@@ -12,10 +12,17 @@ from collections.abc import Sequence
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farspan.kernels.hull import beyond_edges, hull_edges, hull_measures, hull_rows, outer_layers
+from farspan.kernels.hull import (
+    beyond_edges,
+    core_box,
+    hull_edges,
+    hull_measures,
+    hull_rows,
+    outer_layers,
+)
 from farspan.kernels.tables import group_codes, run_positions, with_columns
 from farspan.limits import Limits, require_positive
 from farspan.operators.distances import nearest_center
@@ -26,6 +33,9 @@ from farspan.plans.summaries import combine, complete
 from farspan.plans.tiles import against
 from farspan.points import planar_to_vectors, vector_column
 
+# Rows from which a box inside the hull is drawn before the scan.
+_GLANCE_ROWS = 2000
+
 
 def convex_hull(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The rows at the vertices of each group's hull, with ``pos`` added.
@@ -38,8 +48,9 @@ def convex_hull(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     def numbered(hulls: pa.Table) -> pa.Table:
         return with_columns(hulls, pos=run_positions(group_codes(hulls, by)))
 
+    outer = points if by else _without_core(points, n_layers=1)
     schema = schema_of(points, points.columns, "pos bigint")
-    return complete(combine(points, shrink, by), shrink, by, numbered, schema)
+    return complete(combine(outer, shrink, by), shrink, by, numbered, schema)
 
 
 def planar_diameter(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -96,6 +107,7 @@ def hull_layers(points: DataFrame, n_layers: int) -> DataFrame:
         own = hull_measures(layers, ["layer"]).take(layers["layer"])
         return with_columns(layers, n_vertices=own["n_vertices"], diameter=own["diameter"])
 
+    points = _without_core(points, n_layers)
     spots = points.select("x", "y")
     schema = schema_of(spots, spots.columns, "layer bigint, n_vertices bigint, diameter double")
     vertices = side_table(complete(combine(spots, shrink), shrink, (), measured, schema))
@@ -108,14 +120,16 @@ def hull_layers(points: DataFrame, n_layers: int) -> DataFrame:
 
 
 def outside_hull(points: DataFrame, centers: DataFrame) -> DataFrame:
-    """The points strictly outside the convex hull of ``centers``, each once; all without centers."""
+    """The points strictly outside the hull of ``centers``, each once; all without centers."""
     spots = centers.select("x", "y")
-    edge_schema = schema_of(spots, [], "v array<double>")
+    edge_schema = schema_of(spots, spots.columns, "v array<double>")
     edges = complete(combine(spots, hull_rows), hull_rows, (), hull_edges, edge_schema)
-    edges = edges.select(vector_column(F.col("v"), 8))
+    edges = edges.select("x", "y", vector_column(F.col("v"), 8))
     few = collect_if_small(edges)
-    if few is not None and len(few) == 0:
-        return points.distinct()
+    if few is not None:
+        if len(few) == 0:
+            return points.distinct()
+        points = points.where(_outside_core_of(few, n_layers=1))
     return against(
         points,
         edges if few is None else few,
@@ -135,6 +149,23 @@ def eccentricity(points: DataFrame) -> DataFrame:
     return found.withColumnRenamed("center_id", "far_id")
 
 
+def _without_core(points: DataFrame, n_layers: int) -> DataFrame:
+    """Leave out, in the JVM, points that a glance at the data proves to lie deeper than the layers.
+
+    Any few points prove that for the box inside their own layers, so no result depends on which.
+    """
+    glance = points.select("x", "y").head(_GLANCE_ROWS)
+    if len(glance) < _GLANCE_ROWS:
+        return points
+    return points.where(_outside_core_of(pa.table(list(zip(*glance)), ["x", "y"]), n_layers))
+
+
+def _outside_core_of(spots: pa.Table, n_layers: int) -> Column:
+    [(left, bottom)], [(right, top)] = (corner.tolist() for corner in core_box(spots, n_layers))
+    x, y = F.col("x"), F.col("y")
+    return (x <= left) | (x >= right) | (y <= bottom) | (y >= top)
+
+
 def _weighted(points: DataFrame, by: Sequence[str]) -> DataFrame:
     weight = F.col("weight") if "weight" in points.columns else F.lit(1)
     return points.select(*by, "x", "y", weight.cast("bigint").alias("weight"))

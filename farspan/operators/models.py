@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farspan.kernels.distance import Targets
-from farspan.kernels.tables import vector_array, vectors
+from farspan.kernels.tables import vectors
 from farspan.operators.distances import nearest_center
 from farspan.operators.hull import planar_diameter
 from farspan.plans.arrow import local_frame, map_tables, schema_of
@@ -54,11 +54,11 @@ def k_means(points: DataFrame, start: DataFrame, n_steps: int) -> DataFrame:
             if step == n_steps or np.array_equal(moved, centers):
                 break
             centers = moved
-    columns = [first["rnk"], vector_array(centers), sizes.astype(np.int64), costs]
-    return local_frame(spark, pa.table(columns, ["cluster_no", "center", "n_points", "cost"]), schema)
+    rows = zip(first["rnk"].to_pylist(), centers.tolist(), map(int, sizes), costs.tolist())
+    return local_frame(spark, list(rows), schema)
 
 
-def _cluster_sums(points: DataFrame, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _cluster_sums(points: DataFrame, centers: np.ndarray) -> tuple[np.ndarray, ...]:
     """Per center, the coordinate sums, the number and the squared distances of its points."""
     k, dim = centers.shape
 
@@ -75,8 +75,8 @@ def principal_plane_diameter(points: DataFrame) -> DataFrame:
     """Compare the plane of greatest variance with that of the first two coordinates.
 
     One row gives ``n_points``, the ``variance_share`` that the learned plane keeps, and the exact
-    diameter of the projection on each, ``plane_diameter`` and ``xy_diameter``. Both are lower bounds
-    on the full diameter. One scan learns the plane and one finds both hulls.
+    diameter of the projection on each, ``plane_diameter`` and ``xy_diameter``. Both are lower
+    bounds on the full diameter. One scan learns the plane and one finds both hulls.
     """
     first = points.select("v").first()
     if first is None:
@@ -101,7 +101,8 @@ def principal_plane_diameter(points: DataFrame) -> DataFrame:
         x, y = np.vstack([(matrix - origin) @ axes[:, -2:], matrix[:, :2]]).T
         return pa.table({"learned": np.arange(len(x)) < len(matrix), "x": x, "y": y})
 
-    planes = map_tables(points.select("v"), project, schema_of(points, [], "learned boolean, x double, y double"))
+    projected = schema_of(points, [], "learned boolean, x double, y double")
+    planes = map_tables(points.select("v"), project, projected)
     learned, diameter = F.col("learned"), F.col("diameter")
     return planar_diameter(planes, ["learned"]).agg(
         F.max("n_points").alias("n_points"),

@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farspan.kernels.boxes import BoxTree
-from farspan.kernels.tables import locations, run_positions, with_columns
+from farspan.kernels.tables import locations, with_columns
 from farspan.limits import Limits
 from farspan.plans.arrow import map_groups, map_partitions, map_tables, schema_of
 from farspan.plans.broadcast import collect_if_small
 from farspan.plans.cluster import checkpointed
 
-# Sampled points per task's worth of data. More give evener cells and tighter search radii.
-_SAMPLE_PER_TASK = 4096
+# Sampled points per cell's worth of data. More give evener cells and tighter search radii.
+_SAMPLE_PER_CELL = 1024
+_MIN_SAMPLE = 64
 
 
 def nearest_distance(points: DataFrame, cover: DataFrame) -> DataFrame:
@@ -25,20 +26,18 @@ def nearest_distance(points: DataFrame, cover: DataFrame) -> DataFrame:
     The distance is null if ``cover`` is empty. A cover with few enough locations is broadcast as a
     search tree. A larger one is cut into cells of equal load.
     """
-    points, spots = points.select("id", "x", "y"), cover.select("x", "y").distinct()
+    points, spots = points.select("id", "x", "y"), checkpointed(cover.select("x", "y").distinct())
     few = collect_if_small(spots)
     if few is None:
-        return _nearest_by_cells(points, checkpointed(spots))
+        return _nearest_by_cells(points, spots)
     if len(few) == 0:
         return points.select("id", F.lit(None).cast("double").alias("dist")).distinct()
+    tree = BoxTree(locations(few))
 
-    def search(tables: Iterator[pa.Table]) -> Iterator[pa.Table]:
-        tree = None
-        for table in tables:
-            tree = tree or BoxTree(locations(few))
-            yield with_columns(table, dist=tree.nearest(locations(table)))
+    def search(table: pa.Table) -> pa.Table:
+        return with_columns(table, dist=tree.nearest(locations(table)))
 
-    return map_partitions(points.distinct(), search, schema_of(points, ["id"], "dist double"))
+    return map_tables(points.distinct(), search, schema_of(points, ["id"], "dist double"))
 
 
 def _nearest_by_cells(points: DataFrame, spots: DataFrame) -> DataFrame:
@@ -49,55 +48,61 @@ def _nearest_by_cells(points: DataFrame, spots: DataFrame) -> DataFrame:
     under a hot spot, is copied, and its points are dealt over the copies. Samples only shape the
     plan; every point and spot takes part in the search.
     """
-    limits = Limits.of(points)
-    task_rows = limits.task_rows(8)
+    cell_rows = Limits.of(points).task_rows(16)
+    landmarks, share = _sample(spots, cell_rows)
+    guide, cells = BoxTree(landmarks), BoxTree(landmarks, math.ceil(cell_rows * share))
+    _fit_boxes(cells, spots)
+
+    visitors, share = _sample(points, cell_rows)
+    visits = np.zeros(cells.n_leaves)
+    for _, visited in cells.leaves_within(visitors, guide.nearest(visitors)):
+        np.add.at(visits, visited, 1 / share)
+    n_copies = np.maximum(1, np.ceil(visits / cell_rows)).astype(np.int64)
+
+    def place(table: pa.Table) -> pa.Table:
+        cell = cells.leaf_of(locations(table))
+        return with_columns(table, cell=cell, n_copies=n_copies[cell])
+
+    def route(tables: Iterator[pa.Table]) -> Iterator[pa.Table]:
+        for table in tables:
+            distinct = table.group_by(table.column_names).aggregate([]).combine_chunks()
+            xy = locations(distinct)
+            for rows, cell in cells.leaves_within(xy, guide.nearest(xy)):
+                yield with_columns(distinct.take(rows), cell=cell, n_copies=n_copies[cell])
+
+    added = "cell bigint, n_copies bigint"
+    placed = map_tables(spots, place, schema_of(spots, spots.columns, added))
+    routed = map_partitions(points, route, schema_of(points, points.columns, added))
+    in_each_copy = placed.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("n_copies") - 1)))
+    in_one_copy = routed.withColumn("copy", F.pmod(F.xxhash64("id"), "n_copies"))
+    both = in_one_copy.unionByName(in_each_copy, allowMissingColumns=True).drop("n_copies")
+    answers = map_groups(both, ["cell", "copy"], _search, schema_of(points, ["id"], "dist double"))
+    return answers.groupBy("id").agg(F.min("dist").alias("dist"))
 
-    def sample(df: DataFrame) -> tuple[np.ndarray, float]:
-        n_rows = max(1, df.count())
-        size = min(limits.broadcast_rows(2), _SAMPLE_PER_TASK * math.ceil(n_rows / task_rows))
-        fraction = min(1.0, max(size, 64) / n_rows)
-        return locations(df.select("x", "y").sample(fraction, seed=0).toArrow()), fraction
 
-    landmarks, fraction = sample(spots)
-    guide, cells = BoxTree(landmarks), BoxTree(landmarks, math.ceil(task_rows * fraction))
+def _sample(df: DataFrame, cell_rows: int) -> tuple[np.ndarray, float]:
+    """Random locations, about as many as may be broadcast at most, and their share of all rows."""
+    n_rows = max(1, df.count())
+    size = min(Limits.of(df).broadcast_rows(2), _SAMPLE_PER_CELL * math.ceil(n_rows / cell_rows))
+    share = min(1.0, max(size, _MIN_SAMPLE) / n_rows)
+    return locations(df.select("x", "y").sample(share, seed=0).toArrow()), share
 
-    def with_cell(table: pa.Table) -> pa.Table:
+
+def _fit_boxes(cells: BoxTree, spots: DataFrame) -> None:
+    """Give each cell the bounding box of all spots in it, not only of the sampled ones."""
+
+    def place(table: pa.Table) -> pa.Table:
         return with_columns(table, cell=cells.leaf_of(locations(table)))
 
-    homed = map_tables(spots, with_cell, schema_of(spots, ["x", "y"], "cell bigint"))
-    extents = homed.groupBy("cell").agg(F.min("x"), F.min("y"), F.max("x"), F.max("y")).toArrow()
+    placed = map_tables(spots, place, schema_of(spots, spots.columns, "cell bigint"))
+    extents = placed.groupBy("cell").agg(F.min("x"), F.min("y"), F.max("x"), F.max("y")).toArrow()
     boxes = np.tile([np.inf, np.inf, -np.inf, -np.inf], (cells.n_leaves, 1))
     boxes[extents["cell"].to_numpy()] = np.column_stack(extents.columns[1:])
     cells.set_boxes(boxes[:, :2], boxes[:, 2:])
 
-    visitors, fraction = sample(points)
-    visits = np.zeros(cells.n_leaves)
-    for _, visited in cells.leaves_within(visitors, guide.nearest(visitors)):
-        np.add.at(visits, visited, 1 / fraction)
-    n_copies = np.maximum(1, np.ceil(visits / task_rows)).astype(np.int64)
-
-    def copy_spots(tables: Iterator[pa.Table]) -> Iterator[pa.Table]:
-        for table in map(with_cell, tables):
-            own = n_copies[table["cell"].to_numpy()]
-            for part in np.array_split(np.arange(len(table)), math.ceil(own.sum() / task_rows)):
-                rows = part.repeat(own[part])
-                no_id = pa.nulls(len(rows), pa.int64())
-                yield with_columns(table.take(rows), id=no_id, copy=run_positions(rows))
-
-    def route_points(tables: Iterator[pa.Table]) -> Iterator[pa.Table]:
-        for table in tables:
-            table = table.group_by(table.column_names).aggregate([])
-            xy, salt = locations(table), table["salt"].to_numpy()
-            for rows, cell in cells.leaves_within(xy, guide.nearest(xy)):
-                yield with_columns(table.take(rows), cell=cell, copy=salt[rows] % n_copies[cell])
-
-    def search(cell: pa.Table) -> Iterator[pa.Table]:
-        asking, answering = cell.filter(cell["id"].is_valid()), cell.filter(cell["id"].is_null())
-        if len(asking) and len(answering):
-            yield with_columns(asking, dist=BoxTree(locations(answering)).nearest(locations(asking)))
 
-    schema = schema_of(points, ["id", "x", "y"], "cell bigint, copy bigint")
-    routed = map_partitions(points.withColumn("salt", F.xxhash64("id")), route_points, schema)
-    both = routed.unionByName(map_partitions(spots, copy_spots, schema))
-    answers = map_groups(both, ["cell", "copy"], search, schema_of(points, ["id"], "dist double"))
-    return answers.groupBy("id").agg(F.min("dist").alias("dist"))
+def _search(cell: pa.Table) -> Iterator[pa.Table]:
+    """Measure a cell's points, which have an id, against its spots, which have none."""
+    points, spots = cell.filter(cell["id"].is_valid()), cell.filter(cell["id"].is_null())
+    if len(points) and len(spots):
+        yield with_columns(points, dist=BoxTree(locations(spots)).nearest(locations(points)))

@@ -5,7 +5,7 @@ that, see ``operators.estimates``.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -76,12 +76,12 @@ def pair_statistics(
 
 
 def avg_pairwise_distance(points: DataFrame, at_most: int | None = None) -> DataFrame:
-    """The diversity score of a set: ``n_points``, ``n_pairs`` and the mean distance ``avg_dist``."""
+    """A set's ``n_points``, ``n_pairs`` and diversity score, the mean distance ``avg_dist``."""
     return pair_statistics(points, at_most=at_most).select("n_points", "n_pairs", "avg_dist")
 
 
 def farthest_pair(points: DataFrame, n_points: int | None = None) -> DataFrame:
-    """The two points farthest apart, ``id_a`` and ``id_b``, and their ``dist``; no row below two."""
+    """The points farthest apart, ``id_a`` and ``id_b``, and their ``dist``; no row below two."""
     return farthest_pairs(points, 1, n_points=n_points).select("id_a", "id_b", "dist")
 
 
@@ -106,10 +106,11 @@ def farthest_pairs(
     while len(taken) < n_pairs:
         used = [end for pair in taken for end in (pair.owner_a, pair.owner_b)]
         n_left = n_pairs - len(taken)
-        tiles, floor = shell_tiles(points.where(~F.col(owner).isin(used)), n_left, owner)
-        taken += sorted(match_tiles(tiles, n_left, owner, floor).collect())
-        if floor == 0:
+        long_pairs = shell_tiles(points.where(~F.col(owner).isin(used)), n_left, owner)
+        if long_pairs is None:
             break
+        tiles, floor = long_pairs
+        taken += sorted(match_tiles(tiles, n_left, owner, floor).collect())
     rows = [(step, *pair[1:]) for step, pair in enumerate(taken)]
     return local_frame(points.sparkSession, rows, f"step bigint, {_pair_columns(points, owner)}")
 
@@ -125,7 +126,7 @@ def match_tiles(tiles: Tiles, n_pairs: int, owner: str = "id", floor: float = 0.
         if found := tile_contenders(left, right, n_pairs, owner, floor):
             yield pa.table([list(column) for column in zip(*found)], Pair._fields)
 
-    def select(table: pa.Table, rule) -> pa.Table:
+    def select(table: pa.Table, rule: Callable[[Iterable[Pair], int], list[Pair]]) -> pa.Table:
         pairs = list(map(Pair, *(table[name].to_pylist() for name in Pair._fields)))
         kept = []
         for rows in rows_by_code(group_codes(table, by)):
@@ -143,7 +144,8 @@ def match_tiles(tiles: Tiles, n_pairs: int, owner: str = "id", floor: float = 0.
     columns = _pair_columns(tiles.rows, owner)
     nominees = tiles.reduce(nominate, schema_of(tiles.rows, by, columns))
     partials = combine(nominees, shrink, by) if tiles.split else nominees
-    return complete(partials, shrink, by, finish, schema_of(tiles.rows, by, f"step bigint, {columns}"))
+    schema = schema_of(tiles.rows, by, f"step bigint, {columns}")
+    return complete(partials, shrink, by, finish, schema)
 
 
 def _pair_columns(points: DataFrame, owner: str) -> str:

@@ -46,8 +46,15 @@ def labeled_records(df: DataFrame, text_col: str = "line_text", strict: bool = F
     return labels.where(~is_id(F.col("label")))
 
 
-def validate_class_lines(df: DataFrame, by: Sequence[str], text_col: str = "line_text") -> DataFrame:
-    """Count, for each group of lines, those that are one id and one label and those that are not."""
+def validate_class_lines(
+    df: DataFrame, by: Sequence[str], text_col: str = "line_text"
+) -> DataFrame:
+    """Count each group's lines, and among them those of each shape. A line may have several.
+
+    ``n_regular`` lines are one id and one label. ``n_no_label`` includes null lines, and
+    ``n_many_labels`` have two or more. ``n_no_id`` begin with a label, and ``n_wide_id`` hold an id
+    beyond 32 bits.
+    """
     text = F.col(text_col)
     split = _evaluated_once(df, words=tokens(text), ids=id_tokens(text))
     n_words = F.coalesce(F.array_size("words"), F.lit(0))
@@ -65,7 +72,7 @@ def validate_class_lines(df: DataFrame, by: Sequence[str], text_col: str = "line
 
 
 def parse_point_lines(df: DataFrame, dim: int, text_col: str = "line_text") -> DataFrame:
-    """Add ``v`` for lines that are a point of ``dim`` coordinates, and ``reason`` for all others."""
+    """Add ``v`` for lines that are a point of ``dim`` coordinates, and ``reason`` for the rest."""
     require_positive(dim=dim)
     text, numbers = F.col(text_col), F.col("numbers")
     parsed = _evaluated_once(df, numbers=parse_numbers(text))

@@ -89,10 +89,10 @@ def k_center_from_starts(
     first = collect_if_small(starts.select(F.col("trial").cast("int").alias("slot"), "id", "v"))
     if first is None or len(first) * k > Limits.of(points).broadcast_rows(row_width(points)):
         one_by_one = [
-            k_center(points, k, start_id=id_).select(F.lit(trial).cast("bigint").alias("trial"), "*")
+            k_center(points, k, start_id=id_).withColumn("trial", F.lit(trial).cast("bigint"))
             for trial, id_ in starts.select("trial", "id").toLocalIterator()
         ]
-        return union_all(one_by_one)
+        return _present(union_all(one_by_one), ["trial"])
     traversals = Traversals(points, first["slot"].to_pylist(), k, first=first)
     found = _centers_frame(points, traversals.run(points.count() if n_rows is None else n_rows))
     return _present(found.withColumn("trial", F.col("slot").cast("bigint")), ["trial"])

@@ -1 +1 @@
-"""Plan shapes that the operators share: bounded merges, tiles, hot groups and checked broadcasts."""
+"""Plan shapes that operators share: bounded merges, tiles, hot groups and checked broadcasts."""

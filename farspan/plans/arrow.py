@@ -61,7 +61,7 @@ def map_whole_groups(
     schema: StructType,
     shrink: Kernel = lambda table: table,
 ) -> DataFrame:
-    """Shuffle by group, and apply ``work`` to tables that hold many whole groups, one after another.
+    """Shuffle by group, and apply ``work`` to tables that each hold many whole groups.
 
     The caller either has bounded the groups or passes a ``shrink`` that keeps them small as their
     rows arrive. It must leave the groups in order.

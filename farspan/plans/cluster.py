@@ -8,10 +8,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 
-def task_count(spark: SparkSession) -> int:
+def task_count(spark: SparkSession, per_core: int = 1) -> int:
     """The number of tasks that the session is set up to use for a large stage."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+    return max(per_core * spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ Very large sets apply the same argument once more: one scan caches the *pool* of
 gap exceeds a floor, and passes read only the pool until the gaps have come down to that floor.
 """
 
+import math
 from collections.abc import Callable, Collection, Iterator
 
 import numpy as np
@@ -33,10 +34,10 @@ _NO_FLOOR = -1.0
 class Traversals:
     """Independent traversals that share their scans, each known by a small integer, its *slot*.
 
-    ``points`` is a vector frame. If it has a column ``slot``, each traversal sees only its own rows,
-    otherwise all. A column ``gap`` may hold the distance to centers that exist beforehand, and so
-    may the matrix ``given`` hold such centers. A traversal starts at its row in ``first``, if any,
-    and ends with ``k`` centers or once no gap exceeds ``radius``.
+    ``points`` is a vector frame. If it has a column ``slot``, each traversal sees only its own
+    rows, otherwise all. Centers that exist beforehand come as the matrix ``given`` or as a column
+    ``gap`` of distances to them. A traversal starts at its row in ``first``, if any, and ends with
+    ``k`` centers or once no gap exceeds ``radius``.
     """
 
     def __init__(
@@ -67,11 +68,12 @@ class Traversals:
             self._run_on_pools(min(1.0, _FLOOR_SAMPLE / rows_per_slot))
         else:
             self._exhaust(self._points, dict.fromkeys(self._slots, _NO_FLOOR))
-        return concat([as_centers(picks) for picks in self._picks.values()]) if self._picks else None
+        return concat(list(map(as_centers, self._picks.values()))) if self._picks else None
 
     def _run_on_pools(self, fraction: float) -> None:
         edge = F.percentile_approx("gap", 1 - 1 / _POOL_RATIO)
-        with cached(self._points.sample(fraction, seed=0)) as sample:
+        drawn = self._points.sample(fraction, seed=0).repartition(math.ceil(len(self._slots) / 16))
+        with cached(drawn) as sample:
             active = self._slots
             while active:
                 sampled = self._above(sample, dict.fromkeys(active, _NO_FLOOR))
@@ -120,10 +122,13 @@ class Traversals:
         )
         return map_tables(self._only(points, floors), keep, self._schema)
 
-    def _measuring(self, slots: Collection[int], keep: Callable[[int, pa.Table], pa.Table]) -> Kernel:
+    def _measuring(
+        self, slots: Collection[int], keep: Callable[[int, pa.Table], pa.Table]
+    ) -> Kernel:
         """A kernel that brings each traversal's gaps up to date and passes its rows to ``keep``."""
-        picked = {slot: [vectors(self._picks[slot])] if slot in self._picks else [] for slot in slots}
-        centers = {slot: np.vstack([self._given, *own]) for slot, own in picked.items()}
+        centers = dict.fromkeys(slots, self._given)
+        for slot in centers.keys() & self._picks.keys():
+            centers[slot] = np.vstack([self._given, vectors(self._picks[slot])])
 
         def measure(table: pa.Table) -> pa.Table:
             shared = "slot" not in table.column_names

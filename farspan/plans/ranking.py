@@ -33,7 +33,8 @@ def number_rows(df: DataFrame, piece: Sequence[str], place: str, name: str) -> D
     shifts = side_table(pieces.select(*piece, shift.alias("shift")))
     if shifts is None:
         return df.withColumn(name, F.col(place))
-    return df.join(shifts, list(piece)).withColumn(name, F.col(place) + F.col("shift")).drop("shift")
+    number = F.col(place) + F.col("shift")
+    return df.join(shifts, list(piece)).select(*df.columns, number.alias(name))
 
 
 def sorted_for_files(df: DataFrame, order: Sequence[str]) -> DataFrame:

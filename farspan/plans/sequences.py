@@ -28,7 +28,8 @@ def with_neighbours(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> D
 
 def _link(df: DataFrame, by: Sequence[str], order: Sequence[str], fields: list[str]) -> DataFrame:
     sequence, row = Window.partitionBy(*by).orderBy(*order), F.struct(*fields)
-    return df.withColumns({"before": F.lag(row).over(sequence), "after": F.lead(row).over(sequence)})
+    before, after = F.lag(row).over(sequence), F.lead(row).over(sequence)
+    return df.withColumns({"before": before, "after": after})
 
 
 def _link_in_ranges(

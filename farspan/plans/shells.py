@@ -1,12 +1,12 @@
 """Tiles for only those pairs that can be long.
 
-Two points are at most as far apart as the sum of their *radii*, their distances from the mean. So
-points are sorted into concentric shells, and only shells that together reach a required length
-are paired. In clustered data that is a tiny share of all pairs. On a sphere it is all of them.
+Two points are at most as far apart as the sum of their *radii*, their distances from the mean. A
+long pair is first sought among the *seeds*, the outermost points. Then all points are sorted into
+concentric shells, and only shells that together reach that length are paired. In clustered data
+that is a tiny share of all pairs. On a sphere it is all of them.
 """
 
 import math
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from farspan.kernels.distance import Targets, distance_to_nearest
 from farspan.kernels.matching import take_greedily, tile_contenders
 from farspan.kernels.tables import (
+    first_of_each,
     group_codes,
     rows_by_code,
     run_positions,
@@ -34,35 +35,41 @@ _N_SHELLS = 256
 _ROUNDING = 1e-9
 
 
-def shell_tiles(points: DataFrame, n_pairs: int, owner: str) -> tuple[Tiles, float]:
-    """Tiles and a floor such that the tiles hold every pair of that length that could be matched.
+def shell_tiles(points: DataFrame, n_pairs: int, owner: str) -> tuple[Tiles, float] | None:
+    """Tiles and a floor, such that the tiles hold every pair of that length that could be matched.
 
-    The floor is the last of ``n_pairs`` pairs matched among the *seeds*, the outermost points, so at
-    least one pair reaches it. It is 0 if the seeds hold no pair.
+    At least one pair reaches the floor, and usually all ``n_pairs`` do. None if there is no pair.
     """
     n_points, mean = count_and_mean(points)
-    if n_points == 0:
-        return group_tiles(points, at_most=0), 0.0
+    if n_points < 2:
+        return None
     side = Limits.of(points).tile_rows
 
     def with_radius(table: pa.Table) -> pa.Table:
         radius = distance_to_nearest(vectors(table), mean[None])
         return with_columns(table, radius=radius, inner=np.zeros(len(table)))
 
-    shrink = partial(_outermost, size=side, owner=owner)
+    def outermost(table: pa.Table) -> pa.Table:
+        return _seeds(_first_copies(table, 2 * n_pairs, owner), side, owner)
+
     schema = schema_of(points, points.columns, "radius double, inner double")
-    seeds = complete(combine(points, shrink, (), with_radius, schema), shrink).toArrow()
+    seeds = complete(combine(points, outermost, (), with_radius, schema), outermost).toArrow()
     taken = take_greedily(tile_contenders(seeds, None, n_pairs, owner), n_pairs)
-    floor, top = taken[-1].dist if taken else 0.0, seeds["radius"][0].as_py()
+    if not taken:
+        return None
+    top, inner = seeds["radius"][0].as_py(), seeds["inner"][0].as_py()
+    # A floor that most points reach by pairing with one far outlier would rule nothing out.
+    floor = min([taken[0].dist] + [p.dist for p in taken if p.dist >= math.hypot(top, inner)])
     if not math.isfinite(floor + top):
         return group_tiles(points, at_most=n_points), floor
 
     length = floor - top * _ROUNDING
-    shell_tops = np.linspace(top, max(0.0, length - top), _N_SHELLS, endpoint=False)
+    bottom = max(0.0, length - top)
+    shell_tops = np.append(top, np.linspace(max(inner, bottom), bottom, _N_SHELLS))
 
     def in_reach(table: pa.Table) -> pa.Table:
         table = with_radius(table)
-        table = table.filter(_may_reach(table, seeds, length))
+        table = table.filter(_may_reach(table, seeds, inner, length))
         shell = np.searchsorted(-shell_tops, -table["radius"].to_numpy(), side="right") - 1
         return _first_copies(with_columns(table, shell=shell), 2 * n_pairs, owner)
 
@@ -71,45 +78,31 @@ def shell_tiles(points: DataFrame, n_pairs: int, owner: str) -> tuple[Tiles, flo
     return _pair_shells(candidates, shell_tops, length), floor
 
 
-def _outermost(table: pa.Table, size: int, owner: str) -> pa.Table:
-    """The seeds, outermost first. ``inner`` is the widest radius on any spot without a seed.
-
-    Neither copies nor one label may crowd out the points that they could be paired with.
-    """
-    points, codes, radius = vectors(table), group_codes(table, [owner]), table["radius"].to_numpy()
-    rows = np.lexsort([table["id"].to_numpy(), -radius])
-    rows = rows[run_starts(points[rows])]
-    by_owner = np.argsort(codes[rows], kind="stable")
-    allowed = np.sort(by_owner[run_positions(codes[rows][by_owner]) <= size // 8])[:size]
-    inner = radius[np.delete(rows, allowed)].max(initial=table["inner"].to_numpy().max())
-    return with_columns(table.take(rows[allowed]), inner=np.full(len(allowed), inner))
+def _seeds(outermost_first: pa.Table, size: int, owner: str) -> pa.Table:
+    """The first rows, with no owner crowding out the others. ``inner`` bounds all other radii."""
+    codes = group_codes(outermost_first, [owner])
+    by_owner = np.argsort(codes, kind="stable")
+    rows = np.sort(by_owner[run_positions(codes[by_owner]) <= size // 8])[:size]
+    passed_over = np.delete(outermost_first["radius"].to_numpy(), rows)
+    inner = passed_over.max(initial=outermost_first["inner"].to_numpy().max())
+    return with_columns(outermost_first.take(rows), inner=np.full(len(rows), inner))
 
 
-def _may_reach(table: pa.Table, seeds: pa.Table, length: float) -> np.ndarray:
+def _may_reach(table: pa.Table, seeds: pa.Table, inner: float, length: float) -> np.ndarray:
     """Mark the points that are ``length`` from a seed, or may be so far from some other point."""
     points, radius = vectors(table), table["radius"].to_numpy()
     targets, seed_radius = Targets(vectors(seeds)), seeds["radius"].to_numpy()
-    found = radius + seeds["inner"][0].as_py() >= length
+    found = radius + inner >= length
     n_seeds = np.searchsorted(-seed_radius, radius - length, side="right")
     undecided = np.flatnonzero(~found & (n_seeds > 0))
-    for band in rows_by_code(np.frexp(n_seeds[undecided])[1]):
+    for band in rows_by_code(np.log2(n_seeds[undecided]).astype(int)):
         rows = undecided[band]
         found[rows] = targets.reach(points[rows], slice(n_seeds[rows].max())) >= length
     return found
 
 
-def _first_copies(table: pa.Table, n_kept: int, owner: str) -> pa.Table:
-    """What ``_without_spare_copies`` keeps, as far as one table can tell."""
-    if len(table) == 0:
-        return table
-    table = table.sort_by([("radius", "ascending"), ("id", "ascending")])
-    table = with_columns(table, spot=np.cumsum(run_starts(vectors(table))))
-    table = table.take(np.unique(group_codes(table, ["spot", owner]), return_index=True)[1])
-    return table.filter(run_positions(table["spot"].to_numpy()) < n_kept)
-
-
 def _without_spare_copies(points: DataFrame, n_kept: int, owner: str) -> DataFrame:
-    """Keep the first ``n_kept`` owners on each spot. One of them is always free, and wins the tie."""
+    """Keep the first ``n_kept`` owners on each spot. One of them is always free and wins ties."""
     if owner != "id":
         points = points.groupBy("shell", "v", owner).agg(F.min("id").alias("id"))
     place = F.row_number().over(Window.partitionBy("spot", "v").orderBy("id"))
@@ -117,8 +110,18 @@ def _without_spare_copies(points: DataFrame, n_kept: int, owner: str) -> DataFra
     return numbered.where(F.col("place") <= n_kept).drop("spot", "place")
 
 
+def _first_copies(table: pa.Table, n_kept: int, owner: str) -> pa.Table:
+    """What ``_without_spare_copies`` keeps, as far as one table can tell, outermost first."""
+    if len(table) == 0:
+        return table
+    table = table.sort_by([("radius", "descending"), ("id", "ascending")])
+    spots = np.cumsum(run_starts(vectors(table)))
+    rows = first_of_each(group_codes(with_columns(table, spot=spots), ["spot", owner]))
+    return table.take(rows[run_positions(spots[rows]) < n_kept])
+
+
 def _pair_shells(points: DataFrame, shell_tops: np.ndarray, length: float) -> Tiles:
-    """Lay the shells end to end, cut that line into blocks, and pair those that reach ``length``."""
+    """Lay the shells end to end, cut them into blocks, and pair those that reach ``length``."""
     side = Limits.of(points).tile_rows
     counts = np.zeros(len(shell_tops), np.int64)
     for shell, count in points.groupBy("shell").count().collect():

@@ -44,7 +44,8 @@ def combine(
                 yield held.pop()
         yield from held
 
-    width = max(task_count(df.sparkSession), limits.fan_in)
+    # Fixing the most tasks there can be fixes the depth of the tree without planning the input.
+    width = max(task_count(df.sparkSession, per_core=4), limits.fan_in)
     first = (lambda tables: merge(map(prepare, tables))) if prepare else merge
     partials = map_partitions(df.coalesce(width), first, schema)
     while width > limits.fan_in:
@@ -71,7 +72,7 @@ def complete(
 
 
 def sum_over(points: DataFrame, term: Callable[[np.ndarray], np.ndarray]) -> np.ndarray | None:
-    """Add up ``term``, a flat array of fixed size for each matrix of points. None without points."""
+    """Add up ``term``, an array of fixed length for any matrix of points. None without points."""
 
     def one_row(values: np.ndarray) -> pa.Table:
         return pa.table({"v": vector_array(values[None])})

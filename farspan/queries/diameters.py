@@ -97,7 +97,7 @@ def enclosing_ball(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def principal_plane_diameter(spark: SparkSession, folder: str) -> DataFrame:
-    """The feature vectors' diameter in the plane where they vary most, and in their first two axes."""
+    """The feature vectors' diameter in the plane of most variance and in their first two axes."""
     return models.principal_plane_diameter(inputs.features(spark, folder))
 
 

@@ -135,7 +135,7 @@ def approx_coverage_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nearest_distance_between_sets(spark: SparkSession, folder: str) -> DataFrame:
-    """How well ``point_lines`` covers the pickups: each one's distance to the closest such point."""
+    """How well ``point_lines`` covers the pickups: each one's distance to the closest point."""
     cover = project_xy(inputs.line_points(read_table(spark, folder, "point_lines"), dim=2))
     found = neighbours.nearest_distance(inputs.pickups(spark, folder), cover)
     return found.withColumnRenamed("id", "pickup_id")

@@ -20,7 +20,9 @@ def diversity_report(spark: SparkSession, folder: str) -> DataFrame:
     """The diversity job on ``vector_lines`` as text files: ten points from sixteen buckets."""
     work = fresh_folder(spark, "diversity")
     write_lines(read_table(spark, folder, "vector_lines"), f"{work}/text", order="line_id")
-    return run_diversity(spark, f"{work}/text", work, k=10, n_buckets=16, dim=inputs.VECTOR_LINE_DIM)
+    return run_diversity(
+        spark, f"{work}/text", work, k=10, n_buckets=16, dim=inputs.VECTOR_LINE_DIM
+    )
 
 
 DIVERSITY_REPORT_SQL = f"""

@@ -46,7 +46,7 @@ def merge_daily_hulls(spark: SparkSession, folder: str) -> DataFrame:
     for lines in _periods(read_table(spark, folder, "point_lines")):
         points = project_xy(inputs.line_points(lines, dim=2), keep=["day"])
         stored = incremental.merge_daily_hulls(points, path)
-    return stored.table("history").withColumnRenamed("day", "landed_date")
+    return stored.table("history").drop("vertices").withColumnRenamed("day", "landed_date")
 
 
 MERGE_DAILY_HULLS_SQL = f"""

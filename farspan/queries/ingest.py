@@ -48,7 +48,7 @@ SELECT line_id, file_name, reason FROM parsed WHERE reason IS NOT NULL"""
 
 
 def validate_class_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """For each file of ``class_lines``, how many lines depart from one id and one label, and how."""
+    """For each file of ``class_lines``, how many lines depart from one id and one label."""
     return parsing.validate_class_lines(read_table(spark, folder, "class_lines"), ["file_name"])
 
 

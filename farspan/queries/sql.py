@@ -7,7 +7,7 @@ _NUMBER = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
 
 
 def tokens(table: str, id_col: str, text_col: str) -> str:
-    """``tokens`` of a text column with their ``place`` and ``is_id``, and the ``labels`` among them."""
+    """``tokens`` of a text column with ``place`` and ``is_id``, and the ``label_rows`` of them."""
     return f"""
 texts AS (
   SELECT * EXCLUDE ({text_col}), string_split(rtrim({text_col}, ' '), ' ') AS parts
@@ -65,7 +65,7 @@ def distance(a: str, b: str) -> str:
 
 
 def served(centers: str = "centers", key: str = "id", points: str = "points") -> str:
-    """``served``: each point's ``id``, the ``center`` nearest to it, named by ``key``, and ``dist``."""
+    """``served``: each point's ``id``, its nearest ``center``, named by ``key``, and ``dist``."""
     return f"""
 served AS (
   SELECT id, best.center, best.dist
@@ -73,8 +73,8 @@ served AS (
         FROM {points} p LEFT JOIN {centers} c ON true GROUP BY p.id))"""
 
 
-def traversal(name: str, source: str, k: int | None, radius: float = 0.0, gap: str = "'inf'") -> str:
-    """``name(g, rnk, id, v, gap, radius)``: farthest-first centers of each group ``g`` of ``source``.
+def traversal(name: str, source: str, k: int | None, radius: float = 0, gap: str = "'inf'") -> str:
+    """``name(g, rnk, id, v, gap, radius)``: farthest-first centers per group ``g`` of ``source``.
 
     ``gap`` is each point's distance to any centers that exist beforehand.
     """
@@ -98,7 +98,7 @@ def traversal(name: str, source: str, k: int | None, radius: float = 0.0, gap: s
 def greedy_pairs(name: str, source: str, n_pairs: int, owner: str = "id") -> str:
     """``name(g, rnk, id, v)``: the ends of each group's farthest pairs of unused owners, in order.
 
-    Fewer than ``2 * n_pairs`` points are ever in use, so a pair with that many longer rivals is out.
+    Fewer than ``2 * n_pairs`` points are ever used, so a pair with that many longer rivals is out.
     """
     rivals = "g, id_a" if owner == "id" else "g, owner_a, owner_b"
     return f"""

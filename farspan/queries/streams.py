@@ -92,7 +92,7 @@ def stream_depot_diameter(spark: SparkSession, folder: str) -> DataFrame:
         return diameters.start_group_diameters(points, ["depot_id"], path)
 
     replay(read_table(spark, folder, "pickups").select("pickup_id", "depot_id", "x", "y"), start)
-    return latest_snapshot(spark, path).table("outlines").select("depot_id", "n_vertices", "diameter")
+    return latest_snapshot(spark, path).table("outlines").drop("n_points", "vertices")
 
 
 STREAM_DEPOT_DIAMETER_SQL = f"""
@@ -117,7 +117,8 @@ def stream_hourly_diameter(spark: SparkSession, folder: str) -> DataFrame:
 STREAM_HOURLY_DIAMETER_SQL = f"""
 WITH {sql.PICKUPS},
 timed AS (
-  SELECT date_trunc('hour', picked_at) AS g, received_at > picked_at + INTERVAL 2 HOUR AS late, id, v
+  SELECT date_trunc('hour', picked_at) AS g, id, v,
+         received_at > picked_at + INTERVAL 2 HOUR AS late
   FROM points WHERE picked_at IS NOT NULL),
 {sql.spread("on_time", "FROM timed WHERE NOT late")}
 SELECT g AS hour_start, count(*) FILTER (NOT late) AS n_points, count(*) FILTER (late) AS n_late,
@@ -128,8 +129,11 @@ FROM timed LEFT JOIN on_time USING (g) GROUP BY g"""
 def stream_k_center(spark: SparkSession, folder: str) -> DataFrame:
     """At most a hundred centers that cover all pickups seen, with a bound on their radius."""
     path = fresh_folder(spark, "centers")
-    pickups = read_table(spark, folder, "pickups").select("pickup_id", "x", "y")
-    replay(pickups, lambda rows: selection.start_k_center(as_planar(rows, "pickup_id"), path, k=100))
+
+    def start(stream: DataFrame) -> StreamingQuery:
+        return selection.start_k_center(as_planar(stream, "pickup_id"), path, k=100)
+
+    replay(read_table(spark, folder, "pickups").select("pickup_id", "x", "y"), start)
     return latest_snapshot(spark, path).table("centers").withColumnRenamed("id", "pickup_id")
 
 

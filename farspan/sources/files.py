@@ -26,7 +26,7 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
 
 
 def visible_names(spark: SparkSession, path: str) -> list[str]:
-    """The entries of a folder that Spark would read, or a file's own name; none if it is missing."""
+    """The entries of a folder that Spark would read, or a file's own name; none if missing."""
     system, location = _resolve(spark, path)
     entries = system.listStatus(location) if system.exists(location) else []
     names = (entry.getPath().getName() for entry in entries)

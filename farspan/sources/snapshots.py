@@ -53,7 +53,8 @@ def latest_snapshot(spark: SparkSession, path: str) -> Snapshot:
     for slot in range(_N_SLOTS):
         # A manifest is missing or cut short if its snapshot was never completed.
         with suppress(json.JSONDecodeError):
-            found.append(Snapshot(spark, path, **json.loads(read_note(spark, _manifest(path, slot)))))
+            manifest = json.loads(read_note(spark, _manifest(path, slot)))
+            found.append(Snapshot(spark, path, **manifest))
     return max(found, key=lambda snapshot: snapshot.version)
 
 

@@ -50,7 +50,8 @@ def read_points(
     # Splits depend on the cores present when a scan is planned. The checkpoint settles them.
     parsed = checkpointed(parsed.withColumn("line_text", F.when(bad, F.col("line_text"))))
     numbered = number_rows(parsed, ["file", "split"], "place", "line_no")
-    _set_aside(numbered.where(bad).select("line_no", "file", "reason", "line_text"), quarantine, strict)
+    bad_lines = numbered.where(bad).select("line_no", "file", "reason", "line_text")
+    _set_aside(bad_lines, quarantine, strict)
     return numbered.where(~bad).select(F.col("line_no").alias("id"), "v")
 
 

@@ -27,7 +27,8 @@ def start_group_diameters(
             batch = batch.unionByName(outline_points(current.table("outlines"), by))
         draft.write("outlines", outlines(batch, by))
 
-    return start_snapshots(points.select(*by, "x", "y", F.lit(1).alias("weight")), path, update, every)
+    rows = points.select(*by, "x", "y", F.lit(1).alias("weight"))
+    return start_snapshots(rows, path, update, every)
 
 
 def start_hourly_diameter(

@@ -12,7 +12,9 @@ from farspan.plans.cluster import fresh_folder
 from farspan.sources.files import exists, make_folder, move
 
 
-def replay(table: DataFrame, start: Callable[[DataFrame], StreamingQuery], n_batches: int = 3) -> None:
+def replay(
+    table: DataFrame, start: Callable[[DataFrame], StreamingQuery], n_batches: int = 3
+) -> None:
     """Deliver all rows of ``table`` in ``n_batches`` batches to the job that ``start`` starts.
 
     Rows are dealt to the batches in turn, so times, files and repeated rows are spread over all of
@@ -21,7 +23,8 @@ def replay(table: DataFrame, start: Callable[[DataFrame], StreamingQuery], n_bat
     require_positive(n_batches=n_batches)
     spark = table.sparkSession
     folder = fresh_folder(spark, "replay")
-    balanced_partition(table, n_batches).write.parquet(f"{folder}/waiting", partitionBy="partition_id")
+    dealt = balanced_partition(table, n_batches)
+    dealt.write.parquet(f"{folder}/waiting", partitionBy="partition_id")
     make_folder(spark, f"{folder}/landed")
     stream = spark.readStream.schema(table.schema).parquet(f"{folder}/landed/*")
     for batch in range(n_batches):

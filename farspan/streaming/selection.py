@@ -24,7 +24,9 @@ _CELLS_PER_CENTER = 64
 _CANDIDATES_PER_POINT = 16
 
 
-def start_k_center(points: DataFrame, path: str, k: int, every: str | None = None) -> StreamingQuery:
+def start_k_center(
+    points: DataFrame, path: str, k: int, every: str | None = None
+) -> StreamingQuery:
     """Keep the snapshot table ``centers``: up to ``k`` planar points and a ``radius_bound``.
 
     Every point seen has a center within that bound. The state, table ``grid``, is one point from
@@ -51,7 +53,9 @@ def start_k_center(points: DataFrame, path: str, k: int, every: str | None = Non
     return start_snapshots(rows, path, update, every)
 
 
-def start_diversity(points: DataFrame, path: str, k: int, every: str | None = None) -> StreamingQuery:
+def start_diversity(
+    points: DataFrame, path: str, k: int, every: str | None = None
+) -> StreamingQuery:
     """Keep the snapshot table ``selection``: up to ``k`` different vectors that lie far apart.
 
     They are ranked by id, and each row also gives the ``n_points`` seen and the ``avg_dist``. The

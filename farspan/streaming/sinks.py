@@ -31,7 +31,7 @@ def start_snapshots(
             with next_snapshot(current) as draft:
                 update(batch, current, draft)
         else:
-            raise RuntimeError(f"batch {batch_id} does not follow snapshot {current.version} in {path}")
+            raise RuntimeError(f"{path}: batch {batch_id} cannot follow snapshot {current.version}")
 
     return _start(stream, path, take_in, every, output_mode)
 

@@ -29,6 +29,12 @@ def nearest(point, centers):
     return min((distance(point, center), key) for key, center in centers.items())
 
 
+def farthest(point, others):
+    """The distance to the farthest of the others and its key."""
+    best = min(others, key=lambda key: (-distance(point, others[key]), key))
+    return distance(point, others[best]), best
+
+
 def traversal(points, k, radius=0.0, given=(), start=None):
     """The (id, radius) of farthest-first centers."""
     gaps = {i: min((distance(v, c) for c in given), default=math.inf) for i, v in points.items()}
@@ -58,9 +64,9 @@ def coreset(points, k, n_buckets):
 
 def greedy_ends(points, n_pairs, owner=lambda i: i):
     """The ids of the farthest pairs of unused owners, in order."""
-    pairs = sorted((-distance(points[a], points[b]), a, b) for a, b in combinations(sorted(points), 2))
+    pairs = [(-distance(points[a], points[b]), a, b) for a, b in combinations(sorted(points), 2)]
     ends = []
-    for _, a, b in pairs:
+    for _, a, b in sorted(pairs):
         if len(ends) < 2 * n_pairs and len(set(map(owner, [*ends, a, b]))) == len(ends) + 2:
             ends += [a, b]
     return ends
@@ -103,8 +109,8 @@ def k_means(points, start, n_steps):
 
 def cross(origin, a, b):
     ratios = [value.as_integer_ratio() for value in (*origin, *a, *b)]
-    scale = max(denominator for _, denominator in ratios)
-    ox, oy, ax, ay, bx, by = (numerator * (scale // denominator) for numerator, denominator in ratios)
+    scale = max(bottom for _, bottom in ratios)
+    ox, oy, ax, ay, bx, by = (top * (scale // bottom) for top, bottom in ratios)
     return (ax - ox) * (by - oy) - (ay - oy) * (bx - ox)
 
 

@@ -63,11 +63,14 @@ def for_each(check, cases):
 
 @contextmanager
 def stopping(after=0):
-    """Expect the block to be stopped just before it would complete snapshot number ``after + 1``."""
+    """Let the block complete ``after`` snapshots, and stop it just short of the next."""
     outcomes = [mock.DEFAULT] * after + [OSError("stopped by the test")]
-    with mock.patch.object(snapshots, "write_note", wraps=snapshots.write_note, side_effect=outcomes):
-        with pytest.raises(Exception, match="stopped by the test"):
-            yield
+    failing = mock.Mock(wraps=snapshots.write_note, side_effect=outcomes)
+    with (
+        mock.patch.object(snapshots, "write_note", failing),
+        pytest.raises(Exception, match="stopped by the test"),
+    ):
+        yield
 
 
 def lattice(n, dim=3, side=4, seed=0):
@@ -77,7 +80,7 @@ def lattice(n, dim=3, side=4, seed=0):
 
 
 def cloud(n, dim=3, seed=0):
-    """Two clusters far from the origin with a few outliers, and a third of all points on one spot."""
+    """Two clusters far from the origin, a few outliers, and a third of all points on one spot."""
     rng = random.Random(seed)
 
     def point(i):

@@ -55,7 +55,8 @@ CLASS_LINES = [
     "6 null maxPartitionSize",
     "1 2 3",
 ]
-BAD_NUMBERS = ["", " ", "x", "NaN", "Infinity", "1e999", '"1"', "0x10", "1d", "1\t", "1 2", ".", "1e"]
+BAD_NUMBERS = ["", " ", "x", "NaN", "Infinity", "1e999", '"1"', "0x10", "1d", "1\t", "1 2"]
+BAD_NUMBERS += [".", "1e", "0x1p3", "--1"]
 _START = datetime(2024, 3, 9, 22)
 
 

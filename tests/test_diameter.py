@@ -19,8 +19,7 @@ def test_sampled_diameter_is_within_a_factor_of_two(spark, either_plan):
     rows = rows_of(diameter.diameter_two_approx(vector_frame(spark, POINTS), 6, seed=3))
     assert [row[0] for row in rows] == list(range(6))
     for _, sample_id, far_id, dist, estimate in rows:
-        reaches = ((-brute_force.distance(POINTS[sample_id], v), i) for i, v in POINTS.items())
-        assert (-dist, far_id) == min(reaches)
+        assert (dist, far_id) == brute_force.farthest(POINTS[sample_id], POINTS)
         assert DIAMETER / 2 <= estimate == max(row[3] for row in rows) <= DIAMETER
 
 

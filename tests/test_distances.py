@@ -33,7 +33,9 @@ def centers(spark):
 
 def test_every_point_meets_every_probe(points, centers):
     assert rows_of(distances.probe_distances(points, centers)) == [
-        (i, j, brute_force.distance(v, probe)) for i, v in POINTS.items() for j, probe in CENTERS.items()
+        (i, j, brute_force.distance(v, probe))
+        for i, v in POINTS.items()
+        for j, probe in CENTERS.items()
     ]
 
 
@@ -48,9 +50,9 @@ def test_farthest_point(points, centers):
 
 
 def test_farthest_from_each_probe(points, centers):
-    far = {j: min((-brute_force.distance(v, c), i) for i, v in POINTS.items()) for j, c in CENTERS.items()}
+    far = {j: brute_force.farthest(c, POINTS) for j, c in CENTERS.items()}
     found = distances.farthest_from_each(centers, points)
-    assert rows_of(found) == [(j, i, -dist) for j, (dist, i) in far.items()]
+    assert rows_of(found) == [(j, i, dist) for j, (dist, i) in far.items()]
 
 
 def test_coverage_lists_idle_centers_too(points, centers):

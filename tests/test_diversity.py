@@ -20,7 +20,8 @@ from tests.helpers import (
     ("k", "expected"), [(1, [0]), (3, [0, 2, 1]), (4, [0, 2, 1, 3]), (7, list(range(7)))]
 )
 def test_matching_on_the_rectangle(spark, k, expected):
-    assert ranked_ids(diversity.greedy_diverse_subset(vector_frame(spark, RECTANGLE), k)) == expected
+    found = diversity.greedy_diverse_subset(vector_frame(spark, RECTANGLE), k)
+    assert ranked_ids(found) == expected
 
 
 def test_equal_points_are_taken_in_order_of_id(spark):
@@ -80,7 +81,7 @@ def test_any_split_takes_no_location_twice(spark, side, n_chosen):
     assert len(chosen) == len({points[i] for i in chosen}) == n_chosen
 
 
-@pytest.mark.parametrize("points", [cloud(40), lattice(40), cloud(4)], ids=["clusters", "ties", "all"])
+@pytest.mark.parametrize("points", [cloud(40), lattice(40), cloud(4)], ids=["cloud", "ties", "all"])
 def test_swaps_follow_the_best_exchange(spark, points):
     start = dict(list(points.items())[:4])
     ids, n_swaps = brute_force.swap_search(points, start, 1e-4)

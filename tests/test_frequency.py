@@ -41,15 +41,17 @@ def test_top_labels_of_groups_including_a_null_one(spark):
 
 
 def test_filters_compare_exactly(spark):
-    counts = frame(spark, [(label, 1) for label in ("a_", "ab", "A_", "")], "label string, n bigint")
+    counts = frame(spark, [("a_", 1), ("ab", 1), ("A_", 1), ("", 1)], "label string, n bigint")
     assert rows_of(frequency.filter_labels(counts, "a_")) == [("a_", 1)]
     unwanted = frame(spark, [("",), (None,), ("a_",), ("a_",), ("AB",)], "label string")
     assert rows_of(frequency.exclude_labels(counts, unwanted)) == [("A_", 1), ("ab", 1)]
 
 
 def test_frequent_labels_are_found_among_far_more_rare_ones_than_the_sketch_holds(spark):
-    label = F.expr("CASE WHEN id < 2000 THEN '' WHEN id % 10 = 0 THEN 'common'"
-                   " WHEN id % 250 = 1 THEN 'scarce' ELSE string(id) END")
+    label = F.expr(
+        "CASE WHEN id < 2000 THEN '' WHEN id % 10 = 0 THEN 'common'"
+        " WHEN id % 250 = 1 THEN 'scarce' ELSE string(id) END"
+    )
     records = spark.range(200_000).select(label.alias("label"))
     assert rows_of(frequency.approx_frequent_classes(records, 0.01)) == [
         ("", pytest.approx(2000, abs=250), 200_000),
@@ -66,10 +68,13 @@ def test_distinct_labels_accumulate_over_periods(spark):
 
 
 def test_remainders_are_not_negative(spark):
-    assert rows_of(partitioning.modulo_bucket(spark.range(-1, 9, 4), 7)) == [(-1, 6), (3, 3), (7, 0)]
+    found = partitioning.modulo_bucket(spark.range(-1, 9, 4), 7)
+    assert rows_of(found) == [(-1, 6), (3, 3), (7, 0)]
 
 
-@pytest.mark.parametrize(("n_rows", "n_tasks", "n_parts"), [(7001, 1, 7), (320, 320, 8), (999, 5, 4)])
+@pytest.mark.parametrize(
+    ("n_rows", "n_tasks", "n_parts"), [(7001, 1, 7), (320, 320, 8), (999, 5, 4)]
+)
 def test_parts_are_even_however_the_input_is_split(spark, n_rows, n_tasks, n_parts):
     ids = spark.range(0, n_rows * n_parts, n_parts, n_tasks)
     dealt = rows_of(partitioning.balanced_partition(ids, n_parts))
@@ -91,7 +96,8 @@ def test_empty_buckets_count_towards_skew(spark):
 
 
 @pytest.mark.parametrize(
-    "assign", [partitioning.modulo_bucket, partitioning.hashed_bucket, partitioning.balanced_partition]
+    "assign",
+    [partitioning.modulo_bucket, partitioning.hashed_bucket, partitioning.balanced_partition],
 )
 def test_fewer_than_one_part_is_rejected(spark, assign):
     with pytest.raises(ValueError, match="at least 1"):

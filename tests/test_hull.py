@@ -60,15 +60,22 @@ def test_no_points_have_no_diameter(spark):
     assert rows_of(hull.hull_layers(planar_frame(spark, {}), 3)) == []
 
 
-@pytest.mark.parametrize("points", [cloud(200, 2), lattice(60, 2), RECTANGLE], ids=len)
+@pytest.mark.parametrize("points", [cloud(1200, 2), lattice(1200, 2, 12), RECTANGLE], ids=len)
 def test_peeling(spark, points):
     table = planar_frame(spark, points)
-    assert rows_of(hull.hull_layers(table.union(table), 5)) == brute_force.hull_layers(points.values(), 5)
+    found = hull.hull_layers(table.union(table), 5)
+    assert rows_of(found) == brute_force.hull_layers(points.values(), 5)
 
 
 @pytest.mark.parametrize(
     "centers",
-    [[], [(2, 2)], [(1, 1), (2, 2), (3, 3)], [(2, 1), (2, 3)], [(0, 2), (2, 0), (4, 1), (4, 3), (1, 4)]],
+    [
+        [],
+        [(2, 2)],
+        [(1, 1), (2, 2), (3, 3)],
+        [(2, 1), (2, 3)],
+        [(0, 2), (2, 0), (4, 1), (4, 3), (1, 4)],
+    ],
     ids=["none", "spot", "slanted", "upright", "area"],
 )
 def test_the_boundary_counts_as_inside(spark, centers):
@@ -76,11 +83,12 @@ def test_the_boundary_counts_as_inside(spark, centers):
     table = planar_frame(spark, grid)
     found = hull.outside_hull(table.union(table), planar_frame(spark, dict(enumerate(centers))))
     area = brute_force.hull(centers)
-    assert rows_of(found, "id") == [(i,) for i, v in grid.items() if brute_force.hull([*area, v]) != area]
+    expected = [(i,) for i, v in grid.items() if brute_force.hull([*area, v]) != area]
+    assert rows_of(found, "id") == expected
 
 
 @pytest.mark.parametrize("points", [cloud(80, 2), lattice(50, 2, side=3), cloud(1, 2)], ids=len)
 def test_eccentricity_equals_a_search_of_all_points(spark, points):
-    far = {i: min((-brute_force.distance(v, w), j) for j, w in points.items()) for i, v in points.items()}
+    far = {i: brute_force.farthest(v, points) for i, v in points.items()}
     found = hull.eccentricity(planar_frame(spark, points))
-    assert rows_of(found) == [(i, j, -dist) for i, (dist, j) in far.items()]
+    assert rows_of(found) == [(i, j, dist) for i, (dist, j) in far.items()]

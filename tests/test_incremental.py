@@ -16,7 +16,8 @@ def day_of(i):
 
 
 def with_days(build, spark, days):
-    table = build(spark, {i: v for i, v in POINTS.items() if day_of(i).day in days}, lambda i: str(day_of(i)))
+    landed = {i: v for i, v in POINTS.items() if day_of(i).day in days}
+    table = build(spark, landed, lambda i: str(day_of(i)))
     return table.withColumn("day", F.col("g").cast("date"))
 
 
@@ -39,14 +40,20 @@ def test_a_manifest_that_was_cut_short_does_not_count(spark, tmp_path):
 
 def test_each_file_is_counted_once_despite_stops_and_repeats(spark, tmp_path):
     early, late = datetime(2024, 3, 1), datetime(2024, 3, 9)
-    rows = [("one", late, "1 a a"), ("one", late, "2 b"), ("two", early, "a c"), ("none", late, None)]
+    rows = [
+        ("one", late, "1 a a"),
+        ("one", late, "2 b"),
+        ("two", early, "a c"),
+        ("none", late, None),
+    ]
     lines = frame(spark, rows, "file_name string, landed_at timestamp_ntz, line_text string")
     path = str(tmp_path)
 
     incremental.merge_class_counts(lines.where("file_name = 'one'"), path)
     with stopping():
         incremental.merge_class_counts(lines, path)
-    assert rows_of(latest_snapshot(spark, path).table("counts"), "label", "n") == [("a", 2), ("b", 1)]
+    unchanged = latest_snapshot(spark, path).table("counts")
+    assert rows_of(unchanged, "label", "n") == [("a", 2), ("b", 1)]
 
     merged = incremental.merge_class_counts(lines, path)
     assert incremental.merge_class_counts(lines, path).version == merged.version == 1
@@ -68,7 +75,8 @@ def test_daily_hulls_take_days_in_any_order(spark, tmp_path):
     expected = []
     for day in sorted(set(map(day_of, POINTS))):
         spots = [v for i, v in POINTS.items() if day_of(i) <= day]
-        expected.append((day, len(spots), len(brute_force.hull(spots)), brute_force.diameter(spots)))
+        corners = brute_force.hull(spots)
+        expected.append((day, len(spots), len(corners), brute_force.diameter(spots)))
     assert rows_of(stored.table("history").drop("vertices")) == expected
     assert [row[1:] for row in rows_of(stored.table("hull"))] == brute_force.hull(POINTS.values())
     assert stored.version == 2
@@ -76,7 +84,8 @@ def test_daily_hulls_take_days_in_any_order(spark, tmp_path):
 
 def test_a_day_taken_in_again_replaces_its_centers(spark, tmp_path):
     mistaken = with_days(vector_frame, spark, [2]).withColumn("v", F.transform("v", lambda x: -x))
-    incremental.merge_daily_coresets(mistaken.union(with_days(vector_frame, spark, [4])), str(tmp_path), 4)
+    first = mistaken.union(with_days(vector_frame, spark, [4]))
+    incremental.merge_daily_coresets(first, str(tmp_path), 4)
     with stopping():
         incremental.merge_daily_coresets(with_days(vector_frame, spark, [1]), str(tmp_path), 4)
     rest = with_days(vector_frame, spark, [1, 2, 3, 5])
@@ -99,4 +108,5 @@ def test_a_resumed_traversal_equals_an_unbroken_one(spark, tmp_path):
     for _ in range(2):
         saved = clustering.resume_k_center(points, path, k=7, save_every=2)
         assert latest_snapshot(spark, path).version == 3
-        assert [row[1:] for row in rows_of(saved, "rnk", "id", "radius")] == brute_force.traversal(POINTS, 7)
+        steps = [row[1:] for row in rows_of(saved, "rnk", "id", "radius")]
+        assert steps == brute_force.traversal(POINTS, 7)

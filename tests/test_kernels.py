@@ -128,10 +128,11 @@ def test_traversal(vectors, k):
     assert list(zip(found["id"], found["radius"])) == brute_force.traversal(points, k)
 
 
-@given(point_lists(), st.integers(1, 9))
+@given(point_lists() | point_lists(max_size=140), st.integers(1, 9))
 def test_matching(vectors, k):
     points = {-i: v for i, v in enumerate(vectors)}
-    assert diverse_rows(vector_table(points), k)["id"].to_pylist() == brute_force.matching(points, k)
+    found = diverse_rows(vector_table(points), k)
+    assert found["id"].to_pylist() == brute_force.matching(points, k)
 
 
 @given(point_lists(max_size=80), st.integers(1, 4), st.sampled_from([2, 5, 1000]))
@@ -153,7 +154,8 @@ def test_tree_finds_the_nearest_point(spots, asking, leaf_size):
 
 
 def test_tree_cells_stay_even_when_most_points_are_in_line():
-    spots = np.array([(0.0, i / 1000) for i in range(1000)] + [(50.0 * i, 0.0) for i in range(1, 25)])
+    line = [(0.0, i / 1000) for i in range(1000)]
+    spots = np.array(line + [(50.0 * i, 0.0) for i in range(1, 25)])
     assert set(np.bincount(BoxTree(spots, 64).leaf_of(spots))) == {64}
 
 
@@ -162,7 +164,8 @@ def test_grid_does_not_depend_on_the_steps_that_built_it(spots, cut):
     table = planar_table(spots, id=range(len(spots)))
     table = table.append_column("level", pa.array([cover.FINEST_LEVEL] * len(spots), pa.int32()))
     at_once = cover.thin_to_grid(table, 6)
-    in_steps = cover.thin_to_grid(pa.concat_tables([table[cut:], cover.thin_to_grid(table[:cut], 6)]), 6)
+    earlier = cover.thin_to_grid(table[:cut], 6)
+    in_steps = cover.thin_to_grid(pa.concat_tables([table[cut:], earlier]), 6)
     assert len(at_once) <= 6
     assert in_steps.equals(at_once)
 

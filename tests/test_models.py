@@ -31,7 +31,8 @@ def test_class_means_label_held_out_points(spark, either_plan):
     table = vector_frame(spark, points, lambda i: f"class-{i % 6}").withColumnRenamed("g", "label")
     learned = models.centroids(table.where("id < 90"), ["label"])
     found = models.nearest_centroid_labels(table.where("id >= 90"), learned)
-    assert rows_of(found, "id", "predicted_label") == [(i, f"class-{i % 6}") for i in range(90, 120)]
+    expected = [(i, f"class-{i % 6}") for i in range(90, 120)]
+    assert rows_of(found, "id", "predicted_label") == expected
 
 
 def test_a_tilted_plane_far_from_the_origin_is_recovered(spark, either_plan):

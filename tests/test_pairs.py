@@ -24,6 +24,8 @@ SHAPES = {
     "clusters": cloud(150),
     "lattice": lattice(100),
     "ring": ring(70),
+    "far outlier": cloud(150) | {7: (1e9, 0.0, 0.0)},
+    "overflowing": lattice(70) | {1: (1e200, 0.0, 0.0), 2: (-1.7e308, 0.0, 0.0)},
     "one spot": dict.fromkeys(range(80), (1.5, 2.5)),
 }
 
@@ -43,7 +45,8 @@ def test_statistics_per_group(spark):
     for key, group in GROUPS.items():
         dist = brute_force.all_distances(group.values())
         mean = nearly(brute_force.mean_distance(group.values()))
-        expected.append((key, len(group), len(dist), mean, min(dist, default=None), max([0, *dist])))
+        extremes = min(dist, default=None), max(dist, default=0.0)
+        expected.append((key, len(group), len(dist), mean, *extremes))
     found = pairs.pair_statistics(vector_frame(spark, POINTS, skewed_group), ["g"])
     assert rows_of(found) == sorted(expected, key=lambda row: nulls_last(row[:1]))
 
@@ -62,5 +65,6 @@ def test_the_smallest_ids_win_a_tie_for_the_farthest_pair(spark):
 
 @pytest.mark.parametrize("shape", SHAPES)
 def test_farthest_unused_pairs(spark, shape):
-    found = rows_of(pairs.farthest_pairs(vector_frame(spark, SHAPES[shape]), 5), "step", "id_a", "id_b")
+    taken = pairs.farthest_pairs(vector_frame(spark, SHAPES[shape]), 5)
+    found = rows_of(taken, "step", "id_a", "id_b")
     assert [end for _, *ends in found for end in ends] == brute_force.greedy_ends(SHAPES[shape], 5)

@@ -31,13 +31,14 @@ def test_a_label_gets_the_last_id_before_it_on_its_line(spark):
 
 def test_records_of_odd_and_very_long_lines(spark):
     texts = [*CLASS_LINES, "12\n a", " ".join(f"{i} w{i % 7}" for i in range(20_000))]
-    expected = [(i, *record) for i, text in enumerate(texts) for record in brute_force.records(text)]
+    expected = [(i, *pair) for i, text in enumerate(texts) for pair in brute_force.records(text)]
     assert rows_of(parsing.labeled_records(lines(spark, texts))) == sorted(expected, key=nulls_last)
 
 
 @pytest.mark.parametrize("line", ["9223372036854775808 a", "a 9223372036854775808"])
 def test_strict_parsing_fails_on_an_id_beyond_bigint(spark, line):
-    assert parsing.labeled_records(lines(spark, ["9223372036854775807 a"]), strict=True).count() == 1
+    largest = lines(spark, ["9223372036854775807 a"])
+    assert parsing.labeled_records(largest, strict=True).count() == 1
     with pytest.raises(PySparkException, match="overflows bigint"):
         parsing.labeled_records(lines(spark, [line]), strict=True).select("label").collect()
 

@@ -91,14 +91,18 @@ def test_no_task_is_left_more_summaries_than_the_fan_in(spark, set_limits):
     assert len(ids) <= 2 and min(ids) == 0
 
 
-@pytest.mark.parametrize("owner", ["id", "g"])
-def test_shells_leave_out_most_points_and_copies(spark, set_limits, owner):
+@pytest.mark.parametrize(("owner", "stray"), [("id", {}), ("g", {}), ("id", {1: (1e6, 0.0, 0.0)})])
+def test_shells_leave_out_most_points_and_copies(spark, set_limits, owner, stray):
     set_limits(tile_rows=64)
-    points = vector_frame(spark, cloud(6000), lambda i: str(i % 41))
+    points = vector_frame(spark, cloud(6000) | stray, lambda i: str(i % 41))
     tiles, floor = shell_tiles(points.select(*{"id", owner, "v"}), 5, owner)
     assert floor > 0 and tiles.rows.count() < 600
 
 
+def test_a_single_label_is_not_tiled_at_all(spark):
+    assert shell_tiles(vector_frame(spark, cloud(50), lambda i: "only"), 5, "g") is None
+
+
 def test_a_traversal_needs_far_fewer_passes_than_centers(spark, set_limits):
     set_limits(shortlist_rows=200)
     points = dict(enumerate(np.random.default_rng(0).standard_t(3, (4000, 2)).tolist()))
@@ -130,7 +134,8 @@ def test_a_cluster_is_never_given_a_local_folder():
 def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
     script = (
         "import pickle, sys, pyarrow;"
-        "print(len(pickle.load(sys.stdin.buffer)(pyarrow.table({'x': [0., 1, 2], 'y': [0., 1, 2]}))));"
+        "line = pyarrow.table({'x': [0., 1, 2], 'y': [0., 1, 2]});"
+        "print(len(pickle.load(sys.stdin.buffer)(line)));"
         "print('farspan' in sys.modules)"
     )
     ran = subprocess.run(

@@ -14,7 +14,7 @@ from tests.helpers import for_each, nearly, nulls_last, rows_of
 
 
 def queries_with_sql():
-    yield pytest.param(labels.class_counts_bucketed, labels.CLASS_COUNTS_SQL, id="class_counts_bucketed")
+    yield pytest.param(labels.class_counts_bucketed, labels.CLASS_COUNTS_SQL, id="bucketed")
     for found in pkgutil.iter_modules(farspan.queries.__path__, "farspan.queries."):
         module = importlib.import_module(found.name)
         for name, query in inspect.getmembers(module, inspect.isfunction):

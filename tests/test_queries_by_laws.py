@@ -45,7 +45,9 @@ def label_counts(folder):
 def class_count_report(spark, folder):
     counts, rows = label_counts(folder), rows_of(labels.class_count_report(spark, folder))
     top = min(counts, key=lambda label: (-counts[label], label), default=None)
-    expected = [(label, pos, counts[label], label == top) for pos, label in enumerate(sorted(counts))]
+    expected = [
+        (label, pos, counts[label], label == top) for pos, label in enumerate(sorted(counts))
+    ]
     assert [row[:4] for row in rows] == expected
     assert all(counts.total() / 7 <= row[4] == rows[0][4] <= counts.total() for row in rows)
 
@@ -76,10 +78,10 @@ def even_parts(spark, folder):
     parts = brute_force.grouped(lines, dict(dealt).get)
     assert all(0 <= part < 7 and abs(len(own) - len(lines) / 7) < 1 for part, own in parts.items())
 
-    loads = {part: sum(len(brute_force.records(line)) for line in parts[part].values()) for part in parts}
+    loads = Counter(part for i, part in dealt for _ in brute_force.records(lines[i]))
     largest = max(loads.values(), default=None)
     assert rows_of(labels.partition_sizes(spark, folder)) == [
-        (part, len(parts[part]), loads[part], sum(loads.values()), largest) for part in sorted(parts)
+        (part, len(parts[part]), loads[part], loads.total(), largest) for part in sorted(parts)
     ]
     assert rows_of(labels.max_partition_size(spark, folder)) == [(largest,)]
 
@@ -116,7 +118,8 @@ def check_diameter_report(query, spark, folder, points):
     start_id = min(i for i in points if points[i] == tuple(np.ravel(start)))
     assert (n, k, exact) == (len(points), 10, brute_force.diameter(points.values()))
     assert exact / 2 <= sampled <= exact
-    assert by_centers == brute_force.diameter(brute_force.centers(points, 10, start=start_id).values())
+    chosen = brute_force.centers(points, 10, start=start_id)
+    assert by_centers == brute_force.diameter(chosen.values())
 
 
 def diameter_report(spark, folder):
@@ -135,8 +138,7 @@ def diameter_two_approx(spark, folder):
     points, rows = features(folder), rows_of(diameters.diameter_two_approx(spark, folder))
     assert [row[0] for row in rows] == list(range(min(10, len(points))))
     for _, drawn, far_id, dist, estimate in rows:
-        reaches = ((-brute_force.distance(points[drawn], v), i) for i, v in points.items())
-        assert (-dist, far_id) == min(reaches)
+        assert (dist, far_id) == brute_force.farthest(points[drawn], points)
         assert estimate == max(row[3] for row in rows)
 
 
@@ -167,8 +169,9 @@ def approx_pair_distance_quantiles(spark, folder):
     points = located(folder)
     dist = np.array(brute_force.all_distances(points.values()))
     rows = rows_of(diameters.approx_pair_distance_quantiles(spark, folder))
-    assert [(pct, n) for pct, _, n in rows] == [(pct, len(points)) for pct in (10, 25, 50, 75, 90, 99)]
-    for pct, value, _ in rows:
+    assert [row[0] for row in rows] == [10, 25, 50, 75, 90, 99]
+    for pct, value, n_points in rows:
+        assert n_points == len(points)
         if len(points) < 2:
             assert value is None
         else:

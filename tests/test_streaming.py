@@ -1,6 +1,7 @@
 """Streaming jobs that are stopped at the worst moments, and the size of what they keep."""
 
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
+from functools import partial
 
 import pytest
 
@@ -63,15 +64,16 @@ def test_a_late_file_can_change_the_top_label_of_its_day(spark, tmp_path):
     feed.deliver([(MONDAY, "b b a"), (TUESDAY, "x x y")])
     feed.repeat_last_batch()
     feed.deliver([(MONDAY, "a"), (TUESDAY, "a")])
-    assert rows_of(feed.table("days")) == [(date(2024, 3, 4), "a", 2, 4), (date(2024, 3, 5), "x", 2, 4)]
+    assert rows_of(feed.table("days")) == [(MONDAY.date(), "a", 2, 4), (TUESDAY.date(), "x", 2, 4)]
 
 
 def test_each_line_is_stored_once(spark, tmp_path):
-    feed = Feed(spark, tmp_path, LINES, lambda lines, path: ingest.start_point_ingest(lines, path, 2))
+    feed = Feed(spark, tmp_path, LINES, partial(ingest.start_point_ingest, dim=2))
     feed.deliver([(MONDAY, "1,2"), (MONDAY, "1;2")])
     feed.repeat_last_batch()
     feed.deliver([(TUESDAY, "1,2"), (TUESDAY, None)])
-    assert rows_of(appended_table(spark, feed.path, "points")) == [(MONDAY, [1, 2]), (TUESDAY, [1, 2])]
+    points = appended_table(spark, feed.path, "points")
+    assert rows_of(points) == [(MONDAY, [1, 2]), (TUESDAY, [1, 2])]
     assert rows_of(appended_table(spark, feed.path, "quarantine")) == [
         (MONDAY, "1;2", "bad_number"),
         (TUESDAY, None, "missing"),
@@ -93,7 +95,7 @@ def test_one_alert_however_often_a_point_arrives(spark, either_plan, tmp_path):
 
 def test_only_vertices_are_kept_between_batches(spark, tmp_path):
     def start(rows, path):
-        return diameters.start_group_diameters(rows.selectExpr("id % 3 AS g", "x", "y"), ["g"], path)
+        return diameters.start_group_diameters(rows.selectExpr("id % 3 AS g", "*"), ["g"], path)
 
     rows = sorted((i, *v) for i, v in cloud(120, 2).items())
     feed = Feed(spark, tmp_path, PLANAR, start)
@@ -119,7 +121,8 @@ def test_hours_count_each_pickup_once_in_any_time_zone(spark, configure, tmp_pat
 
     configure({"spark.sql.session.timeZone": "America/New_York"})
     skipped_hour = datetime(2024, 3, 10, 2)
-    feed = Feed(spark, tmp_path, f"{PLANAR}, picked_at timestamp_ntz, received_at timestamp_ntz", start)
+    schema = f"{PLANAR}, picked_at timestamp_ntz, received_at timestamp_ntz"
+    feed = Feed(spark, tmp_path, schema, start)
     feed.deliver([pickup(1, 0.0, 0, 7200), pickup(2, 9.0, 59, 7201)])
     feed.repeat_last_batch()
     feed.deliver([pickup(1, 0.0, 0, 7200), pickup(3, 2.0, 5, -60), pickup(4, 1.0, 60, 9000)])
@@ -132,7 +135,7 @@ def test_hours_count_each_pickup_once_in_any_time_zone(spark, configure, tmp_pat
 def test_stream_centers_cover_a_drifting_stream_from_bounded_state(spark, tmp_path):
     points = {i: (1.01**i, float(i % 17)) for i in range(900)}
     rows = [(i, *v) for i, v in points.items()]
-    feed = Feed(spark, tmp_path, PLANAR, lambda rows, path: selection.start_k_center(rows, path, 3))
+    feed = Feed(spark, tmp_path, PLANAR, partial(selection.start_k_center, k=3))
     for start in (0, 300, 600):
         feed.deliver(rows[start : start + 300])
         assert feed.table("grid").count() <= 64 * 3

@@ -18,7 +18,8 @@ from tests.helpers import frame, rows_of
 
 @pytest.mark.parametrize("split_bytes", [300, 1 << 27])
 def test_line_numbers_run_on_across_files_and_splits(spark, configure, tmp_path, split_bytes):
-    configure({"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": 1})
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+    configure({"spark.sql.files.openCostInBytes": 1})
     lines = ["lat,lon" if i % 50 == 3 else f"{i},{-i}" for i in range(300)]
     source = tmp_path / "source"
     source.mkdir()

@@ -41,7 +41,8 @@ def test_traversal_until_a_radius(spark):
 
 @pytest.mark.parametrize("given", [{}, lattice(12, seed=1), lattice(60)], ids=len)
 def test_traversal_from_given_centers(spark, given):
-    found = traversal.k_center(vector_frame(spark, lattice(60)), 3, given=vector_frame(spark, given))
+    table = vector_frame(spark, lattice(60))
+    found = traversal.k_center(table, 3, given=vector_frame(spark, given))
     expected = brute_force.traversal(lattice(60), 3, given=given.values())
     assert rows_of(found, "rnk", "id", "radius") == numbered(expected)
 
@@ -76,7 +77,8 @@ def test_coreset_of_the_rectangle(spark):
 
 def test_centers_chosen_within_a_coreset(spark):
     found = centers.k_center_by_coreset(vector_frame(spark, lattice(90)), k=4, n_buckets=11)
-    assert ranked_ids(found) == list(brute_force.centers(brute_force.coreset(lattice(90), 4, 11), 4))
+    coreset = brute_force.coreset(lattice(90), 4, 11)
+    assert ranked_ids(found) == list(brute_force.centers(coreset, 4))
 
 
 def test_trials_follow_from_their_starts(spark):
