@@ -3,6 +3,7 @@
 import argparse
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from farspan.jobs.class_count import run_class_count
@@ -54,7 +55,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.builder.appName("farspan").getOrCreate()
     try:
         job(spark, **arguments).show(truncate=60)
-    except (ValueError, FileExistsError) as error:
+    except (AnalysisException, FileExistsError, ValueError) as error:
         parser.exit(1, f"farspan: {error}\n")
 
 
