@@ -8,6 +8,13 @@ from farspan.functions.geometry import all_finite
 # The characters of decimal numbers, spaces and commas. Without this test Spark's cast would also
 # read hexadecimal numbers, type suffixes, control characters, NaN and Infinity.
 _DECIMAL_TEXT = r"\A[0-9.,\- +eE]*+\z"
+# A number without spaces or exponent, and too short to overflow.
+_PLAIN_NUMBER = r"-?[0-9]{1,99}+(?:\.[0-9]*+)?+"
+
+
+def is_plain_point(line: Column, dim: int) -> Column:
+    """A quick test that most good lines pass and no bad line does. Null for a null line."""
+    return line.rlike(rf"\A{_PLAIN_NUMBER}(?:,{_PLAIN_NUMBER}){{{dim - 1}}}+\z")
 
 
 def parse_numbers(line: Column) -> Column:

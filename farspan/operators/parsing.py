@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farspan.functions.geometry import all_finite
-from farspan.functions.numbers import line_defect, parse_numbers
+from farspan.functions.numbers import is_plain_point, line_defect, parse_numbers
 from farspan.functions.tokens import id_tokens, is_id, records, tokens
 from farspan.limits import require_positive
 from farspan.points import vector_column
@@ -81,6 +81,13 @@ def parse_point_lines(df: DataFrame, dim: int, text_col: str = "line_text") -> D
     return judged.select(*df.columns, v, "reason")
 
 
+def bad_point_lines(df: DataFrame, dim: int, text_col: str = "line_text") -> DataFrame:
+    """The rows that ``parse_point_lines`` gives a ``reason``, found without parsing plain lines."""
+    require_positive(dim=dim)
+    doubtful = df.where(~is_plain_point(F.col(text_col), dim).eqNullSafe(True))
+    return parse_point_lines(doubtful, dim, text_col).where(F.col("reason").isNotNull()).drop("v")
+
+
 def infer_dimension(df: DataFrame, text_col: str = "line_text") -> int:
     """The most common number of fields among the lines that hold only numbers; 1 without any."""
     parsed = _evaluated_once(df.select(text_col), numbers=parse_numbers(F.col(text_col)))

@@ -11,11 +11,10 @@ to a center once it has been added.
 
 import math
 from collections.abc import Sequence
-from itertools import batched
-from statistics import fmean
+from itertools import accumulate, batched
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from farspan.kernels.tables import vectors
@@ -24,13 +23,13 @@ from farspan.limits import Limits, require_positive
 from farspan.operators.distances import nearest_center
 from farspan.plans.arrow import local_frame, map_groups, schema_of
 from farspan.plans.broadcast import collect_if_small, row_width
-from farspan.plans.cluster import cached, checkpointed
+from farspan.plans.cluster import cached, checkpointed, task_count
 from farspan.plans.groups import join_on, large_groups, union_all
 from farspan.plans.passes import Traversals
 
 # Centers after which the gaps are stored, so that passes need not measure against all of them.
 _CENTERS_PER_LEG = 1024
-# Large groups whose traversals share their scans.
+# Large groups whose traversals share their scans, if all their centers may be broadcast.
 _GROUPS_PER_WAVE = 4096
 
 
@@ -109,39 +108,39 @@ def k_center_per_group(
     """
     require_positive(k=k)
     points = points.select(*by, "id", "v")
-    task_rows = Limits.of(points).task_rows(row_width(points))
-    fits = at_most is not None and at_most <= task_rows
-    if not (by or fits):
-        return k_center(points, k)
-    large = None if fits else large_groups(points, by, task_rows)
+    limits, width = Limits.of(points), row_width(points)
+    if not by and (at_most is None or at_most > limits.task_rows(width)):
+        with cached(points):
+            return k_center(points, k)
+    large = large_groups(points, by, limits.task_rows(width), at_most)
     small = points if large is None else join_on(points, large, by, "anti")
     schema = schema_of(points, points.columns, "gap double, rnk bigint, radius double")
     found = [map_groups(small, by, lambda group: [k_centers(group, k)], schema)]
     if large is not None:
-        found += _traverse_large_groups(points, large, by, k)
+        wave_size = min(_GROUPS_PER_WAVE, max(1, limits.broadcast_rows(width) // k))
+        waves = batched(large.select(*by, "group_rows").toLocalIterator(), wave_size)
+        found += [_traverse_together(points, by, groups, k) for groups in waves]
     return _present(union_all(found), by)
 
 
-def _traverse_large_groups(
-    points: DataFrame, large: DataFrame, by: Sequence[str], k: int
-) -> list[DataFrame]:
-    """Traverse the ``large`` groups in waves, each with no more centers than may be broadcast."""
-    spark, limits, width = points.sparkSession, Limits.of(points), row_width(points)
-    wave_size = min(_GROUPS_PER_WAVE, max(1, limits.broadcast_rows(width) // k))
-    slot_schema = schema_of(large, [*by, "group_rows"], "slot int")
-    # Filling each task with few groups is what lets it cut their points down to shortlists.
-    block = F.pmod(F.hash("id"), F.ceil(F.col("group_rows") / limits.task_rows(width)))
-    waves = []
-    for groups in batched(large.select(*by, "group_rows").toLocalIterator(), wave_size):
-        rows = [(*group, slot) for slot, group in enumerate(groups)]
-        slots = F.broadcast(local_frame(spark, rows, slot_schema))
-        members = join_on(points, slots, by).repartition("slot", block)
-        with cached(members.select("slot", "id", "v")) as members:
-            traversals = Traversals(members, range(len(groups)), k)
-            found = traversals.run(fmean(group.group_rows for group in groups))
-        named = _centers_frame(members, found).join(slots, "slot")
-        waves.append(checkpointed(named.drop("slot", "group_rows")))
-    return waves
+def _traverse_together(
+    points: DataFrame, by: Sequence[str], groups: Sequence[Row], k: int
+) -> DataFrame:
+    """Traverse some large groups, given by their keys and ``group_rows``, in shared passes."""
+    *offsets, n_rows = accumulate((group.group_rows for group in groups), initial=0)
+    rows = [(*group, offsets[slot], slot) for slot, group in enumerate(groups)]
+    schema = schema_of(points, by, "group_rows bigint, offset bigint, slot int")
+    slots = F.broadcast(local_frame(points.sparkSession, rows, schema))
+
+    # Laid end to end, the groups fill all tasks evenly, and each task has few shortlists to make.
+    n_tasks = task_count(points.sparkSession)
+    place = F.col("offset") + F.pmod(F.xxhash64("id", "slot"), "group_rows")
+    task = F.floor(place / n_rows * n_tasks).cast("int")
+    members = join_on(points, slots, by).repartitionById(n_tasks, task)
+    with cached(members.select("slot", "id", "v")) as members:
+        found = Traversals(members, range(len(groups)), k).run(n_rows / len(groups))
+    named = _centers_frame(members, found).join(slots, "slot")
+    return checkpointed(named.drop("slot", "group_rows", "offset"))
 
 
 def _count_and_start(points: DataFrame, start_id: int | None) -> tuple[int, pa.Table | None]:

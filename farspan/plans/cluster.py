@@ -21,23 +21,25 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder, which lies under ``spark.checkpoint.dir``.
+    """The folder that ``spark.checkpoint.dir`` names, or else the context's checkpoint folder.
 
-    Only a local session gets a temporary folder if none is set, since on a cluster the executors
+    Only a local session gets a temporary folder if neither is set, since on a cluster the executors
     would not share it.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and context.master.partition("[")[0] != "local":
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder is None:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="farspan-"))
-    return context.getCheckpointDir()
+        folder = tempfile.mkdtemp(prefix="farspan-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
 
 
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/farspan-{name}-{uuid.uuid4().hex}"
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

@@ -35,6 +35,7 @@ def _link(df: DataFrame, by: Sequence[str], order: Sequence[str], fields: list[s
 def _link_in_ranges(
     df: DataFrame, by: Sequence[str], order: Sequence[str], fields: list[str]
 ) -> DataFrame:
+    """Window each range on its own, after lending it the nearest row of the range on each side."""
     # Range bounds come from a sample; the checkpoint makes both readers see the same ranges.
     spread = df.repartitionByRange(task_count(df.sparkSession), *by, *order)
     ranges = checkpointed(spread.withColumn("range", F.spark_partition_id()))
@@ -42,13 +43,8 @@ def _link_in_ranges(
 
     ends = ranges.groupBy(*keys).agg(F.min(row).alias("first"), F.max(row).alias("last"))
     across = Window.partitionBy(*by).orderBy("range")
-    seams = ends.select(
-        *keys,
-        F.lag("last").over(across).alias("range_before"),
-        F.lead("first").over(across).alias("range_after"),
-    )
-    return join_on(_link(ranges, keys, order, fields), seams, keys).select(
-        *df.columns,
-        F.coalesce("before", "range_before").alias("before"),
-        F.coalesce("after", "range_after").alias("after"),
-    )
+    beside = F.array_compact(F.array(F.lag("last").over(across), F.lead("first").over(across)))
+    lent = ends.withColumn("beside", beside).select(*keys, F.inline("beside"))
+
+    padded = ranges.withColumn("own", F.lit(True)).unionByName(lent, allowMissingColumns=True)
+    return _link(padded, keys, order, fields).where("own").drop("range", "own")

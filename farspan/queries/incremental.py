@@ -1,5 +1,7 @@
 """Build up stored results over several runs, as they would grow while files land."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,14 +16,13 @@ N_RUNS = 3
 
 
 def _periods(lines: DataFrame) -> list[DataFrame]:
-    """All lines, cut into ``N_RUNS`` equally long stretches of whole days."""
+    """All lines in ``N_RUNS`` stretches of whole days. Each begins on the day the last one ends."""
     day = F.to_date("landed_at")
     first, last = lines.agg(F.min(day), F.max(day)).first()
     if first is None:
         return [lines] * N_RUNS
-    starts = [first + (last - first) * run // N_RUNS for run in range(N_RUNS)]
-    closed = [lines.where((day >= start) & (day < end)) for start, end in zip(starts, starts[1:])]
-    return [*closed, lines.where(day >= starts[-1])]
+    cuts = [first + (last - first) * run // N_RUNS for run in range(N_RUNS + 1)]
+    return [lines.where(day.between(start, end)) for start, end in pairwise(cuts)]
 
 
 def merge_class_counts(spark: SparkSession, folder: str) -> DataFrame:

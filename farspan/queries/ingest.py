@@ -1,7 +1,6 @@
 """Load, check and size up input before a job is run on it."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from farspan import points
 from farspan.jobs.loading import load_points, load_records
@@ -38,8 +37,8 @@ FROM parsed WHERE line_text IS NOT NULL QUALIFY reason IS NULL"""
 
 def validate_point_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of ``point_lines`` that is no planar point, with the reason."""
-    parsed = parsing.parse_point_lines(read_table(spark, folder, "point_lines"), dim=2)
-    return parsed.where(F.col("reason").isNotNull()).select("line_id", "file_name", "reason")
+    bad_lines = parsing.bad_point_lines(read_table(spark, folder, "point_lines"), dim=2)
+    return bad_lines.select("line_id", "file_name", "reason")
 
 
 VALIDATE_POINT_LINES_SQL = f"""

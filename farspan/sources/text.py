@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farspan.operators.parsing import infer_dimension, labeled_records, parse_point_lines
+from farspan.operators.parsing import (
+    bad_point_lines,
+    infer_dimension,
+    labeled_records,
+    parse_point_lines,
+)
 from farspan.plans.cluster import checkpointed
 from farspan.plans.ranking import number_rows, place_in_partition, sorted_for_files
 from farspan.sources.sinks import replace_table
@@ -65,9 +70,9 @@ def read_locations(
     lines = spark.read.text(path).select(
         F.col("value").alias("line_text"), F.col("_metadata.file_path").alias("file")
     )
-    parsed, bad = parse_point_lines(lines, 2), F.col("reason").isNotNull()
-    _set_aside(parsed.where(bad).select("file", "reason", "line_text"), quarantine, strict)
-    return parsed.where(~bad).select(F.get("v", 0).alias("x"), F.get("v", 1).alias("y"))
+    _set_aside(bad_point_lines(lines, 2).select("file", "reason", "line_text"), quarantine, strict)
+    good = parse_point_lines(lines, 2).where(F.col("reason").isNull())
+    return good.select(F.get("v", 0).alias("x"), F.get("v", 1).alias("y"))
 
 
 def write_lines(lines: DataFrame, path: str, order: str | None = None) -> None:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farspan.operators.distances import nearest_center
-from farspan.operators.parsing import parse_point_lines
+from farspan.operators.parsing import bad_point_lines, parse_point_lines
 from farspan.plans.broadcast import collect_if_small
 from farspan.streaming.sinks import start_appends
 
@@ -19,10 +19,10 @@ def start_point_ingest(
     """
 
     def tables(batch: DataFrame) -> dict[str, DataFrame]:
-        parsed, good = parse_point_lines(batch, dim), F.col("reason").isNull()
+        good = parse_point_lines(batch, dim).where(F.col("reason").isNull())
         return {
-            "points": parsed.where(good).drop("line_text", "reason"),
-            "quarantine": parsed.where(~good).drop("v"),
+            "points": good.drop("line_text", "reason"),
+            "quarantine": bad_point_lines(batch, dim),
         }
 
     return start_appends(lines, path, tables, every)

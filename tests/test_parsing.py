@@ -77,11 +77,18 @@ def test_odd_but_readable_points(spark):
 def test_bad_points_get_the_first_reason_that_applies(spark):
     # Corrupted lines, made up for the test.
     expected = {None: "missing", "": "blank", " , ,": "blank", "1,2, ": "bad_number"}
-    expected |= {f"{bad},2": "bad_number" for bad in BAD_NUMBERS}
+    expected |= {f"{bad},2": "bad_number" for bad in [*BAD_NUMBERS, "9" * 400]}
     expected |= {"x": "bad_number", "1,": "wrong_dimension", "1," * 20_000: "wrong_dimension"}
     found = parsing.parse_point_lines(lines(spark, expected), 2).collect()
     assert {row.line_text: row.reason for row in found} == expected
     assert all(row.v is None for row in found)
+    mixed = lines(spark, [*expected, "1,-2.5", " 1e3,2,"])
+    assert dict(rows_of(parsing.bad_point_lines(mixed, 2), "line_text", "reason")) == expected
+
+
+def test_lines_of_thousands_of_coordinates(spark):
+    texts = lines(spark, [",".join(["-1.5"] * n) for n in (9999, 10_000)])
+    assert rows_of(parsing.bad_point_lines(texts, 10_000), "line_id") == [(0,)]
 
 
 def test_dimension_is_the_most_common_among_readable_lines(spark):

@@ -122,7 +122,8 @@ def test_only_an_own_cache_is_released(spark):
 
 
 def test_work_folders_lie_in_the_checkpoint_folder(spark):
-    assert fresh_folder(spark, "work").startswith(spark.sparkContext.getCheckpointDir())
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert fresh_folder(spark, "work").startswith(named)
 
 
 def test_a_cluster_is_never_given_a_local_folder():
