@@ -17,8 +17,8 @@ from farspan.kernels.tables import group_codes, vectors, with_columns
 
 # Points whose distances are worked out exactly in one go.
 _ROWS_AT_ONCE = 32
-# Up to this many points are matched on their full distance matrix.
-_ALL_AT_ONCE = 128
+# With up to this many points per pair to take, the full distance matrix is the faster way.
+_POINTS_PER_PAIR = 32
 
 
 class Pair(NamedTuple):
@@ -122,7 +122,7 @@ def diverse_rows(table: pa.Table, k: int) -> pa.Table:
     ids = table["id"].to_numpy()
     by_id, n_pairs = np.argsort(ids), k // 2 if k < len(table) else 0
     chosen = []
-    if n_pairs and len(table) <= _ALL_AT_ONCE:
+    if len(table) <= _POINTS_PER_PAIR * n_pairs:
         points = by_column(vectors(table)[by_id])
         dist = exact(points[:, None], points)
         np.fill_diagonal(dist, -1.0)

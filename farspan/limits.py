@@ -19,7 +19,7 @@ class Limits:
     task_values: int = 2_000_000
     #: Numbers that may be copied to every executor.
     broadcast_values: int = 2_000_000
-    #: Points along one side of a tile of pairs.
+    #: Points per side that a task compares pairwise in one step.
     tile_rows: int = 4096
     #: Farthest points from which one pass of a traversal chooses its centers.
     shortlist_rows: int = 8192

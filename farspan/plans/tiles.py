@@ -7,6 +7,7 @@ they are the result. Hashing by id makes all tiles equally large, whatever the g
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import combinations, product
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -22,6 +23,8 @@ from farspan.plans.groups import join_on, large_groups
 
 TileKernel = Callable[[pa.Table, pa.Table | None], Iterable[pa.Table]]
 
+_TILES_PER_CORE = 8
+
 
 class Tiles(NamedTuple):
     """Points on their way to tiles. Unless they are ``split``, each group is a single tile."""
@@ -31,16 +34,26 @@ class Tiles(NamedTuple):
     split: bool
 
     def reduce(self, kernel: TileKernel, schema: StructType) -> DataFrame:
-        """Apply ``kernel`` to the two blocks of each tile; the second is None on the diagonal."""
+        """Apply ``kernel`` to pairs of tables of at most ``tile_rows`` rows that cover all tiles.
+
+        The second table is None where the pairs are those within the first.
+        """
         if not self.split:
             return map_groups(self.rows, self.by, lambda table: kernel(table, None), schema)
+        side = Limits.of(self.rows).tile_rows
 
-        def work(tile: pa.Table) -> Iterable[pa.Table]:
-            if tile["tile_a"][0] == tile["tile_b"][0]:
-                return kernel(tile, None)
+        def pieces(block: pa.Table) -> list[pa.Table]:
+            return [block[start : start + side] for start in range(0, len(block), side)]
+
+        def work(tile: pa.Table) -> Iterator[pa.Table]:
             second = tile["second"].to_numpy()
-            left, right = tile.filter(~second), tile.filter(second)
-            return kernel(left, right) if len(left) and len(right) else ()
+            lefts, rights = pieces(tile.filter(~second)), pieces(tile.filter(second))
+            if tile["tile_a"][0] == tile["tile_b"][0]:
+                meetings = [*product(lefts, [None]), *combinations(lefts, 2)]
+            else:
+                meetings = product(lefts, rights)
+            for left, right in meetings:
+                yield from kernel(left, right)
 
         return map_groups(self.rows, [*self.by, "tile_a", "tile_b"], work, schema)
 
@@ -64,8 +77,17 @@ def group_tiles(points: DataFrame, by: Sequence[str] = (), at_most: int | None =
 
 
 def hashed_tiles(points: DataFrame, by: Sequence[str]) -> Tiles:
-    """Tiles of all pairs within groups whose sizes are given in the column ``group_rows``."""
-    n_blocks = F.ceil(F.col("group_rows") / Limits.of(points).tile_rows)
+    """Tiles of all pairs within groups whose sizes are given in the column ``group_rows``.
+
+    A point is copied once per block. So as soon as there are a few tiles for every core, blocks
+    grow in size rather than in number, until a tile fills a task.
+    """
+    limits, n_rows = Limits.of(points), F.col("group_rows")
+    largest = max(limits.tile_rows, limits.task_rows(2 * row_width(points)))
+    enough = math.isqrt(2 * _TILES_PER_CORE * points.sparkSession.sparkContext.defaultParallelism)
+    n_blocks = F.ceil(
+        F.greatest(n_rows / largest, F.least(n_rows / limits.tile_rows, F.lit(enough)))
+    )
     return block_tiles(points, by, F.pmod(F.xxhash64("id"), n_blocks), n_blocks - 1)
 
 

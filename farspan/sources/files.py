@@ -39,12 +39,6 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at ``path``."""
-    system, location = _resolve(spark, path)
-    return system.exists(location)
-
-
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename ``source`` to the unused path ``target``."""
     system, location = _resolve(spark, source)

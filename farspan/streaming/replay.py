@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from farspan.limits import require_positive
 from farspan.operators.partitioning import balanced_partition
 from farspan.plans.cluster import fresh_folder
-from farspan.sources.files import exists, make_folder, move
+from farspan.sources.files import make_folder, move, visible_names
 
 
 def replay(
@@ -18,19 +18,23 @@ def replay(
     """Deliver all rows of ``table`` in ``n_batches`` batches to the job that ``start`` starts.
 
     Rows are dealt to the batches in turn, so times, files and repeated rows are spread over all of
-    them. The job is started anew for each delivery and resumes from its checkpoint.
+    them. The job runs out of input and ends before the last batch lands, and is then started again
+    to resume from its checkpoint.
     """
     require_positive(n_batches=n_batches)
     spark = table.sparkSession
     folder = fresh_folder(spark, "replay")
-    dealt = balanced_partition(table, n_batches)
-    dealt.write.parquet(f"{folder}/waiting", partitionBy="partition_id")
+    balanced_partition(table, n_batches).write.parquet(folder, partitionBy="partition_id")
+    batches = [f"{folder}/partition_id={number}" for number in range(n_batches)]
+    n_files = [len(visible_names(spark, batch)) for batch in batches]
+
     make_folder(spark, f"{folder}/landed")
-    stream = spark.readStream.schema(table.schema).parquet(f"{folder}/landed/*")
-    for batch in range(n_batches):
-        waiting, landed = f"{folder}/waiting/partition_id={batch}", f"{folder}/landed/{batch}"
-        if exists(spark, waiting):
-            move(spark, waiting, landed)
+    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", max(1, *n_files))
+    stream = reader.parquet(f"{folder}/landed/*")
+    for number, batch in enumerate(batches):
+        if n_files[number]:
+            move(spark, batch, f"{folder}/landed/{number}")
         else:
-            table.where(F.lit(False)).write.parquet(landed)
-        start(stream).awaitTermination()
+            table.where(F.lit(False)).write.parquet(f"{folder}/landed/{number}")
+        if number >= n_batches - 2:
+            start(stream).awaitTermination()

@@ -78,7 +78,7 @@ def test_the_broadcast_limit_counts_coordinates(spark, set_limits, plan_of):
 
 
 def test_a_hot_group_is_spread_over_small_tiles(spark, set_limits):
-    set_limits(tile_rows=100)
+    set_limits(tile_rows=100, task_values=1000)
     tiles = group_tiles(vector_frame(spark, cloud(2000), skewed_group), ["g"])
     sizes = [row["count"] for row in tiles.rows.groupBy("g", "tile_a", "tile_b").count().collect()]
     assert max(sizes) < 250
