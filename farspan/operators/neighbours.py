@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farspan.kernels.boxes import BoxTree
-from farspan.kernels.tables import locations, with_columns
+from farspan.kernels.tables import first_of_each, locations, with_columns
 from farspan.limits import Limits
 from farspan.plans.arrow import map_groups, map_partitions, map_tables, schema_of
 from farspan.plans.broadcast import collect_if_small
 from farspan.plans.cluster import checkpointed
+from farspan.plans.groups import scatter
 
 # Sampled points per cell's worth of data. More give evener cells and tighter search radii.
 _SAMPLE_PER_CELL = 1024
@@ -65,7 +66,7 @@ def _nearest_by_cells(points: DataFrame, spots: DataFrame) -> DataFrame:
 
     def route(tables: Iterator[pa.Table]) -> Iterator[pa.Table]:
         for table in tables:
-            distinct = table.group_by(table.column_names).aggregate([]).combine_chunks()
+            distinct = table.take(first_of_each(table["id"].to_numpy()))
             xy = locations(distinct)
             for rows, cell in cells.leaves_within(xy, guide.nearest(xy)):
                 yield with_columns(distinct.take(rows), cell=cell, n_copies=n_copies[cell])
@@ -74,7 +75,7 @@ def _nearest_by_cells(points: DataFrame, spots: DataFrame) -> DataFrame:
     placed = map_tables(spots, place, schema_of(spots, spots.columns, added))
     routed = map_partitions(points, route, schema_of(points, points.columns, added))
     in_each_copy = placed.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("n_copies") - 1)))
-    in_one_copy = routed.withColumn("copy", F.pmod(F.xxhash64("id"), "n_copies"))
+    in_one_copy = routed.withColumn("copy", F.pmod(scatter(), "n_copies"))
     both = in_one_copy.unionByName(in_each_copy, allowMissingColumns=True).drop("n_copies")
     answers = map_groups(both, ["cell", "copy"], _search, schema_of(points, ["id"], "dist double"))
     return answers.groupBy("id").agg(F.min("dist").alias("dist"))

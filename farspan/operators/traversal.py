@@ -24,7 +24,7 @@ from farspan.operators.distances import nearest_center
 from farspan.plans.arrow import local_frame, map_groups, schema_of
 from farspan.plans.broadcast import collect_if_small, row_width
 from farspan.plans.cluster import cached, checkpointed, task_count
-from farspan.plans.groups import join_on, large_groups, union_all
+from farspan.plans.groups import join_on, large_groups, scatter, union_all
 from farspan.plans.passes import Traversals
 
 # Centers after which the gaps are stored, so that passes need not measure against all of them.
@@ -134,9 +134,9 @@ def _traverse_together(
 
     # Laid end to end, the groups fill all tasks evenly, and each task has few shortlists to make.
     n_tasks = task_count(points.sparkSession)
-    place = F.col("offset") + F.pmod(F.xxhash64("id", "slot"), "group_rows")
+    place = F.col("offset") + F.pmod(scatter(), "group_rows")
     task = F.floor(place / n_rows * n_tasks).cast("int")
-    members = join_on(points, slots, by).repartitionById(n_tasks, task)
+    members = join_on(points, slots, by).withColumn("task", task).repartitionById(n_tasks, "task")
     with cached(members.select("slot", "id", "v")) as members:
         found = Traversals(members, range(len(groups)), k).run(n_rows / len(groups))
     named = _centers_frame(members, found).join(slots, "slot")

@@ -7,11 +7,31 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def task_count(spark: SparkSession, per_core: int = 1) -> int:
     """The number of tasks that the session is set up to use for a large stage."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(per_core * spark.sparkContext.defaultParallelism, shuffle_partitions)
+    by_cores = per_core * spark.sparkContext.defaultParallelism
+    if _is_untuned_and_local(spark):
+        return by_cores
+    return max(by_cores, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
+
+
+@contextmanager
+def sized_for_streaming(spark: SparkSession) -> Iterator[None]:
+    """Give streams that start in the block one partition per core, on an untuned local session.
+
+    A stream keeps its number of state stores for good, and each costs files in every batch.
+    """
+    if not _is_untuned_and_local(spark):
+        yield
+        return
+    spark.conf.set(_SHUFFLE_PARTITIONS, task_count(spark))
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_PARTITIONS)
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -29,7 +49,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="farspan-")
     if context.getCheckpointDir() is None:
@@ -59,3 +79,12 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         yield df.persist()
     finally:
         df.unpersist()
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def _is_untuned_and_local(spark: SparkSession) -> bool:
+    """Whether one machine is left with Spark's default of 200 partitions, meant for a cluster."""
+    return _is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None

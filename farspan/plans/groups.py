@@ -1,11 +1,14 @@
-"""Tell the groups that fit in one task from those that must be split."""
+"""Find the groups that are too large for one task, and keep hot keys from piling up in one."""
 
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farspan.kernels.tables import first_of_each
+from farspan.plans.arrow import map_tables, schema_of
 from farspan.plans.broadcast import side_table
 
 
@@ -22,6 +25,23 @@ def large_groups(
     return side_table(sizes.where(F.col("group_rows") > max_rows))
 
 
+def scatter() -> Column:
+    """A hash that spreads points evenly, even if most rows repeat one id.
+
+    It does not depend on the order of rows, so a task that runs again sends each row the same way.
+    """
+    return F.xxhash64("id", F.spark_partition_id())
+
+
+def without_local_repeats(points: DataFrame) -> DataFrame:
+    """Drop repeats of an id that lie near each other, ahead of a shuffle that would not do so."""
+
+    def firsts(table: pa.Table) -> pa.Table:
+        return table.take(first_of_each(table["id"].to_numpy()))
+
+    return map_tables(points, firsts, schema_of(points, points.columns))
+
+
 def join_on(left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on group keys. As in ``groupBy``, a null key equals a null key."""
     renamed = {name: f"{name}_right" for name in by}

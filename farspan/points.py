@@ -2,7 +2,8 @@
 
 A *vector frame* has ``id bigint`` and ``v array<double>``, all of one length. A *planar frame* has
 ``id bigint``, ``x double`` and ``y double``. In both, coordinates are finite and ids are not null.
-Operators rely on this, so pass raw tables through ``as_vectors`` or ``as_planar`` first.
+Operators rely on this, so pass raw tables through ``as_vectors`` or ``as_planar`` first. Ids must
+also be unique, unless an operator says how it treats repeated rows.
 """
 
 from collections.abc import Sequence

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farspan.operators.hull import outline_points, outlines
-from farspan.plans.groups import union_all
+from farspan.plans.groups import union_all, without_local_repeats
 from farspan.sources.snapshots import Snapshot
 from farspan.streaming.sinks import start_snapshots
 
@@ -63,7 +63,7 @@ def start_hourly_diameter(
         draft.write("hours", hours)
 
     picked_at, received_at = F.col("picked_at"), F.col("received_at")
-    timed = points.where(picked_at.isNotNull())
+    timed = without_local_repeats(points.where(picked_at.isNotNull()))
     if forget_after is None:
         once = timed.dropDuplicates(["id"])
     else:

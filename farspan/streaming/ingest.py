@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from farspan.operators.distances import nearest_center
 from farspan.operators.parsing import bad_point_lines, parse_point_lines
 from farspan.plans.broadcast import collect_if_small
+from farspan.plans.groups import without_local_repeats
 from farspan.streaming.sinks import start_appends
 
 
@@ -42,7 +43,7 @@ def start_coverage_alerts(
 
     centers = centers.select("id", "v")
     if collect_if_small(centers) is None:
-        fresh = points.dropDuplicates(["id"])
+        fresh = without_local_repeats(points).dropDuplicates(["id"])
         return start_appends(fresh, path, lambda batch: {"alerts": too_far(batch)}, every)
-    alerts = too_far(points).dropDuplicates(["id"])
+    alerts = without_local_repeats(too_far(points)).dropDuplicates(["id"])
     return start_appends(alerts, path, lambda batch: {"alerts": batch}, every)

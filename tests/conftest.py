@@ -13,7 +13,7 @@ TIGHT_LIMITS = {
     "broadcast_values": 24,
     "tile_rows": 8,
     "shortlist_rows": 2,
-    "fan_in": 4,
+    "fan_in": 6,
 }
 
 

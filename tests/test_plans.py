@@ -15,6 +15,7 @@ from farspan.operators.traversal import k_center
 from farspan.plans import passes
 from farspan.plans.broadcast import collect_if_small, side_table
 from farspan.plans.cluster import cached, fresh_folder, shared_folder
+from farspan.plans.groups import scatter, without_local_repeats
 from farspan.plans.shells import shell_tiles
 from farspan.plans.summaries import combine
 from farspan.plans.tiles import group_tiles
@@ -84,6 +85,12 @@ def test_a_hot_group_is_spread_over_small_tiles(spark, set_limits):
     assert max(sizes) < 250
 
 
+def test_copies_of_one_id_are_neither_shuffled_whole_nor_sent_one_way(spark):
+    copies = spark.range(10_000, numPartitions=5).selectExpr("7L AS id")
+    assert without_local_repeats(copies).count() == 5
+    assert copies.select(scatter()).distinct().count() == 5
+
+
 def test_no_task_is_left_more_summaries_than_the_fan_in(spark, set_limits):
     set_limits(fan_in=2)
     partials = combine(spark.range(1000, numPartitions=50), lambda table: table.sort_by("id")[:1])

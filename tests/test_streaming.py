@@ -59,6 +59,15 @@ def test_counts_survive_a_stop_before_and_after_the_snapshot(spark, tmp_path):
     assert rows_of(feed.table("top")) == [("a", 2, 5)]
 
 
+def test_an_untuned_local_session_keeps_one_state_store_per_core(spark, configure, tmp_path):
+    configure({"spark.sql.shuffle.partitions": 200})
+    spark.conf.unset("spark.sql.shuffle.partitions")
+    Feed(spark, tmp_path, LINES, labels.start_class_counts).deliver([(MONDAY, "a")])
+    stores = list(tmp_path.glob("job/checkpoint/state/0/[0-9]*"))
+    assert len(stores) == spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions", None) is None
+
+
 def test_a_late_file_can_change_the_top_label_of_its_day(spark, tmp_path):
     feed = Feed(spark, tmp_path, LINES, labels.start_daily_top_class)
     feed.deliver([(MONDAY, "b b a"), (TUESDAY, "x x y")])
