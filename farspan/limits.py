@@ -12,7 +12,7 @@ class Limits:
     """How much one task or one broadcast may hold.
 
     Each field is read from the session setting ``spark.farspan.<field>``. A limit never changes
-    a result: input beyond it is split up or takes a shuffled plan.
+    an exact result: input beyond it is split up or takes a shuffled plan.
     """
 
     #: Numbers (rows times their width) of one group that a single task may hold.

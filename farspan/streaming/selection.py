@@ -60,7 +60,8 @@ def start_diversity(
 
     They are ranked by id, and each row also gives the ``n_points`` seen and the ``avg_dist``. The
     state, table ``coreset``, is ``16 * k`` farthest-first centers of the old state and the batch.
-    The selection is the better of greedy matching and plain traversal within it.
+    The selection is the better of greedy matching and plain traversal within it. Which points are
+    kept depends on the order in which they arrive.
     """
     require_positive(k=k)
 
