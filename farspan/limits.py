@@ -17,7 +17,7 @@ class Limits:
 
     #: Numbers (rows times their width) of one group that a single task may hold.
     task_values: int = 2_000_000
-    #: Numbers that may be copied to every executor.
+    #: Numbers that may be copied to every executor. Eight bytes of text count as one.
     broadcast_values: int = 2_000_000
     #: Points per side that a task compares pairwise in one step.
     tile_rows: int = 4096
@@ -37,6 +37,11 @@ class Limits:
         conf = df.sparkSession.conf
         return cls(*(int(conf.get(SETTING_PREFIX + f.name, str(f.default))) for f in fields(cls)))
 
+    @property
+    def broadcast_bytes(self) -> int:
+        """Bytes that may be broadcast."""
+        return 8 * self.broadcast_values
+
     def task_rows(self, width: int) -> int:
         """Rows of ``width`` numbers that one task may hold."""
         return max(1, self.task_values // width)

@@ -1,8 +1,9 @@
 """Broadcasts behind a size check."""
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from farspan.limits import Limits
 from farspan.plans.arrow import local_frame
@@ -15,9 +16,20 @@ def row_width(df: DataFrame) -> int:
     return len(df.columns) + (dimension(df) - 1 if "v" in df.columns else 0)
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether the bytes of ``df``, measured on the executors, are within the broadcast limit."""
+    row_bytes = sum(_bytes_of(F.col(field.name), field.dataType) for field in df.schema)
+    return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= Limits.of(df).broadcast_bytes
+
+
 def collect_if_small(df: DataFrame) -> pa.Table | None:
-    """All rows of ``df`` if they are within the broadcast limit, otherwise None."""
+    """All rows of ``df`` if they are within the broadcast limit, otherwise None.
+
+    Counting rows bounds numbers and vectors. Strings are measured before any is fetched.
+    """
     allowed = Limits.of(df).broadcast_rows(row_width(df))
+    if any(kind == "string" for _, kind in df.dtypes) and not fits_broadcast(df):
+        return None
     rows = df.limit(allowed + 1).toArrow()
     return rows if len(rows) <= allowed else None
 
@@ -37,3 +49,15 @@ def side_table(df: DataFrame) -> DataFrame | None:
     if rows is None:
         return checkpointed(df)
     return F.broadcast(local_frame(df.sparkSession, rows, df.schema)) if len(rows) else None
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """Eight bytes for a value, and those of whatever it holds."""
+    held = F.lit(0).cast("bigint")
+    if isinstance(kind, StringType | BinaryType):
+        held += F.octet_length(value)
+    elif isinstance(kind, ArrayType):
+        held = F.aggregate(value, held, lambda n, item: n + _bytes_of(item, kind.elementType))
+    elif isinstance(kind, StructType):
+        held += sum(_bytes_of(value[field.name], field.dataType) for field in kind)
+    return 8 + F.coalesce(held, F.lit(0))

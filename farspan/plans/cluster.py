@@ -2,12 +2,13 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def task_count(spark: SparkSession, per_core: int = 1) -> int:
@@ -18,6 +19,19 @@ def task_count(spark: SparkSession, per_core: int = 1) -> int:
     return max(by_cores, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
 
 
+@contextmanager
+def with_defaults(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Apply for the duration of a block those ``settings`` that the session leaves unset."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 @contextmanager
 def sized_for_streaming(spark: SparkSession) -> Iterator[None]:
     """Give streams that start in the block one partition per core, on an untuned local session.
@@ -68,6 +82,19 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into a Parquet table in the shared folder.
+
+    Unlike a checkpoint, the table is compressed and can be read column by column. Spark is told to
+    release the shuffles that led to it, since nothing reads them again.
+    """
+    spark = df.sparkSession
+    path = fresh_folder(spark, "table")
+    with with_defaults(spark, {_RELEASE_SHUFFLES: True}):
+        df.write.parquet(path, compression="zstd")
+    return spark.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache ``df`` for the duration of a block. A frame that was cached before stays cached."""
