@@ -1,0 +1,44 @@
+"""Connected components by hooking and pointer jumping, in a logarithmic number of joins."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from farspan.llm.staging import attach
+from farspan.plans.cluster import stored
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node, root`` for every end of the links ``a, b`` but the smallest of each component.
+
+    Every node hooks onto its smallest neighbour, and the trees so formed become single nodes. The
+    number of nodes that still have a link at least halves in every two steps.
+    """
+    links = _downward(links)
+    roots = links.select(F.col("a").alias("node"), F.col("b").alias("root")).limit(0)
+    while not links.isEmpty():
+        merged = tree_roots(links.groupBy("a").agg(F.min("b").alias("b")))
+        roots = stored(to_roots(roots, "root", merged).unionByName(merged))
+        links = _downward(to_roots(to_roots(links, "a", merged), "b", merged))
+    return roots
+
+
+def tree_roots(forest: DataFrame) -> DataFrame:
+    """``node, root`` for each child ``a`` of a forest in which ``b`` is its parent."""
+    pointers = stored(forest.select(F.col("a").alias("node"), F.col("b").alias("root")))
+    while True:
+        jumped = stored(to_roots(pointers.withColumn("before", F.col("root")), "root", pointers))
+        pointers = jumped.drop("before")
+        if jumped.where("root != before").isEmpty():
+            return pointers
+
+
+def to_roots(df: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+    """``df`` with each node in ``column`` replaced by its root, if ``roots`` lists one."""
+    renamed = roots.select(F.col("node").alias(column), F.col("root").alias("new_root"))
+    rooted = attach(df, renamed, [column], "left")
+    return rooted.withColumn(column, F.coalesce("new_root", column)).select(*df.columns)
+
+
+def _downward(links: DataFrame) -> DataFrame:
+    ends = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
+    return stored(links.where("a != b").select(*ends).distinct())

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farspan.limits import require_positive
-from farspan.llm.staging import attach
+from farspan.llm.staging import attach, one_row_each
 from farspan.llm.text import digest, packed, whole_text, words
 from farspan.plans.cluster import stored, task_count
 
@@ -47,10 +47,7 @@ class Mix:
     def take_from(self, docs: DataFrame) -> DataFrame:
         """The documents that were planned, with all their columns, once for each copy taken."""
         copies = self._copies().join(self.documents.select("key", "n_rows"), "key")
-        taken = attach(packed(docs, key=_document_key()), copies, ["key"])
-        if not self.documents.where("n_rows > 1").isEmpty():
-            repeated = taken.where("n_rows > 1").dropDuplicates(["key"])
-            taken = taken.where("n_rows = 1").unionByName(repeated)
+        taken = one_row_each(packed(docs, key=_document_key()), copies)
         return taken.select("row", F.explode(F.sequence(F.lit(1), "n_copies"))).select("row.*")
 
     def _copies(self) -> DataFrame:

@@ -8,12 +8,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farspan.llm.byte_bpe import decode_ids, encode_texts
+from farspan.llm.byte_vocabulary import ByteVocabulary
+from farspan.llm.hamming_search import nearest_codes, sign_codes
+from farspan.llm.language_model import fit_language_model
 from farspan.llm.mixing import Mix, cyclic_weights, plan_mix
+from farspan.llm.near_duplicates import duplicate_classes
+from farspan.llm.quality_classifier import score_quality
 from farspan.llm.quality_rules import judge_documents
 from farspan.llm.secret_scan import BASE_RULES, scan_secrets
 from farspan.llm.token_counts import PieceVocabulary, count_tokens
 from farspan.llm.url_filter import UrlRule, filter_urls, label_by_content
 from farspan.plans.cluster import fresh_folder
+from farspan.queries.inputs import embeddings
 
 SOURCE_WEIGHTS = (5, 2, 1)
 BUDGET_RATIO = 1.5
@@ -26,6 +33,7 @@ URL_RULES = (
     UrlRule("block", "net", "/fr/"),
 )
 CONTEXT_TOKENS = 4096
+N_NEIGHBOURS = 10
 
 _SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -49,6 +57,11 @@ def standard_mix(docs: DataFrame) -> Mix:
     return plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS), BUDGET_RATIO, MAX_EPOCHS)
 
 
+def standard_ranks() -> ByteVocabulary:
+    """The multilingual byte-level vocabulary in which the corpus is encoded."""
+    return ByteVocabulary.load(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the standard mix takes, beside its source's target."""
     return standard_mix(read_corpus_table(spark, folder)).report()
@@ -81,6 +94,61 @@ GROUP BY ALL
 """
 
 
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of each document among those whose five-word shingles are 80% alike."""
+    return duplicate_classes(read_corpus_table(spark, folder))
+
+
+def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode each document and decode it again, with digests of the ids and of the bytes."""
+    vocabulary = standard_ranks()
+    digests = {
+        "n_tokens": F.size("ids").cast("bigint"),
+        "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256),
+    }
+    encoded = encode_texts(read_corpus_table(spark, folder), vocabulary).withColumns(digests)
+    decoded = decode_ids(encoded, vocabulary, keep=["doc_id", *digests])
+    return decoded.select("doc_id", *digests, F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a trigram model that is learned from nine tenths of them."""
+    is_training = F.crc32(F.col("doc_id").cast("string")) % 10 != 0
+    model = fit_language_model(read_corpus_table(spark, folder), is_training)
+    return model.scores().select(
+        "doc_id",
+        (~F.col("is_training")).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.size.n_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def hamming_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth embedding, the ten among all whose signs differ from its own least."""
+    points = embeddings(spark, folder)
+    asked = points.where(F.col("id") % 20 == 0)
+    nearest = nearest_codes(sign_codes(asked), sign_codes(points), N_NEIGHBOURS)
+    return nearest.withColumnRenamed("id", "vec_id")
+
+
+NEAREST_SIGNS_SQL = f"""
+WITH codes AS (
+    SELECT vec_id, array_to_string([(x > 0)::INT FOR x IN embedding], '')::BIT AS code
+    FROM embeddings
+    WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64)
+SELECT q.vec_id AS query_id,
+       (row_number() OVER (PARTITION BY q.vec_id
+                           ORDER BY bit_count(xor(q.code, c.code)), c.vec_id) - 1)::INT AS rnk,
+       c.vec_id, bit_count(xor(q.code, c.code))::INT AS distance
+FROM codes q, codes c
+WHERE q.vec_id % 20 = 0
+QUALIFY rnk < {N_NEIGHBOURS}
+"""
+
+
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The bytes and SentencePiece tokens of each document, and whether it exceeds the context."""
     vocabulary = PieceVocabulary.load(tokenizer_file("piece_bpe_32k.model"))
@@ -120,6 +188,14 @@ FROM (SELECT doc_id, coalesce(text, '') AS t,
 """
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that each document is of good quality, learned from the labelled ones."""
+    is_good = (F.col("quality") == 1).alias("label")
+    labels = read_corpus_table(spark, folder, "labels").select("doc_id", is_good)
+    scores, _ = score_quality(read_corpus_table(spark, folder), labels)
+    return scores.drop("label").withColumn("kept", F.col("score") >= 0.5)
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """The rule counts of each document, and whether it and its source are good enough to keep."""
     return judge_documents(read_corpus_table(spark, folder))

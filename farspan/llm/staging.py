@@ -43,6 +43,18 @@ def attach(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return salted.join(copied.hint("merge"), [*on, "salt"], how).drop("salt")
 
 
+def one_row_each(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Join each ``key`` of ``wanted`` to one of the ``rows`` that have it.
+
+    ``wanted.n_rows`` says how many do, so that only repeated rows are shuffled to choose among them.
+    """
+    wanted = stored(wanted)
+    found = attach(rows, wanted, ["key"])
+    if wanted.where("n_rows > 1").isEmpty():
+        return found
+    return found.where("n_rows = 1").unionByName(found.where("n_rows > 1").dropDuplicates(["key"]))
+
+
 def tiled(seats: DataFrame, member: Column, load: Column, guests_meet: bool = False) -> DataFrame:
     """Copy rows into tiles so that each guest of a cell meets each of its hosts exactly once.
 
