@@ -1,6 +1,7 @@
 """Broadcasts behind a size check."""
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
@@ -10,6 +11,9 @@ from farspan.plans.arrow import local_frame
 from farspan.plans.cluster import checkpointed
 from farspan.points import dimension
 
+# Characters, of up to four bytes each, that a string may have to be fetched unmeasured.
+_SHORT_STRING = 512
+
 
 def row_width(df: DataFrame) -> int:
     """The numbers in one row, counting each coordinate of ``v``."""
@@ -25,11 +29,20 @@ def fits_broadcast(df: DataFrame) -> bool:
 def collect_if_small(df: DataFrame) -> pa.Table | None:
     """All rows of ``df`` if they are within the broadcast limit, otherwise None.
 
-    Counting rows bounds numbers and vectors. Strings are measured before any is fetched.
+    Counting rows bounds numbers and vectors. Strings are measured on the executors first, unless
+    a glance at their beginnings shows that they are few and short.
     """
-    allowed = Limits.of(df).broadcast_rows(row_width(df))
-    if any(kind == "string" for _, kind in df.dtypes) and not fits_broadcast(df):
-        return None
+    limits, width = Limits.of(df), row_width(df)
+    if strings := [name for name, kind in df.dtypes if kind == "string"]:
+        n_few = limits.broadcast_values // (width + len(strings) * _SHORT_STRING // 2)
+        clipped = df.withColumns({name: F.substring(name, 1, _SHORT_STRING) for name in strings})
+        glance = clipped.limit(n_few).toArrow()
+        longest = max(pc.max(pc.utf8_length(glance[name])).as_py() or 0 for name in strings)
+        if len(glance) < n_few and longest < _SHORT_STRING:
+            return glance
+        if not fits_broadcast(df):
+            return None
+    allowed = limits.broadcast_rows(width)
     rows = df.limit(allowed + 1).toArrow()
     return rows if len(rows) <= allowed else None
 
@@ -52,12 +65,12 @@ def side_table(df: DataFrame) -> DataFrame | None:
 
 
 def _bytes_of(value: Column, kind: DataType) -> Column:
-    """Eight bytes for a value, and those of whatever it holds."""
-    held = F.lit(0).cast("bigint")
-    if isinstance(kind, StringType | BinaryType):
-        held += F.octet_length(value)
-    elif isinstance(kind, ArrayType):
-        held = F.aggregate(value, held, lambda n, item: n + _bytes_of(item, kind.elementType))
-    elif isinstance(kind, StructType):
-        held += sum(_bytes_of(value[field.name], field.dataType) for field in kind)
-    return 8 + F.coalesce(held, F.lit(0))
+    """Eight bytes for each single value within ``value``, and for strings their own as well."""
+    nothing = F.lit(0).cast("bigint")
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), nothing)
+    if isinstance(kind, ArrayType):
+        items = F.aggregate(value, nothing, lambda n, item: n + _bytes_of(item, kind.elementType))
+        return F.coalesce(items, nothing)
+    own = F.octet_length(value) if isinstance(kind, StringType | BinaryType) else nothing
+    return 8 + F.coalesce(own, nothing)

@@ -3,12 +3,22 @@
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: The most tasks that any stage is planned for.
+MAX_TASKS = 1 << 20
+
+_SMALL_FILES_PER_TASK = 32
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+}
 
 
 def task_count(spark: SparkSession, per_core: int = 1) -> int:
@@ -32,20 +42,27 @@ def with_defaults(spark: SparkSession, settings: Mapping[str, object]) -> Iterat
             spark.conf.unset(key)
 
 
-@contextmanager
-def sized_for_streaming(spark: SparkSession) -> Iterator[None]:
-    """Give streams that start in the block one partition per core, on an untuned local session.
+def set_up_for_streaming(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let streams that start in the block keep their state in RocksDB, off the JVM's heap.
 
-    A stream keeps its number of state stores for good, and each costs files in every batch.
+    An untuned local session also gets one partition per core. A stream keeps its number of state
+    stores for good, and each costs files in every batch.
     """
-    if not _is_untuned_and_local(spark):
-        yield
-        return
-    spark.conf.set(_SHUFFLE_PARTITIONS, task_count(spark))
-    try:
-        yield
-    finally:
-        spark.conf.unset(_SHUFFLE_PARTITIONS)
+    sized = {_SHUFFLE_PARTITIONS: task_count(spark)} if _is_local(spark) else {}
+    return with_defaults(spark, _STATE_ON_DISK | sized)
+
+
+def scan_tasks(df: DataFrame) -> int:
+    """About how many tasks read the sources of ``df``, told from its plan without running it."""
+    split_bytes = df.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    sources = df._jdf.queryExecution().analyzed().collectLeaves()
+    n_tasks = len(df._jdf.inputFiles()) // _SMALL_FILES_PER_TASK
+    for source in map(sources.apply, range(sources.size())):
+        if source.nodeName() == "LogicalRDD":
+            n_tasks += source.rdd().getNumPartitions()
+        else:
+            n_tasks += source.computeStats().sizeInBytes() // split_bytes
+    return min(n_tasks, MAX_TASKS)
 
 
 def spread(scan: DataFrame) -> DataFrame:

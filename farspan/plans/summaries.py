@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from farspan.kernels.tables import concat, vector_array, vectors
 from farspan.limits import Limits
 from farspan.plans.arrow import Kernel, map_partitions, map_whole_groups, schema_of
-from farspan.plans.cluster import task_count
+from farspan.plans.cluster import scan_tasks, task_count
 
 
 def combine(
@@ -29,8 +29,8 @@ def combine(
 ) -> DataFrame:
     """Shrink ``df`` to no more partial summaries per group than one task may merge.
 
-    Each task shrinks its own rows, after passing them through ``prepare`` if that is given. On a
-    wide cluster the results are then merged in a tree. ``schema`` is that of the summaries.
+    Each task shrinks its own rows, after passing them through ``prepare`` if that is given. After
+    a wide scan the results are merged in a tree. ``schema`` is that of the summaries.
     """
     limits = Limits.of(df)
     schema = schema or schema_of(df, df.columns)
@@ -44,10 +44,9 @@ def combine(
                 yield held.pop()
         yield from held
 
-    # Fixing the most tasks there can be fixes the depth of the tree without planning the input.
-    width = max(task_count(df.sparkSession, per_core=4), limits.fan_in)
+    width = max(task_count(df.sparkSession, per_core=4), scan_tasks(df))
     first = (lambda tables: merge(map(prepare, tables))) if prepare else merge
-    partials = map_partitions(df.coalesce(width), first, schema)
+    partials = map_partitions(df, first, schema)
     while width > limits.fan_in:
         width = math.ceil(width / limits.fan_in)
         salted = partials.withColumn("salt", F.spark_partition_id() % width)

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from farspan.plans.cluster import sized_for_streaming
+from farspan.plans.cluster import set_up_for_streaming
 from farspan.sources.sinks import replace_table
 from farspan.sources.snapshots import Snapshot, latest_snapshot, next_snapshot
 
@@ -69,5 +69,5 @@ def _start(
 ) -> StreamingQuery:
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(take_in).trigger(**trigger)
-    with sized_for_streaming(stream.sparkSession):
+    with set_up_for_streaming(stream.sparkSession):
         return writer.option("checkpointLocation", f"{path}/checkpoint").start()

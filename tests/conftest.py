@@ -1,4 +1,5 @@
 import os
+import warnings
 from pathlib import Path
 
 import pytest
@@ -70,7 +71,13 @@ def either_plan(request, set_limits):
 
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory):
-    """Folders of tables: realistic ones, and small ones that are odd, degenerate or empty."""
+    """Folders of tables: realistic ones, and small ones that are odd, degenerate or empty.
+
+    The realistic ones are left out, with a warning, if TEST_DATA_DIR is not set.
+    """
     root = tmp_path_factory.mktemp("tables")
     built = [made_up_tables.write(root / kind, kind) for kind in made_up_tables.KINDS]
+    if "TEST_DATA_DIR" not in os.environ:
+        warnings.warn("TEST_DATA_DIR is not set; only made-up tables are tested", stacklevel=1)
+        return built
     return [str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"), *built]

@@ -35,7 +35,7 @@ def planar_frame(spark, points, group=lambda i: None):
 
 def rows_of(df, *columns):
     """The rows as sorted tuples, with nulls last."""
-    rows = map(tuple, df.select(*columns or df.columns).collect())
+    rows = map(tuple, df.select(*columns or "*").collect())
     return sorted(rows, key=nulls_last)
 
 
