@@ -6,6 +6,7 @@ from collections.abc import Iterator
 import numpy as np
 
 from farspan.kernels.distance import by_column, exact, strips
+from farspan.kernels.tables import as_complex
 
 
 class BoxTree:
@@ -74,12 +75,18 @@ class BoxTree:
     def nearest(self, points: np.ndarray) -> np.ndarray:
         """The exact distance from each of ``points`` to the closest point of the tree."""
         best = np.full(len(points), np.inf)
-        for rows, leaves in self.leaves_within(points, best):
+        for rows, _, found in self.members_within(points, best):
+            np.minimum.at(best, rows, found.min(axis=0))
+        return best
+
+    def members_within(
+        self, points: np.ndarray, reach: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """``leaves_within`` as rows, a column of each row's leaf members, and their distances."""
+        for rows, leaves in self.leaves_within(points, reach):
             for part in strips(len(rows), self._leaves[..., 0].size):
                 members = np.moveaxis(self._leaves.take(leaves[part], axis=2), 0, 2)
-                found = exact(by_column(points[rows[part]]), members)
-                np.minimum.at(best, rows[part], found.min(axis=0))
-        return best
+                yield rows[part], members, exact(by_column(points[rows[part]]), members)
 
     def _descend(
         self, points: np.ndarray, reach: np.ndarray, level: int, rows: np.ndarray, nodes: np.ndarray
@@ -98,6 +105,24 @@ class BoxTree:
             yield from self._descend(points, reach, level + 1, np.tile(rows[part], 2), children)
 
 
+class PlanarTargets:
+    """Finds the nearest of many planar points through a tree. The lowest index wins a tie."""
+
+    def __init__(self, points: np.ndarray):
+        self._spots, self._firsts = np.unique(as_complex(points), return_index=True)
+        self._tree = BoxTree(points[self._firsts])
+
+    def closest(self, sources: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each source the index of the nearest target, and the exact distance."""
+        dist = self._tree.nearest(sources)
+        index = np.full(len(sources), self._firsts.max())
+        for rows, members, found in self._tree.members_within(sources, dist):
+            tied = found == dist[rows]
+            firsts = self._firsts[self._spots.searchsorted(as_complex(members[tied]))]
+            np.minimum.at(index, rows[tied.nonzero()[1]], firsts)
+        return index, dist
+
+
 def _swapped(nodes: np.ndarray, upright: np.ndarray) -> np.ndarray:
     """Exchange x and y, in place, in the nodes that are cut along y."""
     nodes[upright] = nodes[upright, :, ::-1]

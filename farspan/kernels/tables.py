@@ -22,6 +22,11 @@ def locations(table: pa.Table) -> np.ndarray:
     return np.stack([table["x"].to_numpy(), table["y"].to_numpy()]).T
 
 
+def as_complex(xy: np.ndarray) -> np.ndarray:
+    """Locations as complex numbers, which sort by x and then by y."""
+    return np.ascontiguousarray(xy).view(complex).ravel()
+
+
 def with_columns(table: pa.Table, **columns) -> pa.Table:
     """The table with columns added or replaced."""
     return pa.table(dict(zip(table.column_names, table.columns)) | columns)

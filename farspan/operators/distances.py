@@ -1,10 +1,11 @@
 """Distances from the points of a vector frame to a second set, usually a small one.
 
 The second set is broadcast if it is within the broadcast limit, and then the points are not
-shuffled. A larger one is met block by block.
+shuffled. A larger one is met block by block. Either way, each repeated row gets its own answer.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,12 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from farspan.kernels.boxes import PlanarTargets
 from farspan.kernels.distance import Targets, by_column, exact, strips
 from farspan.kernels.tables import vectors, with_columns
 from farspan.plans.arrow import schema_of
 from farspan.plans.broadcast import collect_if_small
 from farspan.plans.tiles import against
 
+# Planar centers from which a tree finds the nearest faster than a matrix product.
+_CENTERS_WORTH_A_TREE = 1024
+
 
 def probe_distances(points: DataFrame, probes: DataFrame) -> DataFrame:
     """The ``dist`` from every point ``id`` to every ``probe_id``."""
@@ -54,9 +59,16 @@ def nearest_center(
     added = schema_of(centers, list(names.values()), "dist double")
     schema = StructType(schema_of(points, own).fields + added.fields)
 
-    def assign(table: pa.Table, others: pa.Table) -> Iterator[pa.Table]:
+    def prepare(others: pa.Table) -> tuple[pa.Table, Callable]:
         others = others.sort_by(key)
-        index, dist = Targets(vectors(others)).closest(vectors(table), farthest)
+        spots = vectors(others)
+        if spots.shape[1] == 2 and len(spots) >= _CENTERS_WORTH_A_TREE and not farthest:
+            return others, PlanarTargets(spots).closest
+        return others, partial(Targets(spots).closest, farthest=farthest)
+
+    def assign(table: pa.Table, prepared: tuple[pa.Table, Callable]) -> Iterator[pa.Table]:
+        others, search = prepared
+        index, dist = search(vectors(table))
         found = {name: others[name].take(index) for name in names.values()}
         yield with_columns(table, **found, dist=dist)
 
@@ -65,10 +77,12 @@ def nearest_center(
     if few is None:
         rank = F.struct(-F.col("dist") if farthest else F.col("dist"), key)
         best = F.min_by(F.struct(*schema.names), rank).alias("best")
-        return against(points, centers, assign, schema).groupBy("id").agg(best).select("best.*")
+        numbered = StructType(list(schema)).add("row_no", "long")
+        by_block = against(points, centers, assign, numbered, prepare)
+        return by_block.groupBy("row_no").agg(best).select("best.*")
     if len(few) == 0:
         return points.select(*own, *(F.lit(None).cast(f.dataType).alias(f.name) for f in added))
-    return against(points, few, assign, schema)
+    return against(points, few, assign, schema, prepare)
 
 
 def farthest_point(points: DataFrame, centers: DataFrame) -> DataFrame:

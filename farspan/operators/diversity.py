@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from functools import partial
 from itertools import product
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farspan.kernels.matching import diverse_rows
@@ -16,15 +17,16 @@ from farspan.kernels.swaps import best_offer, mean_distance, swap_offers
 from farspan.kernels.tables import concat
 from farspan.limits import Limits, require_positive
 from farspan.operators.centers import k_center_coreset
+from farspan.operators.distances import probe_distances
 from farspan.operators.pairs import farthest_pairs, match_tiles, pair_statistics
 from farspan.operators.partitioning import hashed_bucket
-from farspan.operators.traversal import k_center, k_center_per_group
+from farspan.operators.traversal import k_center, k_center_per_bucket, k_center_per_group
 from farspan.plans.arrow import local_frame, map_groups, schema_of
 from farspan.plans.broadcast import collect_if_small, settled
 from farspan.plans.cluster import cached, checkpointed
 from farspan.plans.groups import join_on, large_groups, union_all
 from farspan.plans.summaries import combine
-from farspan.plans.tiles import hashed_tiles
+from farspan.plans.tiles import hashed_tiles, pairs_within
 
 # Tiles per core from which a group is matched faster on its own, with most pairs ruled out.
 _TILES_WORTH_OWN_JOBS = 16
@@ -47,10 +49,9 @@ def greedy_diverse_subset(points: DataFrame, k: int, at_most: int | None = None)
         points = checkpointed(points)
     n_points = points.count()
     if n_points <= one_task:
-        chosen = settled(_match_in_one_task(points, (), k))
-    else:
-        pairs = farthest_pairs(points, k // 2, n_points=n_points) if k > 1 else None
-        chosen = _selection(points, pairs, (), k)
+        return settled(_match_in_one_task(points, (), k))
+    pairs = farthest_pairs(points, k // 2, n_points=n_points) if k > 1 else None
+    chosen = _selection(points, pairs, (), k)
     check_selection_size(chosen, min(k, n_points))
     return chosen
 
@@ -75,7 +76,8 @@ def diverse_subset_per_group(
     n_blocks = math.sqrt(2 * _TILES_WORTH_OWN_JOBS * spark.sparkContext.defaultParallelism)
     is_giant = F.col("group_rows") > n_blocks * side
     members = join_on(points, large.where(~is_giant), by)
-    pairs = match_tiles(hashed_tiles(members, by), k // 2) if k > 1 else None
+    tiles = hashed_tiles(members, by, pairs_within(large.where(~is_giant)), side)
+    pairs = match_tiles(tiles, k // 2) if k > 1 else None
     found.append(_selection(members.drop("group_rows"), pairs, by, k))
 
     keys = schema_of(points, by)
@@ -125,9 +127,7 @@ def diversity_sweep(
     """
     require_positive(k=min(sizes), n_buckets=min(bucket_counts))
     sizes, bucket_counts = sorted(set(sizes)), sorted(set(bucket_counts))
-    splits = points.withColumn("n_buckets", F.explode(F.lit(bucket_counts)))
-    buckets = splits.withColumn("bucket", F.pmod("id", "n_buckets"))
-    centers = checkpointed(k_center_per_group(buckets, ["n_buckets", "bucket"], sizes[-1]))
+    centers = checkpointed(k_center_per_bucket(points, sizes[-1], bucket_counts))
 
     setting = ["k", "n_buckets"]
     coresets = [centers.where(F.col("rnk") < k).withColumn("k", F.lit(k)) for k in sizes]
@@ -170,40 +170,80 @@ def refine_by_swaps(points: DataFrame, selection: DataFrame, min_gain: float = 1
     """
     if not min_gain > 0:
         raise ValueError(f"min_gain must be positive, got {min_gain}")
-    chosen = collect_if_small(selection.select("id", "v"))
-    if chosen is None:
-        raise ValueError("the selection exceeds the broadcast limit; one scan per swap is too slow")
-    start_avg = score = mean_distance(chosen)
-    n_swaps = 0
+    few = collect_if_small(selection := selection.select("id", "v"))
     with cached(points.select("id", "v")) as candidates:
-        schema = schema_of(candidates, ["id", "v"], "score double, outgoing bigint")
-        while score is not None:
-            offers = partial(swap_offers, chosen=chosen)
-            offer = best_offer(combine(candidates, best_offer, (), offers, schema).toArrow())
-            if not (len(offer) and offer["score"][0].as_py() > (1 + min_gain) * score):
-                break
-            staying = chosen.filter(chosen["id"].to_numpy() != offer["outgoing"][0].as_py())
-            chosen = concat([staying, offer.select(["id", "v"])])
-            score, n_swaps = mean_distance(chosen), n_swaps + 1
-    return local_frame(points.sparkSession, chosen, schema_of(points, ["id", "v"])).select(
+        if few is None or len(few) > Limits.of(points).tile_rows:
+            chosen, scores = _swap_in_blocks(candidates, selection, min_gain)
+        else:
+            chosen, scores = _swap_in_scans(candidates, few, min_gain)
+    return chosen.select(
         "*",
-        F.lit(start_avg).cast("double").alias("start_avg"),
-        F.lit(score).cast("double").alias("final_avg"),
-        F.lit(n_swaps).cast("bigint").alias("n_swaps"),
+        F.lit(scores[0]).cast("double").alias("start_avg"),
+        F.lit(scores[-1]).cast("double").alias("final_avg"),
+        F.lit(len(scores) - 1).cast("bigint").alias("n_swaps"),
     )
 
 
 def check_selection_size(selection: DataFrame, expected: int) -> None:
     """Raise ``RuntimeError`` unless the selection holds exactly ``expected`` different points."""
-    ids = [row.id for row in selection.select("id").take(expected + 1)]
+    _check_ids([row.id for row in selection.select("id").take(expected + 1)], expected)
+
+
+def _check_ids(ids: list[int], expected: int) -> None:
     if not len(ids) == len(set(ids)) == expected:
         raise RuntimeError(f"expected {expected} different points, but the selection is {ids}")
 
 
+def _swap_in_scans(points: DataFrame, chosen: pa.Table, min_gain: float) -> tuple[DataFrame, list]:
+    """The final selection and its score before and after each swap, with the selection broadcast."""
+    scores = [mean_distance(chosen)]
+    schema = schema_of(points, ["id", "v"], "score double, outgoing bigint")
+    while scores[-1] is not None:
+        offers = partial(swap_offers, chosen=chosen)
+        offer = best_offer(combine(points, best_offer, (), offers, schema).toArrow())
+        if not (len(offer) and offer["score"][0].as_py() > (1 + min_gain) * scores[-1]):
+            break
+        staying = chosen.filter(chosen["id"].to_numpy() != offer["outgoing"][0].as_py())
+        chosen = concat([staying, offer.select(["id", "v"])])
+        scores.append(mean_distance(chosen))
+    return local_frame(points.sparkSession, chosen, schema_of(points, ["id", "v"])), scores
+
+
+def _swap_in_blocks(points: DataFrame, chosen: DataFrame, min_gain: float) -> tuple[DataFrame, list]:
+    """``_swap_in_scans`` for a selection that stays a table."""
+
+    def total() -> Column:
+        # Adding in a fixed order lets equal points tie exactly.
+        return F.aggregate(F.sort_array(F.collect_list("dist")), F.lit(0.0), lambda a, b: a + b)
+
+    chosen = checkpointed(chosen)
+    before = pair_statistics(chosen).first()
+    scores = [before.avg_dist]
+    while scores[-1] is not None:
+        shares = probe_distances(chosen, chosen).groupBy("probe_id").agg(total().alias("share"))
+        outside = probe_distances(points.join(chosen, "id", "anti"), chosen).join(shares, "probe_id")
+        loss = F.col("share") + F.col("dist")
+        offers = outside.groupBy("id").agg(
+            ((total() - F.min(loss)) / before.n_pairs).alias("gain"),
+            F.min_by("probe_id", F.struct(loss, "probe_id")).alias("outgoing"),
+        )
+        offer = offers.orderBy(F.desc("gain"), "id").first()
+        if not (offer and offer.gain > min_gain * scores[-1]):
+            break
+        incoming = points.where(F.col("id") == offer.id).limit(1)
+        chosen = checkpointed(chosen.where(F.col("id") != offer.outgoing).union(incoming))
+        scores.append(scores[-1] + offer.gain)
+    return chosen, scores
+
+
 def _match_in_one_task(points: DataFrame, by: Sequence[str], k: int) -> DataFrame:
+    def match(group: pa.Table) -> list[pa.Table]:
+        chosen = diverse_rows(group, k)
+        _check_ids(chosen["id"].to_pylist(), min(k, len(group)))
+        return [chosen]
+
     schema = schema_of(points, [*by, "id", "v"], "rnk bigint")
-    chosen = map_groups(points, by, lambda group: [diverse_rows(group, k)], schema)
-    return chosen.select(*by, "rnk", "id", "v")
+    return map_groups(points, by, match, schema).select(*by, "rnk", "id", "v")
 
 
 def _ends(pairs: DataFrame, by: Sequence[str]) -> DataFrame:

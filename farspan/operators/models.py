@@ -13,7 +13,7 @@ from farspan.operators.distances import nearest_center
 from farspan.operators.hull import planar_diameter
 from farspan.plans.arrow import local_frame, map_tables, schema_of
 from farspan.plans.broadcast import collect_if_small
-from farspan.plans.cluster import cached
+from farspan.plans.cluster import cached, checkpointed
 from farspan.plans.summaries import sum_over
 from farspan.points import dimension, vector_column
 
@@ -36,13 +36,14 @@ def k_means(points: DataFrame, start: DataFrame, n_steps: int) -> DataFrame:
 
     Ties go to the lowest ``cluster_no``, and a center without points stays. Returns each final
     ``center`` with its ``n_points`` and their ``cost``, the sum of squared distances. Each step is
-    one scan of the cached points, from which only sums leave the tasks.
+    one scan of the cached points, from which only sums leave the tasks. Centers too many to
+    broadcast stay a table instead, which the points meet block by block.
     """
     spark = points.sparkSession
     schema = "cluster_no bigint, center array<double>, n_points bigint, cost double"
     first = collect_if_small(start.select("rnk", "v"))
     if first is None:
-        raise ValueError("the centers exceed the broadcast limit; raise it or choose fewer")
+        return _k_means_in_blocks(points, start.select("rnk", "v"), n_steps)
     if len(first) == 0:
         return local_frame(spark, [], schema)
     first = first.sort_by("rnk")
@@ -58,6 +59,22 @@ def k_means(points: DataFrame, start: DataFrame, n_steps: int) -> DataFrame:
     return local_frame(spark, list(rows), schema)
 
 
+def _k_means_in_blocks(points: DataFrame, centers: DataFrame, n_steps: int) -> DataFrame:
+    def served_by(centers: DataFrame) -> DataFrame:
+        served = nearest_center(points, centers, keep=["v"], tie_break="rnk")
+        return served.withColumnRenamed("center_rnk", "rnk")
+
+    for _ in range(n_steps):
+        means = centroids(served_by(centers), ["rnk"]).select("rnk", F.col("v").alias("mean"))
+        moved = checkpointed(centers.join(means, "rnk", "left"))
+        if moved.where("mean != v").isEmpty():
+            break
+        centers = moved.select("rnk", vector_column(F.coalesce("mean", "v"), dimension(points)))
+    loads = served_by(centers).groupBy("rnk").agg(F.count("*"), F.sum(F.pow("dist", 2)))
+    found = centers.join(loads, "rnk", "left").toDF("cluster_no", "center", "n_points", "cost")
+    return found.fillna({"n_points": 0, "cost": 0.0})
+
+
 def _cluster_sums(points: DataFrame, centers: np.ndarray) -> tuple[np.ndarray, ...]:
     """Per center, the coordinate sums, the number and the squared distances of its points."""
     k, dim = centers.shape

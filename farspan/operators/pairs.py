@@ -23,6 +23,8 @@ from farspan.plans.tiles import Tiles, group_tiles
 
 # Up to this many blocks, comparing all of them is cheaper than the scans that rule some out.
 _BLOCKS_WORTH_PRUNING = 8
+# A pair costs far more as a row than as a cell of a matrix, so listed pairs get smaller tiles.
+_LISTED_TILE_ROWS = 128
 
 
 def pairwise_distances(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -45,7 +47,8 @@ def pairwise_distances(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             yield pa.table(ends | {"dist": dist[once]})
 
     schema = schema_of(points, by, "id_a bigint, id_b bigint, dist double")
-    return group_tiles(points.select(*by, "id", "v"), by).reduce(list_pairs, schema)
+    side = min(_LISTED_TILE_ROWS, Limits.of(points).tile_rows)
+    return group_tiles(points.select(*by, "id", "v"), by, side=side).reduce(list_pairs, schema)
 
 
 def pair_statistics(

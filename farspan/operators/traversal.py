@@ -25,7 +25,7 @@ from farspan.plans.arrow import local_frame, map_groups, schema_of
 from farspan.plans.broadcast import collect_if_small, row_width
 from farspan.plans.cluster import cached, checkpointed, task_count
 from farspan.plans.groups import join_on, large_groups, scatter, union_all
-from farspan.plans.passes import Traversals
+from farspan.plans.passes import Traversals, can_share_tasks
 
 # Centers after which the gaps are stored, so that passes need not measure against all of them.
 _CENTERS_PER_LEG = 1024
@@ -98,13 +98,17 @@ def k_center_from_starts(
 
 
 def k_center_per_group(
-    points: DataFrame, by: Sequence[str], k: int, at_most: int | None = None
+    points: DataFrame,
+    by: Sequence[str],
+    k: int,
+    at_most: int | None = None,
+    n_groups: int | None = None,
 ) -> DataFrame:
     """Traverse each group of a vector frame on its own, however unequal the groups are.
 
-    A group that fits in a task is traversed there. Larger ones are spread over the cluster and
-    traversed in shared passes, with the same result. ``at_most`` is a known bound on the size of
-    the groups. It saves counting them.
+    A group that fits in a task is traversed there. Larger ones are traversed in shared passes over
+    the cluster, with the same result. ``at_most`` is a known bound on the size of the groups, which
+    saves counting them, and ``n_groups`` on their number, which can save a scan for small ones.
     """
     require_positive(k=k)
     points = points.select(*by, "id", "v")
@@ -118,11 +122,43 @@ def k_center_per_group(
     found = [map_groups(small, by, lambda group: [k_centers(group, k)], schema)]
     if large is not None:
         wave_size = min(_GROUPS_PER_WAVE, max(1, limits.broadcast_rows(width) // k))
-        waves = batched(large.select(*by, "group_rows").toLocalIterator(), wave_size)
-        found += [_traverse_together(points, by, groups, k) for groups in waves]
+        groups = list(large.select(*by, "group_rows").toLocalIterator())
+        if len(groups) == n_groups:
+            found = []
+        found += [_traverse_together(points, by, wave, k) for wave in batched(groups, wave_size)]
     return _present(union_all(found), by)
 
 
+def k_center_per_bucket(points: DataFrame, k: int, bucket_counts: Sequence[int]) -> DataFrame:
+    """Traverse each ``bucket`` of id mod ``n_buckets``, for each of the distinct ``bucket_counts``.
+
+    Splits into a few large buckets all share the same passes over the one copy of the points.
+    """
+    require_positive(k=k, n_buckets=min(bucket_counts))
+    points = points.select("id", "v")
+    limits, width, n_rows = Limits.of(points), row_width(points), points.count()
+    shared, found = [], []
+    for n_buckets in sorted(set(bucket_counts)):
+        n_slots = sum(shared) + n_buckets
+        has_room = can_share_tasks(points, n_slots) and n_slots * k <= limits.broadcast_rows(width)
+        if has_room and n_rows > n_buckets * limits.task_rows(width):
+            shared.append(n_buckets)
+        else:
+            buckets = points.withColumn("bucket", F.pmod("id", F.lit(n_buckets)))
+            centers = k_center_per_group(buckets, ["bucket"], k, n_rows, n_buckets)
+            found.append(centers.select(F.lit(n_buckets).alias("n_buckets"), "*"))
+    if shared:
+        names = [(n_buckets, bucket) for n_buckets in shared for bucket in range(n_buckets)]
+        slots = F.array(*(names.index((n, 0)) + F.pmod("id", F.lit(n)) for n in shared))
+        members = points.withColumn("slots", slots.cast("array<int>"))
+        picks = Traversals(members, range(len(names)), k).run(n_rows / shared[-1])
+        rows = [(slot, *name) for slot, name in enumerate(names)]
+        named = local_frame(points.sparkSession, rows, "slot int, n_buckets int, bucket bigint")
+        centers = _centers_frame(points, picks).join(named, "slot")
+        found.append(_present(centers, ["n_buckets", "bucket"]))
+    return union_all(found)
+
+
 def _traverse_together(
     points: DataFrame, by: Sequence[str], groups: Sequence[Row], k: int
 ) -> DataFrame:
@@ -132,13 +168,18 @@ def _traverse_together(
     schema = schema_of(points, by, "group_rows bigint, offset bigint, slot int")
     slots = F.broadcast(local_frame(points.sparkSession, rows, schema))
 
-    # Laid end to end, the groups fill all tasks evenly, and each task has few shortlists to make.
-    n_tasks = task_count(points.sparkSession)
-    place = F.col("offset") + F.pmod(scatter(), "group_rows")
-    task = F.floor(place / n_rows * n_tasks).cast("int")
-    members = join_on(points, slots, by).withColumn("task", task).repartitionById(n_tasks, "task")
-    with cached(members.select("slot", "id", "v")) as members:
+    members = join_on(points, slots, by)
+    if can_share_tasks(points, len(groups)):
+        members = members.select(F.array("slot").alias("slots"), "id", "v")
         found = Traversals(members, range(len(groups)), k).run(n_rows / len(groups))
+    else:
+        # Laid end to end, the groups fill all tasks evenly, and each has few shortlists to make.
+        n_tasks = task_count(points.sparkSession)
+        place = F.col("offset") + F.pmod(scatter(), "group_rows")
+        task = F.floor(place / n_rows * n_tasks).cast("int")
+        members = members.withColumn("task", task).repartitionById(n_tasks, "task")
+        with cached(members.select("slot", "id", "v")) as members:
+            found = Traversals(members, range(len(groups)), k).run(n_rows / len(groups))
     named = _centers_frame(members, found).join(slots, "slot")
     return checkpointed(named.drop("slot", "group_rows", "offset"))
 

@@ -60,11 +60,13 @@ def map_whole_groups(
     work: Callable[[pa.Table], Iterable[pa.Table]],
     schema: StructType,
     shrink: Kernel = lambda table: table,
+    dealt: bool = False,
 ) -> DataFrame:
     """Shuffle by group, and apply ``work`` to tables that each hold many whole groups.
 
     The caller either has bounded the groups or passes a ``shrink`` that keeps them small as their
-    rows arrive. It must leave the groups in order.
+    rows arrive. It must leave the groups in order. With ``dealt``, the caller has itself put each
+    group into one partition.
     """
 
     def run(tables: Iterator[pa.Table]) -> Iterator[pa.Table]:
@@ -79,8 +81,9 @@ def map_whole_groups(
         for rows in unfinished:
             yield from work(rows)
 
-    gathered = df.repartition(*by).sortWithinPartitions(*by) if by else df.repartition(1)
-    return map_partitions(gathered, run, schema)
+    if not dealt:
+        df = df.repartition(*by) if by else df.repartition(1)
+    return map_partitions(df.sortWithinPartitions(*by) if by else df, run, schema)
 
 
 def map_groups(
@@ -88,6 +91,7 @@ def map_groups(
     by: Sequence[str],
     work: Callable[[pa.Table], Iterable[pa.Table]],
     schema: StructType,
+    dealt: bool = False,
 ) -> DataFrame:
     """Apply ``work`` to each group, whose size the caller has bounded, and add the group's keys.
 
@@ -113,7 +117,7 @@ def map_groups(
         if held:
             yield with_keys(held)
 
-    return map_whole_groups(df, by, each, schema)
+    return map_whole_groups(df, by, each, schema, dealt=dealt)
 
 
 def _buffered(batches: Iterator[pa.RecordBatch], table_bytes: int) -> Iterator[pa.Table]:

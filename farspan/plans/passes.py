@@ -13,6 +13,7 @@ from collections.abc import Callable, Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,10 +35,11 @@ _NO_FLOOR = -1.0
 class Traversals:
     """Independent traversals that share their scans, each known by a small integer, its *slot*.
 
-    ``points`` is a vector frame. If it has a column ``slot``, each traversal sees only its own
-    rows, otherwise all. Centers that exist beforehand come as the matrix ``given`` or as a column
-    ``gap`` of distances to them. A traversal starts at its row in ``first``, if any, and ends with
-    ``k`` centers or once no gap exceeds ``radius``.
+    ``points`` is a vector frame. If it has a column ``slot``, or an array ``slots``, each traversal
+    sees only its own rows, otherwise all. With ``slots`` any task may hold rows of all traversals,
+    so they share its room for shortlists. Centers that exist beforehand come as the matrix ``given``
+    or as a column ``gap`` of distances to them. A traversal starts at its row in ``first``, if any,
+    and ends with ``k`` centers or once no gap exceeds ``radius``.
     """
 
     def __init__(
@@ -53,7 +55,7 @@ class Traversals:
         self._points, self._slots, self._k, self._radius = points, list(slots), k, radius
         self._schema = schema_of(points, ["id", "v"], "slot int, gap double")
         self._given = np.empty((0, dim)) if given is None else given
-        self._shortlist = min(limits.shortlist_rows, limits.task_rows(4 * (dim + 3)))
+        self._shortlist = _shortlist_rows(points, len(slots) if "slots" in points.columns else 1)
         self._rows_worth_a_pool = _POOL_RATIO // 2 * limits.task_rows(dim + 1)
         self._picks: dict[int, pa.Table] = {}
         if first is not None:
@@ -131,9 +133,8 @@ class Traversals:
             centers[slot] = np.vstack([self._given, vectors(self._picks[slot])])
 
         def measure(table: pa.Table) -> pa.Table:
-            shared = "slot" not in table.column_names
             found = []
-            for slot, own in ((slot, table) for slot in centers) if shared else _by_slot(table):
+            for slot, own in _rows_of_each(table, centers):
                 kept = keep(slot, close_gaps(own, centers[slot]))
                 found.append(with_columns(kept, slot=np.full(len(kept), slot, np.int32)))
             return concat(found)
@@ -141,9 +142,12 @@ class Traversals:
         return measure
 
     def _only(self, points: DataFrame, slots: Collection[int]) -> DataFrame:
-        if "slot" not in points.columns or len(slots) == len(self._slots):
-            return points
-        return points.where(F.col("slot").isin(list(slots)))
+        if len(slots) < len(self._slots):
+            if "slot" in points.columns:
+                return points.where(F.col("slot").isin(list(slots)))
+            if "slots" in points.columns:
+                return points.where(F.arrays_overlap("slots", F.lit(list(slots))))
+        return points
 
     def _record(self, picks: pa.Table) -> None:
         for slot, own in _by_slot(picks.select(self._schema.names)):
@@ -157,6 +161,28 @@ class Traversals:
         return 0 if gaps[-1].as_py() <= self._radius else self._k + 1 - len(gaps)
 
 
+def can_share_tasks(points: DataFrame, n_slots: int) -> bool:
+    """Whether so many traversals get shortlists of a useful length if their rows stay mixed."""
+    return _shortlist_rows(points, n_slots) >= max(2, Limits.of(points).shortlist_rows // 128)
+
+
+def _shortlist_rows(points: DataFrame, n_per_task: int) -> int:
+    limits = Limits.of(points)
+    return min(limits.shortlist_rows, limits.task_rows(4 * (dimension(points) + 3) * n_per_task))
+
+
+def _rows_of_each(table: pa.Table, slots: Collection[int]) -> Iterator[tuple[int, pa.Table]]:
+    if "slot" in table.column_names:
+        yield from _by_slot(table)
+    elif "slots" in table.column_names:
+        lists = table["slots"].combine_chunks()
+        members = pa.table({"slot": lists.flatten(), "row": pc.list_parent_indices(lists)})
+        points = table.drop_columns("slots")
+        yield from ((at, points.take(own["row"])) for at, own in _by_slot(members) if at in slots)
+    else:
+        yield from ((slot, table) for slot in slots)
+
+
 def _by_slot(table: pa.Table) -> Iterator[tuple[int, pa.Table]]:
     slots = table["slot"].to_numpy()
     for rows in rows_by_code(slots):

@@ -3,7 +3,7 @@
 Two points are at most as far apart as the sum of their *radii*, their distances from the mean. A
 long pair is first sought among the *seeds*, the outermost points. Then all points are sorted into
 concentric shells, and only shells that together reach that length are paired. In clustered data
-that is a tiny share of all pairs. On a sphere it is all of them.
+that is a tiny share of all pairs. On a sphere it is all of them, and plain tiles are used instead.
 """
 
 import math
@@ -28,9 +28,11 @@ from farspan.limits import Limits
 from farspan.plans.arrow import map_tables, schema_of
 from farspan.plans.cluster import checkpointed
 from farspan.plans.summaries import combine, complete, count_and_mean
-from farspan.plans.tiles import Tiles, block_tiles, group_tiles
+from farspan.plans.tiles import Tiles, block_bounds, block_tiles, group_tiles
 
 _N_SHELLS = 256
+# Points from which it is judged whether shells would rule out enough pairs to pay.
+_GLANCE_ROWS = 500
 # Relative allowance for rounding in the triangle inequality.
 _ROUNDING = 1e-9
 
@@ -60,7 +62,8 @@ def shell_tiles(points: DataFrame, n_pairs: int, owner: str) -> tuple[Tiles, flo
     top, inner = seeds["radius"][0].as_py(), seeds["inner"][0].as_py()
     # A floor that most points reach by pairing with one far outlier would rule nothing out.
     floor = min([taken[0].dist] + [p.dist for p in taken if p.dist >= math.hypot(top, inner)])
-    if not math.isfinite(floor + top):
+    glance = distance_to_nearest(vectors(points.limit(_GLANCE_ROWS).toArrow()), mean[None])
+    if not math.isfinite(floor + top) or np.mean(glance[:, None] + glance >= floor) > 0.5:
         return group_tiles(points, at_most=n_points), floor
 
     length = floor - top * _ROUNDING
@@ -75,7 +78,7 @@ def shell_tiles(points: DataFrame, n_pairs: int, owner: str) -> tuple[Tiles, flo
 
     candidates = map_tables(points, in_reach, schema_of(points, points.columns, "shell int"))
     candidates = checkpointed(_without_spare_copies(candidates, 2 * n_pairs, owner))
-    return _pair_shells(candidates, shell_tops, length), floor
+    return _pair_shells(candidates, shell_tops, length, n_points), floor
 
 
 def _seeds(outermost_first: pa.Table, size: int, owner: str) -> pa.Table:
@@ -120,19 +123,39 @@ def _first_copies(table: pa.Table, n_kept: int, owner: str) -> pa.Table:
     return table.take(rows[run_positions(spots[rows]) < n_kept])
 
 
-def _pair_shells(points: DataFrame, shell_tops: np.ndarray, length: float) -> Tiles:
-    """Lay the shells end to end, cut them into blocks, and pair those that reach ``length``."""
-    side = Limits.of(points).tile_rows
+def _pair_shells(points: DataFrame, shell_tops: np.ndarray, length: float, n_all: int) -> Tiles:
+    """Lay the shells end to end, cut them into blocks, and pair those that reach ``length``.
+
+    Small blocks rule out the most pairs. They grow for as long as the tiles would hold more rows
+    than plain tiles of all ``n_all`` points.
+    """
     counts = np.zeros(len(shell_tops), np.int64)
     for shell, count in points.groupBy("shell").count().collect():
         counts[shell] = count
-    starts = np.cumsum(counts) - counts
-    block_tops = shell_tops[np.searchsorted(starts, range(0, counts.sum(), side), side="right") - 1]
-    last_partner = np.searchsorted(-block_tops[1:], block_tops - length, side="right")
-
-    def at(values: np.ndarray, index: Column) -> Column:
-        return F.from_json(F.lit(str(values.tolist())), "array<bigint>")[index.cast("int")]
-
-    shell = F.col("shell")
-    block = F.floor((at(starts, shell) + F.pmod(F.xxhash64("id"), at(counts, shell))) / side)
-    return block_tiles(points, (), block, at(last_partner, block))
+    ends = np.cumsum(counts)
+    starts = ends - counts
+    n_partner_shells = np.searchsorted(-shell_tops, shell_tops - length, side="right")
+    n_partners = np.maximum(1, np.append(0, ends)[n_partner_shells])
+
+    def last_partners(side: int) -> tuple[np.ndarray, np.ndarray]:
+        """For the block in which each shell begins, and for the later blocks of that shell."""
+        own = (n_partners - 1) // side
+        return own[np.searchsorted(starts, starts // side * side, side="right") - 1], own
+
+    def n_copies(side: int) -> float:
+        in_first = np.minimum(counts, side - starts % side)
+        first, own = last_partners(side)
+        return in_first @ (first + 1.0) + (counts - in_first) @ (own + 1.0)
+
+    side, (largest, enough) = Limits.of(points).tile_rows, block_bounds(points)
+    n_plain_blocks = math.ceil(max(n_all / largest, min(n_all / side, enough)))
+    while n_copies(side) > n_all * n_plain_blocks and side < largest:
+        side = min(2 * side, largest)
+
+    def at(values: np.ndarray) -> Column:
+        return F.from_json(F.lit(str(values.tolist())), "array<bigint>")[F.col("shell")]
+
+    block = F.floor((at(starts) + F.pmod(F.xxhash64("id"), at(counts))) / side)
+    first, own = map(at, last_partners(side))
+    last_partner = F.when(block == at(starts // side), first).otherwise(own)
+    return block_tiles(points, (), block, last_partner, n_copies(side) * side / 2)

@@ -18,20 +18,26 @@ from pyspark.sql.types import StructType
 from farspan.limits import Limits
 from farspan.plans.arrow import map_groups, map_partitions
 from farspan.plans.broadcast import row_width
-from farspan.plans.cluster import checkpointed
+from farspan.plans.cluster import MAX_TASKS, checkpointed, task_count
 from farspan.plans.groups import join_on, large_groups
 
 TileKernel = Callable[[pa.Table, pa.Table | None], Iterable[pa.Table]]
 
 _TILES_PER_CORE = 8
+_PAIRS_PER_TASK = 1 << 28
 
 
 class Tiles(NamedTuple):
-    """Points on their way to tiles. Unless they are ``split``, each group is a single tile."""
+    """Points on their way to tiles. Unless they are ``split``, each group is a single tile.
+
+    Adaptive execution would size tasks by their bytes, which say little about quadratic work. So
+    where that work is not known to be slight, tiles are dealt evenly to ``n_tasks`` tasks.
+    """
 
     rows: DataFrame
     by: Sequence[str]
     split: bool
+    n_tasks: int | None = None
 
     def reduce(self, kernel: TileKernel, schema: StructType) -> DataFrame:
         """Apply ``kernel`` to pairs of tables of at most ``tile_rows`` rows that cover all tiles.
@@ -39,7 +45,9 @@ class Tiles(NamedTuple):
         The second table is None where the pairs are those within the first.
         """
         if not self.split:
-            return map_groups(self.rows, self.by, lambda table: kernel(table, None), schema)
+            dealt = self.n_tasks is not None
+            rows = self.rows.repartition(self.n_tasks, *self.by) if dealt else self.rows
+            return map_groups(rows, self.by, lambda table: kernel(table, None), schema, dealt)
         side = Limits.of(self.rows).tile_rows
 
         def pieces(block: pa.Table) -> list[pa.Table]:
@@ -55,44 +63,62 @@ class Tiles(NamedTuple):
             for left, right in meetings:
                 yield from kernel(left, right)
 
-        return map_groups(self.rows, [*self.by, "tile_a", "tile_b"], work, schema)
+        number = F.expr("tile_b * (tile_b + 1L) div 2 + tile_a") + F.hash(F.lit(0), *self.by)
+        rows = self.rows.repartitionById(self.n_tasks, F.pmod(number, self.n_tasks).cast("int"))
+        return map_groups(rows, [*self.by, "tile_a", "tile_b"], work, schema, dealt=True)
 
 
-def group_tiles(points: DataFrame, by: Sequence[str] = (), at_most: int | None = None) -> Tiles:
+def group_tiles(
+    points: DataFrame, by: Sequence[str] = (), at_most: int | None = None, side: int | None = None
+) -> Tiles:
     """Tiles that hold each pair of points of one group exactly once.
 
-    ``at_most`` is a known bound on the size of the groups. It saves counting them.
+    ``at_most`` is a known bound on the size of the groups. It saves counting them. Groups are split
+    from ``side`` rows on, by default ``tile_rows``.
     """
-    side = Limits.of(points).tile_rows
+    side = side or Limits.of(points).tile_rows
     if at_most is None and not by:
         at_most = points.count()
     if at_most is not None:
         if at_most <= side:
             return Tiles(points, by, split=False)
-        return hashed_tiles(points.withColumn("group_rows", F.lit(at_most)), by)
+        return hashed_tiles(points.withColumn("group_rows", F.lit(at_most)), by, at_most**2 / 2, side)
     large = large_groups(points, by, side)
     if large is None:
-        return Tiles(points, by, split=False)
-    return hashed_tiles(join_on(points, large, by, "left").fillna({"group_rows": 1}), by)
+        return Tiles(points, by, split=False, n_tasks=task_count(points.sparkSession))
+    sized = join_on(points, large, by, "left").fillna({"group_rows": 1})
+    return hashed_tiles(sized, by, pairs_within(large), side)
+
 
+def pairs_within(groups: DataFrame) -> float:
+    """About how many pairs there are within groups of ``group_rows`` points each."""
+    return groups.agg(F.sum(F.pow("group_rows", 2) / 2)).first()[0] or 0.0
 
-def hashed_tiles(points: DataFrame, by: Sequence[str]) -> Tiles:
-    """Tiles of all pairs within groups whose sizes are given in the column ``group_rows``.
+
+def block_bounds(points: DataFrame) -> tuple[int, int]:
+    """The rows from which a block fills its half of a task, and how many blocks busy all cores."""
+    limits, n_cores = Limits.of(points), points.sparkSession.sparkContext.defaultParallelism
+    largest = max(limits.tile_rows, limits.task_rows(2 * row_width(points)))
+    return largest, math.isqrt(2 * _TILES_PER_CORE * n_cores)
+
+
+def hashed_tiles(points: DataFrame, by: Sequence[str], n_pairs: float, side: int) -> Tiles:
+    """Tiles of all ``n_pairs`` within groups whose sizes are given in the column ``group_rows``.
 
     A point is copied once per block. So as soon as there are a few tiles for every core, blocks
-    grow in size rather than in number, until a tile fills a task.
+    grow beyond ``side`` rows rather than in number, until a tile fills a task.
     """
-    limits, n_rows = Limits.of(points), F.col("group_rows")
-    largest = max(limits.tile_rows, limits.task_rows(2 * row_width(points)))
-    enough = math.isqrt(2 * _TILES_PER_CORE * points.sparkSession.sparkContext.defaultParallelism)
-    n_blocks = F.ceil(
-        F.greatest(n_rows / largest, F.least(n_rows / limits.tile_rows, F.lit(enough)))
-    )
-    return block_tiles(points, by, F.pmod(F.xxhash64("id"), n_blocks), n_blocks - 1)
+    (largest, enough), n_rows = block_bounds(points), F.col("group_rows")
+    n_blocks = F.ceil(F.greatest(n_rows / largest, F.least(n_rows / side, F.lit(enough))))
+    return block_tiles(points, by, F.pmod(F.xxhash64("id"), n_blocks), n_blocks - 1, n_pairs)
 
 
-def block_tiles(points: DataFrame, by: Sequence[str], block: Column, last_partner: Column) -> Tiles:
+def block_tiles(
+    points: DataFrame, by: Sequence[str], block: Column, last_partner: Column, n_pairs: float
+) -> Tiles:
     """Tiles that pair each point's ``block`` with the blocks from 0 to ``last_partner``."""
+    by_work = min(MAX_TASKS, math.ceil(n_pairs / _PAIRS_PER_TASK))
+    n_tasks = max(by_work, task_count(points.sparkSession))
     copies = points.withColumn("block", block).withColumn(
         "partner", F.explode(F.sequence(F.lit(0), last_partner))
     )
@@ -103,22 +129,28 @@ def block_tiles(points: DataFrame, by: Sequence[str], block: Column, last_partne
             "second": F.col("block") > F.col("partner"),
         }
     )
-    return Tiles(tiled.drop("block", "partner"), by, split=True)
+    return Tiles(tiled.drop("block", "partner"), by, split=True, n_tasks=n_tasks)
 
 
-def against(
-    points: DataFrame, others: pa.Table | DataFrame, kernel: TileKernel, schema: StructType
+def against[Prepared](
+    points: DataFrame,
+    others: pa.Table | DataFrame,
+    kernel: Callable[[pa.Table, Prepared], Iterable[pa.Table]],
+    schema: StructType,
+    prepare: Callable[[pa.Table], Prepared] = lambda table: table,
 ) -> DataFrame:
-    """Apply ``kernel`` so that every point meets every row of ``others`` exactly once.
+    """Apply ``kernel`` so that every row of ``points`` meets every row of ``others`` exactly once.
 
     A table from ``collect_if_small`` is broadcast, and the points are not shuffled. A DataFrame is
-    cut into blocks, so a point meets one block at a time and the caller merges the answers.
+    cut into blocks, so a point meets one block at a time, and the caller can merge the answers by
+    the point's added ``row_no``. The table or block goes through ``prepare`` once in each task.
     """
     if isinstance(others, pa.Table):
 
         def with_all(tables: Iterator[pa.Table]) -> Iterator[pa.Table]:
+            prepared = prepare(others)
             for table in tables:
-                yield from kernel(table, others)
+                yield from kernel(table, prepared)
 
         return map_partitions(points, with_all, schema)
 
@@ -136,9 +168,10 @@ def against(
         left, right = tile["left"].drop_null(), tile["right"].drop_null()
         if not (len(left) and len(right)):
             return ()
-        return kernel(pa.Table.from_struct_array(left), pa.Table.from_struct_array(right))
+        return kernel(pa.Table.from_struct_array(left), prepare(pa.Table.from_struct_array(right)))
 
-    points, others = checkpointed(points.dropDuplicates(["id"])), checkpointed(others)
+    points = checkpointed(points.withColumn("row_no", F.monotonically_increasing_id()))
+    others = checkpointed(others)
     n_left, n_right = count_blocks(points), count_blocks(others)
     both = copies(points, "left", n_left, "right", n_right).unionByName(
         copies(others, "right", n_right, "left", n_left), allowMissingColumns=True

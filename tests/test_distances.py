@@ -94,3 +94,23 @@ def test_neighbours_link_up_across_the_ranges_of_a_hot_group(spark):
         expected += zip(ids, [None, *ids], [*ids[1:], None])
     found = with_neighbours(table, ["g"], ["second", "id"])
     assert rows_of(found, "id", "before.id", "after.id") == sorted(expected)
+
+
+@pytest.mark.parametrize("broadcast_values", [8, 1000])
+def test_repeated_rows_are_answered_alike_by_both_plans(spark, set_limits, broadcast_values):
+    set_limits(broadcast_values=broadcast_values)
+    points, centers = cloud(2), lattice(20)
+    table, others = vector_frame(spark, points), vector_frame(spark, centers).drop("g")
+    ids, repeated = [2, 2, 6], table.union(table.where("id = 2"))
+    nearest = [(i, *reversed(brute_force.nearest(points[i], centers))) for i in ids]
+    assert rows_of(distances.nearest_center(repeated, others)) == nearest
+    assert distances.probe_distances(repeated, others).count() == 60
+
+
+def test_many_planar_centers_are_searched_exactly(spark, set_limits):
+    set_limits(broadcast_values=10_000, task_values=10_000)
+    centers = lattice(1500, 2, side=40)
+    points = {i: (x / 2 - 3, y / 2) for i, (x, y) in lattice(200, 2, side=90, seed=1).items()}
+    found = distances.nearest_center(vector_frame(spark, points), vector_frame(spark, centers))
+    expected = [(i, *brute_force.nearest(v, centers)) for i, v in points.items()]
+    assert rows_of(found, "id", "dist", "center_id") == expected

@@ -82,7 +82,9 @@ def test_any_split_takes_no_location_twice(spark, side, n_chosen):
 
 
 @pytest.mark.parametrize("points", [cloud(40), lattice(40), cloud(4)], ids=["cloud", "ties", "all"])
-def test_swaps_follow_the_best_exchange(spark, points):
+@pytest.mark.parametrize("broadcast_values", [8, 100], ids=["in blocks", "broadcast"])
+def test_swaps_follow_the_best_exchange(spark, set_limits, broadcast_values, points):
+    set_limits(broadcast_values=broadcast_values)
     start = dict(list(points.items())[:4])
     ids, n_swaps = brute_force.swap_search(points, start, 1e-4)
     before, after = (brute_force.mean_distance([points[i] for i in own]) for own in (start, ids))

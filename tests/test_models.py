@@ -8,7 +8,7 @@ from tests.helpers import RECTANGLE, cloud, frame, rows_of, vector_frame
 
 
 @pytest.mark.parametrize("n_steps", [0, 2, 30])
-def test_k_means_steps(spark, n_steps):
+def test_k_means_steps(spark, either_plan, n_steps):
     points = cloud(120)
     table = vector_frame(spark, points)
     expected = brute_force.k_means(points, brute_force.centers(points, 7).values(), n_steps)
@@ -18,7 +18,9 @@ def test_k_means_steps(spark, n_steps):
     ]
 
 
-def test_a_center_without_points_stays(spark):
+@pytest.mark.parametrize("broadcast_values", [2, 100])
+def test_a_center_without_points_stays(spark, set_limits, broadcast_values):
+    set_limits(broadcast_values=broadcast_values)
     start = frame(spark, [(0, [1.0]), (1, [1.0]), (2, [50.0])], "rnk bigint, v array<double>")
     found = models.k_means(vector_frame(spark, {0: (0.0,), 1: (2.0,)}), start, 3)
     assert rows_of(found) == [(0, [1.0], 2, 2.0), (1, [1.0], 0, 0.0), (2, [50.0], 0, 0.0)]
