@@ -57,7 +57,8 @@ def approx_pair_distance_quantiles(
 
     Points are hashed into blocks and paired with their next few neighbours in hash order, so all
     drawn points weigh the same. The standard error in rank is about ``0.5 / sqrt(n_pairs)``. A set
-    with no more than ``n_pairs`` pairs uses all of them.
+    with no more than ``n_pairs`` pairs uses all of them. The quantiles of the drawn pairs are exact,
+    so they depend only on the points and the seed.
     """
     require_positive(n_pairs=n_pairs)
     n = points.count()
@@ -77,12 +78,9 @@ def approx_pair_distance_quantiles(
     entered = points.select("id", "v", ticket(seed).alias("ticket"), block.alias("block"))
     drawn = entered.where(F.col("ticket") <= n_drawn / max(1, n))
     pairs = map_groups(drawn, ["block"], pair_up, schema_of(points, [], "dist double"))
-    found = pairs.agg(F.percentile_approx("dist", [pct / 100 for pct in percents]).alias("dist"))
-    return found.select("dist", F.posexplode(F.lit(list(percents)).cast("array<bigint>"))).select(
-        F.col("col").alias("pct"),
-        F.get("dist", "pos").alias("dist"),
-        F.lit(n).cast("bigint").alias("n_points"),
-    )
+    found = np.sort(pairs.toArrow()["dist"].to_numpy()).tolist() or [None]
+    rows = [(pct, found[max(0, math.ceil(pct * len(found) / 100) - 1)], n) for pct in percents]
+    return local_frame(points.sparkSession, rows, "pct bigint, dist double, n_points bigint")
 
 
 def distance_quantiles(

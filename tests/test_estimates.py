@@ -72,3 +72,13 @@ def test_doubling_dimension_sees_through_the_embedding(spark, true_dimension):
 def test_doubling_dimension_is_null_where_the_radius_reaches_zero(spark):
     rows = rows_of(estimates.doubling_dimension(vector_frame(spark, ring(2))))
     assert rows == [(1, 2.0, None, None), (2, 0.0, None, None)]
+
+
+def test_pair_quantiles_do_not_depend_on_the_partitions(spark, configure):
+    spots = np.random.default_rng(0).standard_t(3, (40_000, 2))
+    points, found = vector_frame(spark, dict(enumerate(spots.tolist()))), []
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    for n_partitions in (3, 8, 32):
+        configure({"spark.sql.shuffle.partitions": n_partitions})
+        found.append(rows_of(estimates.approx_pair_distance_quantiles(points, [10, 50, 99], 7)))
+    assert found[0] == found[1] == found[2]
