@@ -1,6 +1,8 @@
 """Small covering problems, solved on a bounded summary of the points."""
 
 from bisect import bisect_left
+from collections.abc import Sequence
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -39,31 +41,42 @@ def thin_to_grid(table: pa.Table, max_cells: int) -> pa.Table:
     return with_columns(table, level=np.full(len(table), level, np.int32))
 
 
-def densest_disks(points: np.ndarray, k: int, n_outliers: int) -> list[int]:
-    """Rows of up to ``k`` centers that cover all but ``n_outliers`` points with a small radius.
+def densest_disks(
+    points: np.ndarray, weights: np.ndarray, k: int, budgets: Sequence[int]
+) -> list[list[int]]:
+    """Sets of up to ``k`` rows, each covering all but one of ``budgets`` in weight with small disks.
 
-    For a trial radius, take ``k`` times the disk that holds the most uncovered points. Counting
+    For a trial radius, take ``k`` times the disk that holds the most uncovered weight. Counting
     everything within three radii as covered is a 3-approximation (Charikar, Khuller, Mount and
     Narasimhan, 2001); counting only the disk itself is usually tighter. The better result wins.
     """
     dist = exact(points[:, None], points)
     radii = np.unique(dist)
-    attempts = []
+    attempts = set()
 
-    def succeeds(radius: float, stretch: int) -> bool:
+    @cache
+    def weight_left(radius: float, stretch: int) -> int:
         near = dist <= radius
-        gain, uncovered, centers = near.sum(axis=0), np.ones(len(points), bool), []
+        gain, uncovered, centers = near @ weights, np.ones(len(points), bool), []
         while len(centers) < k and uncovered.any():
             centers.append(int(gain.argmax()))
             covered = uncovered & (dist[centers[-1]] <= stretch * radius)
-            gain -= near[covered].sum(axis=0)
+            gain -= weights[covered] @ near[covered]
             uncovered &= ~covered
-        attempts.append(centers)
-        return uncovered.sum() <= n_outliers
+        attempts.add(tuple(centers))
+        return weights[uncovered].sum()
+
+    def reach(centers: tuple[int, ...], budget: int) -> float:
+        gaps = dist[list(centers)].min(axis=0)
+        inward = np.argsort(-gaps)
+        beyond = weights[inward].cumsum().searchsorted(budget, side="right")
+        return gaps[inward[min(beyond, len(points) - 1)]]
 
     for stretch in (1, 3):
-        bisect_left(radii, True, key=lambda radius: succeeds(radius, stretch))
-    return min(attempts, key=lambda centers: np.sort(dist[centers].min(axis=0))[-1 - n_outliers])
+        for budget in budgets:
+            bisect_left(radii, True, key=lambda radius: weight_left(radius, stretch) <= budget)
+    best = {min(sorted(attempts), key=lambda own: reach(own, budget)) for budget in budgets}
+    return sorted(map(list, best))
 
 
 def smallest_ball(points: np.ndarray, tolerance: float) -> tuple[np.ndarray, float]:

@@ -1,30 +1,17 @@
 """Ways to choose and use k centers, built on farthest-first traversal."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farspan.kernels.cover import densest_disks
-from farspan.kernels.tables import vectors, with_columns
-from farspan.limits import require_positive
 from farspan.operators.distances import nearest_center
 from farspan.operators.partitioning import modulo_bucket
 from farspan.operators.sampling import sample_points
 from farspan.operators.traversal import k_center_from_starts, k_center_per_group
-from farspan.plans.arrow import map_groups, schema_of
-from farspan.plans.broadcast import settled
-from farspan.plans.cluster import cached
-
-# Inverse of the rank error allowed in the quantile that separates outliers.
-_QUANTILE_ACCURACY = 10_000
 
 
 def k_center_coreset(points: DataFrame, k: int, n_buckets: int) -> DataFrame:
     """A stand-in for all points: up to ``k`` centers per ``bucket`` of id mod ``n_buckets``."""
-    return k_center_per_group(modulo_bucket(points, n_buckets), ["bucket"], k)
+    return k_center_per_group(modulo_bucket(points, n_buckets), ["bucket"], k, n_groups=n_buckets)
 
 
 def k_center_by_coreset(points: DataFrame, k: int, n_buckets: int) -> DataFrame:
@@ -60,37 +47,3 @@ def assign_clusters(points: DataFrame, centers: DataFrame) -> DataFrame:
     keep = [name for name in points.columns if name != "id"]
     assigned = nearest_center(points, centers.select("rnk", "id", "v"), keep, tie_break="rnk")
     return assigned.withColumnRenamed("center_rnk", "cluster_no")
-
-
-def k_center_with_outliers(
-    points: DataFrame, k: int, outlier_share: float, seed: int, sample_size: int = 2000
-) -> DataFrame:
-    """Up to ``k`` centers that tightly cover all but ``outlier_share`` of the points.
-
-    Plain traversal spends its centers on outliers. Here they go where the points are dense, as
-    judged on a uniform sample, which should hold at least a few outliers per center. The figures
-    are then measured on all points: every center has ``n_points`` within ``radius`` and
-    ``n_outliers`` beyond it, and the outliers add up to no more than the allowed share. Repeated
-    rows count once.
-    """
-    require_positive(k=k)
-    if not 0 <= outlier_share < 1:
-        raise ValueError(f"outlier_share must be at least 0 and below 1, got {outlier_share}")
-
-    def choose(sample: pa.Table) -> Iterator[pa.Table]:
-        sample = sample.sort_by("id")
-        rows = densest_disks(vectors(sample), k, int(outlier_share * len(sample)))
-        yield with_columns(sample.take(rows), rnk=np.arange(len(rows)))
-
-    sample = sample_points(points.select("id", "v"), sample_size, seed)
-    centers = settled(map_groups(sample, (), choose, schema_of(sample, sample.columns)))
-    served = nearest_center(points, centers.select("rnk", "v"), tie_break="rnk")
-    inliers = min(1.0, 1 - outlier_share + 1 / _QUANTILE_ACCURACY)
-    with cached(served.distinct()) as served:
-        [(radius,)] = served.agg(F.percentile_approx("dist", inliers, _QUANTILE_ACCURACY)).collect()
-        radius = F.lit(radius).cast("double")
-        loads = served.groupBy(F.col("center_rnk").alias("rnk")).agg(
-            F.count_if(F.col("dist") <= radius).alias("n_points"),
-            F.count_if(F.col("dist") > radius).alias("n_outliers"),
-        )
-        return settled(centers.join(loads, "rnk").withColumn("radius", radius))

@@ -4,7 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farspan.jobs import clustering
-from farspan.operators import centers, distances, estimates, frequency, traversal
+from farspan.operators import (
+    centers,
+    distances,
+    estimates,
+    frequency,
+    outliers,
+    silhouette,
+    traversal,
+)
 from farspan.plans.broadcast import settled
 from farspan.plans.cluster import fresh_folder
 from farspan.queries import inputs, sql
@@ -145,10 +153,18 @@ FROM (SELECT c.id AS center_id, label::BIGINT AS label, count(*) AS n
       WHERE label IS NOT NULL GROUP BY ALL)"""
 
 
+def approx_cluster_silhouette(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each of twenty clusters of feature vectors stands apart from the nearest other."""
+    points = inputs.features(spark, folder)
+    chosen = traversal.k_center(points, 20)
+    scores = silhouette.approx_silhouettes(centers.assign_clusters(points, chosen), inputs.SEED)
+    return chosen.selectExpr("rnk AS cluster_no", "id AS center_id").join(scores, "cluster_no")
+
+
 def k_center_with_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Ten centers that cover 99% of the pickups tightly, however far away the rest are."""
     points = inputs.pickup_vectors(spark, folder)
-    chosen = centers.k_center_with_outliers(points, k=10, outlier_share=0.01, seed=inputs.SEED)
+    chosen = outliers.k_center_with_outliers(points, k=10, outlier_share=0.01)
     return chosen.select("rnk", *inputs.pickup_columns(), "n_points", "n_outliers", "radius")
 
 

@@ -3,6 +3,8 @@
 import math
 from itertools import combinations
 
+import numpy as np
+
 
 def distance(a, b):
     total = 0.0
@@ -107,6 +109,34 @@ def k_means(points, start, n_steps):
     ]
 
 
+def silhouettes(points, cluster_of):
+    """Each cluster with its size and the mean score of its points."""
+    groups = sorted(grouped(points, cluster_of).items())
+    clusters = {key: np.array(list(own.values())) for key, own in groups}
+
+    def score(v, key):
+        totals = {other: np.linalg.norm(own - v, axis=1).sum() for other, own in clusters.items()}
+        if len(clusters) == 1 or len(clusters[key]) == 1:
+            return 0.0
+        a = totals.pop(key) / (len(clusters[key]) - 1)
+        b = min(total / len(clusters[other]) for other, total in totals.items())
+        return (b - a) / (max(a, b) or 1)
+
+    return [(key, len(own), np.mean([score(v, key) for v in own])) for key, own in clusters.items()]
+
+
+def point_of(line, dim):
+    """The point on a line of text, or None."""
+    fields = (line or "").rstrip(",").split(",")
+    if len(fields) != dim or set("".join(fields)) - set("0123456789+-.eE "):
+        return None
+    try:
+        point = tuple(map(float, fields))
+    except ValueError:
+        return None
+    return point if all(map(math.isfinite, point)) else None
+
+
 def cross(origin, a, b):
     ratios = [value.as_integer_ratio() for value in (*origin, *a, *b)]
     scale = max(bottom for _, bottom in ratios)

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -30,6 +31,12 @@ def features(folder):
     return {row["vector_id"]: tuple(row["v"]) for row in rows if usable(row["v"], 32)}
 
 
+def line_points(folder, name, dim):
+    lines = table(folder, name)
+    points = {row["line_id"]: brute_force.point_of(row["line_text"], dim) for row in lines}
+    return {i: point for i, point in points.items() if point}
+
+
 def dated_labels(folder):
     return [
         (row["landed_at"].date(), label)
@@ -123,17 +130,57 @@ def check_diameter_report(query, spark, folder, points):
 
 
 def diameter_report(spark, folder):
-    bad = {row[0] for row in rows_of(ingest.validate_point_lines(spark, folder))}
-    lines = {row["line_id"]: row["line_text"] for row in table(folder, "point_lines")}
-    points = {i: tuple(map(float, lines[i].rstrip(",").split(","))) for i in lines.keys() - bad}
+    points = line_points(folder, "point_lines", 2)
     check_diameter_report(diameters.diameter_report, spark, folder, points)
 
 
 def diameter_report_vectors(spark, folder):
-    points = {i: tuple(v) for i, v in ingest.read_points(spark, folder).collect()}
+    points = line_points(folder, "vector_lines", 24)
     check_diameter_report(diameters.diameter_report_vectors, spark, folder, points)
 
 
+def point_count(spark, folder):
+    spots = list(located(folder).values())
+    extent = [end((v[axis] for v in spots), default=None) for axis in (0, 1) for end in (min, max)]
+    counts = len(table(folder, "pickups")), len(spots), len(set(spots))
+    assert rows_of(ingest.point_count(spark, folder)) == [(*counts, *extent, math.isqrt(len(spots)))]
+
+
+def diversity_parameter_sweep(spark, folder):
+    points, expected = features(folder), []
+    for k, n_buckets in product([4, 10, 20], [1, 4, 16, 64]):
+        coreset = brute_force.coreset(points, k, n_buckets)
+        score = brute_force.mean_distance([points[i] for i in brute_force.matching(coreset, k)])
+        expected.append((k, n_buckets, len(coreset), pytest.approx(score)))
+    assert rows_of(diversity.diversity_parameter_sweep(spark, folder)) == expected
+
+
+def diversity_method_comparison(spark, folder):
+    rows = table(folder, "embeddings")
+    points = {row["vec_id"]: row["embedding"] for row in rows if usable(row["embedding"], 64)}
+    selections = {
+        "coreset": brute_force.matching(brute_force.coreset(points, 10, 3), 10),
+        "k_center": brute_force.centers(points, 10),
+        "matching": brute_force.matching(points, 10),
+    }
+    expected = []
+    for method, ids in selections.items():
+        chosen = [points[i] for i in ids]
+        closest = min(brute_force.all_distances(chosen), default=None)
+        expected.append(pytest.approx((method, len(ids), brute_force.mean_distance(chosen), closest)))
+    assert rows_of(diversity.diversity_method_comparison(spark, folder)) == expected
+
+
+def approx_cluster_silhouette(spark, folder):
+    points = features(folder)
+    ids = list(brute_force.centers(points, 20))
+    chosen = dict(enumerate(points[i] for i in ids))
+    scores = brute_force.silhouettes(points, lambda i: brute_force.nearest(points[i], chosen)[1])
+    assert rows_of(centers.approx_cluster_silhouette(spark, folder)) == [
+        (no, ids[no], size, pytest.approx(score, abs=0.01)) for no, size, score in scores
+    ]
+
+
 def diameter_two_approx(spark, folder):
     points, rows = features(folder), rows_of(diameters.diameter_two_approx(spark, folder))
     assert [row[0] for row in rows] == list(range(min(10, len(points))))
@@ -278,6 +325,10 @@ def stream_k_center(spark, folder):
         approx_coverage_quantiles,
         diameter_report,
         diameter_report_vectors,
+        point_count,
+        diversity_parameter_sweep,
+        diversity_method_comparison,
+        approx_cluster_silhouette,
         diameter_two_approx,
         enclosing_ball,
         principal_plane_diameter,

@@ -1,6 +1,6 @@
 import pytest
 
-from farspan.operators import centers, traversal
+from farspan.operators import centers, outliers, traversal
 from tests import brute_force
 from tests.helpers import (
     RECTANGLE,
@@ -111,7 +111,7 @@ def test_the_earliest_center_wins_a_tie_for_a_point(spark):
 def test_outliers_do_not_take_the_centers(spark):
     towns = {i: (100.0 * (i % 2) + i % 3, float(i % 5 % 3)) for i in range(200)}
     strays = {-i: (1e4 * i, -1e4) for i in range(1, 5)}
-    found = centers.k_center_with_outliers(vector_frame(spark, towns | strays), 2, 0.02, seed=1)
+    found = outliers.k_center_with_outliers(vector_frame(spark, towns | strays), 2, 0.02)
     rows = found.collect()
     assert sorted(row.v for row in rows) == [[1.0, 1.0], [101.0, 1.0]]
     assert {row.radius for row in rows} == {2**0.5}
