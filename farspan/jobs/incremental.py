@@ -5,13 +5,14 @@ next one, which it returns. A run that stops halfway leaves the last snapshot as
 same input can simply be offered again.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farspan.operators.diversity import diverse_subset_per_group
-from farspan.operators.hull import outline_points, outlines
+from farspan.operators.hull import outline_measures, outlines
 from farspan.operators.pairs import pair_statistics
 from farspan.operators.parsing import class_tokens
 from farspan.operators.traversal import k_center_per_group
@@ -59,13 +60,14 @@ def merge_daily_hulls(points: DataFrame, path: str) -> Snapshot:
     """Extend the stored hulls by the days that are not yet taken in, in whatever order they come.
 
     ``points`` holds whole days, as ``day``, ``x`` and ``y``. For each day, ``history`` has the
-    ``n_points``, ``n_vertices``, ``diameter`` and ``vertices`` of all points up to it. A day that
-    comes late is merged into the days after it too. Table ``hull`` lists the latest vertices.
+    ``n_points``, ``n_vertices`` and ``diameter`` of all points up to it, and ``vertices`` their
+    outline. A day that comes late is merged into the days after it too. Table ``hull`` lists the
+    latest vertices.
     """
     current, day = latest_snapshot(points.sparkSession, path), F.col("day")
-    stored_days = _days(current.table("history")) if current.exists else []
+    stored_days = distinct_days(current.table("history")) if current.exists else []
     added = checkpointed(outlines(points.where(~day.isin(stored_days)), ["day"]))
-    days = stored_days + _days(added)
+    days = stored_days + distinct_days(added)
     if current.exists and days == stored_days:
         return current
 
@@ -74,38 +76,52 @@ def merge_daily_hulls(points: DataFrame, path: str) -> Snapshot:
     if current.exists:
         next_stored = F.array_min(_days_from(day + 1, stored_days))
         span = F.array_except(_days_from(day, days), _days_from(next_stored, days))
-        parts = parts.unionByName(current.table("history").withColumn("day", F.explode(span)))
+        parts = parts.unionByName(current.table("vertices").withColumn("day", F.explode(span)))
     with next_snapshot(current) as draft:
-        history = draft.write("history", outlines(outline_points(parts, ["day"]), ["day"]))
-        latest = history.where(day == F.lit(max(days, default=None)))
-        draft.write("hull", latest.select(F.posexplode("vertices")).select("pos", "col.*"))
+        vertices = draft.write("vertices", outlines(parts, ["day"]))
+        draft.write("history", outline_measures(vertices, ["day"]))
+        latest = vertices.where(day == F.lit(max(days, default=None)))
+        draft.write("hull", latest.select("pos", "x", "y"))
     return draft
 
 
-def merge_daily_coresets(points: DataFrame, path: str, k: int) -> Snapshot:
+def merge_daily_coresets(
+    points: DataFrame, path: str, k: int, days: Sequence[date] = ()
+) -> Snapshot:
     """Store ``k`` centers of each offered day, in place of any that the day had, and select anew.
 
-    ``points`` is a vector frame of whole days with a column ``day``. Table ``coreset`` has each
-    day's centers. For each day, ``selection`` has the ``k`` points matched among the centers up to
-    it, and ``history`` has their ``avg_dist`` and the number of those centers, ``n_coreset``.
+    ``points`` is a vector frame of whole days with a column ``day``. ``days`` count as offered even
+    if they have no point, and then lose what they had. Table ``coreset`` has each day's centers.
+    For each day, ``selection`` has the ``k`` points matched among the centers up to it, and
+    ``history`` has their ``avg_dist`` and the number of those centers, ``n_coreset``. Days before
+    the first offered one are not matched again.
     """
-    current, same_day = latest_snapshot(points.sparkSession, path), Window.partitionBy("day")
-    with cached(points.select("day", "id", "v")) as offered, next_snapshot(current) as draft:
-        centers = k_center_per_group(offered, ["day"], k).withColumn("run", F.lit(draft.version))
-        both = current.plus("coreset", centers).withColumn("last", F.max("run").over(same_day))
-        coreset = draft.write("coreset", both.where(F.col("run") == F.col("last")).drop("last"))
-
-        days, keys = _days(coreset.where(F.col("rnk") == 0)), ["day", "n_coreset"]
-        so_far = coreset.withColumn("day", F.explode(_days_from(F.col("day"), days)))
-        counted = so_far.withColumn("n_coreset", F.count("*").over(same_day))
-        chosen = diverse_subset_per_group(counted, keys, k, at_most=k * len(days))
-        scores = pair_statistics(draft.write("selection", chosen), keys, at_most=k)
-        draft.write("history", scores.select(*keys, "avg_dist"))
+    current, day = latest_snapshot(points.sparkSession, path), F.col("day")
+
+    def beside_stored(name: str, rows: DataFrame, stays: Column) -> DataFrame:
+        return current.table(name).where(stays).unionByName(rows) if current.exists else rows
+
+    with cached(points.select("day", "id", "v")) as offered:
+        centers = checkpointed(k_center_per_group(offered, ["day"], k))
+    days = [*days, *distinct_days(centers)]
+    is_earlier = day < F.lit(min(days, default=date.max))
+    with next_snapshot(current) as draft:
+        coreset = draft.write("coreset", beside_stored("coreset", centers, ~day.isin(days)))
+        all_days, keys = distinct_days(coreset), ["day", "n_coreset"]
+        changed = [later for later in all_days if days and later >= min(days)]
+        so_far = coreset.withColumn("day", F.explode(_days_from(day, changed)))
+        counted = so_far.withColumn("n_coreset", F.count("*").over(Window.partitionBy("day")))
+        chosen = diverse_subset_per_group(counted, keys, k, at_most=k * len(all_days))
+        selection = draft.write("selection", beside_stored("selection", chosen, is_earlier))
+        scores = pair_statistics(selection.where(~is_earlier), keys, at_most=k)
+        history = beside_stored("history", scores.select(*keys, "avg_dist"), is_earlier)
+        draft.write("history", history)
     return draft
 
 
-def _days(one_row_per_day: DataFrame) -> list[date]:
-    return [row.day for row in one_row_per_day.select("day").collect()]
+def distinct_days(df: DataFrame) -> list[date]:
+    """The values of the column ``day``."""
+    return [row.day for row in df.select("day").distinct().collect()]
 
 
 def _days_from(first: Column, days: list[date]) -> Column:

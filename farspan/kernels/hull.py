@@ -7,10 +7,12 @@ import pyarrow as pa
 
 from farspan.kernels.distance import by_column, exact
 from farspan.kernels.tables import (
+    as_complex,
     concat,
     first_of_each,
     group_codes,
     locations,
+    run_positions,
     run_starts,
     vector_array,
     vectors,
@@ -90,7 +92,7 @@ def outer_layers(table: pa.Table, n_layers: int) -> pa.Table:
     while len(rest) and len(layers) < n_layers:
         hull = hull_rows(rest)
         layers.append(with_columns(hull, layer=np.full(len(hull), len(layers))))
-        rest = rest.filter(~np.isin(_as_complex(locations(rest)), _as_complex(locations(hull))))
+        rest = rest.filter(~np.isin(as_complex(locations(rest)), as_complex(locations(hull))))
     return concat(layers)
 
 
@@ -102,7 +104,7 @@ def core_box(table: pa.Table, n_layers: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def hull_measures(hulls: pa.Table, by: Sequence[str] = ()) -> pa.Table:
-    """The first row of each hull, with ``n_vertices``, ``diameter`` and the list of ``vertices``.
+    """The first row of each hull, with its ``n_vertices`` and ``diameter``.
 
     The diameter joins two corners that parallel lines touch (rotating calipers), so each edge is
     measured only against the corner across from it and, for safety, that corner's neighbours.
@@ -116,15 +118,35 @@ def hull_measures(hulls: pa.Table, by: Sequence[str] = ()) -> pa.Table:
     following = corner(np.arange(len(xy)) + 1)
     across = _rows_across(following / 2 - xy / 2, group)
     spans = [exact(end, corner(across + shift)) for end in (xy, following) for shift in (-1, 0, 1)]
-    points = pa.StructArray.from_arrays(list(xy.T), ["x", "y"])
     return with_columns(
         hulls.take(firsts),
         n_vertices=sizes,
         diameter=np.maximum.reduceat(np.max(spans, axis=0), firsts),
-        vertices=pa.ListArray.from_arrays(np.append(firsts, len(xy)), points),
     )
 
 
+def numbered_vertices(hulls: pa.Table, by: Sequence[str] = ()) -> pa.Table:
+    """Rows from ``hull_rows`` with their ``pos``, and their hull's ``n_vertices`` and ``diameter``."""
+    group = group_codes(hulls, by)
+    own = hull_measures(hulls, by).take(group)
+    return with_columns(
+        hulls, pos=run_positions(group), n_vertices=own["n_vertices"], diameter=own["diameter"]
+    )
+
+
+def lower_chain(table: pa.Table) -> pa.Table:
+    """Of the rows on the lower hull of the distinct locations ``u, w``, those with ``is_own``.
+
+    ``place`` counts them from the left. ``is_mark`` is set 0, 1, 2, 4 and so on from either end.
+    """
+    uw = np.column_stack([table["u"].to_numpy(), table["w"].to_numpy()])
+    path = _left_turning(np.argsort(as_complex(uw)), uw, np.zeros(len(uw), np.int64))
+    own = path[table["is_own"].to_numpy()[path]]
+    place = np.arange(len(own))
+    from_end = np.minimum(place, place[::-1])
+    return with_columns(table.take(own), place=place, is_mark=np.bitwise_count(from_end) <= 1)
+
+
 def hull_edges(hull: pa.Table) -> pa.Table:
     """The edges of one hull from ``hull_rows``, each on the row of the corner where it begins.
 
@@ -157,16 +179,11 @@ def _inside(xy: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     return (x > low[:, 0]) & (x < high[:, 0]) & (y > low[:, 1]) & (y < high[:, 1])
 
 
-def _as_complex(xy: np.ndarray) -> np.ndarray:
-    """Locations as complex numbers, which sort by x and then by y."""
-    return np.ascontiguousarray(xy).view(complex).ravel()
-
-
 def _sorted_spots(
     table: pa.Table, rows: np.ndarray, xy: np.ndarray, group: np.ndarray
 ) -> np.ndarray:
     """One of ``rows`` per group and location, that with the smallest id, in sorted order."""
-    rows = rows[np.argsort(_as_complex(xy[rows]))]
+    rows = rows[np.argsort(as_complex(xy[rows]))]
     rows = rows[np.argsort(group[rows].astype(np.min_scalar_type(group.max())), kind="stable")]
     new_spot = run_starts(group[rows], *xy[rows].T)
     if "id" not in table.column_names:

@@ -11,7 +11,8 @@ from farspan.operators.hull import planar_diameter
 from farspan.operators.pairs import farthest_pair, pair_statistics
 from farspan.operators.sampling import sample_points
 from farspan.operators.traversal import k_center, k_center_from_starts
-from farspan.points import dimension, project_xy
+from farspan.plans.hulls import hull_vertices
+from farspan.points import dimension, planar_to_vectors, project_xy
 
 
 def diameter_exact(points: DataFrame, n_points: int | None = None) -> DataFrame:
@@ -75,11 +76,17 @@ def diameter_report(points: DataFrame, k: int, seed: int) -> DataFrame:
     drawn = sample_points(points, k, seed, n_points)
     start = drawn.where(F.col("rnk") == 0).withColumnRenamed("rnk", "trial")
     centers = k_center_from_starts(points, k, start, n_points)
+    if dimension(points) == 2:
+        # The farthest point from any other is a vertex, so the scan for the hull serves both.
+        exact = hull_vertices(project_xy(points))
+        outer = planar_to_vectors(exact)
+    else:
+        exact, outer = diameter_exact(points, n_points), points
     return start.select(
         F.lit(n_points).cast("bigint").alias("n_points"),
         F.lit(k).cast("bigint").alias("k"),
-        diameter_exact(points, n_points).select("diameter").scalar().alias("exact_diameter"),
-        farthest_from_each(drawn, points).agg(F.max("dist")).scalar().alias("sampled_diameter"),
+        exact.agg(F.max("diameter")).scalar().alias("exact_diameter"),
+        farthest_from_each(drawn, outer).agg(F.max("dist")).scalar().alias("sampled_diameter"),
         F.col("v").alias("start"),
         pair_statistics(centers, at_most=k).select("diameter").scalar().alias("k_center_diameter"),
     )

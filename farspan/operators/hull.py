@@ -4,7 +4,7 @@ Vertices are the strict corners, judged exactly on the double values: equal loca
 and points within an edge never. One location gives one vertex, and collinear points give two.
 
 The hull of a union is the hull of the parts' hulls, so each task reduces its own points and only
-vertices are shuffled. In the end one task holds the vertices of a hull, but never its points.
+vertices are shuffled. A hull with more vertices than a task may hold is merged in slabs.
 Repeated rows change no hull; only counts of points need distinct input.
 """
 
@@ -21,14 +21,17 @@ from farspan.kernels.hull import (
     hull_edges,
     hull_measures,
     hull_rows,
+    numbered_vertices,
     outer_layers,
 )
-from farspan.kernels.tables import group_codes, run_positions, with_columns
 from farspan.limits import Limits, require_positive
 from farspan.operators.distances import nearest_center
 from farspan.plans.arrow import local_frame, schema_of
-from farspan.plans.broadcast import collect_if_small, side_table
-from farspan.plans.groups import join_on, large_groups
+from farspan.plans.broadcast import collect_if_small
+from farspan.plans.cluster import stored
+from farspan.plans.groups import join_on, large_groups, union_all
+from farspan.plans.hulls import hull_vertices
+from farspan.plans.joins import attach
 from farspan.plans.summaries import combine, complete
 from farspan.plans.tiles import against
 from farspan.points import planar_to_vectors, vector_column
@@ -43,14 +46,8 @@ def convex_hull(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ``pos`` is 0 at the smallest (x, y) and rises counter-clockwise. If there is an ``id``, a vertex
     has the smallest on its spot.
     """
-    shrink = partial(hull_rows, by=by)
-
-    def numbered(hulls: pa.Table) -> pa.Table:
-        return with_columns(hulls, pos=run_positions(group_codes(hulls, by)))
-
     outer = points if by else _without_core(points, n_layers=1)
-    schema = schema_of(points, points.columns, "pos bigint")
-    return complete(combine(outer, shrink, by), shrink, by, numbered, schema)
+    return hull_vertices(outer, by).drop("n_vertices", "diameter")
 
 
 def planar_diameter(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -59,7 +56,7 @@ def planar_diameter(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     A row counts as ``weight`` points if there is such a column. Without groups there is always one
     row, whose diameter is null if there are no points.
     """
-    measures = _measure(combine(_weighted(points, by), partial(hull_rows, by=by), by), by)
+    measures = outline_measures(outlines(points, by), by)
     if by:
         return measures
     counts = (F.coalesce(F.max(name), F.lit(0)).alias(name) for name in ("n_points", "n_vertices"))
@@ -67,16 +64,24 @@ def planar_diameter(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def outlines(points: DataFrame, by: Sequence[str]) -> DataFrame:
-    """``planar_diameter`` with each hull's ``vertices`` added: all that must be kept of a group."""
-    partials = combine(_weighted(points, by), partial(hull_rows, by=by), by)
-    return _measure(partials, by, ", vertices array<struct<x: double, y: double>>")
+    """One row per vertex of each group's hull: all that must be kept of a group.
+
+    The rows have ``x, y, pos, n_vertices, diameter``. The first has as its ``weight`` the number
+    of all the group's points, so that an outline can stand in for them in a later one.
+    """
+    return hull_vertices(weighted_points(points, by), by)
 
 
-def outline_points(stored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The vertices of ``outlines`` as weighted points, which stand in for all that they enclose."""
-    corners = stored.select(*by, "n_points", F.posexplode("vertices").alias("pos", "corner"))
-    weight = F.when(F.col("pos") == 0, F.col("n_points")).otherwise(0)
-    return corners.select(*by, "corner.x", "corner.y", weight.alias("weight"))
+def outline_measures(vertices: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The ``n_points``, ``n_vertices`` and ``diameter`` of each of the ``outlines``."""
+    firsts = vertices.where(F.col("pos") == 0).withColumnRenamed("weight", "n_points")
+    return firsts.select(*by, "n_points", "n_vertices", "diameter")
+
+
+def weighted_points(points: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Just the groups, ``x``, ``y`` and ``weight``, which is 1 if there is no such column."""
+    weight = F.col("weight") if "weight" in points.columns else F.lit(1)
+    return points.select(*by, "x", "y", weight.cast("bigint").alias("weight"))
 
 
 def small_group_diameters(points: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -88,7 +93,7 @@ def small_group_diameters(points: DataFrame, by: Sequence[str]) -> DataFrame:
     points = points.select(*by, "id", "x", "y")
     large = large_groups(points, by, Limits.of(points).task_rows(len(points.columns)))
     ordinary = points if large is None else join_on(points, large, by, "anti")
-    measures = _measure(_weighted(ordinary.repartition(*by).distinct(), by), by)
+    measures = _measure(weighted_points(ordinary.repartition(*by).distinct(), by), by)
     if large is None:
         return measures
     return measures.unionByName(planar_diameter(join_on(points, large, by, "semi").distinct(), by))
@@ -101,19 +106,9 @@ def hull_layers(points: DataFrame, n_layers: int) -> DataFrame:
     subset is never deeper than within the whole set, so one scan finds all layers. A second counts.
     """
     require_positive(n_layers=n_layers)
-    shrink = partial(outer_layers, n_layers=n_layers)
-
-    def measured(layers: pa.Table) -> pa.Table:
-        own = hull_measures(layers, ["layer"]).take(layers["layer"])
-        return with_columns(layers, n_vertices=own["n_vertices"], diameter=own["diameter"])
-
     points = _without_core(points, n_layers)
-    spots = points.select("x", "y")
-    schema = schema_of(spots, spots.columns, "layer bigint, n_vertices bigint, diameter double")
-    vertices = side_table(complete(combine(spots, shrink), shrink, (), measured, schema))
-    if vertices is None:
-        vertices = local_frame(points.sparkSession, [], schema)
-    removed = points.select("id", "x", "y").join(vertices, ["x", "y"])
+    vertices = _layer_vertices(points.select("x", "y"), n_layers)
+    removed = attach(points.select("id", "x", "y"), vertices, ["x", "y"])
     layers = removed.groupBy("layer", "n_vertices", "diameter")
     counted = layers.agg(F.count_distinct("id").alias("n_removed"))
     return counted.select("layer", "n_vertices", "n_removed", "diameter")
@@ -121,18 +116,15 @@ def hull_layers(points: DataFrame, n_layers: int) -> DataFrame:
 
 def outside_hull(points: DataFrame, centers: DataFrame) -> DataFrame:
     """The points strictly outside the hull of ``centers``, each once; all without centers."""
-    spots = centers.select("x", "y")
-    edge_schema = schema_of(spots, spots.columns, "v array<double>")
-    edges = complete(combine(spots, hull_rows), hull_rows, (), hull_edges, edge_schema)
-    edges = edges.select("x", "y", vector_column(F.col("v"), 8))
-    few = collect_if_small(edges)
+    vertices = hull_vertices(centers.select("x", "y"))
+    few = collect_if_small(vertices)
     if few is not None:
         if len(few) == 0:
             return points.distinct()
         points = points.where(_outside_core_of(few, n_layers=1))
     return against(
         points,
-        edges if few is None else few,
+        _edges(vertices) if few is None else hull_edges(few.sort_by("pos").select(["x", "y"])),
         lambda table, some_edges: [beyond_edges(table, some_edges)],
         schema_of(points, points.columns),
     ).distinct()
@@ -166,12 +158,31 @@ def _outside_core_of(spots: pa.Table, n_layers: int) -> Column:
     return (x <= left) | (x >= right) | (y <= bottom) | (y >= top)
 
 
-def _weighted(points: DataFrame, by: Sequence[str]) -> DataFrame:
-    weight = F.col("weight") if "weight" in points.columns else F.lit(1)
-    return points.select(*by, "x", "y", weight.cast("bigint").alias("weight"))
-
-
-def _measure(partials: DataFrame, by: Sequence[str], added: str = "") -> DataFrame:
-    schema = schema_of(partials, [*by, "weight"], f"n_vertices bigint, diameter double{added}")
-    found = complete(partials, partial(hull_rows, by=by), by, partial(hull_measures, by=by), schema)
+def _layer_vertices(spots: DataFrame, n_layers: int) -> DataFrame:
+    """``x, y, layer, n_vertices, diameter``. Layers too large for one task are peeled one by one."""
+    schema = schema_of(spots, spots.columns, "layer bigint, n_vertices bigint, diameter double")
+    max_rows = Limits.of(spots).task_rows(len(spots.columns))
+    rest = combine(spots, partial(outer_layers, n_layers=n_layers))
+    few = rest.limit(max_rows + 1).toArrow()
+    if len(few) <= max_rows:
+        found = numbered_vertices(outer_layers(few, n_layers), ["layer"]) if few else []
+        return local_frame(spots.sparkSession, found, schema)
+    layers = []
+    for layer in range(n_layers):
+        rest = stored(rest.join(layers[-1], ["x", "y"], "anti") if layers else rest)
+        layers.append(stored(hull_vertices(rest)).withColumn("layer", F.lit(layer).cast("bigint")))
+    return union_all(layers).select(*schema.names)
+
+
+def _edges(vertices: DataFrame) -> DataFrame:
+    """``hull_edges`` for a hull that is too large to collect."""
+    box = vertices.agg(F.min("x"), F.min("y"), F.max("x"), F.max("y")).first()
+    heads = vertices.selectExpr("pmod(pos - 1, n_vertices) AS pos", "x AS head_x", "y AS head_y")
+    corners = F.array("x", "y", "head_x", "head_y", *map(F.lit, box))
+    return vertices.join(heads, "pos").select("x", "y", vector_column(corners, 8))
+
+
+def _measure(points: DataFrame, by: Sequence[str]) -> DataFrame:
+    schema = schema_of(points, [*by, "weight"], "n_vertices bigint, diameter double")
+    found = complete(points, partial(hull_rows, by=by), by, partial(hull_measures, by=by), schema)
     return found.withColumnRenamed("weight", "n_points")

@@ -47,7 +47,7 @@ def merge_daily_hulls(spark: SparkSession, folder: str) -> DataFrame:
     for lines in _periods(read_table(spark, folder, "point_lines")):
         points = project_xy(inputs.line_points(lines, dim=2), keep=["day"])
         stored = incremental.merge_daily_hulls(points, path)
-    return stored.table("history").drop("vertices").withColumnRenamed("day", "landed_date")
+    return stored.table("history").withColumnRenamed("day", "landed_date")
 
 
 MERGE_DAILY_HULLS_SQL = f"""
@@ -64,7 +64,8 @@ def merge_daily_coresets(spark: SparkSession, folder: str) -> DataFrame:
     path = fresh_folder(spark, "coresets")
     for lines in _periods(read_table(spark, folder, "vector_lines")):
         points = inputs.line_points(lines, inputs.VECTOR_LINE_DIM)
-        stored = incremental.merge_daily_coresets(points, path, k=10)
+        days = incremental.distinct_days(lines.select(F.to_date("landed_at").alias("day")))
+        stored = incremental.merge_daily_coresets(points, path, k=10, days=days)
     return stored.table("history").withColumnRenamed("day", "landed_date")
 
 

@@ -22,7 +22,7 @@ def stream_class_counts(spark: SparkSession, folder: str) -> DataFrame:
     replay(lines, lambda stream: labels.start_class_counts(stream, path))
     stored = latest_snapshot(spark, path)
     is_top = F.col("label") == stored.table("top").select("label").scalar()
-    return stored.table("counts").withColumn("most_frequent", is_top)
+    return labels.running_counts(stored).withColumn("most_frequent", is_top)
 
 
 STREAM_CLASS_COUNTS_SQL = f"""
@@ -92,7 +92,7 @@ def stream_depot_diameter(spark: SparkSession, folder: str) -> DataFrame:
         return diameters.start_group_diameters(points, ["depot_id"], path)
 
     replay(read_table(spark, folder, "pickups").select("pickup_id", "depot_id", "x", "y"), start)
-    return latest_snapshot(spark, path).table("outlines").drop("n_points", "vertices")
+    return latest_snapshot(spark, path).table("outlines").drop("n_points")
 
 
 STREAM_DEPOT_DIAMETER_SQL = f"""
@@ -111,7 +111,7 @@ def stream_hourly_diameter(spark: SparkSession, folder: str) -> DataFrame:
         return diameters.start_hourly_diameter(points, path, allowed_delay=timedelta(hours=2))
 
     replay(read_table(spark, folder, "pickups").drop("depot_id", "vehicle_id"), start)
-    return latest_snapshot(spark, path).table("hours").drop("vertices")
+    return latest_snapshot(spark, path).table("hours")
 
 
 STREAM_HOURLY_DIAMETER_SQL = f"""

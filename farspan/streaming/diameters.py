@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farspan.operators.hull import outline_points, outlines
-from farspan.plans.groups import union_all, without_local_repeats
+from farspan.operators.hull import outline_measures, outlines, weighted_points
+from farspan.plans.cluster import cached
+from farspan.plans.groups import without_local_repeats
+from farspan.sources.files import visible_names
 from farspan.sources.snapshots import Snapshot
 from farspan.streaming.sinks import start_snapshots
 
@@ -16,19 +18,16 @@ from farspan.streaming.sinks import start_snapshots
 def start_group_diameters(
     points: DataFrame, by: Sequence[str], path: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the snapshot table ``outlines``: each group's ``n_vertices``, ``diameter`` and hull.
+    """Keep the snapshot table ``outlines``: each group's ``n_vertices`` and ``diameter``.
 
-    Repeated and late rows need no care, as a hull depends on neither count nor order. The column
-    ``n_points`` counts all rows that have arrived.
+    Table ``vertices`` has the hulls themselves. Repeated and late rows need no care, as a hull
+    depends on neither count nor order. The column ``n_points`` counts all rows that have arrived.
     """
 
     def update(batch: DataFrame, current: Snapshot, draft: Snapshot) -> None:
-        if current.exists:
-            batch = batch.unionByName(outline_points(current.table("outlines"), by))
-        draft.write("outlines", outlines(batch, by))
+        draft.write("outlines", _extend_outlines(batch, by, current, draft))
 
-    rows = points.select(*by, "x", "y", F.lit(1).alias("weight"))
-    return start_snapshots(rows, path, update, every)
+    return start_snapshots(points.select(*by, "x", "y"), path, update, every)
 
 
 def start_hourly_diameter(
@@ -41,41 +40,70 @@ def start_hourly_diameter(
     """Keep the snapshot table ``hours``: ``n_points``, ``n_late`` and ``diameter`` per clock hour.
 
     A point belongs to the hour of ``picked_at``. It is late if ``received_at`` is more than
-    ``allowed_delay`` after that; late points are counted but not measured. Each id counts once, for
-    which all ids are remembered. To bound that state, set ``forget_after``, such as ``"7 days"``:
-    rows that trail the latest ``received_at`` by more than that are then ignored.
+    ``allowed_delay`` after that; late points are counted but not measured. Each id counts once, however
+    late its copy comes. Copies share their hour, so the ids seen are stored by hour, and a batch
+    reads only those of its own hours.
+
+    With ``forget_after``, such as ``"7 days"``, ids are instead kept in the state store for that
+    long, and rows that trail the latest ``received_at`` by more are ignored.
     """
 
     def update(batch: DataFrame, current: Snapshot, draft: Snapshot) -> None:
         late, n_points = F.col("late"), F.col("n_points")
-        if current.exists:
-            stored = current.table("hours")
-            on_time = outline_points(stored, ["hour_start"]).withColumn("late", F.lit(False))
-            # Late points are only counted, so one weighted row on any spot stands for them.
-            counted = stored.selectExpr("hour_start", "true late", "0d x", "0d y", "n_late weight")
-            batch = union_all([batch, on_time, counted])
-        hours = outlines(batch, ["hour_start", "late"]).groupBy("hour_start").agg(
+        with cached(batch):
+            fresh = batch if forget_after else _unseen(batch, f"{path}/seen", draft.version)
+            measures = _extend_outlines(fresh, ["hour_start", "late"], current, draft)
+        hours = measures.groupBy("hour_start").agg(
             F.sum(F.when(late, 0).otherwise(n_points)).alias("n_points"),
             F.sum(F.when(late, n_points).otherwise(0)).alias("n_late"),
             F.max(F.when(~late, F.col("diameter"))).alias("diameter"),
-            F.max(F.when(~late, F.col("vertices"))).alias("vertices"),
         )
         draft.write("hours", hours)
 
     picked_at, received_at = F.col("picked_at"), F.col("received_at")
-    timed = without_local_repeats(points.where(picked_at.isNotNull()))
-    if forget_after is None:
-        once = timed.dropDuplicates(["id"])
-    else:
-        clocked = timed.withColumn("clock", received_at.cast("timestamp"))
-        once = clocked.withWatermark("clock", forget_after).dropDuplicates(["id", "clock"])
+    timed = points.where(picked_at.isNotNull())
+    if forget_after:
+        clocked = without_local_repeats(timed).withColumn("clock", received_at.cast("timestamp"))
+        timed = clocked.withWatermark("clock", forget_after).dropDuplicates(["id", "clock"])
     # `date_trunc` would pass through the session's time zone and its daylight saving gaps.
     midnight = F.to_date(picked_at).cast("timestamp_ntz")
-    rows = once.select(
+    is_late = received_at - picked_at > F.lit(allowed_delay)
+    rows = timed.select(
+        "id",
         F.timestamp_add("hour", F.hour(picked_at), midnight).alias("hour_start"),
-        (received_at - picked_at > F.lit(allowed_delay)).alias("late"),
-        "x",
-        "y",
-        F.lit(1).cast("bigint").alias("weight"),
+        is_late.alias("late"),
+        # Late points are only counted, so they may as well lie on one spot.
+        *(F.when(is_late, 0.0).otherwise(F.col(name)).alias(name) for name in "xy"),
     )
     return start_snapshots(rows, path, update, every)
+
+
+def _extend_outlines(
+    points: DataFrame, by: Sequence[str], current: Snapshot, draft: Snapshot
+) -> DataFrame:
+    """Store the ``vertices`` of the earlier ones and ``points`` together, and give their measures."""
+    both = current.plus("vertices", weighted_points(points, by))
+    return outline_measures(draft.write("vertices", outlines(both, by)), by)
+
+
+def _unseen(batch: DataFrame, path: str, batch_no: int) -> DataFrame:
+    """Note the ids of ``batch`` under ``path``, and give once each row that no earlier batch had.
+
+    There is a folder for each day, with files sorted by hour. A batch that is run again ignores
+    what it noted the first time.
+    """
+    spark = batch.sparkSession
+    hour_no = F.unix_date(F.to_date("hour_start")) * 24 + F.hour("hour_start")
+    rows = batch.withColumn("hour_no", hour_no)
+    hours = [row.hour_no for row in rows.select("hour_no").distinct().collect()]
+    folders = {f"day_no={hour // 24}" for hour in hours} & set(visible_names(spark, path))
+    reader = spark.read.schema("hour_no int, id bigint, batch_no bigint")
+    seen = reader.parquet(*(f"{path}/{folder}" for folder in folders))
+    earlier = seen.where(F.col("hour_no").isin(hours) & (F.col("batch_no") < batch_no))
+
+    noted = rows.select("hour_no", "id").distinct().withColumns(
+        {"batch_no": F.lit(batch_no).cast("bigint"), "day_no": F.floor(F.col("hour_no") / 24)}
+    )
+    by_day = noted.hint("rebalance", "day_no").sortWithinPartitions("day_no", "hour_no")
+    by_day.write.parquet(path, mode="append", partitionBy="day_no")
+    return rows.distinct().join(earlier, ["hour_no", "id"], "left").where("batch_no IS NULL")

@@ -1,22 +1,38 @@
 """Running label counts over a stream of lines with ``line_text`` and ``landed_at``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farspan.operators.frequency import class_counts, most_frequent_class
+from farspan.operators.frequency import class_counts
 from farspan.operators.parsing import class_tokens
+from farspan.sources.sinks import replace_table
 from farspan.sources.snapshots import Snapshot
 from farspan.streaming.sinks import start_snapshots
 
 
 def start_class_counts(lines: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
-    """Keep the snapshot tables ``counts``, of all labels so far, and ``top``, the most frequent."""
+    """Keep the counts of all labels so far, for ``running_counts``, and the snapshot table ``top``.
+
+    Only the counts that a batch changed leave the state store. They are stored in tiers that carry
+    over like the digits of a binary counter, so a change is rewritten a logarithmic number of times
+    and a batch never touches the tiers that the current snapshot reads.
+    """
+
+    def update(changed: DataFrame, current: Snapshot, draft: Snapshot) -> None:
+        [tier] = _tiers(draft) - _tiers(current)
+        carried = _stored_counts(current, _tiers(current) - _tiers(draft))
+        recent = replace_table(_latest(carried.unionByName(changed)), tier)
+        top = current.plus("top", _standings(recent)).agg(*_leader())
+        draft.write("top", top.dropna(subset="label"))
+
+    labels = class_tokens(lines).select(_label_and_total())
+    return start_snapshots(class_counts(labels), path, update, every, "update")
 
-    def update(counts: DataFrame, current: Snapshot, draft: Snapshot) -> None:
-        draft.write("top", most_frequent_class(draft.write("counts", counts)))
 
-    return start_snapshots(class_counts(class_tokens(lines)), path, update, every, "complete")
+def running_counts(snapshot: Snapshot) -> DataFrame:
+    """``label, n`` as of a snapshot of ``start_class_counts``, readable until the next but one."""
+    return _latest(_stored_counts(snapshot, _tiers(snapshot)).dropna(subset="label"))
 
 
 def start_daily_top_class(lines: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
@@ -27,17 +43,38 @@ def start_daily_top_class(lines: DataFrame, path: str, every: str | None = None)
     """
 
     def update(changed: DataFrame, current: Snapshot, draft: Snapshot) -> None:
-        # A null label stands for all labels of the day.
-        is_total, n = F.col("label").isNull(), F.col("n")
-        rows = changed.withColumns({"n": F.when(~is_total, n).otherwise(0), "n_total": n})
-        days = current.plus("days", rows).groupBy("day").agg(
-            F.min_by("label", F.struct(-n, "label")).alias("label"),
-            F.max("n").alias("n"),
-            F.max("n_total").alias("n_total"),
-        )
-        draft.write("days", days)
-
-    labels = class_tokens(lines).select(
-        F.to_date("landed_at").alias("day"), F.explode(F.array("label", F.lit(None))).alias("label")
-    )
+        draft.write("days", current.plus("days", _standings(changed)).groupBy("day").agg(*_leader()))
+
+    labels = class_tokens(lines).select(F.to_date("landed_at").alias("day"), _label_and_total())
     return start_snapshots(class_counts(labels, ["day"]), path, update, every, "update")
+
+
+def _label_and_total() -> Column:
+    """Each label, and null once more for each, so that null counts all labels."""
+    return F.explode(F.array("label", F.lit(None))).alias("label")
+
+
+def _standings(counts: DataFrame) -> DataFrame:
+    n = F.col("n")
+    return counts.withColumns({"n": F.when(F.isnull("label"), 0).otherwise(n), "n_total": n})
+
+
+def _leader() -> list[Column]:
+    label = F.min_by("label", F.struct(-F.col("n"), "label")).alias("label")
+    return [label, F.max("n").alias("n"), F.max("n_total").alias("n_total")]
+
+
+def _tiers(snapshot: Snapshot) -> set[str]:
+    """One folder for each binary digit that is set in the number of batches so far."""
+    n_batches = snapshot.version + 1
+    digits = (digit for digit in range(n_batches.bit_length()) if n_batches >> digit & 1)
+    return {f"{snapshot.path}/counts/tier-{digit}" for digit in digits}
+
+
+def _stored_counts(snapshot: Snapshot, tiers: set[str]) -> DataFrame:
+    return snapshot.spark.read.schema("label string, n bigint").parquet(*tiers)
+
+
+def _latest(counts: DataFrame) -> DataFrame:
+    """Counts only grow, so a label's largest is its latest."""
+    return counts.groupBy("label").agg(F.max("n").alias("n"))

@@ -51,7 +51,7 @@ def test_diameters_of_awkward_shapes(shapes):
 
 
 def test_an_outline_stands_in_for_its_points(shapes):
-    corners = hull.outline_points(hull.outlines(shapes, ["g"]), ["g"])
+    corners = hull.outlines(shapes, ["g"])
     assert rows_of(hull.planar_diameter(corners, ["g"])) == MEASURES
 
 

@@ -1,4 +1,5 @@
 from datetime import date, datetime
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -77,7 +78,7 @@ def test_daily_hulls_take_days_in_any_order(spark, tmp_path):
         spots = [v for i, v in POINTS.items() if day_of(i) <= day]
         corners = brute_force.hull(spots)
         expected.append((day, len(spots), len(corners), brute_force.diameter(spots)))
-    assert rows_of(stored.table("history").drop("vertices")) == expected
+    assert rows_of(stored.table("history")) == expected
     assert [row[1:] for row in rows_of(stored.table("hull"))] == brute_force.hull(POINTS.values())
     assert stored.version == 2
 
@@ -99,6 +100,21 @@ def test_a_day_taken_in_again_replaces_its_centers(spark, tmp_path):
     assert rows_of(stored.table("history")) == expected
 
 
+def test_a_day_that_comes_again_without_points_goes_and_earlier_days_rest(spark, tmp_path):
+    def merge(name, landed, **options):
+        points = with_days(vector_frame, spark, landed)
+        return incremental.merge_daily_coresets(points, str(tmp_path / name), 4, **options)
+
+    merge("mended", [1, 2, 3])
+    matching = incremental.diverse_subset_per_group
+    with mock.patch.object(incremental, "diverse_subset_per_group", wraps=matching) as matched:
+        mended = merge("mended", [], days=[date(2024, 3, 2)])
+    assert incremental.distinct_days(matched.call_args.args[0]) == [date(2024, 3, 3)]
+    fresh = merge("fresh", [1, 3])
+    for name in ("coreset", "selection", "history"):
+        assert rows_of(mended.table(name)) == rows_of(fresh.table(name))
+
+
 def test_a_resumed_traversal_equals_an_unbroken_one(spark, tmp_path):
     points, path = vector_frame(spark, POINTS), str(tmp_path)
     with stopping(after=2):

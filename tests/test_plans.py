@@ -45,7 +45,7 @@ def plan_of(capsys):
         (distances.euclidean_distance, 1),
         (distances.pairwise_distances, 1),
         (distances.nearest_center_distance, 1),
-        (hulls.convex_hull, 1),
+        (hulls.convex_hull, 0),
         (hulls.hull_per_depot, 1),
         (diversity.diversity_maximize, 2),
     ],
@@ -57,7 +57,10 @@ def test_no_needless_shuffle_cross_join_or_row_udf(spark, folders, plan_of, quer
 
 
 def test_filters_and_column_pruning_reach_the_scan(spark, folders, plan_of):
-    plan = plan_of(hulls.convex_hull(spark, folders[0]))
+    with mock.patch("farspan.plans.hulls.combine", wraps=combine) as scan:
+        hulls.convex_hull(spark, folders[0])
+    plan = plan_of(combine(*scan.call_args.args))
+    assert ") Exchange" not in plan
     assert "LessThan(x,Infinity)" in plan
     assert "ReadSchema: struct<pickup_id:bigint,x:double,y:double>" in plan
 

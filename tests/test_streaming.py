@@ -44,6 +44,9 @@ class Feed:
     def table(self, name):
         return latest_snapshot(self.spark, self.path).table(name)
 
+    def counts(self):
+        return labels.running_counts(latest_snapshot(self.spark, self.path))
+
 
 def test_counts_survive_a_stop_before_and_after_the_snapshot(spark, tmp_path):
     feed = Feed(spark, tmp_path, LINES, labels.start_class_counts)
@@ -51,14 +54,24 @@ def test_counts_survive_a_stop_before_and_after_the_snapshot(spark, tmp_path):
     assert rows_of(feed.table("top")) == [("b", 2, 3)]
     with stopping():
         feed.deliver([(MONDAY, "2 a"), (MONDAY, None)])
-    assert rows_of(feed.table("counts")) == [("a", 1), ("b", 2)]
+    assert rows_of(feed.counts()) == [("a", 1), ("b", 2)]
     feed.run()
     feed.repeat_last_batch()
     feed.deliver([(MONDAY, "")])
-    assert rows_of(feed.table("counts")) == [("", 1), ("a", 2), ("b", 2)]
+    assert rows_of(feed.counts()) == [("", 1), ("a", 2), ("b", 2)]
     assert rows_of(feed.table("top")) == [("a", 2, 5)]
 
 
+def test_a_batch_writes_only_the_counts_that_changed(spark, tmp_path):
+    feed = Feed(spark, tmp_path, LINES, labels.start_class_counts)
+    for text in (" ".join(f"label{i}" for i in range(500)), "label1", "label1 new"):
+        feed.deliver([(MONDAY, text)])
+    last_written = spark.read.parquet(f"{feed.path}/counts/tier-0")
+    assert rows_of(last_written) == [("label1", 3), ("new", 1), (None, 503)]
+    assert rows_of(feed.counts().groupBy("n").count()) == [(1, 500), (3, 1)]
+    assert list(tmp_path.glob("job/checkpoint/state/0/*/*.changelog"))
+
+
 def test_an_untuned_local_session_keeps_one_state_store_per_core(spark, configure, tmp_path):
     configure({"spark.sql.shuffle.partitions": 200})
     spark.conf.unset("spark.sql.shuffle.partitions")
@@ -115,7 +128,10 @@ def test_only_vertices_are_kept_between_batches(spark, tmp_path):
     groups = sorted(brute_force.grouped(cloud(120, 2), lambda i: i % 3).items())
     hulls = {key: brute_force.hull(group.values()) for key, group in groups}
     assert rows_of(feed.table("outlines").drop("n_points")) == [
-        (key, len(own), brute_force.diameter(own), own) for key, own in hulls.items()
+        (key, len(own), brute_force.diameter(own)) for key, own in hulls.items()
+    ]
+    assert rows_of(feed.table("vertices"), "g", "pos", "x", "y") == [
+        (key, pos, *corner) for key, own in hulls.items() for pos, corner in enumerate(own)
     ]
 
 
@@ -135,12 +151,27 @@ def test_hours_count_each_pickup_once_in_any_time_zone(spark, configure, tmp_pat
     feed.deliver([pickup(1, 0.0, 0, 7200), pickup(2, 9.0, 59, 7201)])
     feed.repeat_last_batch()
     feed.deliver([pickup(1, 0.0, 0, 7200), pickup(3, 2.0, 5, -60), pickup(4, 1.0, 60, 9000)])
-    assert rows_of(feed.table("hours").drop("vertices")) == [
+    assert rows_of(feed.table("hours")) == [
         (skipped_hour, 2, 1, 2.0),
         (skipped_hour + timedelta(hours=1), 0, 1, None),
     ]
 
 
+def test_a_batch_reads_only_the_ids_of_its_own_hours(spark, tmp_path):
+    schema = f"{PLANAR}, picked_at timestamp_ntz, received_at timestamp_ntz"
+    start = partial(diameters.start_hourly_diameter, allowed_delay=timedelta(hours=2))
+    feed = Feed(spark, tmp_path, schema, start)
+    feed.deliver([(1, 0.0, 0.0, MONDAY, MONDAY), (2, 0.0, 0.0, TUESDAY, TUESDAY)])
+    # Monday's ids are deliberately corrupted, so reading them would fail.
+    for file in min(tmp_path.glob("job/seen/day_no=*")).glob("*.parquet"):
+        file.write_text("corrupted")
+    with stopping():
+        feed.deliver([(2, 0.0, 0.0, TUESDAY, TUESDAY), (3, 4.0, 0.0, TUESDAY, TUESDAY)])
+    feed.run()
+    assert rows_of(feed.table("hours")) == [(MONDAY, 1, 0, 0.0), (TUESDAY, 2, 0, 4.0)]
+    assert not (tmp_path / "job" / "checkpoint" / "state").exists()
+
+
 def test_stream_centers_cover_a_drifting_stream_from_bounded_state(spark, tmp_path):
     points = {i: (1.01**i, float(i % 17)) for i in range(900)}
     rows = [(i, *v) for i, v in points.items()]
