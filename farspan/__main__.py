@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from farspan.jobs.class_count import run_class_count
-from farspan.jobs.diameter import run_diameter_report, run_hull_diameter
+from farspan.jobs.diameter import run_diameter_report, run_hull_diameter, run_isolated_points
 from farspan.jobs.diversity import run_diversity
 from farspan.jobs.loading import load_points, load_records
 
@@ -17,6 +17,13 @@ _OPTIONS = {
     "-k": {"type": int, "required": True, "help": "number of points to choose"},
     "--seed": {"type": int, "default": 0, "help": "seed of the random draws (default: 0)"},
     "--dim": {"type": int, "help": "coordinates per point (default: the most common number)"},
+    "--distance": {"dest": "max_dist", "type": float, "required": True, "help": "neighbour range"},
+    "--neighbours": {
+        "dest": "min_neighbours",
+        "type": int,
+        "required": True,
+        "help": "neighbours that a point needs to be kept",
+    },
     "--strict": {"action": "store_true", "help": "fail on bad input"},
 }
 
@@ -28,6 +35,11 @@ _JOBS = {
         ["-k", "--seed", "--dim", "--strict"],
     ),
     "hull-diameter": (run_hull_diameter, "exact planar diameter by convex hull", ["--strict"]),
+    "isolated-points": (
+        run_isolated_points,
+        "set aside planar points with few neighbours",
+        ["--distance", "--neighbours", "--strict"],
+    ),
     "diversity": (
         run_diversity,
         "choose k widely spread points",

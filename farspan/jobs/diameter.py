@@ -1,16 +1,18 @@
 """The diameter jobs: from point files to a stored report.
 
-Both keep bad lines in ``<target>/quarantine``, and if ``strict`` they then fail.
+All keep bad lines in ``<target>/quarantine``, and if ``strict`` they then fail.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farspan.jobs.loading import points_for_job
 from farspan.limits import require_positive
+from farspan.operators.density import split_isolated
 from farspan.operators.diameter import diameter_report
 from farspan.operators.hull import planar_diameter
-from farspan.plans.cluster import cached
+from farspan.points import project_xy
 from farspan.sources.sinks import replace_table
-from farspan.sources.text import read_locations, read_points
+from farspan.sources.text import read_locations
 
 
 def run_diameter_report(
@@ -27,8 +29,8 @@ def run_diameter_report(
     ``k`` must lie between 1 and the square root of the number of points.
     """
     require_positive(k=k)
-    with cached(read_points(spark, source, dim, f"{target}/quarantine", strict)) as points:
-        return replace_table(diameter_report(points, k, seed), f"{target}/report")
+    points = points_for_job(spark, source, target, dim, strict)
+    return replace_table(diameter_report(points, k, seed), f"{target}/report")
 
 
 def run_hull_diameter(
@@ -36,3 +38,28 @@ def run_hull_diameter(
 ) -> DataFrame:
     """The number of planar points, the vertices of their hull and their exact diameter."""
     return planar_diameter(read_locations(spark, source, f"{target}/quarantine", strict))
+
+
+def run_isolated_points(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    max_dist: float,
+    min_neighbours: int,
+    strict: bool = False,
+) -> DataFrame:
+    """Clear planar points of those with fewer than ``min_neighbours`` others within ``max_dist``.
+
+    Stores ``kept``, ``isolated`` and ``report`` under ``target``. The report has the ``diameter`` of
+    all points and the ``kept_diameter``. Returns the isolated points with both on every row.
+    """
+    points = project_xy(points_for_job(spark, source, target, 2, strict))
+    points = points.withColumnRenamed("id", "line_no")
+    kept, isolated = split_isolated(points, max_dist, min_neighbours)
+    kept = replace_table(kept, f"{target}/kept")
+    isolated = replace_table(isolated, f"{target}/isolated")
+
+    kept_diameter = planar_diameter(kept).select("diameter").scalar().alias("kept_diameter")
+    report = planar_diameter(points).select("diameter", kept_diameter)
+    report = replace_table(report, f"{target}/report")
+    return isolated.withColumns({name: report.select(name).scalar() for name in report.columns})

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farspan.jobs.loading import points_for_job
 from farspan.limits import require_positive
 from farspan.operators.centers import k_center_coreset
 from farspan.operators.diversity import check_selection_size, greedy_diverse_subset
 from farspan.operators.pairs import avg_pairwise_distance
 from farspan.sources.sinks import replace_table
-from farspan.sources.text import read_points
 
 
 def run_diversity(
@@ -26,7 +26,7 @@ def run_diversity(
     ``<target>/quarantine``, and if ``strict`` they then fail the job.
     """
     require_positive(k=k, n_buckets=n_buckets)
-    points = read_points(spark, source, dim, f"{target}/quarantine", strict)
+    points = points_for_job(spark, source, target, dim, strict)
 
     coreset = replace_table(k_center_coreset(points, k, n_buckets), f"{target}/coreset")
     n_coreset = coreset.count()

@@ -9,9 +9,12 @@ from farspan.sources.text import read_labeled_text, read_points
 def load_records(spark: SparkSession, source: str, target: str, strict: bool = False) -> DataFrame:
     """Store the labelled records of the files as ``<target>/records``.
 
-    If ``strict``, an id that overflows bigint fails the job instead of becoming null.
+    If ``strict``, an id that overflows bigint fails the job instead of becoming null. The files are
+    then read through once beforehand, so that a failure leaves the last table as it was.
     """
-    return replace_table(read_labeled_text(spark, source, strict), f"{target}/records")
+    if strict:
+        read_labeled_text(spark, source, strict=True).count()
+    return replace_table(read_labeled_text(spark, source), f"{target}/records")
 
 
 def load_points(
@@ -21,5 +24,12 @@ def load_points(
 
     Bad lines go to ``<target>/quarantine``, and if ``strict`` they then fail the job.
     """
-    points = read_points(spark, source, dim, f"{target}/quarantine", strict)
+    points = points_for_job(spark, source, target, dim, strict)
     return replace_table(points, f"{target}/points")
+
+
+def points_for_job(
+    spark: SparkSession, source: str, target: str, dim: int | None, strict: bool
+) -> DataFrame:
+    """``read_points`` with its tables ``quarantine`` and ``parsed`` under a job's ``target``."""
+    return read_points(spark, source, dim, f"{target}/quarantine", strict, f"{target}/parsed")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farspan.jobs.diameter import run_hull_diameter
+from farspan.jobs.diameter import run_hull_diameter, run_isolated_points
 from farspan.operators import hull
 from farspan.plans.cluster import fresh_folder
 from farspan.queries import inputs, sql
@@ -26,6 +26,31 @@ SELECT (SELECT count(*) FROM parsed WHERE reason IS NULL) AS n_points,
 FROM hull p JOIN hull q ON p.pos <= q.pos"""
 
 
+def isolated_points_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The points of ``point_lines`` with under ten neighbours, and the diameter without them."""
+    work = fresh_folder(spark, "isolated")
+    write_lines(read_table(spark, folder, "point_lines"), f"{work}/text", order="line_id")
+    return run_isolated_points(spark, f"{work}/text", work, max_dist=0.02005, min_neighbours=10)
+
+
+ISOLATED_POINTS_REPORT_SQL = f"""
+WITH RECURSIVE {sql.parsed_lines("point_lines", 2)},
+points AS MATERIALIZED (
+  SELECT row_number() OVER (ORDER BY line_id) - 1 AS line_no, v[1] AS x, v[2] AS y
+  FROM parsed WHERE line_text IS NOT NULL QUALIFY reason IS NULL),
+counted AS MATERIALIZED (
+  SELECT p.line_no, p.x, p.y, count(*) - 1 AS n_neighbours
+  FROM points p JOIN points q
+    ON sqrt((p.x - q.x) * (p.x - q.x) + (p.y - q.y) * (p.y - q.y)) <= 0.02005
+  GROUP BY ALL),
+both_sets AS (
+  SELECT 0 AS g, x, y FROM counted UNION ALL SELECT 1, x, y FROM counted WHERE n_neighbours >= 10),
+{sql.hull("FROM both_sets")}, {sql.spread("outlines", "FROM hull")}
+SELECT *, (SELECT diameter FROM outlines WHERE g = 0) AS diameter,
+       (SELECT diameter FROM outlines WHERE g = 1) AS kept_diameter
+FROM counted WHERE n_neighbours < 10"""
+
+
 def convex_hull(spark: SparkSession, folder: str) -> DataFrame:
     """The outline of all pickups, counter-clockwise."""
     outline = hull.convex_hull(inputs.pickups(spark, folder))

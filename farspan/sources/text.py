@@ -9,7 +9,7 @@ from farspan.operators.parsing import (
     labeled_records,
     parse_point_lines,
 )
-from farspan.plans.cluster import checkpointed
+from farspan.plans.cluster import fresh_folder
 from farspan.plans.ranking import number_rows, place_in_partition, sorted_for_files
 from farspan.sources.sinks import replace_table
 
@@ -36,13 +36,15 @@ def read_points(
     dim: int | None = None,
     quarantine: str | None = None,
     strict: bool = False,
+    parsed_path: str | None = None,
 ) -> DataFrame:
-    """The points in the files as a vector frame, parsed once.
+    """The points in the files as a vector frame, parsed once into a table at ``parsed_path``.
 
     A point's ``id`` is the number of its line from 0, counted on across the files in name order
     and however Spark splits them. ``dim`` defaults to the most common number of fields. Bad lines
     keep their numbers and are left out. They are stored at ``quarantine`` if that is given, and a
-    ``strict`` read then raises ``MalformedInputError``.
+    ``strict`` read then raises ``MalformedInputError``. ``parsed_path`` defaults to a new place in
+    the shared folder.
     """
     lines = spark.read.text(path).select(
         F.col("value").alias("line_text"),
@@ -52,8 +54,9 @@ def read_points(
     )
     parsed = parse_point_lines(lines, infer_dimension(lines) if dim is None else dim)
     bad = F.col("reason").isNotNull()
-    # Splits depend on the cores present when a scan is planned. The checkpoint settles them.
-    parsed = checkpointed(parsed.withColumn("line_text", F.when(bad, F.col("line_text"))))
+    # Splits depend on the cores present when a scan is planned. Storing the rows settles them.
+    parsed = parsed.withColumn("line_text", F.when(bad, F.col("line_text")))
+    parsed = replace_table(parsed, parsed_path or fresh_folder(spark, "parsed"))
     numbered = number_rows(parsed, ["file", "split"], "place", "line_no")
     bad_lines = numbered.where(bad).select("line_no", "file", "reason", "line_text")
     _set_aside(bad_lines, quarantine, strict)
