@@ -23,9 +23,10 @@ from pyspark.sql.types import StructType
 from farspan.kernels.tables import run_positions
 from farspan.limits import Limits, require_positive
 from farspan.llm.batches import bounds_of, derive, utf8_of
-from farspan.llm.staging import TILE, attach, tiled
+from farspan.llm.staging import TILE, tiled
 from farspan.plans.arrow import map_groups, map_partitions, schema_of
 from farspan.plans.cluster import stored
+from farspan.plans.joins import attach
 
 # Probes, or pairs of a query and a row, that a task handles in one step.
 _STEP_PAIRS = 1 << 20

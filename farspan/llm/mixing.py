@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farspan.limits import require_positive
-from farspan.llm.staging import attach, one_row_each
+from farspan.llm.staging import one_row_each
 from farspan.llm.text import digest, packed, whole_text, words
 from farspan.plans.cluster import stored, task_count
+from farspan.plans.joins import attach
 
 
 @dataclass(frozen=True)

@@ -24,10 +24,11 @@ from farspan.limits import Limits, require_positive
 from farspan.llm.batches import derive, utf8_of
 from farspan.llm.components import connected_components, to_roots, tree_roots
 from farspan.llm.prob_minhash import probability_jaccard, shingles_of, similarity_bounds, sketch
-from farspan.llm.staging import TILE, attach, one_row_each, tiled
+from farspan.llm.staging import TILE, one_row_each, tiled
 from farspan.llm.text import digest, packed, whole_text
 from farspan.plans.arrow import map_groups
 from farspan.plans.cluster import spread, stored
+from farspan.plans.joins import attach
 
 # Rounding must not lose a pair that lies exactly on the threshold.
 _ROUNDING = 1e-9

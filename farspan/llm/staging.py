@@ -1,47 +1,13 @@
-"""Intermediate tables, and joins and tiles that no hot key can pile into one task."""
-
-from collections.abc import Sequence
+"""Plans that no hot key can pile into one task."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farspan.limits import Limits
-from farspan.plans.broadcast import fits_broadcast
 from farspan.plans.cluster import stored
+from farspan.plans.joins import attach
 
 TILE = ("cell", "guest_block", "other_block")
 
-_MAX_HOT_KEYS = 10_000
-# Rows of a join may carry whole texts, so each counts as this many numbers.
-_JOINED_ROW_WIDTH = 100
-# Sampled rows that stand for one task's share of a hot key.
-_SAMPLED_PER_SHARE = 20
-
-
-def attach(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows``, of which any share may have one key, to a ``table`` with few rows per key.
-
-    The table is computed once and broadcast if it is within the limit. Otherwise the join is
-    shuffled, and frequent keys are salted. They are found from a sample, which decides only where
-    rows meet. Keys must be of bounded size, such as numbers or digests.
-    """
-    on, table = list(on), stored(table)
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), on, how)
-
-    share = Limits.of(rows).task_rows(_JOINED_ROW_WIDTH)
-    fraction = min(1.0, _SAMPLED_PER_SHARE / share)
-    shares = F.ceil(F.count("*") / (fraction * share)).alias("n_salts")
-    frequent = rows.select(*on).sample(fraction, 0).groupBy(*on).agg(shares).where("n_salts > 1")
-    hot = F.broadcast(stored(frequent.orderBy(F.desc("n_salts")).limit(_MAX_HOT_KEYS)))
-
-    n_salts = F.coalesce("n_salts", F.lit(1))
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *_flat_columns(rows)), n_salts)
-    salted = rows.join(hot, on, "left").withColumn("salt", salt).drop("n_salts")
-    every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
-    copied = table.join(hot, on, "left").withColumn("salt", every_salt).drop("n_salts")
-    return salted.join(copied.hint("merge"), [*on, "salt"], how).drop("salt")
-
 
 def one_row_each(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Join each ``key`` of ``wanted`` to one of the ``rows`` that have it.
@@ -82,7 +48,3 @@ def tiled(seats: DataFrame, member: Column, load: Column, guests_meet: bool = Fa
         F.least("block", "met").alias("guest_block"),
         F.greatest("block", "met").alias("other_block"),
     )
-
-
-def _flat_columns(df: DataFrame) -> list[str]:
-    return [name for name, kind in df.dtypes if "<" not in kind]

@@ -1,5 +1,4 @@
 import random
-from collections import Counter
 from itertools import combinations
 
 import pyarrow as pa
@@ -8,29 +7,12 @@ from pyspark.sql import functions as F
 
 from farspan.llm.batches import in_steps, word_hashes
 from farspan.llm.components import connected_components
-from farspan.llm.staging import TILE, attach, tiled
+from farspan.llm.staging import TILE, tiled
 from farspan.llm.text import digest
 from tests.helpers import frame, rows_of
 from tests.llm.corpus import ODD_ROWS, lower_words_of
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
-def test_attach_is_a_join(spark, either_join, how):
-    keys = [0, 0, 0, None, 1, 2]
-    rows = frame(spark, [(keys[i % 6], i) for i in range(300)], "k int, i int")
-    table = frame(spark, [(0, "a"), (0, "b"), (1, "c"), (None, "d"), (9, "e")], "k int, v string")
-    assert rows_of(attach(rows, table, ["k"], how)) == rows_of(rows.join(table, "k", how))
-
-
-def test_a_hot_key_is_joined_in_many_tasks(spark, set_limits, configure):
-    set_limits(broadcast_values=2, task_values=5000)
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
-    rows = spark.range(6000).select("id", F.expr("if(id % 2 = 0, 0, id)").alias("k"))
-    joined = attach(rows, spark.range(6000).toDF("k"), ["k"])
-    loads = Counter(task for (task,) in joined.select(F.spark_partition_id()).collect())
-    assert loads.total() == 6000 and max(loads.values()) < 1500
-
-
 @pytest.mark.parametrize("guests_meet", [False, True])
 def test_tiles_bring_each_wanted_pair_together_once(spark, guests_meet):
     seats = [(cell, i, i % 3 == 0) for cell, n in enumerate([60, 2, 1]) for i in range(n)]
