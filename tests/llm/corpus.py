@@ -6,6 +6,7 @@ import re
 import string
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import frame
@@ -19,6 +20,8 @@ _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
 def tables(scale="sf0.001"):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
