@@ -50,8 +50,8 @@ def run_isolated_points(
 ) -> DataFrame:
     """Clear planar points of those with fewer than ``min_neighbours`` others within ``max_dist``.
 
-    Stores ``kept``, ``isolated`` and ``report`` under ``target``. The report has the ``diameter`` of
-    all points and the ``kept_diameter``. Returns the isolated points with both on every row.
+    Stores ``kept``, ``isolated`` and ``report`` under ``target``. The report has the ``diameter``
+    of all points and the ``kept_diameter``. Returns the isolated points with both on every row.
     """
     points = project_xy(points_for_job(spark, source, target, 2, strict))
     points = points.withColumnRenamed("id", "line_no")

@@ -44,7 +44,7 @@ def thin_to_grid(table: pa.Table, max_cells: int) -> pa.Table:
 def densest_disks(
     points: np.ndarray, weights: np.ndarray, k: int, budgets: Sequence[int]
 ) -> list[list[int]]:
-    """Sets of up to ``k`` rows, each covering all but one of ``budgets`` in weight with small disks.
+    """Sets of up to ``k`` rows, whose small disks cover all weight but one of ``budgets``.
 
     For a trial radius, take ``k`` times the disk that holds the most uncovered weight. Counting
     everything within three radii as covered is a 3-approximation (Charikar, Khuller, Mount and

@@ -126,7 +126,7 @@ def hull_measures(hulls: pa.Table, by: Sequence[str] = ()) -> pa.Table:
 
 
 def numbered_vertices(hulls: pa.Table, by: Sequence[str] = ()) -> pa.Table:
-    """Rows from ``hull_rows`` with their ``pos``, and their hull's ``n_vertices`` and ``diameter``."""
+    """Rows from ``hull_rows`` with their ``pos`` and the ``hull_measures`` of their hull."""
     group = group_codes(hulls, by)
     own = hull_measures(hulls, by).take(group)
     return with_columns(

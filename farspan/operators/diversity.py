@@ -195,7 +195,7 @@ def _check_ids(ids: list[int], expected: int) -> None:
 
 
 def _swap_in_scans(points: DataFrame, chosen: pa.Table, min_gain: float) -> tuple[DataFrame, list]:
-    """The final selection and its score before and after each swap, with the selection broadcast."""
+    """The final selection and its score before and after each swap. Each scan broadcasts it."""
     scores = [mean_distance(chosen)]
     schema = schema_of(points, ["id", "v"], "score double, outgoing bigint")
     while scores[-1] is not None:
@@ -209,7 +209,9 @@ def _swap_in_scans(points: DataFrame, chosen: pa.Table, min_gain: float) -> tupl
     return local_frame(points.sparkSession, chosen, schema_of(points, ["id", "v"])), scores
 
 
-def _swap_in_blocks(points: DataFrame, chosen: DataFrame, min_gain: float) -> tuple[DataFrame, list]:
+def _swap_in_blocks(
+    points: DataFrame, chosen: DataFrame, min_gain: float
+) -> tuple[DataFrame, list]:
     """``_swap_in_scans`` for a selection that stays a table."""
 
     def total() -> Column:
@@ -221,9 +223,9 @@ def _swap_in_blocks(points: DataFrame, chosen: DataFrame, min_gain: float) -> tu
     scores = [before.avg_dist]
     while scores[-1] is not None:
         shares = probe_distances(chosen, chosen).groupBy("probe_id").agg(total().alias("share"))
-        outside = probe_distances(points.join(chosen, "id", "anti"), chosen).join(shares, "probe_id")
+        outside = probe_distances(points.join(chosen, "id", "anti"), chosen)
         loss = F.col("share") + F.col("dist")
-        offers = outside.groupBy("id").agg(
+        offers = outside.join(shares, "probe_id").groupBy("id").agg(
             ((total() - F.min(loss)) / before.n_pairs).alias("gain"),
             F.min_by("probe_id", F.struct(loss, "probe_id")).alias("outgoing"),
         )

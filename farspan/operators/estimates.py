@@ -57,8 +57,8 @@ def approx_pair_distance_quantiles(
 
     Points are hashed into blocks and paired with their next few neighbours in hash order, so all
     drawn points weigh the same. The standard error in rank is about ``0.5 / sqrt(n_pairs)``. A set
-    with no more than ``n_pairs`` pairs uses all of them. The quantiles of the drawn pairs are exact,
-    so they depend only on the points and the seed.
+    with no more than ``n_pairs`` pairs uses all of them. The quantiles of the drawn pairs are
+    exact, so they depend only on the points and the seed.
     """
     require_positive(n_pairs=n_pairs)
     n = points.count()

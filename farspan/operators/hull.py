@@ -159,7 +159,7 @@ def _outside_core_of(spots: pa.Table, n_layers: int) -> Column:
 
 
 def _layer_vertices(spots: DataFrame, n_layers: int) -> DataFrame:
-    """``x, y, layer, n_vertices, diameter``. Layers too large for one task are peeled one by one."""
+    """``x, y, layer, n_vertices, diameter``. Layers too large for a task are peeled one by one."""
     schema = schema_of(spots, spots.columns, "layer bigint, n_vertices bigint, diameter double")
     max_rows = Limits.of(spots).task_rows(len(spots.columns))
     rest = combine(spots, partial(outer_layers, n_layers=n_layers))

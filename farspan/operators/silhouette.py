@@ -94,5 +94,6 @@ def _mean_distances(points: pa.Table, anchors: pa.Table) -> Iterator[pa.Table]:
         own = anchors.take(rows)
         spots, spot = np.unique(vectors(own), axis=0, return_inverse=True)
         targets, shares = Targets(spots), np.bincount(spot, own["share"].to_numpy())
-        dist = [shares @ targets.distances(sources[s]) for s in strips(len(points), len(spots) // 4)]
-        yield with_columns(points, other=np.full(len(points), clusters[rows[0]]), dist=np.hstack(dist))
+        parts = strips(len(points), len(spots) // 4)
+        dist = np.hstack([shares @ targets.distances(sources[part]) for part in parts])
+        yield with_columns(points, other=np.full(len(points), clusters[rows[0]]), dist=dist)

@@ -27,7 +27,7 @@ _ROUNDING = 1e-9
 
 
 def hull_vertices(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The rows of ``hull_rows`` with their ``pos``, and their hull's ``n_vertices`` and ``diameter``."""
+    """``hull_rows`` for a whole frame, with ``pos``, ``n_vertices`` and ``diameter`` added."""
     shrink, finish = partial(hull_rows, by=by), partial(numbered_vertices, by=by)
     schema = schema_of(points, points.columns, _MEASURES)
     max_rows = Limits.of(points).task_rows(len(points.columns))
@@ -67,7 +67,7 @@ def _split_hulls(partials: DataFrame, by: Sequence[str], max_rows: int) -> DataF
 
 
 def _chains(partials: DataFrame, by: Sequence[str], max_rows: int) -> DataFrame:
-    """The vertices of both chains: ``upper``, turned coordinates ``u, w``, ``slab`` and ``place``."""
+    """The vertices of both chains, with ``upper, slab, place`` and turned coordinates ``u, w``."""
     chain, spot = [*by, "upper"], [*by, "x", "y"]
     first = Window.partitionBy(*spot).orderBy("id" if "id" in partials.columns else "x")
     spots = partials.withColumn("copy", F.row_number().over(first)).where("copy = 1").drop("copy")
@@ -76,7 +76,8 @@ def _chains(partials: DataFrame, by: Sequence[str], max_rows: int) -> DataFrame:
         {"u": sign * F.col("x"), "w": sign * F.col("y"), "is_own": F.lit(True)}
     )
     ranges = turned.repartitionByRange(math.ceil(6 * partials.count() / max_rows), *chain, "u", "w")
-    rows = stored(ranges.withColumn("slab", 2 * F.spark_partition_id() + F.col("upper").cast("int")))
+    slab = 2 * F.spark_partition_id() + F.col("upper").cast("int")
+    rows = stored(ranges.withColumn("slab", slab))
     schema = schema_of(rows, rows.columns, "place bigint, is_mark boolean")
 
     def lower_sides(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -92,7 +93,7 @@ def _chains(partials: DataFrame, by: Sequence[str], max_rows: int) -> DataFrame:
 
 
 def _slabs(chains: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each slab's ``offset`` in its hull, and the directions by which its chain enters and leaves."""
+    """Each slab's ``offset`` in its hull, and the directions in which it is entered and left."""
     in_hull = Window.partitionBy(*by)
     in_chain = Window.partitionBy(*by, "upper").orderBy("slab")
     halved = F.struct((F.col("u") / 2).alias("u"), (F.col("w") / 2).alias("w"))

@@ -37,9 +37,9 @@ class Traversals:
 
     ``points`` is a vector frame. If it has a column ``slot``, or an array ``slots``, each traversal
     sees only its own rows, otherwise all. With ``slots`` any task may hold rows of all traversals,
-    so they share its room for shortlists. Centers that exist beforehand come as the matrix ``given``
-    or as a column ``gap`` of distances to them. A traversal starts at its row in ``first``, if any,
-    and ends with ``k`` centers or once no gap exceeds ``radius``.
+    so they share its room for shortlists. Centers that exist beforehand come as the matrix
+    ``given`` or as a column ``gap`` of distances to them. A traversal starts at its row in
+    ``first``, if any, and ends with ``k`` centers or once no gap exceeds ``radius``.
     """
 
     def __init__(

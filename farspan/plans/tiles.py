@@ -82,7 +82,8 @@ def group_tiles(
     if at_most is not None:
         if at_most <= side:
             return Tiles(points, by, split=False)
-        return hashed_tiles(points.withColumn("group_rows", F.lit(at_most)), by, at_most**2 / 2, side)
+        sized = points.withColumn("group_rows", F.lit(at_most))
+        return hashed_tiles(sized, by, at_most**2 / 2, side)
     large = large_groups(points, by, side)
     if large is None:
         return Tiles(points, by, split=False, n_tasks=task_count(points.sparkSession))

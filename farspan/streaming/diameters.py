@@ -40,9 +40,9 @@ def start_hourly_diameter(
     """Keep the snapshot table ``hours``: ``n_points``, ``n_late`` and ``diameter`` per clock hour.
 
     A point belongs to the hour of ``picked_at``. It is late if ``received_at`` is more than
-    ``allowed_delay`` after that; late points are counted but not measured. Each id counts once, however
-    late its copy comes. Copies share their hour, so the ids seen are stored by hour, and a batch
-    reads only those of its own hours.
+    ``allowed_delay`` after that; late points are counted but not measured. Each id counts once,
+    however late its copy comes. Copies share their hour, so the ids seen are stored by hour, and a
+    batch reads only those of its own hours.
 
     With ``forget_after``, such as ``"7 days"``, ids are instead kept in the state store for that
     long, and rows that trail the latest ``received_at`` by more are ignored.
@@ -81,7 +81,7 @@ def start_hourly_diameter(
 def _extend_outlines(
     points: DataFrame, by: Sequence[str], current: Snapshot, draft: Snapshot
 ) -> DataFrame:
-    """Store the ``vertices`` of the earlier ones and ``points`` together, and give their measures."""
+    """Merge ``points`` into the stored ``vertices``, and give the measures of the new hulls."""
     both = current.plus("vertices", weighted_points(points, by))
     return outline_measures(draft.write("vertices", outlines(both, by)), by)
 

@@ -43,7 +43,8 @@ def start_daily_top_class(lines: DataFrame, path: str, every: str | None = None)
     """
 
     def update(changed: DataFrame, current: Snapshot, draft: Snapshot) -> None:
-        draft.write("days", current.plus("days", _standings(changed)).groupBy("day").agg(*_leader()))
+        contenders = current.plus("days", _standings(changed))
+        draft.write("days", contenders.groupBy("day").agg(*_leader()))
 
     labels = class_tokens(lines).select(F.to_date("landed_at").alias("day"), _label_and_total())
     return start_snapshots(class_counts(labels, ["day"]), path, update, every, "update")

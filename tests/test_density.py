@@ -23,7 +23,8 @@ def test_isolated_points_and_their_counts(spark, either_plan, points, max_dist,
     }
     kept, isolated = split_isolated(planar_frame(spark, points), max_dist, least)
     assert rows_of(kept, "id") == [(i,) for i, n in counts.items() if n >= least]
-    assert rows_of(isolated, "id", "n_neighbours") == [own for own in counts.items() if own[1] < least]
+    expected = [(i, n) for i, n in counts.items() if n < least]
+    assert rows_of(isolated, "id", "n_neighbours") == expected
 
 
 def test_the_job_stores_both_sets_and_both_diameters(spark, tmp_path):

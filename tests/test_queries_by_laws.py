@@ -143,7 +143,8 @@ def point_count(spark, folder):
     spots = list(located(folder).values())
     extent = [end((v[axis] for v in spots), default=None) for axis in (0, 1) for end in (min, max)]
     counts = len(table(folder, "pickups")), len(spots), len(set(spots))
-    assert rows_of(ingest.point_count(spark, folder)) == [(*counts, *extent, math.isqrt(len(spots)))]
+    max_k = math.isqrt(len(spots))
+    assert rows_of(ingest.point_count(spark, folder)) == [(*counts, *extent, max_k)]
 
 
 def diversity_parameter_sweep(spark, folder):
@@ -167,7 +168,8 @@ def diversity_method_comparison(spark, folder):
     for method, ids in selections.items():
         chosen = [points[i] for i in ids]
         closest = min(brute_force.all_distances(chosen), default=None)
-        expected.append(pytest.approx((method, len(ids), brute_force.mean_distance(chosen), closest)))
+        score = brute_force.mean_distance(chosen)
+        expected.append(pytest.approx((method, len(ids), score, closest)))
     assert rows_of(diversity.diversity_method_comparison(spark, folder)) == expected
 
 

@@ -9,8 +9,8 @@ from tests.helpers import cloud, rows_of, vector_frame
 
 def check(spark, points, cluster_of, tolerance, **options):
     table = vector_frame(spark, points, lambda i: str(cluster_of(i)))
-    found = approx_silhouettes(table.withColumn("cluster_no", F.col("g").cast("bigint")), 3, **options)
-    assert rows_of(found) == [
+    clustered = table.withColumn("cluster_no", F.col("g").cast("bigint"))
+    assert rows_of(approx_silhouettes(clustered, seed=3, **options)) == [
         (cluster, size, pytest.approx(score, abs=tolerance))
         for cluster, size, score in brute_force.silhouettes(points, cluster_of)
     ]
