@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farspan.llm.batches import derive
-from farspan.llm.staging import attach
 from farspan.llm.text import packed, whole_text
 from farspan.plans.cluster import stored
+from farspan.plans.joins import attach
 from farspan.sources.files import make_folder
 
 _FINDINGS = "findings array<struct<rule_version: bigint, start: bigint, end: bigint>>"
@@ -67,7 +67,7 @@ FORMAT_RULES = (
     ),
     SecretRule("jwt", r"(?:^|[^\w-])(eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,})", group=1),
     SecretRule("bearer", r"(?i:authorization: *(?:bearer|basic)) +([\w.~+/=-]{16,})", group=1),
-    SecretRule("url_password", r"://[^\s/:@]+:([^\s/@]{4,})@", group=1),
+    SecretRule("url_password", r"://[^\s/:@]+:([^\s/@\[\]]{4,})@", group=1),
 )
 RULES = BASE_RULES + FORMAT_RULES
 
@@ -130,28 +130,35 @@ def _record(
     """Scan the pairs of blob and rule that the ledger lacks, and give ``name, blob`` per row."""
     if not rules:
         raise ValueError("at least one rule is needed")
-    name = F.struct(*keys)
-    entries = stored(versions.select(name.alias("name"), _blob().alias("blob")))
-    scans = read_ledger(versions.sparkSession, ledger)
-    seen = scans.groupBy("blob").agg(F.flatten(F.collect_set("rule_versions")).alias("seen"))
-    unseen = F.array_except(_versions_of(rules), F.coalesce("seen", F.array()))
-    # One of the rows with a blob is its reader, so the copies of a text are never brought together.
-    pending = (
-        entries.groupBy("blob")
-        .agg(F.min(F.xxhash64("name")).alias("reader"))
-        .join(seen, "blob", "left")
-        .select("blob", "reader", unseen.alias("rule_versions"))
-        .where(F.size("rule_versions") > 0)
-    )
-    texts = versions.select(_blob().alias("blob"), F.xxhash64(name).alias("reader"), "text")
-    due = attach(texts, pending, ["blob", "reader"]).select(
-        "blob", "rule_versions", F.struct(whole_text().alias("text"), "rule_versions").alias("job")
-    )
+    named = versions.select(F.struct(*keys).alias("name"), _blob().alias("blob"), "text")
+    entries = stored(named.drop("text"))
+    work = stored(_work(entries, read_ledger(versions.sparkSession, ledger), rules))
+
+    # Most rows need the same: every rule at first, later none or a new one. So only the exceptions
+    # are joined to the texts, which stay where they are for as long as those are few.
+    commonest = work.groupBy("rule_versions").count().orderBy(F.desc("count")).first()
+    usual = F.lit(commonest.rule_versions if commonest else []).cast("array<bigint>")
+    exceptions = work.where(F.col("rule_versions") != usual)
+    texts = attach(named.withColumn("row", F.xxhash64("name")), exceptions, ["blob", "row"], "left")
+
+    wanted = F.coalesce("rule_versions", usual)
+    job = F.struct(whole_text().alias("text"), wanted.alias("wanted")).alias("job")
+    due = texts.where(F.size(wanted) > 0).select("blob", wanted.alias("rule_versions"), job)
     scanned = derive(due, "job", lambda jobs: {"findings": _scan(jobs, rules)}, _FINDINGS)
     scanned.distinct().write.parquet(ledger, mode="append")
     return entries
 
 
+def _work(entries: DataFrame, scans: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
+    """``blob, row, rule_versions``: one row of each blob gets the rules that have not seen it."""
+    rows = entries.select("blob", F.xxhash64("name").alias("row")).distinct()
+    seen = scans.groupBy("blob").agg(F.flatten(F.collect_set("rule_versions")).alias("seen"))
+    unseen = F.array_except(_versions_of(rules), F.coalesce("seen", F.array())).alias("unseen")
+    chosen = rows.groupBy("blob").agg(F.min("row").alias("row")).join(seen, "blob", "left")
+    assigned = rows.join(chosen.select("blob", "row", unseen), ["blob", "row"], "left")
+    return assigned.select("blob", "row", F.coalesce("unseen", F.array()).alias("rule_versions"))
+
+
 def _scan(jobs: pa.StructArray, rules: Sequence[SecretRule]) -> list[list[tuple]]:
     """Apply to each text its own rules. RE2 tells quickly which few texts have a match at all."""
     texts, wanted = jobs.flatten()
