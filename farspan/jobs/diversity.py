@@ -27,8 +27,9 @@ def run_diversity(
     """
     require_positive(k=k, n_buckets=n_buckets)
     points = points_for_job(spark, source, target, dim, strict)
+    n_points = points.count()
 
-    coreset = replace_table(k_center_coreset(points, k, n_buckets), f"{target}/coreset")
+    coreset = replace_table(k_center_coreset(points, k, n_buckets, n_points), f"{target}/coreset")
     n_coreset = coreset.count()
     if n_coreset > k * n_buckets:
         raise RuntimeError(f"{n_buckets} buckets of {k} centers gave {n_coreset} points")
@@ -38,7 +39,7 @@ def run_diversity(
     check_selection_size(selection, min(k, n_coreset))
 
     report = avg_pairwise_distance(selection, at_most=k).select(
-        points.agg(F.count("*")).scalar().alias("n_points"),
+        F.lit(n_points).cast("bigint").alias("n_points"),
         F.lit(k).cast("bigint").alias("k"),
         F.lit(n_buckets).cast("bigint").alias("n_buckets"),
         "avg_dist",

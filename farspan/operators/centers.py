@@ -9,9 +9,14 @@ from farspan.operators.sampling import sample_points
 from farspan.operators.traversal import k_center_from_starts, k_center_per_group
 
 
-def k_center_coreset(points: DataFrame, k: int, n_buckets: int) -> DataFrame:
-    """A stand-in for all points: up to ``k`` centers per ``bucket`` of id mod ``n_buckets``."""
-    return k_center_per_group(modulo_bucket(points, n_buckets), ["bucket"], k, n_groups=n_buckets)
+def k_center_coreset(
+    points: DataFrame, k: int, n_buckets: int, at_most: int | None = None
+) -> DataFrame:
+    """A stand-in for all points: up to ``k`` centers per ``bucket`` of id mod ``n_buckets``.
+
+    ``at_most`` is a known bound on the number of points, which can save counting the buckets.
+    """
+    return k_center_per_group(modulo_bucket(points, n_buckets), ["bucket"], k, at_most, n_buckets)
 
 
 def k_center_by_coreset(points: DataFrame, k: int, n_buckets: int) -> DataFrame:
