@@ -36,8 +36,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id, source, ids, n_tokens`` for every row."""
-    encoded = encode_texts(docs, standard_ranks(), keep=["doc_id", "source"])
+    """``doc_id, source, ids, n_tokens`` for every row, with the ids checked by decoding them."""
+    encoded = encode_texts(docs, standard_ranks(), keep=["doc_id", "source"], verify=True)
     return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
 
 

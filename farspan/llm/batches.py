@@ -67,6 +67,12 @@ def bounds_of(lengths: np.ndarray) -> np.ndarray:
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, with A to Z in lower case, and the bounds of each text's."""
+    hashes, codes, bounds = coded_words(texts)
+    return hashes[codes], bounds
+
+
+def coded_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``word_hashes`` as a table of hashes, each word's place in it, and the bounds."""
     split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
     fields = split.flatten()
     is_word = pc.binary_length(fields).to_numpy() > 0
@@ -74,14 +80,17 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     distinct = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
     field_bounds = bounds_of(split.value_lengths().to_numpy())
-    return hashes[coded.indices.to_numpy()[is_word]], bounds_of(is_word)[field_bounds]
+    return hashes, coded.indices.to_numpy()[is_word], bounds_of(is_word)[field_bounds]
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mixing of 64-bit numbers: the output step of the SplitMix64 generator."""
-    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
-    values = (values ^ (values >> 27)) * 0x94D049BB133111EB
-    return values ^ (values >> 31)
+    values = values ^ (values >> 30)
+    values *= 0xBF58476D1CE4E5B9
+    values ^= values >> 27
+    values *= 0x94D049BB133111EB
+    values ^= values >> 31
+    return values
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:

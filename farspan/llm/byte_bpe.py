@@ -28,10 +28,12 @@ def encode_texts(
     keep: Sequence[str] = ("doc_id",),
     chunk_chars: int = 32_768,
     overlap_chars: int = 256,
+    verify: bool = False,
 ) -> DataFrame:
     """The columns ``keep`` and the token ``ids`` of ``text`` for every row, repeated ones included.
 
-    A null or empty text has no ids. Strings that look like special tokens are ordinary text.
+    A null or empty text has no ids. Strings that look like special tokens are ordinary text. With
+    ``verify``, all ids are decoded again, and the job fails unless they give back their text.
     """
     if not 4 * UNSURE_CHARS <= overlap_chars <= chunk_chars:
         raise ValueError(f"overlap_chars must lie between {4 * UNSURE_CHARS} and chunk_chars")
@@ -49,7 +51,11 @@ def encode_texts(
         return {"ends": ByteVocabulary(*shared.value).piece_ends(texts)}
 
     def merge(texts: pa.Array, ends: pa.Array) -> dict:
-        return {"ids": ByteVocabulary(*shared.value).encode_pieces(texts, ends)}
+        ranks = ByteVocabulary(*shared.value)
+        ids = ranks.encode_pieces(texts, ends)
+        if verify and not ranks.decode(ids).equals(texts.cast(pa.large_binary())):
+            raise RuntimeError("the vocabulary does not decode its own ids to the same bytes")
+        return {"ids": ids}
 
     texts = docs.select(F.struct(*keep).alias("row"), whole_text().alias("text"))
     is_one_chunk = F.length("text") <= chunk_chars + overlap_chars

@@ -18,19 +18,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from farspan.kernels.tables import run_positions
 from farspan.limits import Limits, require_positive
 from farspan.llm.batches import bounds_of, derive, utf8_of
-from farspan.llm.staging import TILE, tiled
-from farspan.plans.arrow import map_groups, map_partitions, schema_of
+from farspan.llm.staging import map_tiles, tiled
+from farspan.plans.arrow import map_partitions, schema_of
 from farspan.plans.cluster import stored
 from farspan.plans.joins import attach
 
 # Probes, or pairs of a query and a row, that a task handles in one step.
 _STEP_PAIRS = 1 << 20
-_HITS = "code binary, id bigint, distance int"
 
 
 @dataclass(frozen=True)
@@ -120,7 +118,8 @@ def _search(unsettled: DataFrame, rows: DataFrame, k: int, n_bits: int) -> DataF
 def _first(hits: DataFrame, k: int) -> DataFrame:
     """The best ``k`` rows of each code. Spark cuts each task's rows down before the shuffle."""
     place = F.row_number().over(Window.partitionBy("code").orderBy("distance", "id"))
-    return hits.withColumn("rnk", place).where(F.col("rnk") <= k).withColumn("rnk", F.col("rnk") - 1)
+    best = hits.withColumn("rnk", place).where(F.col("rnk") <= k)
+    return best.withColumn("rnk", F.col("rnk") - 1)
 
 
 def _flips(n_bits: int, n_flipped: int) -> np.ndarray:
@@ -168,7 +167,7 @@ def _probed(tiles: DataFrame, layout: _Layout, radius: int, k: int) -> DataFrame
             code = queries["code"].take(query[best])
             yield pa.table({"code": code, "id": found[best], "distance": distance[best]})
 
-    return map_groups(tiles, TILE, probe, StructType.fromDDL(_HITS))
+    return map_tiles(tiles, probe, "code binary, id bigint, distance int")
 
 
 def _at_radius(

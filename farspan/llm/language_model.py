@@ -55,8 +55,8 @@ class InterpolatedModel:
         size, weights = self.size, self.weights
 
         def score(block: CountedBlock) -> dict:
-            lengths, unigrams = block.docs["n_tokens"].to_numpy(), block.training[0]
-            estimates, buckets = _estimates(block.training, lengths, size)
+            lengths, unigrams = block.docs["n_tokens"].to_numpy(), block.counts[0]
+            estimates, buckets = _estimates(block, size)
             mixed = sum(share[buckets] * own for share, own in zip(weights.T, estimates))
             smoothed_total = size.n_tokens + _BASE_PSEUDO_COUNT * (size.n_distinct + 1)
             per_token = {
@@ -111,19 +111,17 @@ def fit_language_model(
     return InterpolatedModel(counts, size_where("is_training"), weights)
 
 
-def _estimates(
-    counts: np.ndarray, lengths: np.ndarray, size: CorpusSize
-) -> tuple[list[np.ndarray], np.ndarray]:
+def _estimates(block: CountedBlock, size: CorpusSize) -> tuple[list[np.ndarray], np.ndarray]:
     """Each token's probability by order, from the uniform one up, and its bucket.
 
     Every context is followed by exactly one token, so its count is that of the shorter n-gram
     which ends one token earlier.
     """
-    n_tokens, firsts = counts.shape[1], bounds_of(lengths)[:-1]
+    n_tokens, firsts = block.counts.shape[1], bounds_of(block.docs["n_tokens"].to_numpy())[:-1]
     estimates = [np.full(n_tokens, 1 / (size.n_distinct + 1))]
     buckets = np.zeros(n_tokens, np.int32)
     contexts = np.full(n_tokens, size.n_tokens)
-    for order, own in enumerate(counts, 1):
+    for order, own in enumerate(block.counts, 1):
         estimates.append(own / np.maximum(contexts, 1))
         buckets = np.where(contexts > 0, order * _N_FREQUENCIES + np.frexp(contexts)[1], buckets)
         contexts = np.roll(own, 1)
@@ -136,16 +134,13 @@ def _deleted_events(counts: NgramCounts, rest: CorpusSize) -> DataFrame:
     names = ["bucket", *(f"p{order}" for order in range(counts.order + 1))]
 
     def events(block: CountedBlock) -> dict:
-        lengths, is_deleted = (block.docs[name].to_numpy() for name in ("n_tokens", "is_deleted"))
-        tokens = np.repeat(is_deleted, lengths)
-        remaining = block.training[:, tokens] - block.deleted[:, tokens]
-        estimates, buckets = _estimates(remaining, lengths[is_deleted], rest)
+        estimates, buckets = _estimates(block, rest)
         rows = pa.table([buckets, *(own.astype(np.float32) for own in estimates)], names)
         distinct = rows.group_by(names, use_threads=False).aggregate([([], "count_all")])
         return {name: distinct[name] for name in names} | {"n": distinct["count_all"]}
 
     probabilities = ", ".join(f"{name} float" for name in names[1:])
-    return counts.map_blocks(events, f"bucket int, {probabilities}, n bigint")
+    return counts.map_blocks(events, f"bucket int, {probabilities}, n bigint", deleted=True)
 
 
 def _fit_weights(events: DataFrame, order: int, max_iterations: int) -> np.ndarray:

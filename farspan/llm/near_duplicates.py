@@ -18,15 +18,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from farspan.limits import Limits, require_positive
 from farspan.llm.batches import derive, utf8_of
 from farspan.llm.components import connected_components, to_roots, tree_roots
 from farspan.llm.prob_minhash import probability_jaccard, shingles_of, similarity_bounds, sketch
-from farspan.llm.staging import TILE, one_row_each, tiled
+from farspan.llm.staging import TILE, map_tiles, one_row_each, tiled
 from farspan.llm.text import digest, packed, whole_text
-from farspan.plans.arrow import map_groups
 from farspan.plans.cluster import spread, stored
 from farspan.plans.joins import attach
 
@@ -178,10 +176,9 @@ def _verified_links(
     """Links ``a, b`` from a part to that of a guest, enough to span all that hold in each cell."""
     limits = Limits.of(seats)
     load = 1 / max(8, limits.tile_rows // 8) + F.col("n_bytes") / max(1 << 16, limits.task_values)
-    tiles = tiled(stored(seats), F.col("node"), load, guests_meet)
+    tiles = tiled(stored(seats), F.col("node"), load, guests_meet, min_load=1 / 8)
     filled = tiles.join(candidates.select("node", "sketch", "text"), "node")
-    schema = StructType.fromDDL("a bigint, b bigint")
-    return map_groups(filled, TILE, lambda tile: _tile_links(tile, likeness), schema)
+    return map_tiles(filled, lambda tile: _tile_links(tile, likeness), "a bigint, b bigint")
 
 
 def _tile_links(tile: pa.Table, likeness: Likeness) -> Iterator[pa.Table]:

@@ -23,14 +23,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from farspan.kernels.tables import run_starts
 from farspan.limits import Limits
-from farspan.llm.batches import bounds_of, in_steps, scramble, word_hashes
+from farspan.llm.batches import bounds_of, coded_words, in_steps, scramble
 from farspan.plans.cluster import spread, stored, task_count
 
 # Stand-ins for the hashes of what comes before the first word and after the last.
 _START, _END = 1, 2
 _BLOCK = (
-    "docs array<struct<doc_id: bigint, is_training: boolean, is_deleted: boolean, n_tokens: bigint>>,"
+    "docs array<struct<doc_id bigint, is_training boolean, is_deleted boolean, n_tokens bigint>>,"
     " vocabulary binary, tokens binary"
 )
 _OWN_COUNTS = "block bigint, shard int, keys binary, training binary, deleted binary"
@@ -43,10 +44,7 @@ class CountedBlock:
 
     #: ``doc_id, is_training, is_deleted, n_tokens``.
     docs: pa.Table
-    #: Occurrences in all training documents.
-    training: np.ndarray
-    #: Occurrences in the deleted ones among them; known only for those documents' own tokens.
-    deleted: np.ndarray
+    counts: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -66,12 +64,17 @@ class NgramCounts:
         shards = self.totals.where("order = 1").select("shard", "n_distinct").distinct()
         return shards.agg(F.sum("n_distinct")).first()[0] or 0
 
-    def map_blocks(self, work: Callable[[CountedBlock], dict], schema: str) -> DataFrame:
-        """Store the columns that ``work`` makes of each block."""
+    def map_blocks(
+        self, work: Callable[[CountedBlock], dict], schema: str, deleted: bool = False
+    ) -> DataFrame:
+        """Store the columns that ``work`` makes of each block, counted in all training documents.
+
+        With ``deleted``, it gets only the deleted documents, counted in all the others.
+        """
         order, target = self.order, _arrow_schema(schema)
 
         def run(block: pa.Table, totals: pa.Table) -> pa.Table:
-            return pa.table(work(_counted(block, totals, order)), target)
+            return pa.table(work(_counted(block, totals, order, deleted)), target)
 
         together = self.blocks.groupBy("block").cogroup(self.totals.groupBy("block"))
         return stored(together.applyInArrow(run, schema))
@@ -112,8 +115,9 @@ def _totals(blocks: DataFrame, order: int, n_shards: int) -> DataFrame:
 
 
 def _block_of(docs: pa.RecordBatch) -> dict:
-    hashes, bounds = word_hashes(docs["text"])
-    vocabulary, tokens = np.unique(np.insert(hashes, bounds[1:], _END), return_inverse=True)
+    hashes, codes, bounds = coded_words(docs["text"])
+    vocabulary, places = np.unique(np.append(hashes, np.uint64(_END)), return_inverse=True)
+    tokens = places[np.insert(codes, bounds[1:], -1)]
     described = docs.drop_columns("text").append_column("n_tokens", pa.array(np.diff(bounds) + 1))
     return {
         "docs": described.to_pylist(),
@@ -173,21 +177,25 @@ def _added_up(shard: pa.Table) -> dict:
     }
 
 
-def _counted(block: pa.Table, totals: pa.Table, order: int) -> CountedBlock:
+def _counted(block: pa.Table, totals: pa.Table, order: int, deleted: bool) -> CountedBlock:
     """In the order of their shards, the totals line up with the block's sorted distinct hashes."""
-    training, deleted = [], []
+    docs, counts = _documents(block), []
     for n, keys in enumerate(_ngram_keys(block, order), 1):
         own = totals.filter(totals["order"].to_numpy() == n).sort_by("shard")
-        places = np.unique(keys, return_inverse=True)[1]
-        training.append(_unpack_all(own["training"])[places])
-        deleted.append(_unpack_all(own["deleted"])[places])
-    return CountedBlock(_documents(block), np.stack(training), np.stack(deleted))
+        training = _unpack_all(own["training"])
+        if deleted:
+            ordered, wanted = np.sort(keys), keys[np.repeat(docs["is_deleted"], docs["n_tokens"])]
+            places = ordered[run_starts(ordered)].searchsorted(wanted)
+            counts.append(training[places] - _unpack_all(own["deleted"])[places])
+        else:
+            counts.append(training[np.unique(keys, return_inverse=True)[1]])
+    return CountedBlock(docs.filter(docs["is_deleted"]) if deleted else docs, np.stack(counts))
 
 
 def _pack(values: np.ndarray) -> bytes:
     """Compress whole numbers byte plane by byte plane, in which their small size shows best."""
     narrow = values.astype(np.min_scalar_type(values.max()))
-    planes = narrow.view(np.uint8).reshape(len(narrow), -1).T
+    planes = narrow.view(np.uint8).reshape(len(narrow), -1).T.copy()
     return bytes([narrow.itemsize]) + zstandard.compress(planes.tobytes(), 1)
 
 
@@ -198,7 +206,7 @@ def _pack_ascending(values: np.ndarray) -> bytes:
 def _unpack(packed: pa.Scalar) -> np.ndarray:
     data = packed.as_py()
     planes = np.frombuffer(zstandard.decompress(data[1:]), np.uint8).reshape(data[0], -1)
-    return planes.T.copy().view(f"u{data[0]}").ravel()
+    return np.stack(planes, axis=1).view(f"u{data[0]}").ravel()
 
 
 def _unpack_all(column: pa.ChunkedArray) -> np.ndarray:

@@ -18,9 +18,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farspan.kernels.distance import strips
+from farspan.kernels.tables import concat
 from farspan.limits import require_positive
 from farspan.llm.batches import derive
-from farspan.llm.quality_views import VIEWS, describe, feature_matrices
+from farspan.llm.quality_views import VIEWS, describe, feature_matrix
 from farspan.plans.cluster import stored
 from farspan.plans.joins import attach
 
@@ -59,8 +61,9 @@ class _Logistic(NamedTuple):
 
         for _ in range(_MAX_NEWTON_STEPS):
             p, before = _sigmoid(design @ theta), loss(theta)
-            scaled = design * np.sqrt(p * (1 - p))[:, None]
-            curvature = scaled.T @ scaled + _RIDGE * np.eye(len(theta))
+            scale = np.sqrt(p * (1 - p))[:, None]
+            scaled = (design[part] * scale[part] for part in strips(len(design), len(theta) // 8))
+            curvature = sum((rows.T @ rows for rows in scaled), _RIDGE * np.eye(len(theta)))
             gradient = (p - labels) @ design + _RIDGE * theta
             step = np.linalg.solve(curvature, gradient).astype(design.dtype)
             while loss(theta - step) > before:
@@ -86,7 +89,7 @@ class QualityModel(NamedTuple):
         """Replace ``views`` by the probabilities ``text_score, metadata_score, score``."""
 
         def scores(views: pa.Array) -> dict:
-            log_odds = _log_odds(self.views, feature_matrices(views))
+            log_odds = _log_odds(self.views, views)
             each = {f"{view}_score": _sigmoid(own) for view, own in zip(VIEWS, log_odds.T)}
             return each | {"score": _sigmoid(self.combined.log_odds(log_odds))}
 
@@ -109,7 +112,7 @@ def score_quality(
     given = labels.groupBy("doc_id").agg(agreed)
     draw = F.xxhash64("doc_id", "text_hash") / 2.0**64 + 0.5
     described = stored(describe(docs, settings.metadata).withColumn("draw", draw))
-    described = attach(described, given, ["doc_id"], "left")
+    described = stored(attach(described, given, ["doc_id"], "left"))
 
     labelled = described.where("label IS NOT NULL")
     sample = _sample(labelled, labelled.count(), settings.max_labelled).toArrow()
@@ -161,26 +164,21 @@ def _pseudo_labels(
 
 
 def _fit(fitting: pa.Table, taught: dict[str, pa.Table], calibration: pa.Table) -> QualityModel:
-    held_back, truth = _features(calibration), calibration["label"].to_numpy()
-    views = {}
+    held_back, truth = calibration["views"].combine_chunks(), calibration["label"].to_numpy()
+    classifiers = {}
     for view in VIEWS:
-        tables = fitting, taught[view]
-        raw = _Logistic.fit(
-            np.vstack([_features(table)[view] for table in tables]),
-            np.concatenate([table["label"].to_numpy() for table in tables]),
-        )
-        (slope,), shift = _Logistic.fit(raw.log_odds(held_back[view])[:, None], truth)
-        views[view] = _Logistic(float(slope) * raw.weights, float(slope) * raw.bias + shift)
-    combined = _Logistic.fit(_log_odds(views, held_back), truth)
-    return QualityModel(views, combined, {view: len(taught[view]) for view in VIEWS})
-
-
-def _features(table: pa.Table) -> dict[str, np.ndarray]:
-    return feature_matrices(table["views"].combine_chunks())
-
-
-def _log_odds(views: dict[str, _Logistic], features: dict[str, np.ndarray]) -> np.ndarray:
-    return np.stack([views[view].log_odds(features[view]) for view in VIEWS], axis=1)
+        rows = concat([fitting, taught[view].select(fitting.column_names)])
+        features = feature_matrix(rows["views"].combine_chunks(), view)
+        raw = _Logistic.fit(features, rows["label"].to_numpy())
+        uncalibrated = raw.log_odds(feature_matrix(held_back, view))
+        (slope,), shift = _Logistic.fit(uncalibrated[:, None], truth)
+        classifiers[view] = _Logistic(float(slope) * raw.weights, float(slope) * raw.bias + shift)
+    combined = _Logistic.fit(_log_odds(classifiers, held_back), truth)
+    return QualityModel(classifiers, combined, {view: len(taught[view]) for view in VIEWS})
+
+
+def _log_odds(classifiers: dict[str, _Logistic], views: pa.StructArray) -> np.ndarray:
+    return np.stack([classifiers[view].log_odds(feature_matrix(views, view)) for view in VIEWS], 1)
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:

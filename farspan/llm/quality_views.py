@@ -49,14 +49,15 @@ def describe(docs: DataFrame, metadata: Sequence[str]) -> DataFrame:
     return derive(spread(rows), "text", _measured, added).select("doc_id", "text_hash", views)
 
 
-def feature_matrices(views: pa.StructArray) -> dict[str, np.ndarray]:
-    """For each view a matrix with one row per document, and values between 0 and 1."""
-    content, slots = views.flatten()
-    text = utf8_of(content)[0].reshape(len(views), _N_TEXT_FEATURES) / np.float32(255)
-    metadata = np.zeros((len(views), _N_METADATA_FEATURES), np.float32)
-    rows = np.repeat(np.arange(len(views)), slots.value_lengths().to_numpy())
-    metadata[rows, slots.flatten().to_numpy()] = 1
-    return dict(zip(VIEWS, (text, metadata)))
+def feature_matrix(views: pa.StructArray, view: str) -> np.ndarray:
+    """One view as a matrix with a row for each document, and values between 0 and 1."""
+    own = views.field(view)
+    if view == "text":
+        return utf8_of(own)[0].reshape(len(own), _N_TEXT_FEATURES) / np.float32(255)
+    matrix = np.zeros((len(own), _N_METADATA_FEATURES), np.float32)
+    rows = np.repeat(np.arange(len(own)), own.value_lengths().to_numpy())
+    matrix[rows, own.flatten().to_numpy()] = 1
+    return matrix
 
 
 def _measured(texts: pa.Array) -> dict:

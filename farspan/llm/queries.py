@@ -19,7 +19,7 @@ from farspan.llm.quality_rules import judge_documents
 from farspan.llm.secret_scan import BASE_RULES, scan_secrets
 from farspan.llm.token_counts import PieceVocabulary, count_tokens
 from farspan.llm.url_filter import UrlRule, filter_urls, label_by_content
-from farspan.plans.cluster import fresh_folder
+from farspan.plans.cluster import fresh_folder, stored, with_defaults
 from farspan.queries.inputs import embeddings
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -108,7 +108,10 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     }
     encoded = encode_texts(read_corpus_table(spark, folder), vocabulary).withColumns(digests)
     decoded = decode_ids(encoded, vocabulary, keep=["doc_id", *digests])
-    return decoded.select("doc_id", *digests, F.sha2("decoded", 256).alias("decoded_sha256"))
+    report = decoded.select("doc_id", *digests, F.sha2("decoded", 256).alias("decoded_sha256"))
+    # Encoder and decoder are two Python workers in each task, and each holds a whole batch.
+    with with_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "3m"}):
+        return stored(report)
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:

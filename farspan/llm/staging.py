@@ -1,9 +1,15 @@
 """Plans that no hot key can pile into one task."""
 
+import math
+from collections.abc import Callable, Iterable
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from farspan.plans.cluster import stored
+from farspan.plans.arrow import map_groups
+from farspan.plans.cluster import stored, task_count
 from farspan.plans.joins import attach
 
 TILE = ("cell", "guest_block", "other_block")
@@ -21,18 +27,25 @@ def one_row_each(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return found.where("n_rows = 1").unionByName(found.where("n_rows > 1").dropDuplicates(["key"]))
 
 
-def tiled(seats: DataFrame, member: Column, load: Column, guests_meet: bool = False) -> DataFrame:
+def tiled(
+    seats: DataFrame, member: Column, load: Column, guests_meet: bool = False, min_load: float = 1.0
+) -> DataFrame:
     """Copy rows into tiles so that each guest of a cell meets each of its hosts exactly once.
 
     ``seats`` has the columns ``cell`` and ``is_guest``. Each side of a cell is hashed by ``member``
     into blocks whose ``load`` adds up to about 1, and a tile (the columns ``TILE``) holds two
     blocks; ``block`` tells a row's own. With ``guests_meet`` guests also meet one another. Cells
-    in which nobody would meet are left out.
+    in which nobody would meet are left out. Blocks shrink as far as ``min_load`` while their cell
+    has fewer tiles than the cluster has tasks.
     """
-    guest = F.col("is_guest")
+    guest, enough = F.col("is_guest"), math.isqrt(task_count(seats.sparkSession))
+
+    def n_blocks(side: Column) -> Column:
+        total = F.sum(F.when(side, load).otherwise(0))
+        return F.ceil(F.greatest(total, F.least(total / min_load, F.lit(enough))))
+
     sizes = seats.groupBy("cell").agg(
-        F.ceil(F.sum(F.when(guest, load).otherwise(0))).alias("n_guest_blocks"),
-        F.ceil(F.sum(F.when(guest, 0).otherwise(load))).alias("n_host_blocks"),
+        n_blocks(guest).alias("n_guest_blocks"), n_blocks(~guest).alias("n_host_blocks")
     )
     guests, hosts = F.col("n_guest_blocks"), F.col("n_host_blocks")
     sized = attach(seats, sizes.where((guests > 0) & ((hosts > 0) | guests_meet)), ["cell"])
@@ -48,3 +61,11 @@ def tiled(seats: DataFrame, member: Column, load: Column, guests_meet: bool = Fa
         F.least("block", "met").alias("guest_block"),
         F.greatest("block", "met").alias("other_block"),
     )
+
+
+def map_tiles(
+    tiles: DataFrame, work: Callable[[pa.Table], Iterable[pa.Table]], schema: str
+) -> DataFrame:
+    """Apply ``work`` to each tile, in tasks that adaptive execution doesn't merge by their bytes."""
+    dealt = tiles.repartition(task_count(tiles.sparkSession), *TILE)
+    return map_groups(dealt, TILE, work, StructType.fromDDL(schema), dealt=True)
