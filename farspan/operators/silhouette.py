@@ -40,8 +40,7 @@ def approx_silhouettes(
     """
     require_positive(n_anchors=n_anchors, n_scored=n_scored)
     points = clustered.select("cluster_no", "id", "v")
-    means = stored(centroids(points, _CLUSTER).withColumnRenamed("v", "mean"))
-    sized = attach(points, means, _CLUSTER)
+    sized = attach(points, centroids(points, _CLUSTER).withColumnRenamed("v", "mean"), _CLUSTER)
     anchors = stored(_anchors(sized, seed, n_anchors))
 
     scored = sized.where(ticket(seed + 1) * F.col("n_points") <= n_scored).drop("mean")

@@ -20,10 +20,15 @@ def row_width(df: DataFrame) -> int:
     return len(df.columns) + (dimension(df) - 1 if "v" in df.columns else 0)
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the bytes of ``df``, measured on the executors, are within the broadcast limit."""
+def total_bytes(df: DataFrame) -> int:
+    """The size of all values in ``df``, measured on the executors."""
     row_bytes = sum(_bytes_of(F.col(field.name), field.dataType) for field in df.schema)
-    return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= Limits.of(df).broadcast_bytes
+    return df.agg(F.sum(row_bytes)).first()[0] or 0
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether the bytes of ``df`` are within the broadcast limit."""
+    return total_bytes(df) <= Limits.of(df).broadcast_bytes
 
 
 def collect_if_small(df: DataFrame) -> pa.Table | None:

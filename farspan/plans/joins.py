@@ -1,12 +1,13 @@
 """A join that no hot key can pile into one task."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farspan.limits import Limits
-from farspan.plans.broadcast import fits_broadcast
+from farspan.plans.broadcast import total_bytes
 from farspan.plans.cluster import stored
 
 _MAX_HOT_KEYS = 10_000
@@ -16,17 +17,40 @@ _JOINED_ROW_WIDTH = 100
 _SAMPLED_PER_SHARE = 20
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """A stored table with few rows per key, measured once for any number of joins."""
+
+    table: DataFrame
+    n_bytes: int
+
+    @classmethod
+    def of(cls, table: DataFrame) -> "Lookup":
+        """Measure a table that is stored already, or some of its rows and columns."""
+        return cls(table, total_bytes(table))
+
+    def renamed(self, *names: str) -> "Lookup":
+        """The same table with other column names."""
+        return Lookup(self.table.toDF(*names), self.n_bytes)
+
+    def attach_to(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join ``rows``, of which any share may have one key, to the table.
+
+        The table is broadcast if it is within the limit. Otherwise the join is shuffled, and
+        frequent keys are salted. They are found from a sample, which decides only where rows meet.
+        Keys must be of bounded size, such as numbers or digests.
+        """
+        if self.n_bytes <= Limits.of(rows).broadcast_bytes:
+            return rows.join(F.broadcast(self.table), list(on), how)
+        return _salted_join(rows, self.table, list(on), how)
+
+
 def attach(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows``, of which any share may have one key, to a ``table`` with few rows per key.
+    """Compute ``table`` once and join ``rows`` to it; see ``Lookup.attach_to``."""
+    return Lookup.of(stored(table)).attach_to(rows, on, how)
 
-    The table is computed once and broadcast if it is within the limit. Otherwise the join is
-    shuffled, and frequent keys are salted. They are found from a sample, which decides only where
-    rows meet. Keys must be of bounded size, such as numbers or digests.
-    """
-    on, table = list(on), stored(table)
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), on, how)
 
+def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str) -> DataFrame:
     share = Limits.of(rows).task_rows(_JOINED_ROW_WIDTH)
     fraction = min(1.0, _SAMPLED_PER_SHARE / share)
     shares = F.ceil(F.count("*") / (fraction * share)).alias("n_salts")
