@@ -10,9 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farspan.llm.text import WORD, digest, packed, whole_text, words
+from farspan.llm.text import WORD, digest, whole_text, words
 from farspan.plans.cluster import stored
-from farspan.plans.joins import attach
+from farspan.plans.joins import Lookup
 
 # Bounds on how many documents the prior is worth, for hosts that all differ or are all alike.
 _PRIOR_STRENGTHS = (2.0, 1000.0)
@@ -43,6 +43,10 @@ class Rules:
         shouting = F.col("n_exclamations") > self.max_exclamations_per_word * n_words
         return (F.col("n_symbols") > self.max_symbols_per_word * n_words) | shouting
 
+    def failed(self) -> Column:
+        """Whether a measured text breaks any rule."""
+        return self.base_failed() | self.noisy()
+
 
 def measure(df: DataFrame, text: Column, *keep: Column) -> DataFrame:
     """The columns ``keep`` and the counts that the rules need, row by row and without a shuffle.
@@ -90,24 +94,13 @@ def judge_documents(docs: DataFrame, rules: Rules = Rules(), host: str = "source
     with a null ``host`` form one host. A null or empty text is too short. Repeated rows all count,
     and all get the same verdict.
     """
-    return _judged(docs, rules, host, F.col("doc_id"))
-
-
-def keep_passing(docs: DataFrame, rules: Rules = Rules(), host: str = "source") -> DataFrame:
-    """The rows of ``docs``, with all their columns, that ``judge_documents`` keeps."""
-    key = digest("doc_id", host, "text")
-    rejected = _judged(docs, rules, host, key.alias("key")).where(~F.col("kept")).select("key")
-    return attach(packed(docs, key=key), rejected.distinct(), ["key"], "left_anti").select("row.*")
-
-
-def _judged(docs: DataFrame, rules: Rules, host: str, key: Column) -> DataFrame:
-    measured = stored(measure(docs, whole_text(), key, digest(host).alias("host")))
-    failed = rules.base_failed() | rules.noisy()
-    hosts = host_verdicts(measured.select("host", failed.alias("failed")), rules)
-    return attach(measured, hosts, ["host"]).select(
+    measured = measure(docs, whole_text(), F.col("doc_id"), digest(host).alias("host"))
+    outcomes = stored(measured).withColumn("failed", rules.failed())
+    hosts = Lookup.of(host_verdicts(outcomes, rules))
+    return hosts.attach_to(outcomes, ["host"]).select(
         *measured.drop("host", "n_exclamations").columns,
         rules.base_failed().alias("base_failed"),
-        (~failed & ~F.col("host_rejected")).alias("kept"),
+        (~F.col("failed") & ~F.col("host_rejected")).alias("kept"),
         "n_exclamations",
         rules.noisy().alias("noisy"),
         "host_rate",
@@ -115,6 +108,19 @@ def _judged(docs: DataFrame, rules: Rules, host: str, key: Column) -> DataFrame:
     )
 
 
+def keep_passing(docs: DataFrame, rules: Rules = Rules(), host: str = "source") -> DataFrame:
+    """The rows of ``docs``, with all their columns, that ``judge_documents`` keeps.
+
+    ``docs`` is read once. Texts that fail go at once, and the others meet only the rejected hosts.
+    """
+    measured = measure(docs, whole_text(), F.struct("*").alias("doc"), digest(host).alias("host"))
+    passing = F.when(~F.col("failed"), F.col("doc")).alias("doc")
+    outcomes = measured.withColumn("failed", rules.failed()).select("host", "failed", passing)
+    outcomes = stored(outcomes)
+    rejected = Lookup.of(host_verdicts(outcomes, rules).where("host_rejected").select("host"))
+    return rejected.attach_to(outcomes.where("NOT failed"), ["host"], "left_anti").select("doc.*")
+
+
 def _beta_prior(hosts: DataFrame) -> tuple[float, float]:
     """The mean and the strength (alpha + beta) of the hosts' failure rates, by moments.
 

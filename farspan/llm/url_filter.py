@@ -89,7 +89,7 @@ def label_by_content(pages: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """
     visible = F.regexp_replace(whole_text("html"), _MARKUP, " ")
     measured = measure(pages, visible, F.col("page_id"), F.col("url"))
-    bad = F.when(F.col("n_words") >= rules.min_words, rules.base_failed() | rules.noisy())
+    bad = F.when(F.col("n_words") >= rules.min_words, rules.failed())
     return measured.select("page_id", "url", bad.alias("bad"))
 
 
