@@ -13,46 +13,51 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farspan.limits import require_positive
-from farspan.llm.staging import one_row_each
-from farspan.llm.text import digest, packed, whole_text, words
-from farspan.plans.cluster import stored, task_count
+from farspan.llm.text import WORD, digest, packed, whole_text
+from farspan.plans.cluster import MAX_TASKS, stored, task_count
 from farspan.plans.joins import attach
 
 
 @dataclass(frozen=True)
 class Mix:
-    """A planned mix. Rows that agree in id, source and text are one document, known by ``key``."""
+    """A planned mix. Rows that agree in id, source and text share a ``key`` and go together."""
 
-    #: ``key, doc_id, queue, size, n_rows`` for every document.
+    #: ``key, doc_id, queue, size`` for every row.
     documents: DataFrame
     #: ``queue, source, source_size, target`` for every source.
     sources: DataFrame
-    #: ``key, doc_id, epoch, size, finish, offset`` for every copy taken. ``offset`` counts the
-    #: words before it, so it gives the order in which to train.
+    #: ``key, doc_id, queue, epoch, size, finish, offset`` for every key and epoch taken. ``offset``
+    #: counts the words before it, so it gives the order in which to train.
     schedule: DataFrame
+    seed: int
 
     def report(self) -> DataFrame:
-        """``doc_id, size, source_size, target, taken, n_copies, source`` for every document."""
-        n_copies = F.coalesce("n_copies", F.lit(0))
-        counted = self.documents.join(self._copies(), "key", "left")
-        return attach(counted, self.sources, ["queue"]).select(
-            "doc_id",
-            "size",
-            "source_size",
-            "target",
-            (n_copies * F.col("size")).alias("taken"),
-            n_copies.alias("n_copies"),
-            "source",
-        )
+        """``doc_id, size, source_size, target, taken, n_copies, source`` for every row."""
+        taken = (F.col("n_copies") * F.col("size")).alias("taken")
+        counted = self._with_copies(self.documents, F.col("size") > 0)
+        return counted.select("doc_id", "size", "source_size", "target", taken, "n_copies", "source")
 
     def take_from(self, docs: DataFrame) -> DataFrame:
-        """The documents that were planned, with all their columns, once for each copy taken."""
-        copies = self._copies().join(self.documents.select("key", "n_rows"), "key")
-        taken = one_row_each(packed(docs, key=_document_key()), copies)
-        return taken.select("row", F.explode(F.sequence(F.lit(1), "n_copies"))).select("row.*")
-
-    def _copies(self) -> DataFrame:
-        return self.schedule.groupBy("key").agg(F.count("*").alias("n_copies"))
+        """The rows that were planned, with all their columns, once for each copy taken."""
+        has_words = whole_text().rlike(WORD)
+        rows = packed(docs, key=_document_key(), queue=_queue(), has_words=has_words)
+        copies = F.array_repeat(F.lit(True), F.col("n_copies").cast("int"))
+        counted = self._with_copies(rows, F.col("has_words"))
+        return counted.select("row", F.explode(copies)).select("row.*")
+
+    def _with_copies(self, rows: DataFrame, has_words: Column) -> DataFrame:
+        """Add ``n_copies`` and the columns of the source.
+
+        The schedule holds the front of each queue, so a row need only be compared with the last
+        one served from its source. That spares the texts a join with the whole schedule.
+        """
+        served = self.schedule.withColumn("draw", _draw(self.seed))
+        last = served.groupBy("queue").agg(F.max(F.struct("epoch", "draw", "key")).alias("last"))
+        beside = attach(rows, self.sources.join(last, "queue", "left"), ["queue"])
+        placed = beside.withColumn("epoch", F.col("last.epoch")).withColumn("draw", _draw(self.seed))
+        in_last_epoch = (F.struct("epoch", "draw", "key") <= F.col("last")).cast("bigint")
+        n_copies = F.when(has_words & F.col("last").isNotNull(), F.col("epoch") + in_last_epoch)
+        return placed.withColumn("n_copies", n_copies.otherwise(0))
 
 
 def plan_mix(
@@ -62,30 +67,31 @@ def plan_mix(
 
     A target stops at ``max_epochs`` times its source's size, and the excess goes to the others by
     weight. Documents are taken whole, and each source ends within one document of its target.
-    Null is a source like any other. A source without a positive weight gets nothing, and documents
-    without words are never taken. The plan depends only on the rows and on ``seed``.
+    Repeated rows all count, and are taken together as if they were one document. Null is a source
+    like any other. A source without a positive weight gets nothing, and documents without words
+    are never taken. The plan depends only on the rows and on ``seed``.
     """
     require_positive(max_epochs=max_epochs)
-    size = F.size(words(whole_text())).cast("bigint").alias("size")
-    rows = docs.select(_document_key().alias("key"), "doc_id", "source", size)
-    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("n_rows"))
-    documents = stored(distinct.withColumn("queue", digest("source")))
+    size = F.regexp_count(whole_text(), F.lit(WORD)).cast("bigint").alias("size")
+    keys = _document_key().alias("key"), "doc_id", _queue().alias("queue")
+    documents = stored(docs.select(*keys, size, "source"))
     budget = budget_ratio * (documents.agg(F.sum("size")).first()[0] or 0)
     sources = _targets(documents, weights, budget, max_epochs)
-    documents = documents.drop("source")
 
+    entries = documents.where("size > 0").groupBy("key", "doc_id", "queue")
     epochs = F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1)))
-    copies = documents.where("size > 0").withColumn("epoch", epochs)
-    shuffled = copies.withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "key"))
+    copies = entries.agg(F.sum("size").alias("size")).withColumn("epoch", epochs)
+    shuffled = copies.withColumn("draw", _draw(seed))
     lined_up = _with_offsets(shuffled, ["queue", "epoch", "draw", "key"], "size")
     starts = lined_up.groupBy("queue").agg(F.min("offset").alias("queue_start"))
     queued = attach(lined_up, starts.join(sources.select("queue", "target"), "queue"), ["queue"])
 
     ahead = F.col("offset") - F.col("queue_start")
     finish = ((ahead + F.col("size")) / F.col("target")).alias("finish")
-    due = queued.where(ahead < F.col("target")).select("key", "doc_id", "epoch", "size", finish)
+    due = queued.where(ahead < F.col("target")).select(*copies.columns, finish)
     served = _with_offsets(due, ["finish", "key", "epoch"], "size")
-    return Mix(documents, sources, served.where(F.col("offset") + F.col("size") <= budget))
+    schedule = served.where(F.col("offset") + F.col("size") <= budget)
+    return Mix(documents.drop("source"), sources, schedule, seed)
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -100,10 +106,19 @@ def _document_key() -> Column:
     return digest("doc_id", "source", "text")
 
 
+def _queue() -> Column:
+    return digest("source")
+
+
+def _draw(seed: int) -> Column:
+    """The random number by which a ``key`` is placed within an ``epoch``."""
+    return F.xxhash64(F.lit(seed), "epoch", "key")
+
+
 def _targets(documents: DataFrame, weights: DataFrame, budget: float, max_epochs: int) -> DataFrame:
     """Raise the words per unit of weight until the sources that are not yet full take the rest."""
     sizes = documents.groupBy("queue", "source").agg(F.sum("size").alias("source_size"))
-    given = weights.groupBy(digest("source").alias("queue")).agg(F.max("weight").alias("weight"))
+    given = weights.groupBy(_queue().alias("queue")).agg(F.max("weight").alias("weight"))
     sources = stored(sizes.join(given, "queue", "left"))
     weight, cap = F.greatest("weight", F.lit(0.0)), F.col("source_size") * max_epochs
 
@@ -124,14 +139,15 @@ def _with_offsets(df: DataFrame, order: Sequence[str], amount: str) -> DataFrame
     """Add ``offset``, the sum of ``amount`` over all earlier rows in the unique ``order``.
 
     Rows are dealt into ranges and stored, which fixes the sampled bounds. Each range then sums its
-    own rows, and only one total per range meets in one place.
+    own rows. Only one total per range, of at most ``MAX_TASKS``, is broadcast.
     """
-    ranges = df.repartitionByRange(task_count(df.sparkSession), *order)
+    n_ranges = min(task_count(df.sparkSession), MAX_TASKS)
+    ranges = df.repartitionByRange(n_ranges, *order)
     ranges = stored(ranges.withColumn("range", F.spark_partition_id()))
     totals = ranges.groupBy("range").agg(F.sum(amount).alias("total"))
     before = F.sum("total").over(Window.orderBy("range")) - F.col("total")
     within = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     offset = F.col("before") + F.sum(amount).over(within) - F.col(amount)
-    started = attach(ranges, totals.select("range", before.alias("before")), ["range"])
-    evenly = started.repartitionById(task_count(df.sparkSession), "range")
+    started = ranges.join(F.broadcast(totals.select("range", before.alias("before"))), "range")
+    evenly = started.repartitionById(n_ranges, "range")
     return stored(evenly.select(*df.columns, offset.alias("offset")))

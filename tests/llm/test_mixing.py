@@ -56,6 +56,8 @@ def test_the_schedule_is_fair_queueing_up_to_the_budget(spark, either_join):
         (i, len(words_of(text)), sizes[source], pytest.approx(targets[source]), taken[i])
         for i, text, source in ROWS
     ]
+    copies = mix.take_from(documents(spark, ROWS))
+    assert rows_of(copies, "doc_id") == rows_of(mix.schedule, "doc_id")
 
 
 def test_only_the_seed_changes_the_mix(spark, configure):
@@ -72,9 +74,11 @@ def test_only_the_seed_changes_the_mix(spark, configure):
 def test_a_budget_beyond_all_caps_takes_every_odd_document_twice(spark):
     docs = documents(spark, ODD_ROWS)
     mix = plan_mix(docs, cyclic_weights(docs, [1]), 5, 2)
-    distinct = sorted({row for row in ODD_ROWS if words_of(row[1])}, key=nulls_last)
-    assert rows_of(mix.take_from(docs)) == rows_of(documents(spark, 2 * distinct))
-    assert mix.report().count() == len(set(ODD_ROWS))
+    with_words = [row for row in ODD_ROWS if words_of(row[1])]
+    assert rows_of(mix.take_from(docs)) == rows_of(documents(spark, 2 * with_words))
+    sizes = [(i, len(words_of(text))) for i, text, _ in ODD_ROWS]
+    expected = sorted(((i, size, 2 * size) for i, size in sizes), key=nulls_last)
+    assert rows_of(mix.report(), "doc_id", "size", "taken") == expected
 
 
 def test_no_documents(spark):
