@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from farspan.plans.arrow import schema_of
 
@@ -36,6 +37,11 @@ def derive(
     return df.mapInArrow(run, schema)
 
 
+def arrow_schema(ddl: str) -> pa.Schema:
+    """The schema in which Spark expects the columns of a DDL string."""
+    return to_arrow_schema(StructType.fromDDL(ddl))
+
+
 def in_steps(batch: pa.RecordBatch, max_bytes: int) -> Iterator[pa.RecordBatch]:
     """Non-empty slices of ``batch``, each of at most ``max_bytes`` or else a single row."""
     if len(batch) > 1 and batch.nbytes > max_bytes:

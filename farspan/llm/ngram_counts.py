@@ -1,9 +1,8 @@
-"""Corpus-wide counts of the n-gram that ends at each token, exchanged as compressed arrays.
+"""Corpus-wide counts of the n-gram that ends at each token.
 
-Documents are tokenised once into blocks. For each order, a block counts its own n-grams and sends
-each range of their hashes to one shard, which adds up all blocks' counts and sends the totals back.
-However frequent an n-gram is, it is sent once per block, and no n-gram is pruned. As rows, the same
-exchange would take several times the disk.
+Documents are tokenised once into blocks. For each order, a block counts its own n-grams, and Spark
+adds up these tallies and brings the totals back to the block. However frequent an n-gram is, it is
+shuffled once per block, and no n-gram is pruned.
 
 Words and n-grams are known by 64-bit hashes. Among 10^12 distinct ones, one in twenty million
 shares its count with another.
@@ -13,19 +12,24 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from farspan.kernels.tables import run_starts
 from farspan.limits import Limits
-from farspan.llm.batches import bounds_of, coded_words, in_steps, scramble
+from farspan.llm.batches import arrow_schema, bounds_of, coded_words, in_steps, scramble
+from farspan.llm.tallies import (
+    TALLIES,
+    Route,
+    Tally,
+    add_up,
+    lined_up,
+    pack,
+    pack_ascending,
+    unpack,
+)
 from farspan.plans.cluster import spread, stored, task_count
 
 # Stand-ins for the hashes of what comes before the first word and after the last.
@@ -34,8 +38,8 @@ _BLOCK = (
     "docs array<struct<doc_id bigint, is_training boolean, is_deleted boolean, n_tokens bigint>>,"
     " vocabulary binary, tokens binary"
 )
-_OWN_COUNTS = "block bigint, shard int, keys binary, training binary, deleted binary"
-_TOTALS = "block bigint, shard int, training binary, deleted binary, n_distinct bigint"
+# Tallies are small, so a task may merge this many times as many as of other summaries.
+_TALLIES_PER_SUMMARY = 4
 
 
 @dataclass(frozen=True)
@@ -61,8 +65,7 @@ class NgramCounts:
 
     def vocabulary_size(self) -> int:
         """The number of distinct training tokens."""
-        shards = self.totals.where("order = 1").select("shard", "n_distinct").distinct()
-        return shards.agg(F.sum("n_distinct")).first()[0] or 0
+        return self.totals.where("order = 1").agg(F.sum("n_distinct")).first()[0] or 0
 
     def map_blocks(
         self, work: Callable[[CountedBlock], dict], schema: str, deleted: bool = False
@@ -71,18 +74,18 @@ class NgramCounts:
 
         With ``deleted``, it gets only the deleted documents, counted in all the others.
         """
-        order, target = self.order, _arrow_schema(schema)
+        order, target = self.order, arrow_schema(schema)
 
         def run(block: pa.Table, totals: pa.Table) -> pa.Table:
             return pa.table(work(_counted(block, totals, order, deleted)), target)
 
-        together = self.blocks.groupBy("block").cogroup(self.totals.groupBy("block"))
+        together = self.blocks.groupBy("block").cogroup(self.totals.groupBy("sender"))
         return stored(together.applyInArrow(run, schema))
 
 
 def count_ngrams(docs: DataFrame, order: int) -> NgramCounts:
     """Count up to ``order`` over rows of ``doc_id, text, is_training, is_deleted``."""
-    limits, target = Limits.of(docs), _arrow_schema(_BLOCK)
+    limits, target = Limits.of(docs), arrow_schema(_BLOCK)
     block_bytes = max(1 << 12, 4 * limits.task_values)
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,26 +95,24 @@ def count_ngrams(docs: DataFrame, order: int) -> NgramCounts:
 
     blocks = spread(docs).mapInArrow(tokenise, _BLOCK)
     blocks = stored(blocks.withColumn("block", F.monotonically_increasing_id()))
-    n_tokens = blocks.select(F.inline("docs")).agg(F.sum("n_tokens")).first()[0] or 0
-    n_shards = max(task_count(docs.sparkSession), math.ceil(4 * n_tokens / block_bytes))
-    totals = [_totals(blocks, n, n_shards) for n in range(1, order + 1)]
+    block_tokens = F.aggregate("docs.n_tokens", F.lit(0).cast("bigint"), lambda a, b: a + b)
+    n_blocks, n_tokens = blocks.agg(F.count("*"), F.sum(block_tokens)).first()
+    n_shards = max(task_count(docs.sparkSession), math.ceil(4 * (n_tokens or 0) / block_bytes))
+    route = Route.of(n_blocks, n_shards, _TALLIES_PER_SUMMARY * limits.fan_in)
+    totals = [_totals(blocks, n, route) for n in range(1, order + 1)]
     return NgramCounts(blocks, reduce(DataFrame.unionByName, totals), order)
 
 
-def _totals(blocks: DataFrame, order: int, n_shards: int) -> DataFrame:
-    own_schema, total_schema = _arrow_schema(_OWN_COUNTS), _arrow_schema(_TOTALS)
+def _totals(blocks: DataFrame, order: int, route: Route) -> DataFrame:
+    target = arrow_schema(TALLIES)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(len(batch)):
-                own = _own_counts(batch.slice(row, 1), order, n_shards)
-                yield pa.RecordBatch.from_pylist(list(own), own_schema)
-
-    def reply(shard: pa.Table) -> pa.Table:
-        return pa.table(_added_up(shard), total_schema)
+            for row, sender in enumerate(batch["block"].to_pylist()):
+                tallies = _tally(batch.slice(row, 1), order).split(sender, route.fan_out)
+                yield pa.RecordBatch.from_pylist(list(tallies), target)
 
-    totals = blocks.mapInArrow(send, _OWN_COUNTS).groupBy("shard").applyInArrow(reply, _TOTALS)
-    return stored(totals).withColumn("order", F.lit(order))
+    return add_up(blocks.mapInArrow(send, TALLIES), route).withColumn("order", F.lit(order))
 
 
 def _block_of(docs: pa.RecordBatch) -> dict:
@@ -121,8 +122,8 @@ def _block_of(docs: pa.RecordBatch) -> dict:
     described = docs.drop_columns("text").append_column("n_tokens", pa.array(np.diff(bounds) + 1))
     return {
         "docs": described.to_pylist(),
-        "vocabulary": _pack_ascending(vocabulary),
-        "tokens": _pack(tokens),
+        "vocabulary": pack_ascending(vocabulary),
+        "tokens": pack(tokens),
     }
 
 
@@ -130,88 +131,32 @@ def _documents(block: pa.Table | pa.RecordBatch) -> pa.Table:
     return pa.Table.from_struct_array(block["docs"][0].values)
 
 
-def _ngram_keys(block: pa.Table | pa.RecordBatch, order: int) -> Iterator[np.ndarray]:
-    """For n from 1 to ``order``, the hash of the n-gram that ends at each token."""
-    tokens = _unpack(block["vocabulary"][0]).cumsum()[_unpack(block["tokens"][0])]
+def _ngrams(block: pa.Table | pa.RecordBatch, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes of a block's n-grams, ascending, and which of them ends at each token."""
+    vocabulary, places = unpack(block["vocabulary"][0]).cumsum(), unpack(block["tokens"][0])
     firsts = bounds_of(_documents(block)["n_tokens"].to_numpy())[:-1]
-    keys = tokens
-    yield keys
+    keys = tokens = vocabulary[places]
     for _ in range(1, order):
         contexts = np.roll(keys, 1)
         contexts[firsts] = _START
         keys = scramble(contexts) + tokens
-        yield keys
+    return np.unique(keys, return_inverse=True)
 
 
-def _own_counts(block: pa.RecordBatch, order: int, n_shards: int) -> Iterator[dict]:
-    docs = _documents(block)
-    *_, keys = _ngram_keys(block, order)
-    distinct, places = np.unique(keys, return_inverse=True)
+def _tally(block: pa.RecordBatch, order: int) -> Tally:
+    docs, (keys, places) = _documents(block), _ngrams(block, order)
     training, deleted = (
-        np.bincount(places[np.repeat(docs[role], docs["n_tokens"])], minlength=len(distinct))
+        np.bincount(places[np.repeat(docs[role], docs["n_tokens"])], minlength=len(keys))
         for role in ("is_training", "is_deleted")
     )
-    shards, firsts = np.unique((distinct >> 32) * n_shards >> 32, return_index=True)
-    for shard, (start, end) in zip(shards.tolist(), pairwise([*firsts, len(distinct)])):
-        yield {
-            "block": block["block"][0].as_py(),
-            "shard": shard,
-            "keys": _pack_ascending(distinct[start:end]),
-            "training": _pack(training[start:end]),
-            "deleted": _pack(deleted[start:end]),
-        }
-
-
-def _added_up(shard: pa.Table) -> dict:
-    keys = [_unpack(packed).cumsum() for packed in shard["keys"]]
-    splits = bounds_of(list(map(len, keys)))[1:-1]
-    places = np.unique(np.concatenate(keys), return_inverse=True)[1]
-    own_training, own_deleted = _unpack_all(shard["training"]), _unpack_all(shard["deleted"])
-    training, deleted = (np.bincount(places, n).astype(int) for n in (own_training, own_deleted))
-    return {
-        "block": shard["block"],
-        "shard": shard["shard"],
-        "training": list(map(_pack, np.split(training[places], splits))),
-        "deleted": list(map(_pack, np.split(deleted[places] * (own_deleted > 0), splits))),
-        "n_distinct": np.full(len(shard), np.count_nonzero(training)),
-    }
+    return Tally(keys, training, deleted)
 
 
 def _counted(block: pa.Table, totals: pa.Table, order: int, deleted: bool) -> CountedBlock:
-    """In the order of their shards, the totals line up with the block's sorted distinct hashes."""
     docs, counts = _documents(block), []
-    for n, keys in enumerate(_ngram_keys(block, order), 1):
-        own = totals.filter(totals["order"].to_numpy() == n).sort_by("shard")
-        training = _unpack_all(own["training"])
-        if deleted:
-            ordered, wanted = np.sort(keys), keys[np.repeat(docs["is_deleted"], docs["n_tokens"])]
-            places = ordered[run_starts(ordered)].searchsorted(wanted)
-            counts.append(training[places] - _unpack_all(own["deleted"])[places])
-        else:
-            counts.append(training[np.unique(keys, return_inverse=True)[1]])
+    tokens = np.repeat(docs["is_deleted"], docs["n_tokens"]) if deleted else slice(None)
+    for n in range(1, order + 1):
+        in_training, in_deleted = lined_up(totals.filter(totals["order"].to_numpy() == n))
+        places = _ngrams(block, n)[1][tokens]
+        counts.append((in_training - in_deleted if deleted else in_training)[places])
     return CountedBlock(docs.filter(docs["is_deleted"]) if deleted else docs, np.stack(counts))
-
-
-def _pack(values: np.ndarray) -> bytes:
-    """Compress whole numbers byte plane by byte plane, in which their small size shows best."""
-    narrow = values.astype(np.min_scalar_type(values.max()))
-    planes = narrow.view(np.uint8).reshape(len(narrow), -1).T.copy()
-    return bytes([narrow.itemsize]) + zstandard.compress(planes.tobytes(), 1)
-
-
-def _pack_ascending(values: np.ndarray) -> bytes:
-    return _pack(np.diff(values, prepend=np.uint64(0)))
-
-
-def _unpack(packed: pa.Scalar) -> np.ndarray:
-    data = packed.as_py()
-    planes = np.frombuffer(zstandard.decompress(data[1:]), np.uint8).reshape(data[0], -1)
-    return np.stack(planes, axis=1).view(f"u{data[0]}").ravel()
-
-
-def _unpack_all(column: pa.ChunkedArray) -> np.ndarray:
-    return np.concatenate([_unpack(packed) for packed in column]).astype(np.int64)
-
-
-def _arrow_schema(ddl: str) -> pa.Schema:
-    return to_arrow_schema(StructType.fromDDL(ddl))
