@@ -66,9 +66,10 @@ def scan_tasks(df: DataFrame) -> int:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan of fewer files than there are cores over the cluster, ahead of heavy row work."""
-    few_files = len(scan.inputFiles()) < scan.sparkSession.sparkContext.defaultParallelism
-    return scan.hint("rebalance") if few_files else scan
+    """Ahead of heavy row work, deal out a scan that has too few files and splits for all cores."""
+    n_pieces = max(len(scan._jdf.inputFiles()), scan_tasks(scan))
+    is_narrow = n_pieces < scan.sparkSession.sparkContext.defaultParallelism
+    return scan.hint("rebalance") if is_narrow else scan
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -12,7 +12,7 @@ from farspan.operators import hull, traversal
 from farspan.operators.pairs import farthest_pair, pairwise_distances
 from farspan.plans import hulls, passes
 from farspan.plans.broadcast import collect_if_small, fits_broadcast
-from farspan.plans.cluster import scan_tasks
+from farspan.plans.cluster import scan_tasks, spread
 from farspan.plans.joins import attach
 from farspan.plans.shells import shell_tiles
 from farspan.plans.summaries import combine
@@ -57,6 +57,14 @@ def test_a_summary_keeps_the_splits_of_its_scan(spark, configure, set_limits, tm
     assert sum(row.n for row in per_task) == 100 and len(per_task) <= 40
 
 
+def test_one_file_is_dealt_out_only_if_it_has_few_splits(spark, configure, tmp_path):
+    (tmp_path / "lines").write_text("123456789\n" * 5000)
+    lines = spark.read.text(str(tmp_path))
+    assert spread(lines) is not lines or spark.sparkContext.defaultParallelism == 1
+    configure({"spark.sql.files.maxPartitionBytes": 10})
+    assert spread(lines) is lines
+
+
 def test_several_splits_are_traversed_over_one_unshuffled_copy(spark, set_limits, capsys):
     set_limits(task_values=800, shortlist_rows=4)
     points = cloud(900)
