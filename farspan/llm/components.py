@@ -1,41 +1,45 @@
-"""Connected components by hooking and pointer jumping, in a logarithmic number of joins."""
+"""Connected components by hooking and pointer jumping, in a logarithmic number of joins.
+
+Components are given as rows of ``node, root`` for all their nodes but the root itself.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farspan.plans.cluster import stored
-from farspan.plans.joins import attach
+from farspan.plans.joins import Lookup
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """``node, root`` for every end of the links ``a, b`` but the smallest of each component.
+def connected_components(links: DataFrame, known: Lookup | None = None) -> Lookup:
+    """The components of the links ``a, b``, each rooted at its smallest linked node.
 
-    Every node hooks onto its smallest neighbour, and the trees so formed become single nodes. The
-    number of nodes that still have a link at least halves in every two steps.
+    The links may join the roots of components that are ``known`` already. Every node hooks onto
+    its smallest neighbour, and the trees so formed become single nodes. The number of nodes that
+    still have a link at least halves in every two steps.
     """
     links = _downward(links)
-    roots = links.select(F.col("a").alias("node"), F.col("b").alias("root")).limit(0)
+    roots = known or Lookup(links.limit(0), 0).renamed("node", "root")
     while not links.isEmpty():
         merged = tree_roots(links.groupBy("a").agg(F.min("b").alias("b")))
-        roots = stored(to_roots(roots, "root", merged).unionByName(merged))
+        roots = Lookup.of(stored(to_roots(roots.table, "root", merged).union(merged.table)))
         links = _downward(to_roots(to_roots(links, "a", merged), "b", merged))
     return roots
 
 
-def tree_roots(forest: DataFrame) -> DataFrame:
-    """``node, root`` for each child ``a`` of a forest in which ``b`` is its parent."""
-    pointers = stored(forest.select(F.col("a").alias("node"), F.col("b").alias("root")))
+def tree_roots(forest: DataFrame) -> Lookup:
+    """The components of a forest in which ``b`` is the parent of ``a``."""
+    pointers = Lookup.of(stored(forest.select("a", "b"))).renamed("node", "root")
     while True:
-        jumped = stored(to_roots(pointers.withColumn("before", F.col("root")), "root", pointers))
-        pointers = jumped.drop("before")
+        before = pointers.table.withColumn("before", F.col("root"))
+        jumped = stored(to_roots(before, "root", pointers))
         if jumped.where("root != before").isEmpty():
             return pointers
+        pointers = Lookup(jumped.drop("before"), pointers.n_bytes)
 
 
-def to_roots(df: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    """``df`` with each node in ``column`` replaced by its root, if ``roots`` lists one."""
-    renamed = roots.select(F.col("node").alias(column), F.col("root").alias("new_root"))
-    rooted = attach(df, renamed, [column], "left")
+def to_roots(df: DataFrame, column: str, roots: Lookup) -> DataFrame:
+    """``df`` with each node in ``column`` replaced by the root of its component."""
+    rooted = roots.renamed(column, "new_root").attach_to(df, [column], "left")
     return rooted.withColumn(column, F.coalesce("new_root", column)).select(*df.columns)
 
 

@@ -23,13 +23,15 @@ from farspan.limits import Limits, require_positive
 from farspan.llm.batches import derive, utf8_of
 from farspan.llm.components import connected_components, to_roots, tree_roots
 from farspan.llm.prob_minhash import probability_jaccard, shingles_of, similarity_bounds, sketch
-from farspan.llm.staging import TILE, map_tiles, one_row_each, tiled
+from farspan.llm.staging import TILE, map_tiles, tiled
 from farspan.llm.text import digest, packed, whole_text
 from farspan.plans.cluster import spread, stored
-from farspan.plans.joins import attach
+from farspan.plans.joins import Lookup, attach
 
 # Rounding must not lose a pair that lies exactly on the threshold.
 _ROUNDING = 1e-9
+# Sets of bands are bit masks.
+_ALL_BANDS = -1
 
 
 @dataclass(frozen=True)
@@ -73,11 +75,18 @@ def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataF
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Exactly one row of each class, with all its columns: the one with the least id."""
-    first = F.col("doc_id").eqNullSafe(F.col("class_id")) & F.col("is_first_text")
+    is_first = F.col("doc_id").eqNullSafe(F.col("class_id")) & F.col("is_first_text")
     key = digest("doc_id", F.hex("text_key")).alias("key")
-    wanted = _classified(docs, likeness).where(first).groupBy(key).agg(F.count("*").alias("n_rows"))
+    members = _classified(docs, likeness).where("class_size > 1")
+    counted = members.groupBy(key, is_first.alias("is_first")).count()
+    # Only the exceptions meet the texts: rows that go, and rows that stay but are repeated.
+    exceptions = stored(counted.where("NOT is_first OR count > 1").drop("count"))
     rows = packed(docs, key=digest("doc_id", F.hex(_text_key())))
-    return one_row_each(rows, wanted).select("row.*")
+    marked = Lookup.of(exceptions).attach_to(rows, ["key"], "left")
+    kept = marked.where("is_first IS NULL")
+    if not exceptions.where("is_first").isEmpty():
+        kept = kept.union(marked.where("is_first").dropDuplicates(["key"]))
+    return kept.select("row.*")
 
 
 def _text_key() -> Column:
@@ -135,39 +144,49 @@ def _candidates(nodes: DataFrame, texts: DataFrame, likeness: Likeness) -> DataF
     mates = attach(placed, shared, ["bucket"]).groupBy("node")
     wanted = stored(nodes.join(mates.agg(F.sum("n_mates").alias("centrality")), "node"))
 
-    readers = wanted.select("node", "text_key", F.xxhash64("first_id").alias("reader"))
-    read = attach(texts.withColumn("reader", F.xxhash64("doc_id")), readers, ["text_key", "reader"])
+    # Each text is read from its first document alone, so its copies are never shuffled together.
+    readers = Lookup.of(wanted.select("node", "text_key", F.xxhash64("first_id").alias("reader")))
+    offered = texts.withColumn("reader", F.xxhash64("doc_id"))
+    read = readers.attach_to(offered, ["text_key", "reader"])
     bodies = read.select("node", "text").dropDuplicates(["node"])
     complete = bodies.join(wanted.select("node", "centrality", "sketch"), "node")
     return stored(complete.withColumn("n_bytes", F.octet_length("text")))
 
 
-def _roots(candidates: DataFrame, likeness: Likeness) -> DataFrame:
+def _roots(candidates: DataFrame, likeness: Likeness) -> Lookup:
     """``node, root`` for all nodes of each class but its root."""
+    followed = _leaders(candidates, likeness)
+    parts = tree_roots(_verified_links(_beside_best_leader(followed), candidates, likeness))
+    links = _verified_links(_across_parts(followed, parts), candidates, likeness, guests_meet=True)
+    return connected_components(links, parts)
+
+
+def _leaders(candidates: DataFrame, likeness: Likeness) -> DataFrame:
+    """``node, n_bytes, leader, bands``: the most central node of a node's buckets in some bands."""
     placed = _in_buckets(candidates, likeness, "centrality", "n_bytes")
-    buckets = placed.groupBy("bucket").agg(
-        F.max(F.struct("centrality", "node")).alias("leader"), F.count("*").alias("n_nodes")
-    )
-    band_bits = F.bit_or(F.expr("shiftleft(1L, band)")).alias("bands")
+    leader = F.max(F.struct("centrality", "node", "n_bytes")).alias("leader")
+    buckets = placed.groupBy("bucket").agg(leader, F.count("*").alias("n_nodes"))
     led = attach(placed, buckets.where("n_nodes > 1").drop("n_nodes"), ["bucket"])
-    followed = stored(led.groupBy("node", "n_bytes", "leader").agg(band_bits))
-
-    best = followed.groupBy("node", "n_bytes").agg(F.max("leader")["node"].alias("cell"))
-    followers = stored(best.where("cell != node"))
-    leaders = followers.select("cell", F.col("cell").alias("node")).distinct()
-    stars = followers.unionByName(leaders.join(candidates.select("node", "n_bytes"), "node"))
-    stars = stars.withColumns(
-        {"part": F.col("node"), "bands": F.lit(-1), "is_guest": F.expr("node = cell")}
+    band_bits = F.bit_or(F.expr("shiftleft(1L, band)")).alias("bands")
+    return stored(led.groupBy("node", "n_bytes", "leader").agg(band_bits))
+
+
+def _beside_best_leader(followed: DataFrame) -> DataFrame:
+    """Seats at which each node meets the most central of its leaders, the guest of its cell."""
+    best = followed.groupBy("node", "n_bytes").agg(F.max("leader").alias("leader"))
+    both = F.inline(F.array(F.struct("node", "n_bytes"), F.struct("leader.node", "leader.n_bytes")))
+    seats = best.where("leader.node != node").select(F.col("leader.node").alias("cell"), both)
+    return seats.distinct().withColumns(
+        {"part": F.col("node"), "bands": F.lit(_ALL_BANDS), "is_guest": F.expr("node = cell")}
     )
-    parts = tree_roots(_verified_links(stars, candidates, likeness))
 
-    # All buckets that one part leads form a cell. That part's own nodes need no further check.
+
+def _across_parts(followed: DataFrame, parts: Lookup) -> DataFrame:
+    """Seats in one cell for all buckets that a part leads. Nodes of other parts are its guests."""
     seats = followed.withColumns({"cell": F.col("leader.node"), "part": F.col("node")})
     seats = to_roots(to_roots(seats, "cell", parts), "part", parts)
     seats = seats.groupBy("cell", "node", "n_bytes", "part").agg(F.bit_or("bands").alias("bands"))
-    seats = seats.withColumn("is_guest", F.expr("part != cell"))
-    merged = connected_components(_verified_links(seats, candidates, likeness, guests_meet=True))
-    return to_roots(parts, "root", merged).unionByName(merged)
+    return seats.withColumn("is_guest", F.expr("part != cell"))
 
 
 def _verified_links(

@@ -1,4 +1,4 @@
-"""Plans that no hot key can pile into one task."""
+"""Tiles of bounded size, in which the rows of even a crowded cell can meet one another."""
 
 import math
 from collections.abc import Callable, Iterable
@@ -9,24 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farspan.plans.arrow import map_groups
-from farspan.plans.cluster import stored, task_count
+from farspan.plans.cluster import task_count
 from farspan.plans.joins import attach
 
 TILE = ("cell", "guest_block", "other_block")
 
 
-def one_row_each(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Join each ``key`` of ``wanted`` to one of the ``rows`` that have it.
-
-    ``wanted.n_rows`` says how many do, so that only repeated rows are shuffled to choose among them.
-    """
-    wanted = stored(wanted)
-    found = attach(rows, wanted, ["key"])
-    if wanted.where("n_rows > 1").isEmpty():
-        return found
-    return found.where("n_rows = 1").unionByName(found.where("n_rows > 1").dropDuplicates(["key"]))
-
-
 def tiled(
     seats: DataFrame, member: Column, load: Column, guests_meet: bool = False, min_load: float = 1.0
 ) -> DataFrame:

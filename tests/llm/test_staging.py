@@ -34,7 +34,7 @@ def test_tiles_bring_each_wanted_pair_together_once(spark, guests_meet):
 def test_components_of_a_chain_a_star_and_a_loop(spark):
     chain = random.Random(1).sample(range(40), 40)
     links = [*zip(chain, chain[1:]), *((199, i) for i in range(100, 199)), (300, 300), (199, 100)]
-    roots = connected_components(frame(spark, links, "a bigint, b bigint"))
+    roots = connected_components(frame(spark, links, "a bigint, b bigint")).table
     assert rows_of(roots) == [(i, 0) for i in range(1, 40)] + [(i, 100) for i in range(101, 200)]
 
 
