@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from farspan.kernels.tables import run_starts
 from farspan.plans.arrow import schema_of
 
 _STEP_BYTES = 4 << 20
@@ -89,6 +90,27 @@ def coded_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes, coded.indices.to_numpy()[is_word], bounds_of(is_word)[field_bounds]
 
 
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values among 64-bit ``hashes``, ascending, and the place of each hash in them.
+
+    Numbers sort much faster than their positions, so each carries its position in its lowest bits.
+    A stable sort, which is linear on nearly sorted input, then mends the few that this misplaces.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    carriers = np.arange(len(hashes), dtype=np.uint64)
+    carriers |= hashes & ~low_bits
+    carriers.sort()
+    carriers &= low_bits
+    order = carriers.view(np.int64)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = ordered.argsort(kind="stable")
+        order, ordered = order[mended], ordered[mended]
+    is_new, places = run_starts(ordered), np.empty(len(hashes), np.int32)
+    places[order] = is_new.cumsum(dtype=np.int32) - 1
+    return ordered[is_new], places
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mixing of 64-bit numbers: the output step of the SplitMix64 generator."""
     values = values ^ (values >> 30)

@@ -19,7 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farspan.limits import Limits
-from farspan.llm.batches import arrow_schema, bounds_of, coded_words, in_steps, scramble
+from farspan.llm.batches import (
+    arrow_schema,
+    bounds_of,
+    coded_words,
+    distinct_hashes,
+    in_steps,
+    scramble,
+)
 from farspan.llm.tallies import (
     TALLIES,
     Route,
@@ -117,7 +124,7 @@ def _totals(blocks: DataFrame, order: int, route: Route) -> DataFrame:
 
 def _block_of(docs: pa.RecordBatch) -> dict:
     hashes, codes, bounds = coded_words(docs["text"])
-    vocabulary, places = np.unique(np.append(hashes, np.uint64(_END)), return_inverse=True)
+    vocabulary, places = distinct_hashes(np.append(hashes, np.uint64(_END)))
     tokens = places[np.insert(codes, bounds[1:], -1)]
     described = docs.drop_columns("text").append_column("n_tokens", pa.array(np.diff(bounds) + 1))
     return {
@@ -134,13 +141,15 @@ def _documents(block: pa.Table | pa.RecordBatch) -> pa.Table:
 def _ngrams(block: pa.Table | pa.RecordBatch, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct hashes of a block's n-grams, ascending, and which of them ends at each token."""
     vocabulary, places = unpack(block["vocabulary"][0]).cumsum(), unpack(block["tokens"][0])
+    if order == 1:
+        return vocabulary, places
     firsts = bounds_of(_documents(block)["n_tokens"].to_numpy())[:-1]
     keys = tokens = vocabulary[places]
     for _ in range(1, order):
         contexts = np.roll(keys, 1)
         contexts[firsts] = _START
         keys = scramble(contexts) + tokens
-    return np.unique(keys, return_inverse=True)
+    return distinct_hashes(keys)
 
 
 def _tally(block: pa.RecordBatch, order: int) -> Tally:

@@ -18,7 +18,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farspan.llm.batches import arrow_schema, bounds_of
+from farspan.kernels.tables import run_starts
+from farspan.llm.batches import arrow_schema, bounds_of, distinct_hashes
 from farspan.plans.cluster import stored
 
 TALLIES = "sender bigint, shard bigint, keys binary, training binary, deleted binary"
@@ -49,11 +50,11 @@ class Tally(NamedTuple):
 
     def split(self, sender: int, n_shards: int) -> Iterator[dict]:
         """A row of ``TALLIES`` for each shard in which there are keys."""
-        shards, firsts = np.unique((self.keys >> 32) * n_shards >> 32, return_index=True)
-        for shard, (start, end) in zip(shards.tolist(), pairwise([*firsts, len(self.keys)])):
+        shards = (self.keys >> 32) * n_shards >> 32
+        for start, end in pairwise([*np.flatnonzero(run_starts(shards)), len(shards)]):
             yield {
                 "sender": sender,
-                "shard": shard,
+                "shard": int(shards[start]),
                 "keys": pack_ascending(self.keys[start:end]),
                 "training": pack(self.training[start:end]),
                 "deleted": pack(self.deleted[start:end]),
@@ -124,7 +125,7 @@ def _unpack_all(column: pa.ChunkedArray) -> np.ndarray:
 def _merged(received: pa.Table) -> tuple[Tally, list[np.ndarray]]:
     """The sum of some tallies, and for each of them the places of its keys in that sum."""
     keys = [unpack(packed).cumsum() for packed in received["keys"]]
-    distinct, places = np.unique(np.concatenate(keys), return_inverse=True)
+    distinct, places = distinct_hashes(np.concatenate(keys))
     sums = (np.bincount(places, _unpack_all(received[name])) for name in ("training", "deleted"))
     splits = bounds_of(list(map(len, keys)))[1:-1]
     return Tally(distinct, *(own.astype(np.int64) for own in sums)), np.split(places, splits)

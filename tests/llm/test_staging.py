@@ -1,11 +1,12 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from farspan.llm.batches import in_steps, word_hashes
+from farspan.llm.batches import distinct_hashes, in_steps, word_hashes
 from farspan.llm.components import connected_components
 from farspan.llm.staging import TILE, tiled
 from farspan.llm.text import digest
@@ -57,3 +58,11 @@ def test_word_hashes_stand_for_the_words_one_to_one():
     assert list(bounds[1:] - bounds[:-1]) == list(map(len, words))
     flat = [word for own in words for word in own]
     assert len(set(zip(flat, hashes))) == len(set(flat)) == len(set(hashes))
+
+
+@pytest.mark.parametrize(("n_hashes", "bound"), [(0, 1), (1, 1), (4096, 2**64), (5000, 9000)])
+def test_distinct_hashes_even_if_they_differ_only_in_their_low_bits(n_hashes, bound):
+    rng = np.random.default_rng(0)
+    hashes = rng.choice(rng.integers(bound, size=2000, dtype=np.uint64), n_hashes)
+    for found, expected in zip(distinct_hashes(hashes), np.unique(hashes, return_inverse=True)):
+        assert np.array_equal(found, expected)
