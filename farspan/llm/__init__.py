@@ -1,9 +1,9 @@
 """Operators that prepare a text corpus for training language models.
 
-A *document frame* has ``doc_id bigint`` and ``text string``, and ``source string`` where an operator
-says so. Other columns are ignored or passed on unchanged, whatever their names. A null text counts
-as empty, and a word is a run of characters other than ASCII white space. Ids need not be unique or
-present, and an empty table gives an empty result.
+A *document frame* has ``doc_id bigint`` and ``text string``, and ``source string`` where an
+operator says so. Other columns are ignored or passed on unchanged, whatever their names. A null
+text counts as empty, and texts of any length are taken whole. A word is a run of characters other
+than ASCII white space. Ids need not be unique or present, and an empty table gives an empty result.
 
 Intermediate tables are written under ``spark.checkpoint.dir``, so a lost executor costs only its
 running tasks.

@@ -54,7 +54,7 @@ def in_steps(batch: pa.RecordBatch, max_bytes: int) -> Iterator[pa.RecordBatch]:
 
 
 def utf8_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all ``texts`` in a row, and the offsets at which each begins and the last ends."""
+    """The bytes of all ``texts`` in a row, and the offsets where each begins and the last ends."""
     texts = texts.cast(pa.large_binary())
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]

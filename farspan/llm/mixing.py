@@ -34,8 +34,8 @@ class Mix:
     def report(self) -> DataFrame:
         """``doc_id, size, source_size, target, taken, n_copies, source`` for every row."""
         taken = (F.col("n_copies") * F.col("size")).alias("taken")
-        counted = self._with_copies(self.documents, F.col("size") > 0)
-        return counted.select("doc_id", "size", "source_size", "target", taken, "n_copies", "source")
+        rows = self._with_copies(self.documents, F.col("size") > 0)
+        return rows.select("doc_id", "size", "source_size", "target", taken, "n_copies", "source")
 
     def take_from(self, docs: DataFrame) -> DataFrame:
         """The rows that were planned, with all their columns, once for each copy taken."""
@@ -53,8 +53,8 @@ class Mix:
         """
         served = self.schedule.withColumn("draw", _draw(self.seed))
         last = served.groupBy("queue").agg(F.max(F.struct("epoch", "draw", "key")).alias("last"))
-        beside = attach(rows, self.sources.join(last, "queue", "left"), ["queue"])
-        placed = beside.withColumn("epoch", F.col("last.epoch")).withColumn("draw", _draw(self.seed))
+        rows = attach(rows, self.sources.join(last, "queue", "left"), ["queue"])
+        placed = rows.withColumn("epoch", F.col("last.epoch")).withColumn("draw", _draw(self.seed))
         in_last_epoch = (F.struct("epoch", "draw", "key") <= F.col("last")).cast("bigint")
         n_copies = F.when(has_words & F.col("last").isNotNull(), F.col("epoch") + in_last_epoch)
         return placed.withColumn("n_copies", n_copies.otherwise(0))

@@ -41,7 +41,8 @@ class SecretRule:
     @property
     def version(self) -> int:
         """A number that changes with any change to the rule."""
-        return int.from_bytes(hashlib.sha256(repr(astuple(self)).encode()).digest()[:8], signed=True)
+        fingerprint = hashlib.sha256(repr(astuple(self)).encode()).digest()
+        return int.from_bytes(fingerprint[:8], signed=True)
 
     def spans(self, text: str) -> list[tuple[int, int]]:
         """The secrets in ``text``, in code points and with the end exclusive."""

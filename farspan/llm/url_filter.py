@@ -108,7 +108,7 @@ def _longest_fit(rules: Sequence[UrlRule]) -> Column:
 
 
 def _templates(shaped: DataFrame, settings: TreeSettings) -> DataFrame:
-    """``leaf, template, purity`` for each distinct host and shape. Only these walk down the tree."""
+    """``leaf, template, purity`` for each distinct host and shape, which alone walk the tree."""
     from_first_segment = F.substr("shape", F.lit(2))
     leaves = stored(
         shaped.groupBy("leaf", digest("host").alias("node"), "shape")

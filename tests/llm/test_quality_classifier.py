@@ -29,7 +29,8 @@ def test_metadata_teaches_the_text_view_words_that_no_label_covers(spark):
     rng = random.Random(8)
 
     def document(i):
-        words = [f"{'abcdefghijkl'[3 * (i % 4) + rng.randrange(3)]}{rng.randrange(9)}" for _ in range(40)]
+        letters = ("abc", "def", "ghi", "jkl")[i % 4]
+        words = [f"{letters[rng.randrange(3)]}{rng.randrange(9)}" for _ in range(40)]
         return i, " ".join(words), f"site{2 * rng.randrange(3) + i % 2}"
 
     docs = documents(spark, map(document, range(1600)))
@@ -57,7 +58,8 @@ def test_scores_are_calibrated_when_labels_are_noisy(spark):
 
 
 def test_odd_rows_and_labels(spark, either_join):
-    labels = [(-1, False), (-4, True), (-4, False), (-8, True), (-8, True), (-5, None), (None, True)]
+    labels = [(-1, False), (-4, True), (-4, False), (-8, True), (-8, True)]
+    labels += [(-5, None), (None, True)]
     settings = CoTraining(n_exchanges=1)
     scores, _ = score_quality(documents(spark, ODD_ROWS), frame(spark, labels, LABELS), settings)
     rows = scores.collect()

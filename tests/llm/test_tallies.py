@@ -26,7 +26,7 @@ def test_every_sender_learns_the_totals_of_its_keys(spark, max_fan):
         training.update(dict(zip(tally.keys, tally.training)))
         deleted.update(dict(zip(tally.keys, tally.deleted)))
 
-    rows = [row.values() for i, tally in enumerate(tallies) for row in tally.split(i, route.fan_out)]
+    rows = [row.values() for i, own in enumerate(tallies) for row in own.split(i, route.fan_out)]
     totals = add_up(frame(spark, rows, TALLIES), route).toArrow()
     assert totals["n_distinct"].to_numpy().sum() == len(+training)
     for sender, tally in enumerate(tallies):

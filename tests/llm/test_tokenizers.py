@@ -42,8 +42,8 @@ def ranks():
 def encode_whole():
     lines = Path(tokenizer_file("byte_bpe_multi_50k.tiktoken")).read_bytes().splitlines()
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    whole = tiktoken.Encoding("whole", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
-    return whole.encode_ordinary
+    settings = {"pat_str": SPLIT_PATTERN, "mergeable_ranks": table, "special_tokens": {}}
+    return tiktoken.Encoding("whole", **settings).encode_ordinary
 
 
 @pytest.fixture(scope="module")
@@ -78,6 +78,14 @@ def test_decoding_gives_raw_bytes_and_refuses_unknown_ids(ranks, encode_whole):
             ranks.decode(pa.array([[wrong]], lists))
 
 
+def test_verifying_fails_on_ids_that_decode_to_another_text(spark, ranks):
+    # The vocabulary is corrupted for the test.
+    docs, reversed_ranks = documents(spark, ODD_ROWS[:5]), ranks._replace(tokens=ranks.tokens[::-1])
+    assert len(encode_texts(docs, ranks, verify=True).collect()) == 5
+    with pytest.raises(Exception, match="does not decode its own ids"):
+        encode_texts(docs, reversed_ranks, verify=True).collect()
+
+
 def test_counts_match_the_library(spark, pieces):
     rows = awkward_rows()
     texts = [(i, text or "") for i, text, _ in rows]
