@@ -26,14 +26,16 @@ def tiled(
     in which nobody would meet are left out. Blocks shrink as far as ``min_load`` while their cell
     has fewer tiles than the cluster has tasks.
     """
-    guest, enough = F.col("is_guest"), math.isqrt(task_count(seats.sparkSession))
+    guest, n_tasks = F.col("is_guest"), task_count(seats.sparkSession)
 
-    def n_blocks(side: Column) -> Column:
+    def n_blocks(side: Column, enough: Column) -> Column:
         total = F.sum(F.when(side, load).otherwise(0))
-        return F.ceil(F.greatest(total, F.least(total / min_load, F.lit(enough))))
+        return F.ceil(F.greatest(total, F.least(total / min_load, enough)))
 
+    of_guests = n_blocks(guest, F.lit(math.isqrt(n_tasks)))
+    of_hosts = n_blocks(~guest, n_tasks / F.greatest(of_guests, F.lit(1)))
     sizes = seats.groupBy("cell").agg(
-        n_blocks(guest).alias("n_guest_blocks"), n_blocks(~guest).alias("n_host_blocks")
+        of_guests.alias("n_guest_blocks"), of_hosts.alias("n_host_blocks")
     )
     guests, hosts = F.col("n_guest_blocks"), F.col("n_host_blocks")
     sized = attach(seats, sizes.where((guests > 0) & ((hosts > 0) | guests_meet)), ["cell"])

@@ -10,6 +10,7 @@ from farspan.llm.batches import distinct_hashes, in_steps, word_hashes
 from farspan.llm.components import connected_components
 from farspan.llm.staging import TILE, tiled
 from farspan.llm.text import digest
+from farspan.plans.cluster import task_count
 from tests.helpers import frame, rows_of
 from tests.llm.corpus import ODD_ROWS, lower_words_of
 
@@ -32,6 +33,12 @@ def test_tiles_bring_each_wanted_pair_together_once(spark, guests_meet):
     assert sorted(met) == wanted
 
 
+def test_the_many_hosts_of_one_guest_are_shared_by_all_tasks(spark):
+    seats = spark.range(2000).selectExpr("0 AS cell", "id", "id = 0 AS is_guest")
+    tiles = tiled(seats, F.col("id"), F.lit(1 / 2000), min_load=1 / 2000)
+    assert tiles.select(*TILE).distinct().count() == task_count(spark)
+
+
 def test_components_of_a_chain_a_star_and_a_loop(spark):
     chain = random.Random(1).sample(range(40), 40)
     links = [*zip(chain, chain[1:]), *((199, i) for i in range(100, 199)), (300, 300), (199, 100)]
