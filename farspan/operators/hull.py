@@ -27,7 +27,7 @@ from farspan.kernels.hull import (
 from farspan.limits import Limits, require_positive
 from farspan.operators.distances import nearest_center
 from farspan.plans.arrow import local_frame, schema_of
-from farspan.plans.broadcast import collect_if_small
+from farspan.plans.broadcast import collect_if_small, fetch_or_store
 from farspan.plans.cluster import stored
 from farspan.plans.groups import join_on, large_groups, union_all
 from farspan.plans.hulls import hull_vertices
@@ -162,14 +162,13 @@ def _layer_vertices(spots: DataFrame, n_layers: int) -> DataFrame:
     """``x, y, layer, n_vertices, diameter``. Layers too large for a task are peeled one by one."""
     schema = schema_of(spots, spots.columns, "layer bigint, n_vertices bigint, diameter double")
     max_rows = Limits.of(spots).task_rows(len(spots.columns))
-    rest = combine(spots, partial(outer_layers, n_layers=n_layers))
-    few = rest.limit(max_rows + 1).toArrow()
-    if len(few) <= max_rows:
-        found = numbered_vertices(outer_layers(few, n_layers), ["layer"]) if few else []
+    rest = fetch_or_store(combine(spots, partial(outer_layers, n_layers=n_layers)), max_rows)
+    if isinstance(rest, pa.Table):
+        found = numbered_vertices(outer_layers(rest, n_layers), ["layer"]) if rest else []
         return local_frame(spots.sparkSession, found, schema)
     layers = []
     for layer in range(n_layers):
-        rest = stored(rest.join(layers[-1], ["x", "y"], "anti") if layers else rest)
+        rest = stored(rest.join(layers[-1], ["x", "y"], "anti")) if layers else rest
         layers.append(stored(hull_vertices(rest)).withColumn("layer", F.lit(layer).cast("bigint")))
     return union_all(layers).select(*schema.names)
 

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from farspan.kernels.tables import concat, group_codes, run_starts, with_columns
 from farspan.limits import Limits
+from farspan.plans.cluster import in_one_task
 
 Kernel = Callable[[pa.Table], pa.Table]
 
@@ -82,7 +83,7 @@ def map_whole_groups(
             yield from work(rows)
 
     if not dealt:
-        df = df.repartition(*by) if by else df.repartition(1)
+        df = df.repartition(*by) if by else in_one_task(df)
     return map_partitions(df.sortWithinPartitions(*by) if by else df, run, schema)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 from farspan.limits import Limits
 from farspan.plans.arrow import local_frame
-from farspan.plans.cluster import checkpointed
+from farspan.plans.cluster import cached, checkpointed, stored
 from farspan.points import dimension
 
 # Characters, of up to four bytes each, that a string may have to be fetched unmeasured.
@@ -20,10 +20,14 @@ def row_width(df: DataFrame) -> int:
     return len(df.columns) + (dimension(df) - 1 if "v" in df.columns else 0)
 
 
+def sum_of_bytes(df: DataFrame) -> Column:
+    """An aggregate for the size of all values in ``df``."""
+    return F.sum(sum(_bytes_of(F.col(field.name), field.dataType) for field in df.schema))
+
+
 def total_bytes(df: DataFrame) -> int:
     """The size of all values in ``df``, measured on the executors."""
-    row_bytes = sum(_bytes_of(F.col(field.name), field.dataType) for field in df.schema)
-    return df.agg(F.sum(row_bytes)).first()[0] or 0
+    return df.agg(sum_of_bytes(df)).first()[0] or 0
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -52,6 +56,13 @@ def collect_if_small(df: DataFrame) -> pa.Table | None:
     return rows if len(rows) <= allowed else None
 
 
+def fetch_or_store(df: DataFrame, max_rows: int) -> pa.Table | DataFrame:
+    """All rows of ``df``, computed only once: fetched if at most ``max_rows``, stored if more."""
+    with cached(df) as kept:
+        rows = kept.limit(max_rows + 1).toArrow()
+        return rows if len(rows) <= max_rows else stored(kept)
+
+
 def settled(df: DataFrame) -> DataFrame:
     """Compute a result once for several readers: held locally if small, checkpointed if not."""
     rows = collect_if_small(df)

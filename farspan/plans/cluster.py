@@ -2,10 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 #: The most tasks that any stage is planned for.
 MAX_TASKS = 1 << 20
@@ -72,6 +74,15 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.hint("rebalance") if is_narrow else scan
 
 
+def in_one_task(df: DataFrame) -> DataFrame:
+    """Bring a few rows together. If they come straight from a small table, that needs no shuffle."""
+    source = df._jdf.queryExecution().analyzed()
+    while source.nodeName() == "Project":
+        source = source.child()
+    is_plain_table = source.nodeName() in ("LocalRelation", "LogicalRelation")
+    return df.coalesce(1) if is_plain_table and not scan_tasks(df) else df.repartition(1)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names, or else the context's checkpoint folder.
 
@@ -113,6 +124,24 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stored_with(
+    df: DataFrame, total: Column, store: Callable[[DataFrame], DataFrame] = stored
+) -> tuple[DataFrame, int]:
+    """The table that ``store`` makes of ``df``, and a count or sum taken while it is written."""
+    observation = Observation()
+    table = store(df.observe(observation, total.alias("total")))
+    # Spark reports nothing if it has planned the rows away as empty.
+    is_reported = observation._jo.getRow().length() > 0
+    return table, (observation.get["total"] if is_reported else table.agg(total).first()[0]) or 0
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The results of independent steps, whose jobs share the cluster instead of taking turns."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache ``df`` for the duration of a block. A frame that was cached before stays cached."""

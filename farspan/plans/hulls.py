@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from farspan.kernels.hull import hull_measures, hull_rows, lower_chain, numbered_vertices
 from farspan.limits import Limits
 from farspan.plans.arrow import local_frame, map_groups, schema_of
+from farspan.plans.broadcast import fetch_or_store
 from farspan.plans.cluster import checkpointed, stored
 from farspan.plans.groups import join_on, large_groups
 from farspan.plans.summaries import combine, complete
@@ -33,10 +34,10 @@ def hull_vertices(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     max_rows = Limits.of(points).task_rows(len(points.columns))
     partials = combine(points, shrink, by)
     if not by:
-        few = partials.limit(max_rows + 1).toArrow()
-        if len(few) <= max_rows:
-            return local_frame(points.sparkSession, finish(shrink(few)) if few else [], schema)
-        whole = stored(partials.withColumn("whole", F.lit(True)))
+        kept = fetch_or_store(partials, max_rows)
+        if isinstance(kept, pa.Table):
+            return local_frame(points.sparkSession, finish(shrink(kept)) if kept else [], schema)
+        whole = kept.withColumn("whole", F.lit(True))
         return _split_hulls(whole, ["whole"], max_rows).select(*schema.names)
 
     partials = checkpointed(partials)

@@ -1,7 +1,9 @@
 """Store results as Parquet tables."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from farspan.plans.cluster import stored_with
 from farspan.sources.files import visible_names
 
 
@@ -24,3 +26,8 @@ def replace_table(df: DataFrame, path: str, folder_by: str | None = None) -> Dat
     writer.parquet(path, mode="overwrite", partitionBy=folder_by)
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
     return stored if folder_by is None else stored.select(*df.columns)
+
+
+def replace_and_count(df: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """``replace_table``, and the number of rows written."""
+    return stored_with(df, F.count("*"), lambda rows: replace_table(rows, path))
