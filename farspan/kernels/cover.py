@@ -1,18 +1,32 @@
 """Small covering problems, solved on a bounded summary of the points."""
 
 from bisect import bisect_left
-from collections.abc import Sequence
-from functools import cache
+from collections.abc import Iterator, Sequence
+from functools import cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
 
-from farspan.kernels.distance import exact
+from farspan.kernels.distance import by_column, distance_to_nearest, exact, strips
 from farspan.kernels.tables import first_of_each, group_codes, locations, with_columns
 
 #: The grid level whose cells, of side 2 ** level, are so fine that each holds a single location.
 FINEST_LEVEL = -1074
 _COARSEST_LEVEL = 1024
+# The last bits of a double, in which the distances of one band differ: 256 bands per doubling.
+_BAND_BITS = 44
+
+
+def bands_of(distances: np.ndarray) -> np.ndarray:
+    """For each distance the number of its band, a range that is about 0.3% wide."""
+    return distances.view(np.int64) >> _BAND_BITS
+
+
+def band_bounds(bands: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+    """The least and the greatest distance of each band."""
+    first = np.int64(bands) << _BAND_BITS
+    low, high = first.view(float), (first + ((1 << _BAND_BITS) - 1)).view(float)
+    return low, np.where(np.isinf(low), low, high)
 
 
 def thin_to_grid(table: pa.Table, max_cells: int) -> pa.Table:
@@ -50,24 +64,33 @@ def densest_disks(
     everything within three radii as covered is a 3-approximation (Charikar, Khuller, Mount and
     Narasimhan, 2001); counting only the disk itself is usually tighter. The better result wins.
     """
-    dist = exact(points[:, None], points)
-    radii = np.unique(dist)
-    attempts = set()
+    points, attempts = by_column(points), set()
+
+    def distances_from(rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for part in strips(len(rows), len(points)):
+            yield weights[rows[part]], exact(points[rows[part], None], points)
+
+    def weight_near(rows: np.ndarray, radius: float) -> np.ndarray:
+        return sum(own @ (dist <= radius) for own, dist in distances_from(rows))
+
+    every_row = np.arange(len(points))
+    bands = (np.unique(bands_of(dist)) for _, dist in distances_from(every_row))
+    _, radii = band_bounds(reduce(np.union1d, bands))
+    all_weight_near = cache(partial(weight_near, every_row))
 
     @cache
     def weight_left(radius: float, stretch: int) -> int:
-        near = dist <= radius
-        gain, uncovered, centers = near @ weights, np.ones(len(points), bool), []
+        gain, uncovered, centers = all_weight_near(radius), np.ones(len(points), bool), []
         while len(centers) < k and uncovered.any():
             centers.append(int(gain.argmax()))
-            covered = uncovered & (dist[centers[-1]] <= stretch * radius)
-            gain -= weights[covered] @ near[covered]
+            covered = uncovered & (exact(points[centers[-1]], points) <= stretch * radius)
+            gain = gain - weight_near(np.flatnonzero(covered), radius)
             uncovered &= ~covered
         attempts.add(tuple(centers))
         return weights[uncovered].sum()
 
     def reach(centers: tuple[int, ...], budget: int) -> float:
-        gaps = dist[list(centers)].min(axis=0)
+        gaps = distance_to_nearest(points, points[list(centers)])
         inward = np.argsort(-gaps)
         beyond = weights[inward].cumsum().searchsorted(budget, side="right")
         return gaps[inward[min(beyond, len(points) - 1)]]

@@ -1,8 +1,9 @@
 """Centers that cover all but a share of the points, where plain traversal would chase outliers.
 
-All points are counted in the cells of a grid, the finest one whose heaviest few cells hold all but
-the allowed outliers. Those cells, weighted by their counts, propose sets of centers. Each proposal,
-and plain traversal too, is then measured on all points, and the tightest wins.
+All points are counted once in the cells of a fine grid. The counts are rolled up through nested
+grids, to the finest whose heaviest few cells hold all but the allowed outliers. Those cells,
+weighted by their counts, propose sets of centers. One scan measures all proposals, and plain
+traversal too, on all points, and the tightest wins.
 """
 
 import math
@@ -14,101 +15,148 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farspan.kernels.cover import FINEST_LEVEL, densest_disks
-from farspan.kernels.tables import vectors, with_columns
+from farspan.kernels.cover import FINEST_LEVEL, band_bounds, bands_of, densest_disks
+from farspan.kernels.distance import distance_to_nearest
+from farspan.kernels.tables import concat, vectors, with_columns
 from farspan.limits import require_positive
 from farspan.operators.distances import nearest_center
+from farspan.operators.sampling import ticket
 from farspan.operators.traversal import k_center
-from farspan.plans.arrow import local_frame, schema_of
+from farspan.plans.arrow import local_frame, map_tables, schema_of
 from farspan.plans.broadcast import settled
 from farspan.plans.cluster import fresh_folder, stored
 from farspan.plans.ranking import write_ranked
 
-# Bands of distance per doubling, by which proposals are compared: about 0.3% wide.
-_BANDS_PER_OCTAVE = 256
 # Grids below that of the largest coordinate, down to the precision of a double.
 _N_LEVELS = 54
+# The number of the cell at zero. Its bits alternate, so zero lies well inside a cell of every grid.
+_ORIGIN = (1 << 62) // 3
+_FEWEST_CELLS = 1024
+_CELLS_PER_CENTER = 16
 
 
 def k_center_with_outliers(
-    points: DataFrame, k: int, outlier_share: float, n_cells: int = 1024
+    points: DataFrame, k: int, outlier_share: float, n_cells: int | None = None
 ) -> DataFrame:
     """Up to ``k`` centers that tightly cover all but ``outlier_share`` of the points.
 
     Every center has ``n_points`` within ``radius`` and ``n_outliers`` beyond it. ``radius`` is
-    exactly the least for which the outliers stay within their share. Repeated rows count once. In
-    the plane, the grid's side is at most about 4 / (sqrt(n_cells / k) - 2) times the best radius.
+    exactly the least for which the outliers stay within their share. Repeated rows count once.
+
+    In the plane, the grid's side is at most about 4 / (sqrt(n_cells / k) - 2) times the best
+    radius. ``n_cells`` defaults to 16 per center and at least 1,024. The time to choose among the
+    cells is quadratic in their number, and does not depend on the number of points.
     """
+    n_cells = max(_FEWEST_CELLS, _CELLS_PER_CENTER * k) if n_cells is None else n_cells
     require_positive(k=k, n_cells=n_cells)
     if not 0 <= outlier_share < 1:
         raise ValueError(f"outlier_share must be at least 0 and below 1, got {outlier_share}")
     points = stored(points.select("id", "v").distinct())
     largest = F.max(F.greatest(F.array_max("v"), -F.array_min("v")))
     n_points, extent = points.agg(F.count("*"), largest).first()
+    if not n_points:
+        columns = "rnk bigint, id bigint, v array<double>, n_points bigint, n_outliers bigint"
+        return local_frame(points.sparkSession, [], f"{columns}, radius double")
     n_outliers = int(outlier_share * n_points)
 
-    proposals, radius = [k_center(points, k).select("id", "v", "rnk")], None
-    if n_points:
-        proposals += _by_density(points, k, n_points, n_outliers, extent, n_cells)
-        bands = [_deciding_band(_served(points, centers), n_outliers) for centers in proposals]
-        proposals = [proposals[bands.index(min(bands))]]
-        radius = _distance_in(_served(points, proposals[0]), *min(bands))
-
-    radius = F.lit(radius).cast("double")
-    loads = _served(points, proposals[0]).groupBy("rnk").agg(
-        F.count_if(F.col("dist") <= radius).alias("n_points"),
-        F.count_if(F.col("dist") > radius).alias("n_outliers"),
-    )
-    return settled(proposals[0].join(loads, "rnk").withColumn("radius", radius))
+    level = _level_to_count_on(points, n_points, outlier_share, extent, n_cells)
+    cells = _heaviest_cells(points, level, n_points - n_outliers, n_cells)
+    # The points outside the heavy cells may all be outliers, or none of them.
+    weights = cells["n"].to_numpy()
+    n_left_out = n_points - int(weights.sum())
+    budgets = [max(0, n_outliers - n_left_out * quarters // 4) for quarters in range(5)]
+    proposals = [k_center(points, k).toArrow().sort_by("rnk")]
+    proposals += map(cells.take, densest_disks(vectors(cells), weights, k, budgets))
 
+    deciding = _deciding_bands(points, proposals, n_outliers)
+    return _measured(points, proposals[deciding.index(min(deciding))], *min(deciding))
 
-def _by_density(
-    points: DataFrame, k: int, n_points: int, n_outliers: int, extent: float, n_cells: int
-) -> list[DataFrame]:
-    """A few sets of centers, chosen among one point of each heavy cell."""
 
-    @cache
-    def heaviest(level: int) -> pa.Table:
-        cell = F.transform("v", lambda x: F.rint(x / 2.0**level).cast("bigint"))
-        cells = points.groupBy(cell).agg(
-            F.count("*").alias("n"), F.min("id").alias("id"), F.min_by("v", "id").alias("v")
-        )
-        return cells.select("n", "id", "v").orderBy(F.desc("n"), "id").limit(n_cells).toArrow()
+def _level_to_count_on(
+    points: DataFrame, n_points: int, outlier_share: float, extent: float, n_cells: int
+) -> int:
+    """A grid, of side 2 ** level, that a sample shows to be a little finer than is needed."""
+    drawn = points.where(ticket(0) <= 16 * max(n_cells, _FEWEST_CELLS) / n_points)
+    sample = vectors(drawn.toArrow())
+    expected = outlier_share * len(sample)
 
-    def n_left_out(level: int) -> int:
-        return n_points - int(heaviest(level)["n"].to_numpy().sum())
+    def is_coarse_enough(level: int) -> bool:
+        counts = np.unique(np.rint(sample / 2.0**level), axis=0, return_counts=True)[1]
+        return np.sort(counts)[:-n_cells].sum() <= expected + 4 * math.sqrt(expected) + 4
 
     coarsest = min(math.frexp(extent)[1] + 1, 1023)
     finer = range(max(FINEST_LEVEL, coarsest - _N_LEVELS), coarsest)
-    level = finer.start + bisect_left(finer, True, key=lambda at: n_left_out(at) <= n_outliers)
+    return finer.start + bisect_left(finer, True, key=is_coarse_enough)
 
-    # The points outside the heavy cells may all be outliers, or none of them.
-    budgets = [max(0, n_outliers - n_left_out(level) * quarters // 4) for quarters in range(5)]
-    cells, schema = heaviest(level), schema_of(points, ["id", "v"], "rnk bigint")
-    return [
-        local_frame(
-            points.sparkSession, with_columns(cells.take(rows), rnk=np.arange(len(rows))), schema
-        )
-        for rows in densest_disks(vectors(cells), cells["n"].to_numpy(), k, budgets)
-    ]
-
-
-def _served(points: DataFrame, centers: DataFrame) -> DataFrame:
-    """``id, rnk, dist, band`` for every point."""
-    served = nearest_center(points, centers.select("rnk", "v"), tie_break="rnk")
-    octaves = F.least(F.coalesce(F.log2("dist"), F.lit(FINEST_LEVEL - 1)), F.lit(-FINEST_LEVEL))
-    banded = served.withColumn("band", F.floor(_BANDS_PER_OCTAVE * octaves))
-    return banded.withColumnRenamed("center_rnk", "rnk")
-
-
-def _deciding_band(served: DataFrame, n_outliers: int) -> tuple[int, int]:
-    """The band of the farthest point that is no outlier, and that point's place in it from 0."""
-    bands, counts = np.transpose(sorted(served.groupBy("band").count().collect(), reverse=True))
-    at = np.searchsorted(counts.cumsum(), n_outliers, side="right")
-    return int(bands[at]), int(counts.cumsum()[at] - n_outliers - 1)
-
-
-def _distance_in(served: DataFrame, band: int, place: int) -> float:
-    path = fresh_folder(served.sparkSession, "ranked")
-    ranked = write_ranked(served.where(F.col("band") == band), ["dist", "id"], path, "place")
-    return ranked.where(F.col("place") == place).first().dist
+
+def _heaviest_cells(points: DataFrame, level: int, n_wanted: int, n_cells: int) -> pa.Table:
+    """The count ``n`` and the first point of the cells that together hold ``n_wanted`` points."""
+
+    def counted(df: DataFrame) -> DataFrame:
+        first = F.min("id").alias("id"), F.min_by("v", "id").alias("v")
+        return df.groupBy("cell").agg(F.sum("n").alias("n"), *first)
+
+    cell = F.transform("v", lambda x: F.rint(x / 2.0**level).cast("bigint") + _ORIGIN)
+    finest = stored(counted(points.withColumns({"cell": cell, "n": F.lit(1)})))
+
+    @cache
+    def heaviest(n_steps: int) -> pa.Table:
+        merged = finest.withColumn("cell", F.transform("cell", lambda i: F.shiftright(i, n_steps)))
+        cells = (counted(merged) if n_steps else finest).drop("cell")
+        return cells.orderBy(F.desc("n"), "id").limit(n_cells).toArrow()
+
+    def suffices(n_steps: int) -> bool:
+        return heaviest(n_steps)["n"].to_numpy().sum() >= n_wanted
+
+    fewest, enough = 0, 0
+    while not suffices(enough):
+        fewest, enough = enough + 1, 2 * enough + 1
+    return heaviest(fewest + bisect_left(range(fewest, enough), True, key=suffices))
+
+
+def _deciding_bands(
+    points: DataFrame, proposals: list[pa.Table], n_outliers: int
+) -> list[tuple[int, int]]:
+    """Per proposal, the band of the farthest point that is no outlier, and its place in it from 0."""
+    centers = list(map(vectors, proposals))
+
+    def histograms(table: pa.Table) -> pa.Table:
+        found = []
+        for number, own in enumerate(centers):
+            gaps = distance_to_nearest(vectors(table), own)
+            band, n = np.unique(bands_of(gaps), return_counts=True)
+            found.append(pa.table({"proposal": np.full(len(n), number), "band": band, "n": n}))
+        return concat(found)
+
+    schema = schema_of(points, [], "proposal bigint, band bigint, n bigint")
+    partials = map_tables(points.select("v"), histograms, schema)
+    totals = partials.groupBy("proposal", "band").agg(F.sum("n").alias("n")).toArrow()
+    totals, deciding = totals.sort_by([("band", "descending")]), []
+    for number in range(len(proposals)):
+        own = totals.filter(totals["proposal"].to_numpy() == number)
+        n_beyond = own["n"].to_numpy().cumsum()
+        at = np.searchsorted(n_beyond, n_outliers, side="right")
+        deciding.append((own["band"][at].as_py(), int(n_beyond[at] - n_outliers - 1)))
+    return deciding
+
+
+def _measured(points: DataFrame, chosen: pa.Table, band: int, place: int) -> DataFrame:
+    """The centers with their loads and the radius. Only the points in ``band`` are told apart."""
+    spark, dist, (low, high) = points.sparkSession, F.col("dist"), map(float, band_bounds(band))
+    schema = schema_of(points, ["id", "v"], "rnk bigint")
+    centers = local_frame(spark, with_columns(chosen, rnk=np.arange(len(chosen))), schema)
+    served = nearest_center(points, centers.select("rnk", "v"), tie_break="rnk").select(
+        F.col("center_rnk").alias("rnk"),
+        F.when(dist < low, -math.inf).when(dist > high, math.inf).otherwise(dist).alias("dist"),
+        F.when(dist.between(low, high), F.col("id")).alias("id"),
+    )
+    tally = stored(served.groupBy(*served.columns).count())
+
+    path = fresh_folder(spark, "ranked")
+    ranked = write_ranked(tally.where("id IS NOT NULL"), ["dist", "id"], path, "place")
+    radius = F.lit(ranked.where(F.col("place") == place).first().dist)
+    loads = tally.groupBy("rnk").agg(
+        F.sum(F.when(dist <= radius, F.col("count")).otherwise(0)).alias("n_points"),
+        F.sum(F.when(dist > radius, F.col("count")).otherwise(0)).alias("n_outliers"),
+    )
+    return settled(centers.join(loads, "rnk").withColumn("radius", radius))

@@ -3,18 +3,19 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farspan.limits import Limits
-from farspan.plans.broadcast import total_bytes
-from farspan.plans.cluster import stored
+from farspan.plans.broadcast import sum_of_bytes, total_bytes
+from farspan.plans.cluster import stored, stored_with, task_count
 
-_MAX_HOT_KEYS = 10_000
 # Rows of a join may carry whole texts, so each counts as this many numbers.
 _JOINED_ROW_WIDTH = 100
 # Sampled rows that stand for one task's share of a hot key.
 _SAMPLED_PER_SHARE = 20
+# Salts per task beyond which a key would spread no more evenly.
+_SALTS_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -29,6 +30,11 @@ class Lookup:
         """Measure a table that is stored already, or some of its rows and columns."""
         return cls(table, total_bytes(table))
 
+    @classmethod
+    def store(cls, table: DataFrame) -> "Lookup":
+        """Compute a table once, and measure it on the way."""
+        return cls(*stored_with(table, sum_of_bytes(table)))
+
     def renamed(self, *names: str) -> "Lookup":
         """The same table with other column names."""
         return Lookup(self.table.toDF(*names), self.n_bytes)
@@ -47,23 +53,43 @@ class Lookup:
 
 def attach(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Compute ``table`` once and join ``rows`` to it; see ``Lookup.attach_to``."""
-    return Lookup.of(stored(table)).attach_to(rows, on, how)
+    return Lookup.store(table).attach_to(rows, on, how)
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str) -> DataFrame:
-    share = Limits.of(rows).task_rows(_JOINED_ROW_WIDTH)
-    fraction = min(1.0, _SAMPLED_PER_SHARE / share)
-    shares = F.ceil(F.count("*") / (fraction * share)).alias("n_salts")
-    frequent = rows.select(*on).sample(fraction, 0).groupBy(*on).agg(shares).where("n_salts > 1")
-    hot = F.broadcast(stored(frequent.orderBy(F.desc("n_salts")).limit(_MAX_HOT_KEYS)))
+    hot, added = _hot_keys(rows, on)
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        counted = side.withColumns(added).join(F.broadcast(hot), list(added) or on, "left")
+        return counted.withColumn("salt", salt).drop("n_salts", *added)
 
     n_salts = F.coalesce("n_salts", F.lit(1))
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *_flat_columns(rows)), n_salts)
-    salted = rows.join(hot, on, "left").withColumn("salt", salt).drop("n_salts")
-    every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
-    copied = table.join(hot, on, "left").withColumn("salt", every_salt).drop("n_salts")
+    draw = F.xxhash64(F.spark_partition_id(), *_flat_columns(rows))
+    salted = with_salt(rows, F.pmod(draw, n_salts))
+    copied = with_salt(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copied.hint("merge"), [*on, "salt"], how).drop("salt")
 
 
+def _hot_keys(rows: DataFrame, on: list[str]) -> tuple[DataFrame, dict[str, Column]]:
+    """``n_salts`` for all frequent keys, in a table within the broadcast limit.
+
+    If the keys themselves are too many for that, they are hashed into slots, each with the salts of
+    its hottest key. The column by which a row finds its slot is then returned as well.
+    """
+    limits = Limits.of(rows)
+    share = limits.task_rows(_JOINED_ROW_WIDTH)
+    fraction = min(1.0, _SAMPLED_PER_SHARE / share)
+    enough = F.lit(_SALTS_PER_TASK * task_count(rows.sparkSession))
+    shares = F.least(F.ceil(F.count("*") / (fraction * share)), enough).alias("n_salts")
+    frequent = rows.select(*on).sample(fraction, 0).groupBy(*on).agg(shares).where("n_salts > 1")
+    hot = Lookup.store(frequent)
+    if hot.n_bytes <= limits.broadcast_bytes:
+        return hot.table, {}
+    keys = (F.col(name).try_cast(rows.schema[name].dataType) for name in on)
+    slot = F.pmod(F.xxhash64(*keys), F.lit(limits.broadcast_rows(2)))
+    slots = hot.table.groupBy(slot.alias("hot_slot")).agg(F.max("n_salts").alias("n_salts"))
+    return stored(slots), {"hot_slot": slot}
+
+
 def _flat_columns(df: DataFrame) -> list[str]:
     return [name for name, kind in df.dtypes if "<" not in kind]

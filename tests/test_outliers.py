@@ -26,3 +26,20 @@ def test_a_small_far_cluster_that_exceeds_the_share_gets_a_center(spark):
     stray = {-9: (-1e7, 0.0)}
     rows = k_center_with_outliers(vector_frame(spark, town | hamlet | stray), 2, 0.0005).collect()
     assert rows[0].radius < 100
+
+
+def test_hundreds_of_planted_clusters_each_get_a_center(spark):
+    rng = np.random.default_rng(3)
+    cluster = np.arange(6000) % 300
+    spots = rng.uniform(-0.05, 0.05, (6000, 2)) + np.column_stack([cluster // 20, cluster % 20])
+    spots[:59] = rng.uniform(-1000, 1000, (59, 2))
+    rows = k_center_with_outliers(vector_frame(spark, dict(enumerate(spots.tolist()))), 300, 0.01)
+    assert rows.first().radius < 2 * np.hypot(0.05, 0.05)
+
+
+def test_counts_are_rolled_up_when_the_sample_misses_scattered_points(spark):
+    spots = np.random.default_rng(4).normal(size=(400, 3))
+    spots[:3] *= 1e6
+    points = vector_frame(spark, dict(enumerate(spots.tolist())))
+    rows = k_center_with_outliers(points, 4, 0.0, n_cells=4).collect()
+    assert sum(row.n_points for row in rows) == 400 and rows[0].radius < 10
