@@ -1,15 +1,68 @@
-"""Previous and next rows within groups of any size."""
+"""Previous rows, next rows and running totals within groups of any size."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farspan.limits import Limits
-from farspan.plans.cluster import checkpointed, task_count
+from farspan.plans.cluster import checkpointed, stored, task_count
 from farspan.plans.groups import join_on, large_groups
 
 
+@dataclass(frozen=True)
+class Stretches:
+    """Ordered groups, of which those too large for a task are cut into numbered stretches."""
+
+    table: DataFrame
+    by: Sequence[str]
+    order: Sequence[str]
+
+    @classmethod
+    def of(
+        cls, df: DataFrame, by: Sequence[str], order: Sequence[str], max_rows: int
+    ) -> "Stretches":
+        """Cut up the groups above ``max_rows``. Rows that tie in ``order`` stay in one stretch."""
+        large = large_groups(df, by, max_rows)
+        if large is None:
+            return cls(df, by, order)
+        n_rows = large.agg(F.sum("group_rows")).first()[0]
+        n_ranges = max(task_count(df.sparkSession), n_rows // Limits.of(df).task_values)
+        ranges = join_on(df, large, by, "semi").repartitionByRange(n_ranges, *by, *order)
+        # Range bounds come from a sample; storing the rows makes all readers see the same ranges.
+        cut = stored(ranges.withColumn("stretch", F.spark_partition_id()))
+        whole = join_on(df, large, by, "anti")
+        return cls(cut.unionByName(whole, allowMissingColumns=True), by, order)
+
+    @property
+    def rows(self) -> DataFrame:
+        """The given rows, with all columns that have been added since."""
+        return self.table.drop("stretch")
+
+    def running(self, fold: Callable[[str], Column], **values: Column) -> "Stretches":
+        """Add for each of ``values`` its ``fold`` over the rows of the group up to and with each.
+
+        ``fold`` must also combine its own results, as a sum, a minimum or an exclusive or does.
+        """
+        rows, by = self.table.withColumns(values), list(self.by)
+
+        def folded(df: DataFrame, keys: list[str], order: list[str], last: int = 0) -> DataFrame:
+            so_far = Window.partitionBy(*keys).orderBy(*order)
+            so_far = so_far.rowsBetween(Window.unboundedPreceding, last)
+            return df.withColumns({name: fold(name).over(so_far) for name in values})
+
+        if "stretch" not in rows.columns:
+            return replace(self, table=folded(rows, by, list(self.order)))
+        # Each stretch is lent one row that stands for all stretches before it.
+        stretches = rows.where("stretch IS NOT NULL").groupBy(*by, "stretch")
+        totals = stretches.agg(*(fold(name).alias(name) for name in values))
+        lent = folded(totals, by, ["stretch"], last=-1)
+        padded = rows.withColumn("own", F.lit(True)).unionByName(lent, allowMissingColumns=True)
+        summed = folded(padded, [*by, "stretch"], ["own", *self.order])
+        return replace(self, table=summed.where("own").drop("own"))
+
+
 def with_neighbours(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add the structs ``before`` and ``after``: the adjacent rows of the same group, or null.
 

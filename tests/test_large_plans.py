@@ -13,12 +13,14 @@ from farspan.operators.pairs import farthest_pair, pairwise_distances
 from farspan.plans import hulls, passes
 from farspan.plans.broadcast import collect_if_small, fits_broadcast
 from farspan.plans.cluster import scan_tasks, spread
+from farspan.plans.components import connected_components
 from farspan.plans.joins import attach
+from farspan.plans.sequences import Stretches
 from farspan.plans.shells import shell_tiles
 from farspan.plans.summaries import combine
 from farspan.plans.tiles import group_tiles
 from tests import brute_force
-from tests.helpers import cloud, frame, planar_frame, ring, rows_of, vector_frame
+from tests.helpers import cloud, frame, planar_frame, ring, rows_of, skewed_group, vector_frame
 
 
 @pytest.mark.parametrize("inner_share", [0.0, 0.35])
@@ -127,3 +129,49 @@ def test_a_hot_key_is_joined_in_many_tasks(spark, set_limits, configure):
     joined = attach(rows, spark.range(6000).toDF("k"), ["k"])
     loads = Counter(task for (task,) in joined.select(F.spark_partition_id()).collect())
     assert loads.total() == 6000 and max(loads.values()) < 1500
+
+
+def test_hot_keys_too_many_to_broadcast_are_all_salted(spark, set_limits, configure):
+    set_limits(broadcast_values=20, task_values=500)
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    rows = spark.range(9000).selectExpr("id", "int(id % 150) AS k")
+    joined = attach(rows, spark.range(200).toDF("k"), ["k"])
+    placed = joined.select("k", F.spark_partition_id()).collect()
+    assert len(placed) == 9000 and min(Counter(k for k, _ in set(placed)).values()) > 1
+
+
+@pytest.mark.parametrize("outline", [hull.planar_diameter, lambda df: hull._layer_vertices(df, 1)])
+def test_a_large_hull_takes_one_scan_of_the_points(spark, set_limits, outline):
+    set_limits(task_values=600)
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    points = planar_frame(spark, ring(500)).select("x", "y")
+    assert outline(points.mapInArrow(counted, points.schema)).first().n_vertices == 500
+    assert n_read.value == 500
+
+
+@pytest.mark.parametrize("max_rows", [10, 1000])
+def test_running_totals_within_groups_of_any_size(spark, max_rows):
+    rows = [(skewed_group(i), -i, i % 5) for i in range(200)]
+    ordered = Stretches.of(frame(spark, rows, "g string, at int, n int"), ["g"], ["at"], max_rows)
+    summed = ordered.running(F.sum, total=F.col("n")).running(F.max, peak=F.expr("total % 7"))
+    totals, peaks, expected = Counter(), Counter(), []
+    for group, at, n in reversed(rows):
+        totals[group] += n
+        peaks[group] = max(peaks[group], totals[group] % 7)
+        expected.append((at, totals[group], peaks[group]))
+    assert rows_of(summed.rows, "at", "total", "peak") == expected
+
+
+@pytest.mark.parametrize("links_meet", [True, False], ids=["in one task", "in many"])
+def test_components_of_a_chain_a_star_and_a_loop(spark, configure, links_meet):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": links_meet})
+    chain = np.random.default_rng(1).permutation(40).tolist()
+    links = [*zip(chain, chain[1:]), *((199, i) for i in range(100, 199)), (300, 300), (199, 100)]
+    roots = connected_components(frame(spark, links, "a bigint, b bigint")).table
+    assert rows_of(roots) == [(i, 0) for i in range(1, 40)] + [(i, 100) for i in range(101, 200)]
