@@ -8,8 +8,8 @@ from farspan.functions.geometry import all_finite
 # The characters of decimal numbers, spaces and commas. Without this test Spark's cast would also
 # read hexadecimal numbers, type suffixes, control characters, NaN and Infinity.
 _DECIMAL_TEXT = r"\A[0-9.,\- +eE]*+\z"
-# A number without spaces or exponent, and too short to overflow.
-_PLAIN_NUMBER = r"-?[0-9]{1,99}+(?:\.[0-9]*+)?+"
+# A number with too few digits and too small an exponent to overflow.
+_PLAIN_NUMBER = r" *+[-+]?+[0-9]{1,99}+(?:\.[0-9]*+)?+(?:[eE][-+]?+[0-9]{1,2}+)?+ *+"
 
 
 def is_plain_point(line: Column, dim: int) -> Column:

@@ -29,8 +29,8 @@ def run_diameter_report(
     ``k`` must lie between 1 and the square root of the number of points.
     """
     require_positive(k=k)
-    points = points_for_job(spark, source, target, dim, strict)
-    return replace_table(diameter_report(points, k, seed), f"{target}/report")
+    points, n_points = points_for_job(spark, source, target, dim, strict)
+    return replace_table(diameter_report(points, k, seed, n_points), f"{target}/report")
 
 
 def run_hull_diameter(
@@ -53,7 +53,7 @@ def run_isolated_points(
     Stores ``kept``, ``isolated`` and ``report`` under ``target``. The report has the ``diameter``
     of all points and the ``kept_diameter``. Returns the isolated points with both on every row.
     """
-    points = project_xy(points_for_job(spark, source, target, 2, strict))
+    points = project_xy(points_for_job(spark, source, target, 2, strict).points)
     points = points.withColumnRenamed("id", "line_no")
     kept, isolated = split_isolated(points, max_dist, min_neighbours)
     kept = replace_table(kept, f"{target}/kept")

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from farspan.jobs.loading import points_for_job
 from farspan.limits import require_positive
 from farspan.operators.centers import k_center_coreset
-from farspan.operators.diversity import check_selection_size, greedy_diverse_subset
+from farspan.operators.diversity import greedy_diverse_subset
 from farspan.operators.pairs import avg_pairwise_distance
-from farspan.sources.sinks import replace_table
+from farspan.sources.sinks import replace_and_count, replace_table
 
 
 def run_diversity(
@@ -26,17 +26,17 @@ def run_diversity(
     ``<target>/quarantine``, and if ``strict`` they then fail the job.
     """
     require_positive(k=k, n_buckets=n_buckets)
-    points = points_for_job(spark, source, target, dim, strict)
-    n_points = points.count()
+    points, n_points = points_for_job(spark, source, target, dim, strict)
 
-    coreset = replace_table(k_center_coreset(points, k, n_buckets, n_points), f"{target}/coreset")
-    n_coreset = coreset.count()
+    centers = k_center_coreset(points, k, n_buckets, n_points)
+    coreset, n_coreset = replace_and_count(centers, f"{target}/coreset")
     if n_coreset > k * n_buckets:
         raise RuntimeError(f"{n_buckets} buckets of {k} centers gave {n_coreset} points")
 
     chosen = greedy_diverse_subset(coreset, k, at_most=n_coreset)
-    selection = replace_table(chosen, f"{target}/selection")
-    check_selection_size(selection, min(k, n_coreset))
+    selection, n_chosen = replace_and_count(chosen, f"{target}/selection")
+    if n_chosen != min(k, n_coreset):
+        raise RuntimeError(f"matching took {n_chosen} points instead of {min(k, n_coreset)}")
 
     report = avg_pairwise_distance(selection, at_most=k).select(
         F.lit(n_points).cast("bigint").alias("n_points"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from farspan.sources.sinks import replace_table
-from farspan.sources.text import read_labeled_text, read_points
+from farspan.sources.text import StoredPoints, read_labeled_text, store_points
 
 
 def load_records(spark: SparkSession, source: str, target: str, strict: bool = False) -> DataFrame:
@@ -22,14 +22,14 @@ def load_points(
 ) -> DataFrame:
     """Store the points of the files as ``<target>/points``, identified by line number.
 
-    Bad lines go to ``<target>/quarantine``, and if ``strict`` they then fail the job.
+    Bad lines go to ``<target>/quarantine``, and if ``strict`` they then fail the job, which leaves
+    the last table of points as it was.
     """
-    points = points_for_job(spark, source, target, dim, strict)
-    return replace_table(points, f"{target}/points")
+    return points_for_job(spark, source, target, dim, strict).points
 
 
 def points_for_job(
     spark: SparkSession, source: str, target: str, dim: int | None, strict: bool
-) -> DataFrame:
-    """``read_points`` with its tables ``quarantine`` and ``parsed`` under a job's ``target``."""
-    return read_points(spark, source, dim, f"{target}/quarantine", strict, f"{target}/parsed")
+) -> StoredPoints:
+    """``store_points`` with its tables ``points`` and ``quarantine`` under a job's ``target``."""
+    return store_points(spark, source, f"{target}/points", dim, f"{target}/quarantine", strict)

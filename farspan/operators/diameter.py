@@ -11,6 +11,7 @@ from farspan.operators.hull import planar_diameter
 from farspan.operators.pairs import farthest_pair, pair_statistics
 from farspan.operators.sampling import sample_points
 from farspan.operators.traversal import k_center, k_center_from_starts
+from farspan.plans.cluster import side_by_side
 from farspan.plans.hulls import hull_vertices
 from farspan.points import dimension, planar_to_vectors, project_xy
 
@@ -61,32 +62,40 @@ def diameter_k_center(points: DataFrame, sizes: Sequence[int]) -> DataFrame:
     )
 
 
-def diameter_report(points: DataFrame, k: int, seed: int) -> DataFrame:
+def diameter_report(points: DataFrame, k: int, seed: int, n_points: int | None = None) -> DataFrame:
     """One row with the exact diameter beside the sampled and the k-center estimate.
 
     The traversal begins at a random point, whose coordinates are given as ``start``. Every method
     sees all points. The estimates only make sense for ``k`` up to the square root of the number of
-    points, and a larger ``k`` raises ``ValueError``.
+    points, and a larger ``k`` raises ``ValueError``. Pass ``n_points``, if known, to save a count.
     """
     require_positive(k=k)
     points = points.select("id", "v")
-    n_points = points.count()
+    n_points = points.count() if n_points is None else n_points
     if k * k > n_points:
         raise ValueError(f"k must not exceed the square root of the {n_points} points, got {k}")
     drawn = sample_points(points, k, seed, n_points)
     start = drawn.where(F.col("rnk") == 0).withColumnRenamed("rnk", "trial")
-    centers = k_center_from_starts(points, k, start, n_points)
-    if dimension(points) == 2:
-        # The farthest point from any other is a vertex, so the scan for the hull serves both.
-        exact = hull_vertices(project_xy(points))
-        outer = planar_to_vectors(exact)
-    else:
-        exact, outer = diameter_exact(points, n_points), points
+
+    def by_centers() -> float:
+        centers = k_center_from_starts(points, k, start, n_points)
+        return pair_statistics(centers, at_most=k).first().diameter
+
+    def exact_and_sampled() -> tuple[float, float]:
+        if dimension(points) == 2:
+            # The farthest point from any other is a vertex, so the scan for the hull serves both.
+            exact = hull_vertices(project_xy(points))
+            outer = planar_to_vectors(exact)
+        else:
+            exact, outer = diameter_exact(points, n_points), points
+        return exact.first().diameter, farthest_from_each(drawn, outer).agg(F.max("dist")).first()[0]
+
+    of_centers, (exact, sampled) = side_by_side(points.sparkSession, by_centers, exact_and_sampled)
     return start.select(
         F.lit(n_points).cast("bigint").alias("n_points"),
         F.lit(k).cast("bigint").alias("k"),
-        exact.agg(F.max("diameter")).scalar().alias("exact_diameter"),
-        farthest_from_each(drawn, outer).agg(F.max("dist")).scalar().alias("sampled_diameter"),
+        F.lit(exact).alias("exact_diameter"),
+        F.lit(sampled).alias("sampled_diameter"),
         F.col("v").alias("start"),
-        pair_statistics(centers, at_most=k).select("diameter").scalar().alias("k_center_diameter"),
+        F.lit(of_centers).alias("k_center_diameter"),
     )

@@ -88,6 +88,16 @@ def bad_point_lines(df: DataFrame, dim: int, text_col: str = "line_text") -> Dat
     return parse_point_lines(doubtful, dim, text_col).where(F.col("reason").isNotNull()).drop("v")
 
 
+def judge_point_lines(df: DataFrame, dim: int, text_col: str = "line_text") -> DataFrame:
+    """Add to all rows the ``reason`` of ``parse_point_lines``, without parsing plain lines."""
+    require_positive(dim=dim)
+    text, is_doubtful = F.col(text_col), F.col("is_doubtful")
+    sifted = _evaluated_once(df, is_doubtful=~is_plain_point(text, dim).eqNullSafe(True))
+    parsed = _evaluated_once(sifted, numbers=F.when(is_doubtful, parse_numbers(text)))
+    reason = F.when(is_doubtful, line_defect(text, F.col("numbers"), dim))
+    return parsed.select(*df.columns, reason.alias("reason"))
+
+
 def infer_dimension(df: DataFrame, text_col: str = "line_text") -> int:
     """The most common number of fields among the lines that hold only numbers; 1 without any."""
     parsed = _evaluated_once(df.select(text_col), numbers=parse_numbers(F.col(text_col)))

@@ -1,16 +1,20 @@
 """Read labelled lines and comma-separated points from UTF-8 text files, and write such files."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farspan.operators.parsing import (
     bad_point_lines,
     infer_dimension,
+    judge_point_lines,
     labeled_records,
     parse_point_lines,
 )
-from farspan.plans.cluster import fresh_folder
-from farspan.plans.ranking import number_rows, place_in_partition, sorted_for_files
+from farspan.plans.cluster import cached, fresh_folder, side_by_side
+from farspan.plans.ranking import place_in_partition, sorted_for_files
+from farspan.sources.lines import SPLIT, LineNumbering, placed_lines, same_splits, split_counts
 from farspan.sources.sinks import replace_table
 
 _BYTE_ORDER_MARK = "\ufeff"
@@ -20,6 +24,13 @@ class MalformedInputError(ValueError):
     """A strict read met a line that is no point."""
 
 
+class StoredPoints(NamedTuple):
+    """A stored vector frame and the number of its rows."""
+
+    points: DataFrame
+    n_points: int
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a text file, or of a folder of them, as ``line_text``."""
     return spark.read.text(path).select(F.col("value").alias("line_text"))
@@ -36,31 +47,46 @@ def read_points(
     dim: int | None = None,
     quarantine: str | None = None,
     strict: bool = False,
-    parsed_path: str | None = None,
 ) -> DataFrame:
-    """The points in the files as a vector frame, parsed once into a table at ``parsed_path``.
+    """The points in the files as a vector frame: ``store_points`` into the shared folder."""
+    return store_points(spark, path, fresh_folder(spark, "points"), dim, quarantine, strict).points
+
+
+def store_points(
+    spark: SparkSession,
+    path: str,
+    table: str,
+    dim: int | None = None,
+    quarantine: str | None = None,
+    strict: bool = False,
+) -> StoredPoints:
+    """Parse the points in the files into a table of ``id, v``, which replaces that at ``table``.
 
     A point's ``id`` is the number of its line from 0, counted on across the files in name order
     and however Spark splits them. ``dim`` defaults to the most common number of fields. Bad lines
     keep their numbers and are left out. They are stored at ``quarantine`` if that is given, and a
-    ``strict`` read then raises ``MalformedInputError``. ``parsed_path`` defaults to a new place in
-    the shared folder.
+    ``strict`` read then raises ``MalformedInputError`` and leaves ``table`` as it was.
+
+    A first scan counts the lines of each split and picks out the bad ones. The second can then
+    number each point as it is parsed, so that points are written once and never shuffled.
     """
-    lines = spark.read.text(path).select(
-        F.col("value").alias("line_text"),
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        place_in_partition().alias("place"),
-    )
-    parsed = parse_point_lines(lines, infer_dimension(lines) if dim is None else dim)
-    bad = F.col("reason").isNotNull()
-    # Splits depend on the cores present when a scan is planned. Storing the rows settles them.
-    parsed = parsed.withColumn("line_text", F.when(bad, F.col("line_text")))
-    parsed = replace_table(parsed, parsed_path or fresh_folder(spark, "parsed"))
-    numbered = number_rows(parsed, ["file", "split"], "place", "line_no")
-    bad_lines = numbered.where(bad).select("line_no", "file", "reason", "line_text")
-    _set_aside(bad_lines, quarantine, strict)
-    return numbered.where(~bad).select(F.col("line_no").alias("id"), "v")
+    lines = placed_lines(spark, path)
+    dim = infer_dimension(lines) if dim is None else dim
+    with same_splits(spark), cached(_survey(lines, dim)) as survey:
+        splits = survey.where("defect IS NULL").drop("defect").toArrow()
+        numbering = LineNumbering.of(spark, splits)
+
+        def set_aside() -> None:
+            defects = survey.where("defect IS NOT NULL").select("split", "file", "defect.*")
+            bad_lines = numbering.apply(defects).select("line_no", "file", "reason", "line_text")
+            _set_aside(bad_lines, quarantine, strict)
+
+        def store() -> DataFrame:
+            good = parse_point_lines(numbering.apply(lines), dim).where("reason IS NULL")
+            return replace_table(good.select(F.col("line_no").alias("id"), "v"), table)
+
+        _, points = (set_aside(), store()) if strict else side_by_side(spark, set_aside, store)
+    return StoredPoints(points, int(splits["n_points"].to_numpy().sum()))
 
 
 def read_locations(
@@ -92,6 +118,15 @@ def write_lines(lines: DataFrame, path: str, order: str | None = None) -> None:
     present.select(F.concat(F.when(at_risk, _BYTE_ORDER_MARK).otherwise(""), text)).write.text(path)
 
 
+def _survey(lines: DataFrame, dim: int) -> DataFrame:
+    """One row with the counts of each split, and one with the ``defect`` of each bad line."""
+    is_bad, defect = F.col("reason").isNotNull(), F.struct("place", "reason", "line_text")
+    entries = F.when(is_bad, F.array(F.lit(None), defect)).otherwise(F.array(F.lit(None)))
+    listed = judge_point_lines(lines, dim).withColumn("defect", F.explode(entries))
+    counts = *split_counts(), F.count_if(~is_bad).alias("n_points")
+    return listed.groupBy(*SPLIT, "defect").agg(*counts)
+
+
 def _set_aside(bad_lines: DataFrame, quarantine: str | None, strict: bool) -> None:
     if quarantine is not None:
         bad_lines = replace_table(bad_lines, quarantine)

@@ -1,9 +1,12 @@
 import gzip
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 
+from farspan.jobs.loading import load_points
 from farspan.plans.ranking import write_ranked
+from farspan.sources import text
 from farspan.sources.sinks import replace_table
 from farspan.sources.text import (
     MalformedInputError,
@@ -11,6 +14,7 @@ from farspan.sources.text import (
     read_lines,
     read_locations,
     read_points,
+    store_points,
     write_lines,
 )
 from tests.helpers import frame, rows_of
@@ -36,6 +40,48 @@ def test_line_numbers_run_on_across_files_and_splits(spark, configure, tmp_path,
     ]
 
 
+def test_a_load_writes_one_numbered_copy_of_the_points(spark, configure, either_plan, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": 200, "spark.sql.files.openCostInBytes": 1})
+    forms = ["{0},{0}", " +{0}. , {0}e0,,", "{0}", ".{0:03}e003,{0}", "{0},1e999"]
+    source, target = tmp_path / "points.csv", tmp_path / "out"
+    source.write_text("".join(forms[i % 5].format(i) + "\n" for i in range(400)))
+    with mock.patch.object(text, "replace_table", wraps=replace_table) as writes:
+        load_points(spark, str(source), str(target))
+    assert writes.call_count == 2
+    assert sorted(path.name for path in target.iterdir()) == ["points", "quarantine"]
+    assert pq.read_table(target / "points").sort_by("id").to_pylist() == [
+        {"id": i, "v": [i, i]} for i in range(400) if i % 5 in (0, 1, 3)
+    ]
+    set_aside = sorted(pq.read_table(target / "quarantine")["line_no"].to_pylist())
+    assert set_aside == [i for i in range(400) if i % 5 in (2, 4)]
+
+
+def test_a_rerun_replaces_the_points_unless_it_fails(spark, tmp_path):
+    source, table = tmp_path / "points.csv", str(tmp_path / "points")
+    for content, n_points in [("1,2\n3,4\n", 2), ("", 0), ("x,y\n5,6\n", 1)]:
+        source.write_text(content)
+        assert store_points(spark, str(source), table, 2).n_points == n_points
+    source.write_text("7,8\n9\n")
+    with pytest.raises(MalformedInputError):
+        store_points(spark, str(source), table, 2, strict=True)
+    assert pq.read_table(table).to_pylist() == [{"id": 1, "v": [5, 6]}]
+
+
+def test_splits_that_change_between_the_scans_fail_the_load(spark, configure, tmp_path):
+    (tmp_path / "points.csv").write_text("1,2\n" * 100)
+    numbering_of = text.LineNumbering.of
+
+    def with_other_splits(*arguments):
+        configure({"spark.sql.files.maxPartitionBytes": 100})
+        return numbering_of(*arguments)
+
+    with (
+        mock.patch.object(text.LineNumbering, "of", with_other_splits),
+        pytest.raises(Exception, match="split differently"),
+    ):
+        read_points(spark, str(tmp_path), 2)
+
+
 @pytest.mark.parametrize("read", [read_points, read_locations])
 def test_a_strict_read_fails_only_on_bad_lines(spark, tmp_path, read):
     source = tmp_path / "points.csv"
