@@ -7,6 +7,7 @@ import sys
 
 from pyspark import cloudpickle
 
+from farspan.operators.areas import area_report, label_areas
 from farspan.operators.centers import assign_clusters, k_center_coreset
 from farspan.operators.diameter import (
     diameter_exact,
@@ -26,6 +27,7 @@ from farspan.sources.text import read_labeled_text, read_points
 
 __version__ = "0.1.0"
 __all__ = [
+    "area_report",
     "as_planar",
     "as_vectors",
     "assign_clusters",
@@ -43,6 +45,7 @@ __all__ = [
     "k_center",
     "k_center_coreset",
     "k_center_per_group",
+    "label_areas",
     "most_frequent_class",
     "nearest_center",
     "planar_diameter",

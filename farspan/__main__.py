@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
+from farspan.jobs.areas import run_dense_areas
 from farspan.jobs.class_count import run_class_count
 from farspan.jobs.diameter import run_diameter_report, run_hull_diameter, run_isolated_points
 from farspan.jobs.diversity import run_diversity
@@ -22,7 +23,7 @@ _OPTIONS = {
         "dest": "min_neighbours",
         "type": int,
         "required": True,
-        "help": "neighbours that a point needs to be kept",
+        "help": "neighbours that a point needs to be kept, or to be the core of an area",
     },
     "--strict": {"action": "store_true", "help": "fail on bad input"},
 }
@@ -40,6 +41,11 @@ _JOBS = {
         "set aside planar points with few neighbours",
         ["--distance", "--neighbours", "--strict"],
     ),
+    "dense-areas": (
+        run_dense_areas,
+        "find dense areas of any shape among planar points",
+        ["--distance", "--neighbours", "--strict"],
+    ),
     "diversity": (
         run_diversity,
         "choose k widely spread points",

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from farspan.kernels.distance import by_column, exact, strips
+from farspan.kernels.distance import STRIP_CELLS, by_column, exact, strips
 from farspan.kernels.tables import as_complex
 
 
@@ -123,6 +123,14 @@ class PlanarTargets:
         return index, dist
 
 
+def any_within(some: np.ndarray, others: np.ndarray, max_dist: float) -> bool:
+    """Whether one of ``some`` planar points is at most ``max_dist`` from one of ``others``."""
+    if len(some) * len(others) <= STRIP_CELLS:
+        return bool((exact(some[:, None], others) <= max_dist).any())
+    nearby = BoxTree(others).members_within(some, np.full(len(some), max_dist))
+    return any((found <= max_dist).any() for _, _, found in nearby)
+
+
 def _swapped(nodes: np.ndarray, upright: np.ndarray) -> np.ndarray:
     """Exchange x and y, in place, in the nodes that are cut along y."""
     nodes[upright] = nodes[upright, :, ::-1]

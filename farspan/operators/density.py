@@ -4,17 +4,14 @@ Cells are so small that all points of one are neighbours, which settles every cr
 count alone. Each other cell has few points, and only those are compared with the cells around them.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farspan.limits import require_positive
 from farspan.plans.cluster import stored
+from farspan.plans.grid import CELL, Grid
 from farspan.plans.joins import attach
 
-_CELL = ["cell_x", "cell_y"]
-
 
 def isolated_spots(points: DataFrame, max_dist: float, min_neighbours: int) -> DataFrame:
     """``x, y, n_neighbours`` for the locations whose points have fewer than ``min_neighbours``.
@@ -22,30 +19,8 @@ def isolated_spots(points: DataFrame, max_dist: float, min_neighbours: int) -> D
     A point's neighbours are all other rows at most ``max_dist`` away, those on its own spot too.
     """
     require_positive(min_neighbours=min_neighbours)
-    if not 0 < max_dist < math.inf:
-        raise ValueError(f"max_dist must be positive and finite, got {max_dist}")
-    # A power of two, so that no rounding puts a point into the wrong cell.
-    side = 2.0 ** math.floor(math.log2(0.7 * max_dist))
-    reach = math.floor(max_dist / side * (1 + 1e-9)) + 1
-
-    def middle(name: str) -> Column:
-        own = F.col(name)
-        return F.when(F.abs(own) < side * 2**52, F.rint(own / side) * side).otherwise(own)
-
-    def around(name: str) -> Column:
-        steps = (F.col(name) + step * side for step in range(-reach, reach + 1))
-        return F.explode(F.array_distinct(F.array(*steps)))
-
-    spots = points.groupBy("x", "y").agg(F.count("*").alias("n"))
-    spots = stored(spots.withColumns({"cell_x": middle("x"), "cell_y": middle("y")}))
-    thin = spots.groupBy(*_CELL).agg(F.sum("n").alias("n")).where(F.col("n") <= min_neighbours)
-    doubtful = attach(spots, thin.drop("n"), _CELL).selectExpr("x AS own_x", "y AS own_y", *_CELL)
-    visits = doubtful.withColumn("cell_x", around("cell_x")).withColumn("cell_y", around("cell_y"))
-
-    dx, dy = F.col("x") - F.col("own_x"), F.col("y") - F.col("own_y")
-    near = attach(spots, visits, _CELL).where(F.sqrt(dx * dx + dy * dy) <= max_dist)
-    counted = near.groupBy("own_x", "own_y").agg(F.sum("n") - 1).toDF("x", "y", "n_neighbours")
-    return counted.where(F.col("n_neighbours") < min_neighbours)
+    grid = Grid(max_dist)
+    return with_few_neighbours(counted_spots(points, grid), grid, min_neighbours)
 
 
 def split_isolated(
@@ -55,3 +30,23 @@ def split_isolated(
     marked = attach(points, isolated_spots(points, max_dist, min_neighbours), ["x", "y"], "left")
     kept = marked.where("n_neighbours IS NULL").select(*points.columns)
     return kept, marked.where("n_neighbours IS NOT NULL").select(*points.columns, "n_neighbours")
+
+
+def counted_spots(points: DataFrame, grid: Grid, *aggregates: Column) -> DataFrame:
+    """The stored locations, each with its cell, its number of points ``n`` and ``aggregates``."""
+    spots = points.groupBy("x", "y").agg(F.count("*").alias("n"), *aggregates)
+    return stored(grid.with_cells(spots))
+
+
+def with_few_neighbours(spots: DataFrame, grid: Grid, min_neighbours: int) -> DataFrame:
+    """``isolated_spots`` among ``counted_spots``."""
+    thin = spots.groupBy(*CELL).agg(F.sum("n").alias("n")).where(F.col("n") <= min_neighbours)
+    doubtful = attach(spots, thin.drop("n"), CELL).select("x", "y")
+    near = neighbour_pairs(spots.select("x", "y", "n"), doubtful, grid)
+    counted = near.groupBy("visitor.x", "visitor.y").agg((F.sum("n") - 1).alias("n_neighbours"))
+    return counted.where(F.col("n_neighbours") < min_neighbours)
+
+
+def neighbour_pairs(spots: DataFrame, few: DataFrame, grid: Grid) -> DataFrame:
+    """Each of ``spots`` beside each ``visitor`` within reach, of which a cell has only ``few``."""
+    return grid.meet(spots, few).where(grid.within(*(F.expr(f"{a} - visitor.{a}") for a in "xy")))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farspan.jobs.areas import run_dense_areas
 from farspan.jobs.diameter import run_hull_diameter, run_isolated_points
 from farspan.operators import hull
 from farspan.plans.cluster import fresh_folder
@@ -51,6 +52,40 @@ SELECT *, (SELECT diameter FROM outlines WHERE g = 0) AS diameter,
 FROM counted WHERE n_neighbours < 10"""
 
 
+def dense_areas_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The hot spots of any shape in ``point_lines``, each with its size and exact diameter."""
+    work = fresh_folder(spark, "areas")
+    write_lines(read_table(spark, folder, "point_lines"), f"{work}/text", order="line_id")
+    return run_dense_areas(spark, f"{work}/text", work, max_dist=0.00205, min_neighbours=10)
+
+
+DENSE_AREAS_REPORT_SQL = f"""
+WITH RECURSIVE {sql.parsed_lines("point_lines", 2)},
+points AS MATERIALIZED (
+  SELECT row_number() OVER (ORDER BY line_id) - 1 AS id, v[1] AS x, v[2] AS y
+  FROM parsed WHERE line_text IS NOT NULL QUALIFY reason IS NULL),
+spots AS MATERIALIZED (SELECT min(id) AS id, x, y, count(*) AS n FROM points GROUP BY x, y),
+near AS MATERIALIZED (
+  SELECT p.id, q.id AS other, q.n FROM spots p JOIN spots q
+    ON q.x BETWEEN p.x - 0.003 AND p.x + 0.003
+   AND sqrt((p.x - q.x) * (p.x - q.x) + (p.y - q.y) * (p.y - q.y)) <= 0.00205),
+core AS MATERIALIZED (SELECT id FROM near GROUP BY id HAVING sum(n) - 1 >= 10),
+linked(id, area_id) USING KEY (id) AS (
+  SELECT id, id FROM core
+  UNION ALL
+  SELECT near.id, min(news.area_id)
+  FROM linked news JOIN near ON near.other = news.id JOIN recurring.linked held ON held.id = near.id
+  WHERE news.area_id < held.area_id GROUP BY near.id),
+members AS MATERIALIZED (
+  SELECT s.*, min(area_id) AS area_id, bool_or(other = s.id) AS is_core
+  FROM spots s JOIN near USING (id) JOIN linked ON linked.id = other GROUP BY ALL),
+diameters AS (
+  SELECT area_id, sqrt(max((p.x - q.x) * (p.x - q.x) + (p.y - q.y) * (p.y - q.y))) AS diameter
+  FROM members p JOIN members q USING (area_id) GROUP BY area_id)
+SELECT area_id, (sum(n) FILTER (is_core))::BIGINT AS n_core, sum(n)::BIGINT AS n_points, diameter
+FROM members JOIN diameters USING (area_id) GROUP BY ALL"""
+
+
 def convex_hull(spark: SparkSession, folder: str) -> DataFrame:
     """The outline of all pickups, counter-clockwise."""
     outline = hull.convex_hull(inputs.pickups(spark, folder))
