@@ -18,16 +18,26 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
+def word_count(text: Column) -> Column:
+    """The number of ``words``."""
+    return F.regexp_count(text, F.lit(WORD)).cast("bigint")
+
+
 def ascii_lower(text: Column) -> Column:
     """``text`` with A to Z in lower case and all other letters as they are."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def digest(*columns: Column | str) -> Column:
-    """A 128-bit key of some values that is never null and tells null from empty."""
+def framed_sha256(*columns: Column | str) -> Column:
+    """The SHA-256, in hex, of values that are each ``-`` if null and else ``<bytes>:<value>``."""
     values = [(F.col(c) if isinstance(c, str) else c).cast("string") for c in columns]
     framed = [F.coalesce(F.concat(F.octet_length(v), F.lit(":"), v), F.lit("-")) for v in values]
-    return F.unhex(F.substring(F.sha2(F.concat(*framed), 256), 1, 32))
+    return F.sha2(F.concat(*framed), 256)
+
+
+def digest(*columns: Column | str) -> Column:
+    """A 128-bit key of some values that is never null and tells null from empty."""
+    return F.unhex(F.substring(framed_sha256(*columns), 1, 32))
 
 
 def packed(docs: DataFrame, **keys: Column) -> DataFrame:

@@ -18,6 +18,10 @@ CLASHING = (
 ).split() + ["a.b"]
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
+needs_tokenizers = pytest.mark.skipif(
+    "TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set"
+)
+
 
 def tables(scale="sf0.001"):
     if "TEST_DATA_DIR" not in os.environ:
@@ -52,6 +56,12 @@ def documents(spark, rows):
     return frame(spark, rows, SCHEMA).withColumns(usual | extra)
 
 
+def folder_with(spark, folder, rows):
+    """A folder whose table of documents has these rows."""
+    frame(spark, rows, SCHEMA).write.parquet(str(folder / "documents.parquet"))
+    return str(folder)
+
+
 ODD_ROWS = [
     (-1, None, "a"),
     (-2, "", None),
