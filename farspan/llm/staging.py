@@ -54,8 +54,9 @@ def tiled(
 
 
 def map_tiles(
-    tiles: DataFrame, work: Callable[[pa.Table], Iterable[pa.Table]], schema: str
+    tiles: DataFrame, work: Callable[[pa.Table], Iterable[pa.Table]], schema: StructType | str
 ) -> DataFrame:
-    """Apply ``work`` to each tile, in tasks that adaptive execution doesn't merge by their bytes."""
+    """Apply ``work`` to each tile, in tasks that adaptive execution doesn't merge by bytes."""
     dealt = tiles.repartition(task_count(tiles.sparkSession), *TILE)
-    return map_groups(dealt, TILE, work, StructType.fromDDL(schema), dealt=True)
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return map_groups(dealt, TILE, work, schema, dealt=True)
