@@ -1,27 +1,26 @@
 """Allow or block URLs by explicit rules and by learned path templates, in built-in functions only.
 
-The paths of a host form a tree. Numbers and ids in a segment become placeholders. Then, from the
-root down, a branch keeps its name only if its labels differ significantly from its siblings'; all
-others merge into the wildcard ``*`` and pool their subtrees. The share of bad pages at a node is
-smoothed towards its parent's, and a template whose share is high is blocked.
+Numbers and ids in a path become placeholders. Each host's paths then form a tree of templates (see
+``url_templates``), and a template is blocked if its smoothed share of bad pages is high.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farspan.limits import require_positive
 from farspan.llm.quality_rules import Rules, measure
 from farspan.llm.text import ascii_lower, digest, whole_text
-from farspan.plans.cluster import stored
-from farspan.plans.joins import attach
+from farspan.llm.url_templates import TreeSettings, learn_templates
+from farspan.plans.arrow import local_frame
+from farspan.plans.cluster import side_by_side, stored
+from farspan.plans.joins import Lookup, attach
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 # A whole segment, or its stem, of 16 or more hexadecimal digits and hyphens: a hash or a UUID.
 _OPAQUE_ID = r"(?<=/)[0-9a-fA-F-]{16,}+(?![^/.])"
+_N_LABELS = "size(split(host, '[.]'))"
 _MARKUP = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*+>|&#?\w++;"
 
 
@@ -33,59 +32,56 @@ class UrlRule(NamedTuple):
     path: str
 
 
-@dataclass(frozen=True)
-class TreeSettings:
-    """How templates are grown and judged."""
-
-    #: Levels of the tree. The last takes the whole rest of a deeper path as one segment.
-    max_depth: int = 6
-    #: Labelled pages that a branch needs to keep its name.
-    min_support: int = 5
-    #: Standard errors by which a branch must differ from its siblings to keep its name.
-    min_z_score: float = 3.0
-    #: How many labelled pages the parent's purity is worth.
-    smoothing: float = 5.0
-    #: The smoothed share of bad pages above which a template is blocked.
-    max_purity: float = 0.6
-
-
 def filter_urls(
-    pages: DataFrame, rules: Sequence[UrlRule] = (), settings: TreeSettings = TreeSettings()
+    pages: DataFrame,
+    rules: DataFrame | Sequence[UrlRule] = (),
+    settings: TreeSettings = TreeSettings(),
 ) -> DataFrame:
     """Judge rows of ``page_id, url, bad``, where the label ``bad`` is null if it is not known.
 
     Gives ``page_id, host, path, rule, verdict, template, purity`` for every row, repeated ones
-    included. The longest fitting rule decides, the first listed among equals, and else the
-    template. A url that is null or has no ``://`` has an empty host and path. Without any label
-    every purity is one half.
+    included. The longest fitting rule decides, a blocking one among equals, and else the template.
+    ``rules`` may be a table of any size with the columns of ``UrlRule``; a null path is empty.
+
+    A url that is null or has no ``://`` has an empty host and path, and paths may be of any depth.
+    Without any label every purity is one half. Other columns are ignored, and no pages give no
+    rows.
     """
-    require_positive(max_depth=settings.max_depth)
-    if any(rule.verdict not in ("allow", "block") for rule in rules):
+    spark = pages.sparkSession
+    if not isinstance(rules, DataFrame):
+        rules = local_frame(spark, rules, "verdict string, host string, path string")
+    cleaned = ascii_lower(F.col("host")).alias("host"), whole_text("path").alias("path")
+    rules = rules.select("verdict", *cleaned)
+    is_unknown = ~F.col("verdict").isin("allow", "block").eqNullSafe(True)
+    n_unknown, n_labels = rules.agg(F.count_if(is_unknown), F.max(F.expr(_N_LABELS))).first()
+    if n_unknown:
         raise ValueError("the verdict of a rule must be allow or block")
+
     host, path = (F.regexp_extract(whole_text("url"), _HOST_AND_PATH, i) for i in (1, 2))
     urls = stored(
         pages.select("page_id", ascii_lower(host).alias("host"), path.alias("path"), "bad")
     )
     shape = F.regexp_replace(F.regexp_replace("path", _OPAQUE_ID, "{id}"), "[0-9]+", "{n}")
-    shaped = urls.withColumns({"shape": shape, "leaf": digest("host", shape)})
-    judged = attach(shaped, _templates(shaped, settings), ["leaf"])
-    learned = F.when(F.col("purity") > settings.max_purity, "block").otherwise("allow")
-    return judged.withColumn("fit", _longest_fit(rules)).select(
-        "page_id",
-        "host",
-        "path",
-        "fit.rule",
-        F.coalesce("fit.verdict", learned).alias("verdict"),
-        "template",
-        "purity",
+    keys = {"shape": shape, "leaf": digest("host", shape), "address": digest("host", "path")}
+    urls = urls.withColumns(keys)
+    templates, fits = side_by_side(
+        spark,
+        lambda: Lookup.store(learn_templates(urls, settings)),
+        lambda: Lookup.store(_longest_fits(urls, rules, n_labels or 1)),
     )
 
+    judged = fits.attach_to(templates.attach_to(urls, ["leaf"]), ["address"], "left")
+    learned = F.when(F.col("purity") > settings.max_purity, "block").otherwise("allow")
+    verdict = F.coalesce("verdict", learned).alias("verdict")
+    return judged.select("page_id", "host", "path", "rule", verdict, "template", "purity")
+
 
 def label_by_content(pages: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Weak labels for ``filter_urls`` from rows of ``page_id, url, html``.
+    """Weak labels for ``filter_urls``, one for each row of ``page_id, url, html``, however long.
 
     A page is ``bad`` if its visible text is repetitive or noisy. One with too few words to tell,
-    or without html, gets no label.
+    or without html, gets no label. Repeated rows all stay, other columns are ignored, and no pages
+    give no rows.
     """
     visible = F.regexp_replace(whole_text("html"), _MARKUP, " ")
     measured = measure(pages, visible, F.col("page_id"), F.col("url"))
@@ -93,86 +89,22 @@ def label_by_content(pages: DataFrame, rules: Rules = Rules()) -> DataFrame:
     return measured.select("page_id", "url", bad.alias("bad"))
 
 
-def _longest_fit(rules: Sequence[UrlRule]) -> Column:
-    dotted_host = F.concat(F.lit("."), "host")
-    fits = [
-        F.when(
-            dotted_host.endswith(f".{rule.host}") & F.col("path").startswith(rule.path),
-            F.struct(
-                F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")
-            ),
-        )
-        for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
-    ]
-    return F.coalesce(*fits, F.lit(None).cast("struct<rule: string, verdict: string>"))
-
-
-def _templates(shaped: DataFrame, settings: TreeSettings) -> DataFrame:
-    """``leaf, template, purity`` for each distinct host and shape, which alone walk the tree."""
-    from_first_segment = F.substr("shape", F.lit(2))
-    leaves = stored(
-        shaped.groupBy("leaf", digest("host").alias("node"), "shape")
-        .agg(F.count("bad").alias("n"), F.count_if("bad").alias("n_bad"))
-        .withColumn("segments", F.split(from_first_segment, "/", settings.max_depth))
-        .drop("shape")
-    )
-    depth, n, n_bad = leaves.agg(F.max(F.size("segments")), *_label_totals()).first()
-    overall = ((n_bad or 0) + 1) / ((n or 0) + 2)
+def _longest_fits(urls: DataFrame, rules: DataFrame, n_labels: int) -> DataFrame:
+    """``address, rule, verdict`` where a rule fits. No rule's host has more than ``n_labels``.
 
-    leaves = leaves.withColumns(
-        {"template": F.lit(""), "inherited": F.lit(overall), "inherited_n": F.lit(n or 0)}
-    )
-    for level in range(depth or 0):
-        leaves = stored(_descend(leaves, level, settings))
-    nodes = _nodes(leaves, settings).select("node", "purity")
-    return attach(leaves, nodes, ["node"]).select("leaf", "template", "purity")
-
-
-def _descend(leaves: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
-    """Move each leaf from its node to a child: its own branch if that stands out, else ``*``."""
-    segment = F.get("segments", level)
-    at_node = attach(leaves, _nodes(leaves, settings), ["node"])
-    at_node = at_node.withColumn("branch", digest(F.hex("node"), segment))
-    branches = at_node.groupBy("branch", "node_n", "node_bad").agg(*_label_totals())
-    named = branches.where(_stands_out(settings)).select("branch", F.lit(True).alias("is_named"))
-
-    name = F.when(F.col("is_named"), segment).otherwise("*")
-    step = F.when(segment.isNull(), "").otherwise(F.concat(F.lit("/"), name))
-    # A path takes one last step where it ends, away from the longer paths, and then stays put.
-    has_ended = F.size("segments") < level
-    return attach(at_node, named, ["branch"], "left").select(
-        "leaf",
-        "segments",
-        "n",
-        "n_bad",
-        F.concat("template", step).alias("template"),
-        F.when(has_ended, F.col("node")).otherwise(digest(F.hex("node"), step)).alias("node"),
-        F.when(has_ended, F.col("inherited")).otherwise(F.col("purity")).alias("inherited"),
-        F.col("node_n").alias("inherited_n"),
-    )
-
-
-def _nodes(leaves: DataFrame, settings: TreeSettings) -> DataFrame:
-    """The labels at each node and its purity. A node with all its parent's labels adds nothing."""
-    n, n_bad, inherited = F.col("n"), F.col("n_bad"), F.col("inherited")
-    smoothed = (n_bad + settings.smoothing * inherited) / (n + settings.smoothing)
-    purity = F.when((n == 0) | (n == F.col("inherited_n")), inherited).otherwise(smoothed)
-    return (
-        leaves.groupBy("node", "inherited", "inherited_n")
-        .agg(*_label_totals())
-        .select("node", n.alias("node_n"), n_bad.alias("node_bad"), purity.alias("purity"))
-    )
-
-
-def _stands_out(settings: TreeSettings) -> Column:
-    """A two-proportion z-test of a branch against all its siblings together."""
-    n, n_others = F.col("n"), F.col("node_n") - F.col("n")
-    pooled = F.col("node_bad") / F.col("node_n")
-    gap = F.col("n_bad") / n - (F.col("node_bad") - F.col("n_bad")) / n_others
-    error = F.sqrt(pooled * (1 - pooled) * (1 / n + 1 / n_others))
-    testable = (n >= max(1, settings.min_support)) & (n_others > 0)
-    return F.when(testable, F.abs(gap) > settings.min_z_score * error).otherwise(False)
-
-
-def _label_totals() -> tuple[Column, Column]:
-    return F.sum("n").alias("n"), F.sum("n_bad").alias("n_bad")
+    A url tries each suffix of its host, and there only the lengths that the rules' paths have. So
+    it never meets all rules, not even all of one host.
+    """
+    rules, site = rules.dropna(), digest("host").alias("site")
+    lengths = rules.groupBy(site).agg(F.collect_set(F.length("path")).alias("lengths"))
+    depths = f"sequence(1, least({_N_LABELS}, {n_labels}))"
+    suffixes = F.expr(f"transform({depths}, n -> substring_index(host, '.', -n))")
+    sites = urls.select("address", F.explode(suffixes).alias("host"), "path").select("*", site)
+    listed = attach(sites, lengths, ["site"]).withColumn("n", F.explode("lengths"))
+    tries = listed.select("address", digest("host", F.left("path", "n")).alias("key"))
+
+    fit = F.struct(F.length("rule"), "verdict", "rule")
+    named = rules.select(digest("host", "path"), F.concat("host", "path"), "verdict")
+    fitting = attach(tries, named.toDF("key", "rule", "verdict").distinct(), ["key"])
+    longest = fitting.groupBy("address").agg(F.max(fit).alias("fit"))
+    return longest.select("address", "fit.rule", "fit.verdict")

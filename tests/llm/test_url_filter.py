@@ -1,7 +1,11 @@
+import math
+import random
+from collections import defaultdict
+
 import pytest
 
 from farspan.llm.queries import URL_RULES
-from farspan.llm.url_filter import TreeSettings, UrlRule, filter_urls, label_by_content
+from farspan.llm.url_filter import UrlRule, filter_urls, label_by_content
 from tests.helpers import frame, rows_of
 from tests.llm.corpus import prose
 
@@ -13,6 +17,99 @@ def pages(spark, rows):
     return frame(spark, [(i, *row, 0, 0, 0) for i, row in enumerate(rows)], PAGES)
 
 
+def templates_by_hand(paths, inherited, names=()):
+    """``(template, purity)`` by id, for one host's ``(id, segments, bad)`` and default settings."""
+
+    def smoothed(labels, prior):
+        return (sum(labels) + 5 * prior) / (len(labels) + 5)
+
+    def segment_at(segments, depth):
+        return [*segments, "/"][depth] if depth <= len(segments) else None
+
+    labelled = [(segments, bad) for _, segments, bad in paths if bad is not None]
+    purity, names = smoothed([bad for _, bad in labelled], inherited), dict(names)
+    for depth in range(max(len(segments) for _, segments, _ in paths) + 1):
+        by_segment, branches = defaultdict(list), defaultdict(list)
+        for segments, bad in labelled:
+            by_segment[segment_at(segments, depth)].append(bad)
+        for segment, own in by_segment.items():
+            branches[segment if len(own) >= 5 else None] += own
+        grade = {s: int(256 * smoothed(v, purity)) for s, v in branches.items() if len(v) >= 5}
+        cuts = []
+        for last in sorted(set(grade.values()))[:-1]:
+            sides = [[s for s in grade if (grade[s] > last) == high] for high in (False, True)]
+            low, high = ([bad for s in side for bad in branches[s]] for side in sides)
+            pooled = sum(low + high) / len(low + high)
+            variance = pooled * (1 - pooled) * (1 / len(low) + 1 / len(high))
+            z_squared = variance and (sum(high) / len(high) - sum(low) / len(low)) ** 2 / variance
+            evidence = z_squared - 2 * sum(len(s) * math.log(len(grade) / len(s)) for s in sides)
+            cuts += [(-round(evidence, 6), last, sides)] * (evidence > 9)
+        if not cuts:
+            continue
+        sides, found = min(cuts)[2], {}
+        widest = max(sides, key=lambda side: (None in side, len(side)))
+        for side in sides:
+            if side is not widest or (len(side) == 1 and None not in side):
+                name = min(side) if len(side) == 1 else f"{{{min(side)}+{len(side) - 1}}}"
+                own = [path for path in paths if segment_at(path[1], depth) in side]
+                found |= templates_by_hand(own, purity, names | {depth: name})
+        others = [path for path in paths if path[0] not in found]
+        return found | (templates_by_hand(others, purity, names) if others else {})
+    return {
+        i: ("".join("/" + names.get(depth, "*") for depth in range(len(segments))), purity)
+        for i, segments, _ in paths
+    }
+
+
+def test_the_tree_matches_one_grown_by_hand(spark):
+    rng, rows, by_host = random.Random(6), [], defaultdict(list)
+    for i in range(2400):
+        host = "aaabbc"[i % 6]
+        segments = rng.choices("ghijklmn", range(1, 9), k=rng.randrange(1, 5))
+        segments[0] += rng.choice("pqrstuvwxyz") * (i % 13 == 0)
+        risk = {"a": segments[0] < "k", "b": segments[1:2] == ["n"], "c": len(segments) == 1}[host]
+        bad = rng.random() < 0.05 + 0.6 * risk + 0.3 * (segments[2:3] == ["m"])
+        rows.append((f"http://{host}.test/{'/'.join(segments)}", bad if i % 5 else None))
+        by_host[host].append((i, segments, rows[-1][1]))
+    labels = [bad for _, bad in rows if bad is not None]
+    overall, expected = (sum(labels) + 1) / (len(labels) + 2), {}
+    for paths in by_host.values():
+        expected |= templates_by_hand(paths, overall)
+    assert rows_of(filter_urls(pages(spark, rows)), "page_id", "template", "purity", "verdict") == [
+        (i, template, pytest.approx(purity), "block" if purity > 0.6 else "allow")
+        for i, (template, purity) in sorted(expected.items())
+    ]
+    assert len({purity for _, purity in expected.values()}) > 6
+
+
+def test_deep_paths_are_judged_and_similar_sections_share_a_template(spark):
+    names, deep = [a + b for a in "ghijklmnop" for b in "qrstuvwxyz"], "/x" * 40
+    rows = [(f"http://a.test{deep}/{n}/{e}", e == "ads") for n in names for e in ("ads", "home")]
+    rows += [(f"http://b.test/{n}/{i}", n < "h") for n in names[:20] for i in range(8)]
+    found = filter_urls(pages(spark, rows)).groupBy("host", "template", "verdict").count()
+    assert rows_of(found) == [
+        ("a.test", "/*" * 41 + "/ads", "block", 100),
+        ("a.test", "/*" * 41 + "/home", "allow", 100),
+        ("b.test", "/*/*", "allow", 80),
+        ("b.test", "/{gq+9}/*", "block", 80),
+    ]
+
+
+def test_a_long_table_of_rules(spark):
+    many = spark.range(50_000).selectExpr("'block'", "'A.test'", "concat('/', id, '/')")
+    few = [("allow", "a.test", "/7/"), ("allow", "b.a.test", "/8"), ("block", "c.test", None)]
+    rules = frame(spark, few, "verdict string, host string, path string").union(many)
+    urls = ["a.test/7/x", "b.a.test/8/", "b.a.test/49999/", "a.test/50000/", "c.test"]
+    judged = filter_urls(pages(spark, [(f"http://{url}", None) for url in urls]), rules)
+    assert [row[1:] for row in rows_of(judged, "page_id", "rule", "verdict")] == [
+        ("a.test/7/", "block"),
+        ("b.a.test/8", "allow"),
+        ("a.test/49999/", "block"),
+        (None, "allow"),
+        ("c.test", "block"),
+    ]
+
+
 def test_hosts_paths_and_the_longest_fitting_rule(spark):
     cases = {
         "http://A.Example.COM/en/x?q=/": ("a.example.com", "/en/x", "example.com/en/", "block"),
@@ -28,7 +125,7 @@ def test_hosts_paths_and_the_longest_fitting_rule(spark):
         None: ("", "", None, "allow"),
     }
     df = pages(spark, [(url, None) for url in cases])
-    judged = filter_urls(df.union(df), URL_RULES, TreeSettings(max_depth=3))
+    judged = filter_urls(df.union(df), URL_RULES)
     expected = [(i, *case, 0.5) for i, case in enumerate(cases.values()) for _ in range(2)]
     assert rows_of(judged, "page_id", "host", "path", "rule", "verdict", "purity") == expected
 
@@ -76,9 +173,11 @@ def test_content_labels_ignore_markup(spark):
         "<p>short" + "<" * 50_000,
         None,
     ]
-    rows = [(i, None, html) for i, html in enumerate(htmls)]
-    labels = label_by_content(frame(spark, rows, "page_id int, url string, html string"))
-    assert rows_of(labels, "page_id", "bad") == [(0, False), (1, True), (2, None), (3, None)]
+    rows = [(i, None, html, 0, 0, 0) for i, html in enumerate(htmls)]
+    df = frame(spark, 2 * rows, "page_id int, url string, html string, text int, bad int, row int")
+    expected = [(0, False), (1, True), (2, None), (3, None)]
+    assert rows_of(label_by_content(df), "page_id", "bad") == sorted(2 * expected)
+    assert label_by_content(df.limit(0)).isEmpty()
 
 
 def test_no_pages_and_unknown_verdicts(spark):
