@@ -8,6 +8,8 @@ the threshold. Classes are the connected components. They are found without list
    This joins most of even a huge group of copies, with one comparison per member.
 3. Wherever a bucket still holds several parts, all pairs across parts are checked in tiles of
    bounded size. So no bucket is capped and no link between classes is lost.
+4. Where such pairs would be many, as among pages with one template, an exact filter on rare
+   shingles takes the place of the buckets, and steps 2 and 3 are repeated with what it leaves.
 """
 
 import math
@@ -21,17 +23,20 @@ from pyspark.sql import functions as F
 
 from farspan.limits import Limits, require_positive
 from farspan.llm.batches import derive, utf8_of
-from farspan.llm.components import connected_components, to_roots, tree_roots
+from farspan.llm.prefix_filter import rare_shingle_leaders
 from farspan.llm.prob_minhash import probability_jaccard, shingles_of, similarity_bounds, sketch
 from farspan.llm.staging import TILE, map_tiles, tiled
 from farspan.llm.text import digest, packed, whole_text
 from farspan.plans.cluster import spread, stored
+from farspan.plans.components import connected_components, to_roots, tree_roots
 from farspan.plans.joins import Lookup, attach
 
 # Rounding must not lose a pair that lies exactly on the threshold.
 _ROUNDING = 1e-9
 # Sets of bands are bit masks.
 _ALL_BANDS = -1
+# A cell is crowded if more guests than this share of a tile's rows would meet each of its members.
+_CROWD_SHARE = 1 / 16
 
 
 @dataclass(frozen=True)
@@ -68,13 +73,17 @@ def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataF
     """``doc_id, class_id, class_size`` for every row, where ``class_id`` is its class's least id.
 
     Repeated rows all count. Texts shorter than a shingle match only if all their words do, and
-    null and wordless texts form one class. A class without any id has a null ``class_id``.
+    null and wordless texts form one class. Texts of any length are compared whole. A class without
+    any id has a null ``class_id``. Other columns are ignored, and an empty table gives no rows.
     """
     return _classified(docs, likeness).select("doc_id", "class_id", "class_size")
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """Exactly one row of each class, with all its columns: the one with the least id."""
+    """Exactly one row of each of the ``duplicate_classes``: one with the least id.
+
+    It keeps all its columns, whatever their names.
+    """
     is_first = F.col("doc_id").eqNullSafe(F.col("class_id")) & F.col("is_first_text")
     key = digest("doc_id", F.hex("text_key")).alias("key")
     members = _classified(docs, likeness).where("class_size > 1")
@@ -134,7 +143,7 @@ def _in_buckets(nodes: DataFrame, likeness: Likeness, *keep: str) -> DataFrame:
     return nodes.select("node", *keep, F.posexplode(F.array(*buckets)).alias("band", "bucket"))
 
 
-def _candidates(nodes: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+def _candidates(nodes: DataFrame, texts: DataFrame, likeness: Likeness) -> Lookup:
     """``node, centrality, sketch, text, n_bytes`` of the nodes that share a bucket with another.
 
     Centrality is the number of bucket mates. In a group of variants the original has the most.
@@ -150,14 +159,43 @@ def _candidates(nodes: DataFrame, texts: DataFrame, likeness: Likeness) -> DataF
     read = readers.attach_to(offered, ["text_key", "reader"])
     bodies = read.select("node", "text").dropDuplicates(["node"])
     complete = bodies.join(wanted.select("node", "centrality", "sketch"), "node")
-    return stored(complete.withColumn("n_bytes", F.octet_length("text")))
+    return Lookup.store(complete.withColumn("n_bytes", F.octet_length("text")))
 
 
-def _roots(candidates: DataFrame, likeness: Likeness) -> Lookup:
+def _roots(candidates: Lookup, likeness: Likeness) -> Lookup:
     """``node, root`` for all nodes of each class but its root."""
-    followed = _leaders(candidates, likeness)
+    followed = _leaders(candidates.table, likeness)
     parts = tree_roots(_verified_links(_beside_best_leader(followed), candidates, likeness))
-    links = _verified_links(_across_parts(followed, parts), candidates, likeness, guests_meet=True)
+    seats = stored(_across_parts(followed, parts))
+    guests = seats.where("is_guest").groupBy("cell").count()
+    is_crowded = F.col("count") > _CROWD_SHARE * Limits.of(seats).tile_rows
+    crowded = Lookup.store(guests.where(is_crowded).select("cell"))
+
+    quiet = stored(crowded.attach_to(seats, ["cell"], "left_anti")) if crowded.n_bytes else seats
+    links = _verified_links(quiet, candidates, likeness, guests_meet=True)
+    parts = connected_components(links, parts)
+    if not crowded.n_bytes:
+        return parts
+    crowd = crowded.attach_to(seats, ["cell"]).select("node").distinct()
+    return _joined_by_rare_shingles(crowd, parts, candidates, likeness)
+
+
+def _joined_by_rare_shingles(
+    crowd: DataFrame, parts: Lookup, candidates: Lookup, likeness: Likeness
+) -> Lookup:
+    """``parts``, joined by all links between the nodes of ``crowd``."""
+    members = to_roots(crowd.withColumn("part", F.col("node")), "part", parts)
+    texts = candidates.table.select("node", "n_bytes", "text").join(members, "node")
+    followed = rare_shingle_leaders(texts, likeness.shingle_words, likeness.threshold - _ROUNDING)
+
+    seats = _beside_best_leader(followed.where("part != leader.part"))
+    links = _verified_links(to_roots(seats, "part", parts), candidates, likeness)
+    parts = connected_components(links, parts)
+
+    seats = followed.withColumns({"cell": F.col("leader.node"), "home": F.col("leader.node")})
+    seats = to_roots(to_roots(seats.drop("leader"), "home", parts), "part", parts)
+    seats = seats.withColumns({"bands": F.lit(_ALL_BANDS), "is_guest": F.expr("part != home")})
+    links = _verified_links(stored(seats.drop("home")), candidates, likeness, guests_meet=True)
     return connected_components(links, parts)
 
 
@@ -176,7 +214,7 @@ def _beside_best_leader(followed: DataFrame) -> DataFrame:
     best = followed.groupBy("node", "n_bytes").agg(F.max("leader").alias("leader"))
     both = F.inline(F.array(F.struct("node", "n_bytes"), F.struct("leader.node", "leader.n_bytes")))
     seats = best.where("leader.node != node").select(F.col("leader.node").alias("cell"), both)
-    return seats.distinct().withColumns(
+    return stored(seats.distinct()).withColumns(
         {"part": F.col("node"), "bands": F.lit(_ALL_BANDS), "is_guest": F.expr("node = cell")}
     )
 
@@ -190,13 +228,14 @@ def _across_parts(followed: DataFrame, parts: Lookup) -> DataFrame:
 
 
 def _verified_links(
-    seats: DataFrame, candidates: DataFrame, likeness: Likeness, guests_meet: bool = False
+    seats: DataFrame, candidates: Lookup, likeness: Likeness, guests_meet: bool = False
 ) -> DataFrame:
     """Links ``a, b`` from a part to that of a guest, enough to span all that hold in each cell."""
     limits = Limits.of(seats)
     load = 1 / max(8, limits.tile_rows // 8) + F.col("n_bytes") / max(1 << 16, limits.task_values)
-    tiles = tiled(stored(seats), F.col("node"), load, guests_meet, min_load=1 / 8)
-    filled = tiles.join(candidates.select("node", "sketch", "text"), "node")
+    tiles = tiled(seats, F.col("node"), load, guests_meet, min_load=1 / 8)
+    bodies = Lookup(candidates.table.select("node", "sketch", "text"), candidates.n_bytes)
+    filled = bodies.attach_to(tiles, ["node"])
     return map_tiles(filled, lambda tile: _tile_links(tile, likeness), "a bigint, b bigint")
 
 

@@ -2,11 +2,15 @@ import math
 import random
 from collections import Counter
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from farspan.limits import Limits
+from farspan.llm import near_duplicates
 from farspan.llm.near_duplicates import Likeness, drop_near_duplicates, duplicate_classes
 from farspan.llm.prob_minhash import (
     Shingles,
@@ -15,8 +19,9 @@ from farspan.llm.prob_minhash import (
     similarity_bounds,
     sketch,
 )
+from farspan.llm.queries import near_duplicate_classes
 from tests.helpers import nulls_last, rows_of
-from tests.llm.corpus import ODD_ROWS, documents, edited, lower_words_of, prose
+from tests.llm.corpus import ODD_ROWS, documents, edited, lower_words_of, prose, tables
 
 
 def weighted(text):
@@ -65,6 +70,29 @@ def test_classes_match_brute_force(spark, either_join):
     assert rows_of(duplicate_classes(documents(spark, rows))) == classes_by_brute_force(rows)
 
 
+def test_pages_with_one_template_are_not_compared_pairwise(spark):
+    template = prose("template", 165)
+    rows = [(i, f"{template} {prose(i, 25 + i % 20, 10**9)}", "a") for i in range(1500)]
+    rows += [(2000 + i, edited(rows[i][1], 180), "a") for i in range(0, 1500, 30)]
+    watched = mock.patch.object(near_duplicates, "tiled", wraps=near_duplicates.tiled)
+    with watched as tiled:
+        found = rows_of(duplicate_classes(documents(spark, rows)), "doc_id", "class_id")
+    assert found == [(i, i % 2000) for i, _, _ in rows]
+    n_pairs, most_guests = 0, Limits().tile_rows * near_duplicates._CROWD_SHARE
+    for call in tiled.call_args_list:
+        seats = call.args[0].select("cell", "is_guest").collect()
+        guests = Counter(cell for cell, is_guest in seats if is_guest)
+        assert max(guests.values(), default=0) <= most_guests
+        n_pairs += sum(guests[cell] for cell, _ in seats)
+    assert n_pairs < len(rows) ** 2 / 10
+
+
+def test_the_ready_made_job_matches_brute_force(spark):
+    table = pq.read_table(f"{tables()}/documents.parquet").to_pylist()
+    rows = [(row["doc_id"], row["text"], None) for row in table]
+    assert rows_of(near_duplicate_classes(spark, tables())) == classes_by_brute_force(rows)
+
+
 def test_exactly_one_row_of_each_class_stays(spark):
     nameless = [(None, edited(prose("nameless"), place), "a") for place in (0, 79)]
     rows = ODD_ROWS + [(5, edited(prose("repeated row"), 0), "c")] + nameless

@@ -1,4 +1,3 @@
-import random
 from itertools import combinations
 
 import numpy as np
@@ -7,11 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from farspan.llm.batches import distinct_hashes, in_steps, word_hashes
-from farspan.llm.components import connected_components
 from farspan.llm.staging import TILE, tiled
 from farspan.llm.text import digest
 from farspan.plans.cluster import task_count
-from tests.helpers import frame, rows_of
+from tests.helpers import frame
 from tests.llm.corpus import ODD_ROWS, lower_words_of
 
 
@@ -39,16 +37,10 @@ def test_the_many_hosts_of_one_guest_are_shared_by_all_tasks(spark):
     assert tiles.select(*TILE).distinct().count() == task_count(spark)
 
 
-def test_components_of_a_chain_a_star_and_a_loop(spark):
-    chain = random.Random(1).sample(range(40), 40)
-    links = [*zip(chain, chain[1:]), *((199, i) for i in range(100, 199)), (300, 300), (199, 100)]
-    roots = connected_components(frame(spark, links, "a bigint, b bigint")).table
-    assert rows_of(roots) == [(i, 0) for i in range(1, 40)] + [(i, 100) for i in range(101, 200)]
-
-
 def test_digests_tell_null_from_empty_and_keep_columns_apart(spark):
     pairs = [(None, "a"), ("a", None), ("", "a"), ("a", ""), ("-", None), (None, None), ("", "")]
-    assert frame(spark, pairs, "x string, y string").select(digest("x", "y")).distinct().count() == 7
+    keys = frame(spark, pairs, "x string, y string").select(digest("x", "y"))
+    assert keys.distinct().count() == 7
 
 
 def test_steps_are_bounded_and_lose_no_row():
