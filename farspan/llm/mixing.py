@@ -1,9 +1,10 @@
 """Mix sources to target weights by weighted fair queueing.
 
 Each source is a queue of its documents, shuffled anew for each epoch. A document's virtual finish
-time is the words of its queue up to and including it, divided by the source's target. The mix is
-all queues in the order of finish times, cut off at the budget, so that every stretch of it holds
-the sources in about their target proportions. Only ids and sizes are sorted, never texts.
+time is the words of its queue up to and including it, divided by the source's *quota*: its target,
+rounded to the nearest end of a document. The mix is all queues in the order of finish times, cut
+off at the budget of all quotas, so that every stretch of it holds the sources in about their target
+proportions. Only ids and sizes are sorted, never texts.
 """
 
 from collections.abc import Sequence
@@ -12,10 +13,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farspan.limits import require_positive
-from farspan.llm.text import WORD, digest, packed, whole_text
-from farspan.plans.cluster import MAX_TASKS, stored, task_count
-from farspan.plans.joins import attach
+from farspan.limits import Limits, require_positive
+from farspan.llm.text import WORD, digest, packed, whole_text, word_count
+from farspan.plans.cluster import MAX_TASKS, stored, task_count, with_defaults
+from farspan.plans.joins import Lookup, attach
+
+_SERVING_ORDER = ("finish", "key", "epoch")
+# Copies of one document whose positions share a row.
+_COPIES_PER_ROW = 1024
 
 
 @dataclass(frozen=True)
@@ -66,34 +71,67 @@ def plan_mix(
     """Share ``budget_ratio`` times all words among the sources, by rows of ``source, weight``.
 
     A target stops at ``max_epochs`` times its source's size, and the excess goes to the others by
-    weight. Documents are taken whole, and each source ends within one document of its target.
-    Repeated rows all count, and are taken together as if they were one document. Null is a source
-    like any other. A source without a positive weight gets nothing, and documents without words
-    are never taken. The plan depends only on the rows and on ``seed``.
+    weight. Documents of any length are taken whole, and one that crosses the target is taken if
+    that lands nearer. So no source misses its target by more than half its largest document.
+
+    Equal finish times follow the order of the documents' hashes. Repeated rows all count, and are
+    taken together as if they were one document. Null is a source like any other. A source without a
+    positive weight gets nothing, and documents without words are never taken. Other columns are
+    ignored, and an empty table gives an empty mix. The plan depends only on the rows and ``seed``.
     """
     require_positive(max_epochs=max_epochs)
-    size = F.regexp_count(whole_text(), F.lit(WORD)).cast("bigint").alias("size")
     keys = _document_key().alias("key"), "doc_id", _queue().alias("queue")
-    documents = stored(docs.select(*keys, size, "source"))
-    budget = budget_ratio * (documents.agg(F.sum("size")).first()[0] or 0)
-    sources = _targets(documents, weights, budget, max_epochs)
+    documents = stored(docs.select(*keys, word_count(whole_text()).alias("size"), "source"))
+    n_rows, n_words = documents.agg(F.count("*") * max_epochs, F.sum("size")).first()
+    sources = _targets(documents, weights, budget_ratio * (n_words or 0), max_epochs)
 
     entries = documents.where("size > 0").groupBy("key", "doc_id", "queue")
-    epochs = F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1)))
-    copies = entries.agg(F.sum("size").alias("size")).withColumn("epoch", epochs)
-    shuffled = copies.withColumn("draw", _draw(seed))
-    lined_up = _with_offsets(shuffled, ["queue", "epoch", "draw", "key"], "size")
-    starts = lined_up.groupBy("queue").agg(F.min("offset").alias("queue_start"))
-    queued = attach(lined_up, starts.join(sources.select("queue", "target"), "queue"), ["queue"])
-
-    ahead = F.col("offset") - F.col("queue_start")
-    finish = ((ahead + F.col("size")) / F.col("target")).alias("finish")
-    due = queued.where(ahead < F.col("target")).select(*copies.columns, finish)
-    served = _with_offsets(due, ["finish", "key", "epoch"], "size")
+    entries = entries.agg(F.sum("size").alias("size"), F.lit(max_epochs).alias("n_copies"))
+    queued = _queued(entries, sources.select("queue", "target"), seed, n_rows)
+    nearer = queued.where("ahead + size / 2 <= target").groupBy("queue")
+    quotas = Lookup.store(nearer.agg(F.sum("size").alias("quota")))
+    budget = quotas.table.agg(F.sum("quota")).first()[0] or 0
+
+    due = quotas.attach_to(queued.where("ahead < target"), ["queue"])
+    due = due.select("key", "doc_id", "queue", "size", "epoch", _finish().alias("finish"))
+    served = _with_offsets(due, _SERVING_ORDER, "size", n_rows)
     schedule = served.where(F.col("offset") + F.col("size") <= budget)
     return Mix(documents.drop("source"), sources, schedule, seed)
 
 
+def with_training_positions(mixed: DataFrame, seed: int = 0) -> DataFrame:
+    """``doc_id, source, text, positions``: each document of a taken mix, and where its copies go.
+
+    Rows from ``Mix.take_from`` tell their own order, since a source's quota is all that it gave. So
+    the positions, which number the rows from 0, follow ``Mix.schedule`` if ``seed`` is the same and
+    the mix had no repeated rows. Work on a text, such as encoding it, then serves all its copies.
+
+    Any rows will do: equal ones are copies, wordless ones take no time, and other columns are
+    ignored. A document with over 1,024 copies has several rows. An empty table gives none.
+    """
+    fields = "doc_id", "source", "text"
+    copies = mixed.groupBy(_document_key().alias("key")).agg(
+        *(F.first(name).alias(name) for name in fields), F.count("*").alias("n_copies")
+    )
+    measured = copies.withColumns({"queue": _queue(), "size": word_count(whole_text())})
+    # Heavy work on the texts follows, so they are stored in files that make short tasks.
+    small_files = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
+    with with_defaults(mixed.sparkSession, small_files):
+        distinct = stored(measured)
+    n_rows, most_copies = distinct.agg(F.sum("n_copies"), F.max("n_copies")).first()
+
+    quotas = distinct.groupBy("queue").agg(F.expr("sum(size * n_copies) AS quota"))
+    queued = _queued(distinct.drop(*fields), quotas, seed, n_rows or 0)
+    timed = queued.select("key", "epoch", _finish().alias("finish"), F.lit(1).alias("one"))
+    served = _with_offsets(timed, _SERVING_ORDER, "one", n_rows or 0)
+    rows = served.groupBy("key", F.floor(F.col("epoch") / _COPIES_PER_ROW).alias("batch"))
+    positions = rows.agg(F.sort_array(F.collect_list("offset")).alias("positions"))
+    texts = distinct.select("key", *fields)
+    if (most_copies or 0) > _COPIES_PER_ROW:
+        return Lookup.of(texts).attach_to(stored(positions), ["key"]).select(*fields, "positions")
+    return attach(texts, positions.drop("batch"), ["key"]).select(*fields, "positions")
+
+
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """``source, weight``: the weights of ``cycle`` in turn, by code point and with null last."""
     sources = docs.select("source", F.isnull("source").alias("is_null"), F.lit(1).alias("one"))
@@ -115,6 +153,20 @@ def _draw(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), "epoch", "key")
 
 
+def _finish() -> Column:
+    return F.try_divide(F.col("ahead") + F.col("size"), F.col("quota"))
+
+
+def _queued(entries: DataFrame, queues: DataFrame, seed: int, n_rows: int) -> DataFrame:
+    """Each entry in ``n_copies`` epochs, with the words ``ahead`` and the columns of its queue."""
+    epochs = F.explode(F.sequence(F.lit(0), (F.col("n_copies") - 1).cast("int")))
+    shuffled = entries.withColumn("epoch", epochs).drop("n_copies").withColumn("draw", _draw(seed))
+    lined_up = _with_offsets(shuffled, ["queue", "epoch", "draw", "key"], "size", n_rows)
+    starts = lined_up.groupBy("queue").agg(F.min("offset").alias("queue_start"))
+    queued = attach(lined_up, starts.join(queues, "queue"), ["queue"])
+    return queued.withColumn("ahead", F.col("offset") - F.col("queue_start"))
+
+
 def _targets(documents: DataFrame, weights: DataFrame, budget: float, max_epochs: int) -> DataFrame:
     """Raise the words per unit of weight until the sources that are not yet full take the rest."""
     sizes = documents.groupBy("queue", "source").agg(F.sum("size").alias("source_size"))
@@ -135,13 +187,14 @@ def _targets(documents: DataFrame, weights: DataFrame, budget: float, max_epochs
     return sources.select("queue", "source", "source_size", target.alias("target"))
 
 
-def _with_offsets(df: DataFrame, order: Sequence[str], amount: str) -> DataFrame:
+def _with_offsets(df: DataFrame, order: Sequence[str], amount: str, n_rows: int = 0) -> DataFrame:
     """Add ``offset``, the sum of ``amount`` over all earlier rows in the unique ``order``.
 
     Rows are dealt into ranges and stored, which fixes the sampled bounds. Each range then sums its
-    own rows. Only one total per range, of at most ``MAX_TASKS``, is broadcast.
+    own rows. Only one total per range, of at most ``MAX_TASKS``, is broadcast. ``n_rows``, a bound
+    on the rows, lets the ranges grow in number instead of size.
     """
-    n_ranges = min(task_count(df.sparkSession), MAX_TASKS)
+    n_ranges = min(max(task_count(df.sparkSession), n_rows // Limits.of(df).task_values), MAX_TASKS)
     ranges = df.repartitionByRange(n_ranges, *order)
     ranges = stored(ranges.withColumn("range", F.spark_partition_id()))
     totals = ranges.groupBy("range").agg(F.sum(amount).alias("total"))

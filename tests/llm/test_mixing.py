@@ -2,8 +2,9 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from farspan.llm.mixing import cyclic_weights, plan_mix
+from farspan.llm.mixing import cyclic_weights, plan_mix, with_training_positions
 from tests.helpers import frame, nulls_last, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, prose, words_of
 
@@ -41,7 +42,10 @@ def test_the_schedule_is_fair_queueing_up_to_the_budget(spark, either_join):
     targets = targets_by_hand(sizes, weights, budget, 2)
 
     served, taken, epochs, clock = Counter(), Counter(), defaultdict(int), 0
-    for copy in mix.schedule.orderBy("offset").collect():
+    schedule, quotas = mix.schedule.orderBy("offset").collect(), Counter()
+    for copy in schedule:
+        quotas[ROWS[copy.doc_id][2]] += copy.size
+    for copy in schedule:
         source = ROWS[copy.doc_id][2]
         assert copy.offset == served.total() and copy.finish >= clock
         assert copy.epoch == served[source] // sizes[source] == epochs[copy.doc_id]
@@ -49,15 +53,37 @@ def test_the_schedule_is_fair_queueing_up_to_the_budget(spark, either_join):
         taken[copy.doc_id] += copy.size
         epochs[copy.doc_id] += 1
         clock = copy.finish
-        assert clock == pytest.approx(served[source] / targets[source])
-    assert budget - 60 < served.total() <= budget
-    assert all(abs(served[source] - target) < 60 for source, target in targets.items())
+        assert clock == pytest.approx(served[source] / quotas[source])
+    assert abs(served.total() - budget) < 60
+    assert all(abs(served[source] - target) < 30 for source, target in targets.items())
     assert rows_of(mix.report(), "doc_id", "size", "source_size", "target", "taken") == [
         (i, len(words_of(text)), sizes[source], pytest.approx(targets[source]), taken[i])
         for i, text, source in ROWS
     ]
     copies = mix.take_from(documents(spark, ROWS))
     assert rows_of(copies, "doc_id") == rows_of(mix.schedule, "doc_id")
+    positions = with_training_positions(copies).select(F.explode("positions"), "doc_id")
+    assert rows_of(positions) == list(enumerate(copy.doc_id for copy in schedule))
+
+
+def test_a_long_document_is_taken_whenever_that_lands_nearer_the_target(spark):
+    sizes = {"a": [100] * 600, "b": [100] * 200, "c": [20_000], "d": [9000], "e": [1000]}
+    weights = {"a": 93_750.0, "b": 37_500.0, "c": 18_750.0, "d": 4400.0, "e": 600.0}
+    texts = [("w " * n, source) for source, own in sizes.items() for n in own]
+    docs = documents(spark, [(i, *row) for i, row in enumerate(texts)])
+    mix = plan_mix(docs, weight_frame(spark, weights), sum(weights.values()) / 110_000, 2)
+    taken = dict(mix.report().groupBy("source").sum("taken").collect())
+    assert all(abs(taken[s] - weights[s]) <= max(sizes[s]) / 2 for s in sizes)
+    assert [taken[source] for source in "cde"] == [20_000, 0, 1000]
+    n_copies = mix.take_from(docs).groupBy("doc_id").count()
+    assert rows_of(n_copies) == rows_of(mix.report().where("taken > 0"), "doc_id", "n_copies")
+
+
+def test_the_many_copies_of_one_document_are_listed_in_bounded_rows(spark):
+    rows = [(1, "hot", "a")] * 2500 + ROWS[:9]
+    listed = with_training_positions(documents(spark, rows)).collect()
+    assert max(len(row.positions) for row in listed) == 1024 and len(listed) == 3 + 9
+    assert sorted(at for row in listed for at in row.positions) == list(range(2509))
 
 
 def test_only_the_seed_changes_the_mix(spark, configure):
