@@ -35,7 +35,7 @@ class CoTraining:
     """How the two classifiers are trained."""
 
     #: The columns that the metadata view sees.
-    metadata: Sequence[str] = ("source", "lang")
+    metadata: Sequence[str] = ("source", "lang", "n_chars")
     #: The most labelled documents that are used. A quarter of them serve for calibration.
     max_labelled: int = 20_000
     n_exchanges: int = 3
@@ -105,7 +105,8 @@ def score_quality(
     ``labels`` has ``doc_id`` and the boolean ``label``, true for a good document; scores are the
     probability of that. A null label, or contradictory ones, leave a document unlabelled. Null is
     a metadata value like any other, repeated rows get equal scores, and without labels all scores
-    are one half.
+    are one half. Texts of any length are read whole, and null is empty. Other columns are ignored,
+    and an empty table gives no rows.
     """
     require_positive(max_labelled=settings.max_labelled)
     agreed = F.when(F.min("label") == F.max("label"), F.min("label")).alias("label")

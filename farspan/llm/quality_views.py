@@ -1,13 +1,14 @@
 """Two separate descriptions of a document: what it says, and what kind of page it is."""
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from farspan.llm.batches import derive, utf8_of, window_hashes, word_hashes
 from farspan.llm.text import whole_text
@@ -18,35 +19,30 @@ VIEWS = ("text", "metadata")
 _N_WORD_BUCKETS = 256
 # Each ASCII character is a feature, and all other bytes together are one more.
 _N_BYTE_BUCKETS = 129
-_N_TEXT_FEATURES = _N_WORD_BUCKETS + _N_BYTE_BUCKETS + 2
+_N_TEXT_FEATURES = _N_WORD_BUCKETS + _N_BYTE_BUCKETS + 4
 _N_METADATA_FEATURES = 512
 
 
 def describe(docs: DataFrame, metadata: Sequence[str]) -> DataFrame:
     """``doc_id, text_hash, views`` for every row, each view in a compact form.
 
-    The text view has the shares of hashed words, of characters and of repeated words and phrases.
-    The metadata view has the values of the columns ``metadata`` and the page's size and layout,
-    but none of its words or characters.
+    The text view has the shares of hashed words, of characters and of repeated words and phrases,
+    the length of the words, and how well the text compresses. The metadata view has only the
+    columns ``metadata``, numbers by their order of magnitude. Nothing in it is measured on the
+    text.
     """
-    fields = F.array(*(F.xxhash64(F.lit(name), name) for name in metadata)).cast("array<bigint>")
-    rows = docs.select("doc_id", fields.alias("fields"), whole_text().alias("text"))
-    rows = rows.withColumns({"text_hash": F.xxhash64("text"), "n_bytes": F.octet_length("text")})
-    added = "content binary, n_words bigint, n_lines bigint, n_packed_bytes bigint"
-
-    def level(numerator: str, denominator: str | None, per_octave: int) -> Column:
-        ratio = (F.col(numerator) + 1) / (F.col(denominator) + 1 if denominator else 1)
-        return F.xxhash64(F.lit(f"{numerator}/{denominator}"), F.round(per_octave * F.log2(ratio)))
-
-    layout = F.array(
-        level("n_bytes", None, 1),
-        level("n_words", "n_lines", 2),
-        level("n_bytes", "n_words", 8),
-        level("n_bytes", "n_packed_bytes", 8),
-    )
-    slots = F.transform(F.concat("fields", layout), lambda h: F.pmod(h, _N_METADATA_FEATURES))
-    views = F.struct(F.col("content").alias("text"), slots.alias("metadata")).alias("views")
-    return derive(spread(rows), "text", _measured, added).select("doc_id", "text_hash", views)
+
+    def slot(name: str) -> Column:
+        value = F.col(name)
+        if isinstance(docs.schema[name].dataType, NumericType):
+            value = F.rint(F.asinh(value) / math.log(2))
+        return F.pmod(F.xxhash64(F.lit(name), value), _N_METADATA_FEATURES)
+
+    slots = F.array(*map(slot, metadata)).cast("array<bigint>").alias("metadata")
+    rows = docs.select("doc_id", slots, whole_text().alias("text"))
+    rows = spread(rows.withColumn("text_hash", F.xxhash64("text")))
+    views = F.struct(F.col("content").alias("text"), "metadata").alias("views")
+    return derive(rows, "text", _measured, "content binary").select("doc_id", "text_hash", views)
 
 
 def feature_matrix(views: pa.StructArray, view: str) -> np.ndarray:
@@ -65,19 +61,16 @@ def _measured(texts: pa.Array) -> dict:
     data, byte_bounds = utf8_of(texts)
     own_words, own_bytes = np.split(hashes, word_bounds[1:-1]), np.split(data, byte_bounds[1:-1])
     compressor = zstandard.ZstdCompressor(level=1)
-    return {
-        "content": list(map(_content, own_words, own_bytes)),
-        "n_words": np.diff(word_bounds),
-        "n_lines": pc.count_substring(texts, "\n"),
-        "n_packed_bytes": [len(compressor.compress(own.tobytes())) for own in own_bytes],
-    }
+    n_packed = [len(compressor.compress(own.tobytes())) for own in own_bytes]
+    return {"content": list(map(_content, own_words, own_bytes, n_packed))}
 
 
-def _content(words: np.ndarray, data: np.ndarray) -> bytes:
+def _content(words: np.ndarray, data: np.ndarray, n_packed: int) -> bytes:
     """The square roots of the shares, which lifts the rare ones, in one byte each."""
     n_words, phrases = max(1, len(words)), np.sort(window_hashes(words, 3))
     by_word = np.bincount((words % _N_WORD_BUCKETS).astype(int), minlength=_N_WORD_BUCKETS)
     by_byte = np.bincount(np.minimum(data, _N_BYTE_BUCKETS - 1), minlength=_N_BYTE_BUCKETS)
     repeats = np.array([np.count_nonzero(own[1:] == own[:-1]) for own in (words, phrases)])
-    shares = np.concatenate([by_word / n_words, by_byte / max(1, len(data)), repeats / n_words])
+    per_byte = np.append(by_byte, [len(words), min(n_packed, len(data))]) / max(1, len(data))
+    shares = np.concatenate([by_word / n_words, per_byte, repeats / n_words])
     return np.rint(255 * np.sqrt(shares)).astype(np.uint8).tobytes()

@@ -4,7 +4,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from farspan.llm.quality_classifier import CoTraining, score_quality
-from farspan.llm.queries import read_corpus_table
+from farspan.llm.quality_views import VIEWS, describe, feature_matrix
+from farspan.llm.queries import quality_scores, read_corpus_table
 from tests.helpers import frame, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, tables
 
@@ -15,6 +16,50 @@ def accuracy(scores, column, truth):
     return scores.agg(F.avg(((F.col(column) >= 0.5) == truth).cast("int"))).first()[0]
 
 
+def fitted(features, labels):
+    """Ridge logistic regression, as a function from features to log odds."""
+    design = np.column_stack([features, np.ones(len(features))])
+    theta, ridge = np.zeros(design.shape[1]), 0.3 * np.eye(design.shape[1])
+    for _ in range(15):
+        p = 1 / (1 + np.exp(-design @ theta))
+        curvature = design.T * (p * (1 - p)) @ design + ridge
+        theta -= np.linalg.solve(curvature, (p - labels) @ design + ridge @ theta)
+    return lambda rows: rows @ theta[:-1] + theta[-1]
+
+
+def co_trained_by_hand(views, labels, calibrates, n_exchanges):
+    """The scores of all rows, given two feature matrices and labels that are NaN where unknown."""
+    known = ~np.isnan(labels)
+    held, lessons = known & calibrates, [np.where(calibrates, np.nan, labels)] * 2
+    for _ in range(n_exchanges + 1):
+        log_odds = []
+        for features, lesson in zip(views, lessons):
+            taught = ~np.isnan(lesson)
+            raw = fitted(features[taught], lesson[taught])(features)[:, None]
+            log_odds.append(fitted(raw[held], labels[held])(raw))
+        votes = [np.where(abs(own) >= np.log(0.95 / 0.05), own > 0, np.nan) for own in log_odds]
+        lessons = [np.where(known, lessons[0], own) for own in reversed(votes)]
+    both = np.column_stack(log_odds)
+    return 1 / (1 + np.exp(-fitted(both[held], labels[held])(both)))
+
+
+def test_the_ready_made_job_matches_co_training_by_hand(spark):
+    docs, labels = (read_corpus_table(spark, tables(), name) for name in ("documents", "labels"))
+    rows = describe(docs, CoTraining().metadata).join(labels, "doc_id", "left")
+    rows = rows.toArrow().sort_by("doc_id")
+    views = [feature_matrix(rows["views"].combine_chunks(), view) for view in VIEWS]
+    calibrates = rows["text_hash"].to_numpy() % 4 == 0
+    expected = co_trained_by_hand(views, rows["quality"].to_numpy(), calibrates, n_exchanges=3)
+    _, scores, kept = zip(*rows_of(quality_scores(spark, tables()), "doc_id", "score", "kept"))
+    assert np.allclose(scores, expected, atol=0.01) and np.array_equal(kept, expected >= 0.5)
+
+
+def test_the_metadata_view_knows_nothing_of_the_text(spark):
+    same = {"source": F.lit("a"), "n_chars": F.lit(500)}
+    described = describe(documents(spark, ODD_ROWS).withColumns(same), CoTraining().metadata)
+    assert described.select("views.metadata").distinct().count() == 1
+
+
 def test_accuracy_on_held_out_labels(spark):
     folder = tables("sf0.01")
     labels = read_corpus_table(spark, folder, "labels").withColumn("label", F.expr("quality = 1"))
@@ -65,6 +110,7 @@ def test_odd_rows_and_labels(spark, either_join):
     rows = scores.collect()
     assert len(rows) == len(ODD_ROWS) and all(0 < row.score < 1 for row in rows)
     assert {row.doc_id: row.label for row in rows if row.label is not None} == {-1: False, -8: True}
+    assert len({row for row in rows if row.doc_id == -8}) <= 2
 
 
 def test_no_labels_and_no_documents(spark):
