@@ -5,8 +5,9 @@ of a query differs from it by at most r bits in some segment. So the tables are
 0, 1, 2 and on, and a query stops once its k-th verified distance is within that bound. After
 Norouzi, Punjani and Fleet, "Fast Exact Search in Hamming Space with Multi-Index Hashing", 2014.
 
-Each table is spread over cells by the leading bits of its segment. A query travels only to the
-cells within its radius, and crowded cells are cut into tiles.
+Each table is spread over cells by the leading bits of its segment, and a crowded cell is cut into
+blocks. This index is shuffled once and stays where it is. At each radius only the queries travel,
+to the cells within their reach. A cell is copied only if its queries are too many for one task.
 """
 
 import math
@@ -19,16 +20,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farspan.kernels.tables import run_positions
+from farspan.kernels.tables import concat, run_positions
 from farspan.limits import Limits, require_positive
-from farspan.llm.batches import bounds_of, derive, utf8_of
-from farspan.llm.staging import map_tiles, tiled
+from farspan.llm.batches import arrow_schema, bounds_of, derive, utf8_of
 from farspan.plans.arrow import map_partitions, schema_of
-from farspan.plans.cluster import stored
-from farspan.plans.joins import attach
+from farspan.plans.cluster import MAX_TASKS, cached, stored, stored_with, task_count
+from farspan.plans.joins import Lookup, attach
 
 # Probes, or pairs of a query and a row, that a task handles in one step.
 _STEP_PAIRS = 1 << 20
+# Queries whose bits are unpacked at a time.
+_STEP_QUERIES = 1 << 16
+_BLOCK = ["cell", "block"]
+_HITS = "code binary, id bigint, distance int"
 
 
 @dataclass(frozen=True)
@@ -57,12 +61,41 @@ class _Layout:
         return np.arange(len(self.widths)) << self.cell_bits | leading
 
 
+@dataclass(frozen=True)
+class _Index:
+    """Rows of ``cell, block, id, code`` in ``n_tasks`` tasks, and each cell's ``n_blocks``."""
+
+    layout: _Layout
+    rows: DataFrame
+    cells: Lookup
+    n_tasks: int
+
+    @classmethod
+    def of(cls, codes: DataFrame, n_bits: int, n_codes: int) -> "_Index":
+        limits = Limits.of(codes)
+        layout = _Layout.of(n_bits, n_codes, 4 * limits.tile_rows)
+        placed = stored(_to_cells(codes, layout, 0))
+        n_blocks = F.ceil(F.count("*") / (8 * limits.tile_rows)).alias("n_blocks")
+        cells = Lookup.store(placed.groupBy("cell").agg(n_blocks))
+        block = F.pmod(F.xxhash64("id", "code"), "n_blocks").alias("block")
+        rows = cells.attach_to(placed, ["cell"]).select("cell", block, "id", "code")
+        by_size = min(MAX_TASKS, n_codes * len(layout.widths) // limits.task_values)
+        n_tasks = max(task_count(codes.sparkSession), by_size)
+        dealt = rows.repartition(n_tasks, *_BLOCK).sortWithinPartitions(*_BLOCK)
+        return cls(layout, dealt, cells, n_tasks)
+
+
 def sign_codes(points: DataFrame) -> DataFrame:
-    """``id, code`` for a vector frame, with one bit per coordinate: whether it is positive."""
+    """``id, code`` for rows of ``id, v``, with one bit per coordinate: whether it is positive.
+
+    Null and NaN coordinates are not. Each code is filled up with zeros to whole bytes, whatever
+    the lengths of other vectors. A null or empty vector has an empty code.
+    """
 
     def signs(vectors: pa.Array) -> dict:
-        positive = vectors.flatten().to_numpy().reshape(len(vectors), -1) > 0
-        return {"code": [row.tobytes() for row in np.packbits(positive, axis=1)]}
+        positive = vectors.flatten().to_numpy(zero_copy_only=False) > 0
+        ends = vectors.value_lengths().fill_null(0).to_numpy().cumsum()
+        return {"code": [np.packbits(own).tobytes() for own in np.split(positive, ends[:-1])]}
 
     return derive(points.select("id", "v"), "v", signs, "code binary")
 
@@ -72,7 +105,8 @@ def nearest_codes(queries: DataFrame, codes: DataFrame, k: int) -> DataFrame:
 
     Both frames have ``id bigint, code binary``. Ties go to the smaller id, ranks count from 0, and
     a query that is among the codes finds itself. Rows with a null id or a null or empty code are
-    left out, and repeated rows count once. Raises ``ValueError`` if codes differ in length.
+    left out, and repeated rows count once. Other columns are ignored, and an empty side gives no
+    rows. Raises ``ValueError`` if codes differ in length.
     """
     require_positive(k=k)
     queries, codes = (
@@ -93,25 +127,26 @@ def nearest_codes(queries: DataFrame, codes: DataFrame, k: int) -> DataFrame:
 
 def _search(unsettled: DataFrame, rows: DataFrame, k: int, n_bits: int) -> DataFrame:
     """``code, id, distance, rnk`` for the distinct codes of the queries."""
-    n_rows, tile_rows = rows.count(), Limits.of(rows).tile_rows
-    hits = _first(rows.limit(0), k)
+    n_rows, hits = rows.count(), _first(rows.limit(0), k)
     if not n_rows:
         return hits
-    layout = _Layout.of(n_bits, n_rows, 4 * tile_rows)
-    index = stored(_to_cells(rows.drop("distance"), layout, 0))
-    unsettled = stored(unsettled.withColumn("bound", F.lit(n_bits)))
-    load = F.when(F.col("is_guest"), 1 / tile_rows).otherwise(1 / (8 * tile_rows))
-
-    for radius in range(min(layout.widths) + 1):
-        if unsettled.isEmpty():
-            break
-        seats = index.unionByName(_to_cells(unsettled, layout, radius), allowMissingColumns=True)
-        tiles = tiled(seats.withColumn("is_guest", F.isnull("id")), F.struct("code", "id"), load)
-        hits = stored(_first(hits.drop("rnk").unionByName(_probed(tiles, layout, radius, k)), k))
-        last = hits.where(F.col("rnk") == min(k, n_rows) - 1).select("code", "distance")
-        bound = F.coalesce("distance", "bound").alias("bound")
-        bounded = unsettled.join(last, "code", "left").select("code", bound)
-        unsettled = stored(bounded.where(F.col("bound") >= len(layout.widths) * (radius + 1)))
+    index = _Index.of(rows.drop("distance"), n_bits, n_rows)
+    widths = index.layout.widths
+    unsettled, n_left = stored_with(unsettled.withColumn("bound", F.lit(n_bits)), F.count("*"))
+
+    with cached(index.rows):
+        # Spark relies on the partitioning of a cache only once it is filled.
+        index.rows.count()
+        for radius in range(min(widths) + 1):
+            if not n_left:
+                break
+            found = _probed(index, unsettled, n_left, radius, k)
+            hits = stored(_first(hits.drop("rnk").unionByName(found), k))
+            last = hits.where(F.col("rnk") == min(k, n_rows) - 1).select("code", "distance")
+            bound = F.coalesce("distance", "bound").alias("bound")
+            bounded = unsettled.join(last, "code", "left").select("code", bound)
+            beyond = bounded.where(F.col("bound") >= len(widths) * (radius + 1))
+            unsettled, n_left = stored_with(beyond, F.count("*"))
     return hits
 
 
@@ -144,30 +179,59 @@ def _to_cells(df: DataFrame, layout: _Layout, radius: int) -> DataFrame:
     return map_partitions(df, route, schema_of(df, df.columns, "cell bigint"))
 
 
-def _probed(tiles: DataFrame, layout: _Layout, radius: int, k: int) -> DataFrame:
-    """Each query's best ``k`` in each tile, among the rows that it first meets at ``radius``."""
-
-    def probe(tile: pa.Table) -> Iterator[pa.Table]:
-        is_query = tile["is_guest"].to_numpy()
-        queries, rows = tile.filter(is_query), tile.filter(~is_query)
-        if not (len(queries) and len(rows)):
-            return
-        segment = tile["cell"][0].as_py() >> layout.cell_bits
-        asked, held = layout.segments(queries["code"]), layout.segments(rows["code"])
-        ids, bounds = rows["id"].to_numpy(), queries["bound"].to_numpy()
-        n_free = layout.widths[segment] - layout.cell_bits
-        for query, row in _at_radius(asked[:, segment], held[:, segment], n_free, radius):
-            by_segment = np.bitwise_count(asked[query] ^ held[row])
-            distance = by_segment.sum(axis=1, dtype=np.int32)
-            # Only its closest segment reports a pair, so no pair is reported twice.
-            is_hit = (distance <= bounds[query]) & (by_segment.argmin(axis=1) == segment)
-            query, found, distance = query[is_hit], ids[row[is_hit]], distance[is_hit]
-            order = np.lexsort((found, distance, query))
-            best = order[run_positions(query[order]) < k]
-            code = queries["code"].take(query[best])
-            yield pa.table({"code": code, "id": found[best], "distance": distance[best]})
-
-    return map_tiles(tiles, probe, "code binary, id bigint, distance int")
+def _probed(index: _Index, queries: DataFrame, n_queries: int, radius: int, k: int) -> DataFrame:
+    """Each query's best ``k`` in each block, among the rows that it first meets at ``radius``.
+
+    The queries of an overloaded cell are dealt into lanes, and all but the first get a copy of it.
+    """
+    layout, limits, schema = index.layout, Limits.of(queries), arrow_schema(_HITS)
+
+    def probe(asked: pa.Table, held: pa.Table) -> pa.Table:
+        starts = range(0, len(asked) if len(held) else 0, _STEP_QUERIES)
+        steps = (asked[start : start + _STEP_QUERIES] for start in starts)
+        found = [hits for step in steps for hits in _best_hits(step, held, layout, radius, k)]
+        return concat([schema.empty_table(), *found]).cast(schema)
+
+    def met(asked: DataFrame, held: DataFrame, keys: list[str]) -> DataFrame:
+        dealt = asked.select(*keys, "code", "bound").repartition(index.n_tasks, *keys)
+        return dealt.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInArrow(probe, _HITS)
+
+    visits = index.cells.attach_to(_to_cells(queries, layout, radius), ["cell"])
+    to_blocks = visits.withColumn("block", F.expr("explode(sequence(0, n_blocks - 1))"))
+    if n_queries <= limits.tile_rows:
+        return met(to_blocks, index.rows, _BLOCK)
+    # In a crowded cell a query may have to check every row, so fewer of them fill a task.
+    room = F.when(F.col("n_blocks") > 1, limits.tile_rows).otherwise(limits.task_rows(3))
+    loads = visits.groupBy("cell", "n_blocks").agg(F.ceil(F.count("*") / room).alias("n_lanes"))
+    overloaded = Lookup.store(loads.where("n_lanes > 1").drop("n_blocks"))
+    if not overloaded.n_bytes:
+        return met(to_blocks, index.rows, _BLOCK)
+
+    lane, in_lane = F.expr("pmod(xxhash64(code), coalesce(n_lanes, 1))"), [*_BLOCK, "lane"]
+    laned = overloaded.attach_to(to_blocks, ["cell"], "left").withColumn("lane", lane)
+    copies = overloaded.attach_to(index.rows, ["cell"])
+    copies = copies.withColumn("lane", F.expr("explode(sequence(1, n_lanes - 1))")).drop("n_lanes")
+    further = met(laned.where("lane > 0"), copies.repartition(index.n_tasks, *in_lane), in_lane)
+    return met(laned.where("lane = 0"), index.rows, _BLOCK).union(further)
+
+
+def _best_hits(
+    queries: pa.Table, rows: pa.Table, layout: _Layout, radius: int, k: int
+) -> Iterator[pa.Table]:
+    segment = rows["cell"][0].as_py() >> layout.cell_bits
+    asked, held = layout.segments(queries["code"]), layout.segments(rows["code"])
+    ids, bounds = rows["id"].to_numpy(), queries["bound"].to_numpy()
+    n_free = layout.widths[segment] - layout.cell_bits
+    for query, row in _at_radius(asked[:, segment], held[:, segment], n_free, radius):
+        by_segment = np.bitwise_count(asked[query] ^ held[row])
+        distance = by_segment.sum(axis=1, dtype=np.int32)
+        # Only its closest segment reports a pair, so no pair is reported twice.
+        is_hit = (distance <= bounds[query]) & (by_segment.argmin(axis=1) == segment)
+        query, found, distance = query[is_hit], ids[row[is_hit]], distance[is_hit]
+        order = np.lexsort((found, distance, query))
+        best = order[run_positions(query[order]) < k]
+        code = queries["code"].take(query[best])
+        yield pa.table({"code": code, "id": found[best], "distance": distance[best]})
 
 
 def _at_radius(

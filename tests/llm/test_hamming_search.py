@@ -61,3 +61,28 @@ def test_empty_sides_and_codes_of_unequal_length(spark):
 def test_sign_codes(spark):
     points = vector_frame(spark, {1: (0.5, -1.0, 0.0), 2: (-0.0, 2.0, 1e-300)})
     assert rows_of(sign_codes(points)) == [(1, b"\x80"), (2, b"\x60")]
+
+
+def test_sign_codes_of_odd_vectors(spark):
+    vectors = [None, [1.0] * 9, [], [None, float("nan"), 1.0], [1.0]]
+    codes = sign_codes(frame(spark, enumerate(vectors), "id bigint, v array<double>").coalesce(1))
+    assert rows_of(codes) == list(enumerate([b"", b"\xff\x80", b"", b"\x20", b"\x80"]))
+
+
+def test_only_the_queries_are_shuffled_at_each_radius(spark):
+    probed, sides = hamming_search._probed, []
+
+    def steps(plan):
+        children = map(plan.children().apply, range(plan.children().size()))
+        return [plan.nodeName(), *(name for child in children for name in steps(child))]
+
+    def watched(*arguments):
+        found = probed(*arguments)
+        sides.append(steps(found._jdf.queryExecution().executedPlan().executedPlan().right()))
+        return found
+
+    codes = list(enumerate(random.Random(3).sample(range(2**16), 300)))
+    with mock.patch.object(hamming_search, "_probed", watched):
+        check(spark, codes[::20], codes, 3, 2)
+    assert len(sides) > 1
+    assert all(side[-1] == "InMemoryTableScan" and "Exchange" not in side for side in sides)
