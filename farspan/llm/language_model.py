@@ -47,10 +47,11 @@ class InterpolatedModel:
     weights: np.ndarray
 
     def scores(self) -> DataFrame:
-        """``doc_id, is_training, n_tokens, n_known, base_score, score`` for every input row.
+        """``doc_id, is_training, n_tokens, n_known, base_score, score, perplexity`` for every row.
 
         ``score`` is the log10 probability of the whole text, and ``base_score`` that under a
-        unigram model with 0.1 added to each count. ``n_known`` tokens occur in training.
+        unigram model with 0.1 added to each count. ``perplexity`` is per token, and so compares
+        texts of different lengths. ``n_known`` tokens occur in training.
         """
         size, weights = self.size, self.weights
 
@@ -68,11 +69,12 @@ class InterpolatedModel:
             sums = {name: np.add.reduceat(values, firsts) for name, values in per_token.items()}
             return {name: block.docs[name] for name in ("doc_id", "is_training", "n_tokens")} | sums
 
-        return self.counts.map_blocks(
+        scored = self.counts.map_blocks(
             score,
             "doc_id bigint, is_training boolean, n_tokens bigint, n_known bigint,"
             " base_score double, score double",
         )
+        return scored.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
 
 def fit_language_model(
@@ -87,7 +89,8 @@ def fit_language_model(
     Tokens are the words, with A to Z in lower case, and then an end mark, which is all that a null
     or empty text has. Repeated rows all count. All unknown words are one further token, and without
     training documents every score is 0. The weights are learned on the training documents where
-    ``is_deleted``, by default a tenth of the texts with all their copies.
+    ``is_deleted``, by default a tenth of the texts with all their copies. Texts of any length count
+    whole, other columns are ignored, and an empty table gives no scores.
     """
     require_positive(order=order, max_iterations=max_iterations)
     if is_deleted is None:

@@ -17,6 +17,7 @@ from farspan.llm.near_duplicates import duplicate_classes
 from farspan.llm.quality_classifier import score_quality
 from farspan.llm.quality_rules import judge_documents
 from farspan.llm.secret_scan import BASE_RULES, scan_secrets
+from farspan.llm.simhash import as_hex, simhash_components
 from farspan.llm.token_counts import PieceVocabulary, count_tokens
 from farspan.llm.url_filter import UrlRule, filter_urls, label_by_content
 from farspan.plans.cluster import fresh_folder, stored, with_defaults
@@ -39,6 +40,7 @@ _SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "pages": "page_id bigint, url string, html string",
     "labels": "doc_id bigint, quality bigint",
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
 
@@ -99,6 +101,12 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     return duplicate_classes(read_corpus_table(spark, folder))
 
 
+def fingerprint_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash, and its component among those that differ in at most two bits."""
+    linked = simhash_components(read_corpus_table(spark, folder), radius=2, shingle_words=3)
+    return linked.withColumn("fingerprint", as_hex(F.col("fingerprint")))
+
+
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode each document and decode it again, with digests of the ids and of the bytes."""
     vocabulary = standard_ranks()
@@ -126,6 +134,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(model.size.n_tokens).cast("bigint").alias("train_tokens"),
         "base_score",
         "score",
+        "perplexity",
     )
 
 
@@ -160,8 +169,11 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit, "n_whole_tokens")
 
 
-def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """The secrets of each document, with counts and a digest of those that the base rules find."""
+def secret_spans(spark: SparkSession, folder: str, *, ledger: str | None = None) -> DataFrame:
+    """The secrets of each document, with counts and a digest of those that the base rules find.
+
+    Runs that name the same ``ledger`` folder scan only the texts that it has not seen.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
@@ -171,7 +183,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_join(each, ",")
 
     base = [rule.kind for rule in BASE_RULES]
-    return scan_secrets(read_corpus_table(spark, folder), fresh_folder(spark, "ledger")).select(
+    ledger = ledger or fresh_folder(spark, "ledger")
+    return scan_secrets(read_corpus_table(spark, folder), ledger).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in base),
         F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
