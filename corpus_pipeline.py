@@ -1,13 +1,15 @@
 """From raw documents to the token ids of a clean, deduplicated and mixed training corpus.
 
 Each stage is a function of a session, the documents that the stage before it kept, and the folder
-of tables. All but the last return the columns of the documents.
+of tables. All but the last return the columns of the documents, further ones included, whatever
+their names. All take texts of any length whole, and give an empty result for an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farspan.llm.byte_bpe import encode_texts
+from farspan.llm.mixing import with_training_positions
 from farspan.llm.near_duplicates import drop_near_duplicates
 from farspan.llm.quality_rules import keep_passing
 from farspan.llm.queries import read_corpus_table, standard_mix, standard_ranks
@@ -16,29 +18,49 @@ from farspan.plans.cluster import fresh_folder, stored
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short, repetitive and noisy documents, and all of a source that is mostly such."""
+    """Drop short, repetitive and noisy documents, and all of a source that is mostly such.
+
+    Null and empty texts are short. Null sources are one source, and repeated rows share their fate.
+    """
     return keep_passing(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id from each class of near duplicates."""
+    """Keep one row, with the least id, from each class of near duplicates.
+
+    Null and wordless texts are one class. Of repeated rows one stays, and a null id ranks last.
+    """
     return drop_near_duplicates(docs)
 
 
-def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a mask, keeping the rest of its document."""
-    return redact_secrets(docs, fresh_folder(spark, "ledger"))
+def mask_secrets(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, *, ledger: str | None = None
+) -> DataFrame:
+    """Replace every secret by a mask, scanning only the texts that ``ledger`` has not seen.
+
+    All rows stay, repeated ones too, and null and empty texts stay as they are.
+    """
+    return redact_secrets(docs, ledger or fresh_folder(spark, "ledger"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as many rows as the mix takes copies of it: none, one or two."""
+    """Give each document as many rows as the mix takes copies of it: none, one or two.
+
+    Null and wordless texts are never taken, null is a source, and repeated rows go together.
+    """
     return standard_mix(docs).take_from(docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id, source, ids, n_tokens`` for every row, with the ids checked by decoding them."""
-    encoded = encode_texts(docs, standard_ranks(), keep=["doc_id", "source"], verify=True)
-    return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
+    """``position, doc_id, source, ids, n_tokens`` for every row, with ids checked by decoding them.
+
+    ``position`` numbers the rows from 0 in the order of the mix, in which to train. Repeated rows
+    are encoded once, and a null or empty text has no ids.
+    """
+    keep = ["doc_id", "source", "positions"]
+    encoded = encode_texts(with_training_positions(docs), standard_ranks(), keep, verify=True)
+    position, n_tokens = F.explode("positions").alias("position"), F.size("ids").cast("bigint")
+    return encoded.select(position, "doc_id", "source", "ids", n_tokens.alias("n_tokens"))
 
 
 STAGES = [
@@ -50,9 +72,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``, storing each result as Parquet for the next."""
+def run(spark: SparkSession, sf_dir: str, *, ledger: str | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents``, storing each result as Parquet for the next.
+
+    Runs that name the same ``ledger`` folder search each text for secrets only once.
+    """
     docs = read_corpus_table(spark, sf_dir)
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        options = {"ledger": ledger} if stage is mask_secrets else {}
+        docs = stored(stage(spark, docs, sf_dir, **options))
     return docs
