@@ -34,6 +34,7 @@ def encode_texts(
 
     A null or empty text has no ids. Strings that look like special tokens are ordinary text. With
     ``verify``, all ids are decoded again, and the job fails unless they give back their text.
+    Texts of any length are encoded whole, other columns are ignored, and no rows give no rows.
     """
     if not 4 * UNSURE_CHARS <= overlap_chars <= chunk_chars:
         raise ValueError(f"overlap_chars must lie between {4 * UNSURE_CHARS} and chunk_chars")

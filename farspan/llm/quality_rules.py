@@ -92,7 +92,8 @@ def judge_documents(docs: DataFrame, rules: Rules = Rules(), host: str = "source
 
     A document is ``kept`` unless it is ``base_failed`` or ``noisy`` or its host is rejected. Rows
     with a null ``host`` form one host. A null or empty text is too short. Repeated rows all count,
-    and all get the same verdict.
+    and all get the same verdict. Texts of any length are measured whole, other columns are
+    ignored, and an empty table gives no rows.
     """
     measured = measure(docs, whole_text(), F.col("doc_id"), digest(host).alias("host"))
     outcomes = stored(measured).withColumn("failed", rules.failed())

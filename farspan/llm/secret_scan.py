@@ -89,7 +89,8 @@ def scan_secrets(
 
     ``keys`` name a version of ``text``, such as a path and a commit; they may be null or repeated.
     ``spans`` lists ``kind, start, end`` by start and then in the order of ``rules``. It is empty
-    for a clean or null text. Findings of rules that are no longer in use are left out.
+    for a clean or null text. Findings of rules that are no longer in use are left out. Texts of
+    any length are scanned whole, other columns are ignored, and an empty table gives no rows.
     """
     entries = _record(versions, ledger, rules, keys)
     found = attach(entries, _spans_by_blob(versions.sparkSession, ledger, rules), ["blob"], "left")

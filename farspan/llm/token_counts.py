@@ -67,7 +67,8 @@ class PieceVocabulary:
 def count_tokens(docs: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
     """``doc_id, n_bytes, n_tokens, n_whole_tokens`` for every row, repeated ones included.
 
-    Counts are exact and include no begin or end token. A null or empty text has none.
+    Counts are exact and include no begin or end token. A null or empty text has none, and one of
+    any length is counted whole. Other columns are ignored, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary.model, vocabulary.whole_tokens))
 

@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from statistics import fmean, pvariance
 
 import pytest
 
@@ -50,6 +51,26 @@ def test_a_bad_host_loses_its_good_documents_but_an_unlucky_one_does_not(spark,
     assert rows_of(keep_passing(docs)) == rows_of(documents(spark, wanted))
 
 
+def test_host_verdicts_match_the_method_of_moments_by_hand(spark):
+    rng = random.Random(11)
+    risks = {f"host{i}": rng.choice([0.05, 0.2, 0.5, 0.9]) for i in range(24)} | {None: 0.9}
+    failed = {h: [rng.random() < p for _ in range(rng.randrange(1, 30))] for h, p in risks.items()}
+    rates = list(map(fmean, failed.values()))
+    mean, chance = fmean(rates), fmean(1 / len(own) for own in failed.values())
+    strength = (1 - chance) / (pvariance(rates) / (mean * (1 - mean)) - chance) - 1
+
+    rows, expected = [], []
+    for host, own in failed.items():
+        rate = (sum(own) + mean * max(2, strength)) / (len(own) + max(2, strength))
+        for fails in own:
+            kept = not fails and 1 - rate >= (1 - mean) / 2
+            expected.append((len(rows), pytest.approx(rate), kept))
+            rows.append((len(rows), "too short" if fails else prose(len(rows)), host))
+    judged = judge_documents(documents(spark, rows))
+    assert rows_of(judged, "doc_id", "host_rate", "kept") == expected
+    assert not judged.where("host_rejected AND NOT base_failed").isEmpty()
+
+
 def test_rates_shrink_by_the_prior_that_made_them(spark):
     rng = random.Random(5)
     rates = [rng.betavariate(3, 9) for _ in range(1500)]

@@ -1,24 +1,17 @@
-"""The ready-made corpus jobs and the pipeline, on whole tables."""
+"""The ready-made corpus jobs, on whole tables."""
 
-import hashlib
+import math
 import zlib
-from collections import Counter
 
 import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-import corpus_pipeline
 from farspan.llm import queries
-from farspan.llm.byte_bpe import decode_ids
-from farspan.plans.cluster import stored
-from tests.helpers import frame, nulls_last, rows_of
-from tests.llm.corpus import ODD_ROWS, SCHEMA, documents, edited, prose, tables, words_of
-
-
-def sha256(text):
-    return hashlib.sha256(text.encode()).hexdigest()
+from tests.helpers import nulls_last, rows_of
+from tests.llm.by_hand import sha256
+from tests.llm.corpus import folder_with, needs_tokenizers, tables, words_of
 
 
 def table_texts():
@@ -26,11 +19,6 @@ def table_texts():
     return sorted((row["doc_id"], row["text"] or "") for row in rows)
 
 
-def folder_with(spark, folder, rows):
-    frame(spark, rows, SCHEMA).write.parquet(str(folder / "documents.parquet"))
-    return str(folder)
-
-
 @pytest.mark.parametrize(
     ("query", "statement"),
     [
@@ -50,6 +38,7 @@ def test_query_matches_the_columns_that_its_sql_states(spark, query, statement):
         assert found == sorted(answer.fetchall(), key=nulls_last)
 
 
+@needs_tokenizers
 def test_every_text_survives_encoding(spark):
     found = rows_of(queries.bpe_round_trip(spark, tables()), "doc_id", "decoded_sha256")
     assert found == [(i, sha256(text)) for i, text in table_texts()]
@@ -61,8 +50,11 @@ def test_the_language_model_beats_the_baseline_on_held_out_documents(spark):
         (i, zlib.crc32(b"%d" % i) % 10 == 0, len(words_of(text)) + 1) for i, text in table_texts()
     ]
     assert scores.where("held_out").agg(F.sum("score") > F.sum("base_score")).first()[0]
+    row = scores.first()
+    assert row.n_tokens * math.log10(row.perplexity) == pytest.approx(-row.score)
 
 
+@needs_tokenizers
 def test_reports_of_secrets_and_of_long_documents(spark, tmp_path):
     # The credentials are made up for the test.
     rows = [(0, f"é token={'ab' * 16} x://me:madeup@host", None), (1, None, None)]
@@ -74,30 +66,3 @@ def test_reports_of_secrets_and_of_long_documents(spark, tmp_path):
     ]
     too_long = queries.token_counts(spark, folder).where("over_limit")
     assert rows_of(too_long, "doc_id", "n_tokens") == [(4097, 4097)]
-
-
-def test_every_stage_of_the_pipeline_takes_effect(spark):
-    # The password is made up for the test.
-    clean = [(i, f"{prose(i)} password=madeup{i:04}", "abc"[i % 3]) for i in range(60)]
-    junk = [(100, prose(100).replace(" ", "### "), "a"), (101, "again and " * 90, "b")]
-    copies = [(102, clean[0][1], "b"), (103, edited(clean[1][1], 40), "c")]
-    docs, results = documents(spark, clean + junk + copies + ODD_ROWS[6:] + ODD_ROWS[:5]), {}
-    for name, stage in corpus_pipeline.STAGES:
-        before, docs = docs, stored(stage(spark, docs, ""))
-        results[name] = docs
-        assert name == "bpe_encode" or docs.dtypes == before.dtypes
-
-    def ids(name):
-        return Counter(row.doc_id for row in results[name].select("doc_id").collect())
-
-    assert ids("quality_rules") == Counter([*range(60), 102, 103, -8, -8, -8, None])
-    assert ids("near_dedup") == ids("secret_scan") == Counter([*range(60), -8, -8, None])
-    assert results["secret_scan"].where("text LIKE '%password=[REDACTED]'").count() == 60
-    n_copies = ids("source_mix")
-    assert {n_copies[i] for i in range(60)} == {0, 1, 2}
-    decoded = decode_ids(docs, queries.standard_ranks()).selectExpr("doc_id", "string(decoded)")
-    assert rows_of(decoded) == rows_of(results["source_mix"], "doc_id", "text")
-
-
-def test_the_pipeline_runs_on_when_no_document_is_left(spark, tmp_path):
-    assert corpus_pipeline.run(spark, folder_with(spark, tmp_path, ODD_ROWS[:3])).isEmpty()

@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 from farspan.llm.byte_bpe import decode_ids, encode_texts
 from farspan.llm.byte_vocabulary import SPLIT_PATTERN, ByteVocabulary
-from farspan.llm.queries import tokenizer_file
+from farspan.llm.queries import bpe_round_trip, tokenizer_file
 from farspan.llm.token_counts import PieceVocabulary, count_tokens
 from tests.helpers import nulls_last, rows_of
-from tests.llm.corpus import ODD_ROWS, documents
+from tests.llm.by_hand import sha256
+from tests.llm.corpus import ODD_ROWS, documents, folder_with, needs_tokenizers
+
+pytestmark = needs_tokenizers
 
 FRAGMENTS = [
     *"'''sstdm  \n\r\t!7٣é字😀\u00a0\u2003\x1c\x85▁\x00\u0558\u088f\ufffd",
@@ -62,6 +65,13 @@ def test_stitched_chunks_encode_like_whole_texts(
     assert rows_of(decoded) == sorted(expected, key=nulls_last)
 
 
+def test_the_ready_made_job_digests_the_ids_of_whole_texts(spark, encode_whole, tmp_path):
+    encoded = [(i, encode_whole(text or ""), text or "") for i, text, _ in ODD_ROWS]
+    expected = [(i, len(ids), sha256(",".join(map(str, ids))), sha256(t)) for i, ids, t in encoded]
+    found = bpe_round_trip(spark, folder_with(spark, tmp_path, ODD_ROWS))
+    assert rows_of(found) == sorted(expected, key=nulls_last)
+
+
 def test_every_code_point_is_split_as_tiktoken_splits_it(ranks, encode_whole):
     code_points = [*range(0, 0xD800, 3), *range(0xE000, 0x34000, 5), sys.maxunicode]
     texts = pa.array(["".join(f"{chr(c)}'s {chr(c)}" for c in code_points)])
