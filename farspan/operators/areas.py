@@ -97,8 +97,8 @@ def _areas_of_cells(core: DataFrame, grid: Grid) -> Lookup:
 
 def _pairs_in_reach(cells: DataFrame, grid: Grid) -> DataFrame:
     """``a, b, is_proved`` for all cells whose boxes are within reach of each other."""
-    other = F.col("visitor")
-    gaps = [_gap(F.col(low), F.col(high), other[low], other[high]) for low, high in zip(_LOW, _HIGH)]
+    other, bounds = F.col("visitor"), zip(_LOW, _HIGH)
+    gaps = [_gap(F.col(low), F.col(high), other[low], other[high]) for low, high in bounds]
     proofs = [
         grid.within(F.col(x) - other[u], F.col(y) - other[v])
         for (x, y), (u, v) in product(_OUTERMOST, repeat=2)
@@ -110,7 +110,7 @@ def _pairs_in_reach(cells: DataFrame, grid: Grid) -> DataFrame:
 
 
 def _search_tiles(doubtful: DataFrame, cells: DataFrame) -> DataFrame:
-    """For both cells of each doubtful pair, the ``other`` cell and the parts that both are cut in."""
+    """For both cells of each doubtful pair, its ``n_parts`` and the ``other`` cell."""
     n_parts = F.ceil(F.col("n_spots") / Limits.of(cells).task_rows(2 * _SEARCH_WIDTH))
     cell = F.struct(*CELL, *_LOW, *_HIGH, n_parts.alias("n_parts"))
     for end in "ab":

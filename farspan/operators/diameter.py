@@ -88,7 +88,8 @@ def diameter_report(points: DataFrame, k: int, seed: int, n_points: int | None =
             outer = planar_to_vectors(exact)
         else:
             exact, outer = diameter_exact(points, n_points), points
-        return exact.first().diameter, farthest_from_each(drawn, outer).agg(F.max("dist")).first()[0]
+        longest = farthest_from_each(drawn, outer).orderBy(F.desc("dist")).first()
+        return exact.first().diameter, longest.dist
 
     of_centers, (exact, sampled) = side_by_side(points.sparkSession, by_centers, exact_and_sampled)
     return start.select(

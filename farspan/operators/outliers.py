@@ -117,7 +117,7 @@ def _heaviest_cells(points: DataFrame, level: int, n_wanted: int, n_cells: int)
 def _deciding_bands(
     points: DataFrame, proposals: list[pa.Table], n_outliers: int
 ) -> list[tuple[int, int]]:
-    """Per proposal, the band of the farthest point that is no outlier, and its place in it from 0."""
+    """Per proposal, the band of the farthest point that is no outlier, and its place there."""
     centers = list(map(vectors, proposals))
 
     def histograms(table: pa.Table) -> pa.Table:

@@ -75,7 +75,7 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def in_one_task(df: DataFrame) -> DataFrame:
-    """Bring a few rows together. If they come straight from a small table, that needs no shuffle."""
+    """Bring a few rows together. Those that come straight from a small table need no shuffle."""
     source = df._jdf.queryExecution().analyzed()
     while source.nodeName() == "Project":
         source = source.child()

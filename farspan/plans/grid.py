@@ -1,7 +1,8 @@
 """Bring planar points together with those nearby, by way of two nested grids.
 
 *Cells* are so small that all points of one are neighbours. *Blocks* of four by four cells are wider
-than the neighbour distance, so a visitor is copied to about four of them to meet all its neighbours.
+than the neighbour distance, so a visitor is copied to about four of them to meet all its
+neighbours.
 """
 
 import math

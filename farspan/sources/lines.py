@@ -52,7 +52,7 @@ class LineNumbering:
 
     @classmethod
     def of(cls, spark: SparkSession, splits: pa.Table) -> "LineNumbering":
-        """From ``SPLIT`` and ``split_counts``: as many rows as Spark lists anyway to plan a scan."""
+        """From ``SPLIT`` and ``split_counts``: as many rows as Spark lists to plan a scan."""
         splits = splits.sort_by([("file", "ascending"), ("start", "ascending")])
         n_lines = splits["n_lines"].to_numpy()
         shift = n_lines.cumsum() - n_lines - splits["first_place"].to_numpy()

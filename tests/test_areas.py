@@ -73,7 +73,8 @@ def test_areas_and_their_report_match_brute_force(spark):
         report = []
         for area in sorted({area for _, area, _ in expected} - {None}):
             ids, is_core = zip(*((i, core) for i, own, core in expected if own == area))
-            report.append((area, sum(is_core), len(ids), brute_force.diameter(map(case[0].get, ids))))
+            diameter = brute_force.diameter(map(case[0].get, ids))
+            report.append((area, sum(is_core), len(ids), diameter))
         assert rows_of(area_report(labelled)) == report
 
     for_each(check, CASES)
