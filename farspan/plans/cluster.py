@@ -130,8 +130,9 @@ def stored_with(
     """The table that ``store`` makes of ``df``, and a count or sum taken while it is written."""
     observation = Observation()
     table = store(df.observe(observation, total.alias("total")))
-    # Spark reports nothing if it has planned the rows away as empty.
-    is_reported = observation._jo.getRow().length() > 0
+    # The report is an event that a busy session may delay or drop, so it is not waited for long.
+    report = observation._jo.getRowOrEmpty()
+    is_reported = report.isDefined() and report.get().length() > 0
     return table, (observation.get["total"] if is_reported else table.agg(total).first()[0]) or 0
 
 
