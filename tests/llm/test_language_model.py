@@ -76,6 +76,7 @@ def test_scores_match_brute_force(spark, either_join):
         return doc_id, is_training(doc_id), len(counts), np.count_nonzero(counts), base, score
 
     expected = sorted((scored(i, text) for i, text, _ in rows), key=nulls_last)
+    expected = [(*row, 10 ** (-row[-1] / row[2])) for row in expected]
     assert rows_of(model.scores()) == [pytest.approx(row) for row in expected]
     for context in [(START, START), ("w1", "w2"), ("unknown", "w2"), ("w1", "unknown")]:
         following = [(*context, word) for word in [*plain.vocabulary, "unknown"]]
@@ -115,5 +116,5 @@ def test_documents_outside_training_change_no_other_score(spark):
 
 
 def test_nothing_to_learn_from(spark):
-    assert rows_of(fit(spark, [(0, "a b", None)]).scores()) == [(0, False, 3, 0, 0.0, 0.0)]
+    assert rows_of(fit(spark, [(0, "a b", None)]).scores()) == [(0, False, 3, 0, 0.0, 0.0, 1.0)]
     assert fit(spark, []).scores().isEmpty()
