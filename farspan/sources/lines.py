@@ -48,21 +48,29 @@ def split_counts() -> tuple[Column, Column]:
 class LineNumbering:
     """For each ``split``, the ``shift`` from the places of its lines to their numbers."""
 
-    shifts: DataFrame
+    shifts: pa.Table
 
     @classmethod
-    def of(cls, spark: SparkSession, splits: pa.Table) -> "LineNumbering":
+    def of(cls, splits: pa.Table) -> "LineNumbering":
         """From ``SPLIT`` and ``split_counts``: as many rows as Spark lists to plan a scan."""
         splits = splits.sort_by([("file", "ascending"), ("start", "ascending")])
         n_lines = splits["n_lines"].to_numpy()
         shift = n_lines.cumsum() - n_lines - splits["first_place"].to_numpy()
-        rows = pa.table({"split": splits["split"], "shift": shift})
-        shifts = local_frame(spark, rows, "split bigint, shift bigint")
-        is_small = len(rows) <= Limits.of(shifts).broadcast_rows(2)
-        return cls(F.broadcast(shifts) if is_small else shifts)
+        return cls(pa.table({"split": splits["split"], "shift": shift}))
 
     def apply(self, lines: DataFrame) -> DataFrame:
         """Add ``line_no``. A line of a split that was not counted fails the job."""
-        unknown = F.raise_error(F.lit("the input files were split differently in two scans"))
-        line_no = (F.col("place") + F.coalesce("shift", unknown)).alias("line_no")
-        return lines.join(self.shifts, "split", "left").select(*lines.columns, line_no)
+        unknown = "raise_error('the input files were split differently in two scans')"
+        line_no = F.expr(f"place + coalesce(shift, {unknown})")
+        return self._with_shifts(lines).withColumn("line_no", line_no).drop("shift")
+
+    def _with_shifts(self, lines: DataFrame) -> DataFrame:
+        """A few shifts become part of the plan, which saves the job that would broadcast them."""
+        limits, n_splits = Limits.of(lines), len(self.shifts)
+        if n_splits <= limits.fan_in:
+            splits, shifts = (f"from_json('{c.to_pylist()}', 'array<bigint>')" for c in self.shifts)
+            shift = f"get({shifts}, int(array_position({splits}, split)) - 1)"
+            return lines.withColumn("shift", F.expr(shift))
+        shifts = local_frame(lines.sparkSession, self.shifts, "split bigint, shift bigint")
+        is_small = n_splits <= limits.broadcast_rows(2)
+        return lines.join(F.broadcast(shifts) if is_small else shifts, "split", "left")

@@ -74,7 +74,7 @@ def store_points(
     dim = infer_dimension(lines) if dim is None else dim
     with same_splits(spark), cached(_survey(lines, dim)) as survey:
         splits = survey.where("defect IS NULL").drop("defect").toArrow()
-        numbering = LineNumbering.of(spark, splits)
+        numbering = LineNumbering.of(splits)
 
         def set_aside() -> None:
             defects = survey.where("defect IS NOT NULL").select("split", "file", "defect.*")
