@@ -26,7 +26,7 @@ from farspan.llm.batches import derive
 from farspan.llm.staging import map_tiles, tiled
 from farspan.llm.text import digest, framed_sha256
 from farspan.plans.arrow import schema_of
-from farspan.plans.cluster import stored
+from farspan.plans.cluster import stored, task_count
 from farspan.plans.groups import union_all
 from farspan.plans.joins import attach
 from farspan.plans.sequences import Stretches
@@ -132,10 +132,12 @@ def build_manifest(
     own |= keep or {}
     hashed = stored(docs.select("doc_id", *(value.alias(name) for name, value in own.items())))
     sizes = stored(hashed.groupBy("shard", "tree").agg(F.count("*").alias("n_leaves")))
-    n_shards, n_leaves = sizes.agg(F.count("*"), F.max("n_leaves")).first()
+    n_shards, widest, n_rows = sizes.agg(F.count("*"), F.max("n_leaves"), F.sum("n_leaves")).first()
+    # A shard is split as soon as it is more than one task's share, so that none is a straggler.
+    share = max(1 << block_levels, (n_rows or 0) // task_count(docs.sparkSession))
 
     def numbered(df: DataFrame, by: str, order: Sequence[str], name: str) -> DataFrame:
-        ordered = Stretches.of(df, [by], order, Limits.of(df).task_rows(_LEAF_WIDTH))
+        ordered = Stretches.of(df, [by], order, min(share, Limits.of(df).task_rows(_LEAF_WIDTH)))
         return ordered.running(F.sum, **{name: F.lit(1)}).rows.withColumn(name, F.col(name) - 1)
 
     # Equal rows are interchangeable, so any number will do to deal them into several stretches.
@@ -144,7 +146,7 @@ def build_manifest(
     leaves = stored(numbered(told_apart, "tree", order, "position").drop("copy"))
     widths = sizes.selectExpr("tree", "n_leaves AS width")
     bottom = attach(leaves.selectExpr("tree", "position", "leaf AS digest"), widths, ["tree"])
-    shard_tiers = _grow(bottom, n_leaves or 0, block_levels)
+    shard_tiers = _grow(bottom, widest or 0, block_levels)
 
     shards = numbered(sizes.withColumn("top", F.lit(TOP_TREE)), "top", ["shard"], "place")
     shards = stored(shards.drop("top").join(_roots(shard_tiers).toDF("tree", "subroot"), "tree"))
