@@ -3,7 +3,7 @@
 Two points are at most as far apart as the sum of their *radii*, their distances from the mean. A
 long pair is first sought among the *seeds*, the outermost points. Then all points are sorted into
 concentric shells, and only shells that together reach that length are paired. In clustered data
-that is a tiny share of all pairs. On a sphere it is all of them, and plain tiles are used instead.
+that is a tiny share of all pairs. On a sphere it is all of them, and ``plans.pivots`` takes over.
 """
 
 import math
@@ -27,6 +27,7 @@ from farspan.kernels.tables import (
 from farspan.limits import Limits
 from farspan.plans.arrow import map_tables, schema_of
 from farspan.plans.cluster import checkpointed
+from farspan.plans.pivots import pivot_tiles
 from farspan.plans.summaries import combine, complete, count_and_mean
 from farspan.plans.tiles import Tiles, block_bounds, block_tiles, group_tiles
 
@@ -62,9 +63,12 @@ def shell_tiles(points: DataFrame, n_pairs: int, owner: str) -> tuple[Tiles, flo
     top, inner = seeds["radius"][0].as_py(), seeds["inner"][0].as_py()
     # A floor that most points reach by pairing with one far outlier would rule nothing out.
     floor = min([taken[0].dist] + [p.dist for p in taken if p.dist >= math.hypot(top, inner)])
-    glance = distance_to_nearest(vectors(points.limit(_GLANCE_ROWS).toArrow()), mean[None])
-    if not math.isfinite(floor + top) or np.mean(glance[:, None] + glance >= floor) > 0.5:
+    if not math.isfinite(floor + top):
         return group_tiles(points, at_most=n_points), floor
+    glance = distance_to_nearest(vectors(points.limit(_GLANCE_ROWS).toArrow()), mean[None])
+    if np.mean(glance[:, None] + glance >= floor) > 0.5:
+        by_direction = pivot_tiles(points, n_points, n_pairs, owner, floor)
+        return by_direction or (group_tiles(points, at_most=n_points), floor)
 
     length = floor - top * _ROUNDING
     bottom = max(0.0, length - top)

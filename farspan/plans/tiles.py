@@ -115,13 +115,18 @@ def hashed_tiles(points: DataFrame, by: Sequence[str], n_pairs: float, side: int
 
 
 def block_tiles(
-    points: DataFrame, by: Sequence[str], block: Column, last_partner: Column, n_pairs: float
+    points: DataFrame,
+    by: Sequence[str],
+    block: Column,
+    last_partner: Column,
+    n_pairs: float,
+    first_partner: Column | int = 0,
 ) -> Tiles:
-    """Tiles that pair each point's ``block`` with the blocks from 0 to ``last_partner``."""
+    """Tiles that pair each point's ``block`` with the blocks from its first to its last partner."""
     by_work = min(MAX_TASKS, math.ceil(n_pairs / _PAIRS_PER_TASK))
     n_tasks = max(by_work, task_count(points.sparkSession))
     copies = points.withColumn("block", block).withColumn(
-        "partner", F.explode(F.sequence(F.lit(0), last_partner))
+        "partner", F.explode(F.sequence(F.lit(first_partner), last_partner))
     )
     tiled = copies.withColumns(
         {
