@@ -46,14 +46,20 @@ class InterpolatedModel:
     #: A row for each bucket: the weights of the uniform distribution and of the orders from 1.
     weights: np.ndarray
 
-    def scores(self) -> DataFrame:
+    def scores(self, docs: DataFrame | None = None) -> DataFrame:
         """``doc_id, is_training, n_tokens, n_known, base_score, score, perplexity`` for every row.
 
         ``score`` is the log10 probability of the whole text, and ``base_score`` that under a
         unigram model with 0.1 added to each count. ``perplexity`` is per token, and so compares
         texts of different lengths. ``n_known`` tokens occur in training.
+
+        The rows are those that the model was given, or else those of ``docs``. These teach it
+        nothing, so none ``is_training``, and odd ones are treated as in ``fit_language_model``.
+        Each table of ``docs`` costs one pass over the stored training tokens.
         """
-        size, weights = self.size, self.weights
+        size, weights, counts = self.size, self.weights, self.counts
+        if docs is not None:
+            counts = counts.applied_to(docs.select(*_id_and_text()))
 
         def score(block: CountedBlock) -> dict:
             lengths, unigrams = block.docs["n_tokens"].to_numpy(), block.counts[0]
@@ -69,7 +75,7 @@ class InterpolatedModel:
             sums = {name: np.add.reduceat(values, firsts) for name, values in per_token.items()}
             return {name: block.docs[name] for name in ("doc_id", "is_training", "n_tokens")} | sums
 
-        scored = self.counts.map_blocks(
+        scored = counts.map_blocks(
             score,
             "doc_id bigint, is_training boolean, n_tokens bigint, n_known bigint,"
             " base_score double, score double",
@@ -96,8 +102,7 @@ def fit_language_model(
     if is_deleted is None:
         is_deleted = F.pmod(F.xxhash64(whole_text()), F.lit(10)) == 0
     roles = docs.select(
-        F.col("doc_id").cast("bigint"),
-        whole_text().alias("text"),
+        *_id_and_text(),
         is_training.eqNullSafe(True).alias("is_training"),
         (is_training & is_deleted).eqNullSafe(True).alias("is_deleted"),
     )
@@ -114,6 +119,10 @@ def fit_language_model(
     return InterpolatedModel(counts, size_where("is_training"), weights)
 
 
+def _id_and_text() -> tuple[Column, Column]:
+    return F.col("doc_id").cast("bigint"), whole_text().alias("text")
+
+
 def _estimates(block: CountedBlock, size: CorpusSize) -> tuple[list[np.ndarray], np.ndarray]:
     """Each token's probability by order, from the uniform one up, and its bucket.
 

@@ -10,7 +10,7 @@ shares its count with another.
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
@@ -65,6 +65,18 @@ class NgramCounts:
     blocks: DataFrame
     totals: DataFrame
     order: int
+    route: Route
+
+    def applied_to(self, docs: DataFrame) -> "NgramCounts":
+        """The same training counts for the n-grams of other rows of ``doc_id, text``.
+
+        The stored training blocks send their tallies again, and the new ones only ask.
+        """
+        outside = docs.withColumns(dict.fromkeys(["is_training", "is_deleted"], F.lit(False)))
+        asking = _blocks(outside).withColumn("block", -1 - F.col("block"))
+        training = self.blocks.where(F.array_contains("docs.is_training", True))
+        together = _count_blocks(training.unionByName(asking), self.order)
+        return replace(together, blocks=asking, totals=together.totals.where("sender < 0"))
 
     def documents(self) -> DataFrame:
         """``doc_id, is_training, is_deleted, n_tokens`` for every document."""
@@ -86,14 +98,22 @@ class NgramCounts:
         def run(block: pa.Table, totals: pa.Table) -> pa.Table:
             return pa.table(work(_counted(block, totals, order, deleted)), target)
 
-        together = self.blocks.groupBy("block").cogroup(self.totals.groupBy("sender"))
+        blocks = self.route.grouped(self.blocks, "block")
+        together = blocks.cogroup(self.route.grouped(self.totals, "sender"))
         return stored(together.applyInArrow(run, schema))
 
 
 def count_ngrams(docs: DataFrame, order: int) -> NgramCounts:
     """Count up to ``order`` over rows of ``doc_id, text, is_training, is_deleted``."""
-    limits, target = Limits.of(docs), arrow_schema(_BLOCK)
-    block_bytes = max(1 << 12, 4 * limits.task_values)
+    return _count_blocks(_blocks(docs), order)
+
+
+def _block_bytes(df: DataFrame) -> int:
+    return max(1 << 12, 4 * Limits.of(df).task_values)
+
+
+def _blocks(docs: DataFrame) -> DataFrame:
+    block_bytes, target = _block_bytes(docs), arrow_schema(_BLOCK)
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,13 +121,17 @@ def count_ngrams(docs: DataFrame, order: int) -> NgramCounts:
                 yield pa.RecordBatch.from_pylist([_block_of(step)], target)
 
     blocks = spread(docs).mapInArrow(tokenise, _BLOCK)
-    blocks = stored(blocks.withColumn("block", F.monotonically_increasing_id()))
+    return stored(blocks.withColumn("block", F.monotonically_increasing_id()))
+
+
+def _count_blocks(blocks: DataFrame, order: int) -> NgramCounts:
     block_tokens = F.aggregate("docs.n_tokens", F.lit(0).cast("bigint"), lambda a, b: a + b)
     n_blocks, n_tokens = blocks.agg(F.count("*"), F.sum(block_tokens)).first()
-    n_shards = max(task_count(docs.sparkSession), math.ceil(4 * (n_tokens or 0) / block_bytes))
-    route = Route.of(n_blocks, n_shards, _TALLIES_PER_SUMMARY * limits.fan_in)
+    by_size = math.ceil(4 * (n_tokens or 0) / _block_bytes(blocks))
+    n_shards = max(task_count(blocks.sparkSession), by_size)
+    route = Route.of(n_blocks, n_shards, _TALLIES_PER_SUMMARY * Limits.of(blocks).fan_in)
     totals = [_totals(blocks, n, route) for n in range(1, order + 1)]
-    return NgramCounts(blocks, reduce(DataFrame.unionByName, totals), order)
+    return NgramCounts(blocks, reduce(DataFrame.unionByName, totals), order, route)
 
 
 def _totals(blocks: DataFrame, order: int, route: Route) -> DataFrame:

@@ -15,12 +15,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from farspan.kernels.tables import run_starts
 from farspan.llm.batches import arrow_schema, bounds_of, distinct_hashes
-from farspan.plans.cluster import stored
+from farspan.plans.cluster import MAX_TASKS, stored
 
 TALLIES = "sender bigint, shard bigint, keys binary, training binary, deleted binary"
 _TOTALS = "sender bigint, shard bigint, training binary, deleted binary, n_distinct bigint"
@@ -40,6 +40,10 @@ class Route(NamedTuple):
         fans = (math.ceil(max(1, n) ** (1 / n_levels)) for n in (n_senders, n_shards))
         return cls(n_levels, *fans)
 
+    def grouped(self, df: DataFrame, *keys: str) -> GroupedData:
+        """Group in as many tasks as there are shards, so that tasks do not grow with the corpus."""
+        return df.repartition(min(MAX_TASKS, self.fan_out**self.n_levels), *keys).groupBy(*keys)
+
 
 class Tally(NamedTuple):
     """Ascending hashes, and their counts in all training documents and in the deleted ones."""
@@ -83,13 +87,13 @@ def add_up(tallies: DataFrame, route: Route, level: int = 1) -> DataFrame:
         return pa.table(_replies(received, places, *lined_up(answers), n_distinct), total_schema)
 
     if level == route.n_levels:
-        return stored(tallies.groupBy("shard").applyInArrow(answer, _TOTALS))
+        return stored(route.grouped(tallies, "shard").applyInArrow(answer, _TOTALS))
     n_relays = route.fan_in ** (route.n_levels - level)
     relays = tallies.withColumn("relay", F.pmod(F.xxhash64("sender"), F.lit(n_relays)))
-    relays = relays.groupBy("relay", "shard")
+    relays = route.grouped(relays, "relay", "shard")
     answers = add_up(relays.applyInArrow(pass_on, TALLIES), route, level + 1)
     answers = answers.withColumn("parent", F.expr(f"shard div {route.fan_out}"))
-    together = relays.cogroup(answers.groupBy("sender", "parent"))
+    together = relays.cogroup(route.grouped(answers, "sender", "parent"))
     return stored(together.applyInArrow(pass_back, _TOTALS))
 
 

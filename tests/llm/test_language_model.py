@@ -115,6 +115,30 @@ def test_documents_outside_training_change_no_other_score(spark):
     assert after == [pytest.approx(row) for row in before]
 
 
+def test_another_table_is_scored_by_the_training_counts_alone(spark, either_join):
+    model = fit(spark, ROWS, max_iterations=1)
+    plain = PlainModel([text for i, text, _ in ROWS if is_training(i)])
+    others = [(i, chain_text(1000 + i), None) for i in range(40)] + ODD_ROWS
+
+    def scored(doc_id, text):
+        logs = [math.log10(plain.probability(gram, model.weights)) for gram in trigrams(text)]
+        return doc_id, False, len(logs), sum(logs)
+
+    expected = sorted((scored(i, text) for i, text, _ in others), key=nulls_last)
+    found = model.scores(documents(spark, others))
+    columns = "doc_id", "is_training", "n_tokens", "score"
+    assert rows_of(found, *columns) == [pytest.approx(row) for row in expected]
+
+
+def test_tasks_follow_the_tokens_and_not_the_session(spark, set_limits):
+    set_limits(task_values=1024)
+    counts = fit(spark, ROWS * 3, order=1, max_iterations=1).counts
+    n_tokens = counts.documents().agg(F.sum("n_tokens")).first()[0]
+    by_block = counts.route.grouped(counts.blocks, "block").count()
+    assert by_block.rdd.getNumPartitions() >= n_tokens / 1024 > 30
+
+
 def test_nothing_to_learn_from(spark):
     assert rows_of(fit(spark, [(0, "a b", None)]).scores()) == [(0, False, 3, 0, 0.0, 0.0, 1.0)]
-    assert fit(spark, []).scores().isEmpty()
+    model = fit(spark, [])
+    assert model.scores().isEmpty() and model.scores(documents(spark, [])).isEmpty()
