@@ -9,6 +9,8 @@ term is then estimated, by the product of the cells' radii. The triangle inequal
 sum, which on a sphere rules out next to nothing.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -52,22 +54,46 @@ def merge_profiles(profiles: pa.Table) -> pa.Table:
     return _profiles(np.unique(cells), [counts[rows].sum() for rows in parts], merged)
 
 
-def partner_cells(
-    profiles: pa.Table, pivots: np.ndarray, length: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The size of every pivot's cell, and a symmetric mask of the cells that may span ``length``.
-
-    A bound that overflows rules nothing out.
-    """
-    cells = profiles["cell"].to_numpy()
-    counts, reach = np.zeros(len(pivots), np.int64), np.zeros((len(pivots), len(pivots)))
-    counts[cells], reach[cells] = profiles["n_points"].to_numpy(), vectors(profiles)
-    apart, slack = Targets(pivots).squares(pivots)
-    with np.errstate(all="ignore"):
-        radii = np.sqrt(reach.diagonal())
-        bound = (reach + reach.T + 2 * np.outer(radii, radii)) * (1 + _ROUNDING) - (apart - slack)
-        too_short = np.isfinite(bound) & (np.sqrt(bound) < length)
-    return counts, ~(too_short | too_short.T) & np.outer(counts > 0, counts > 0)
+class CellBounds:
+    """Tells in which cells a point may find a partner at least ``length`` away."""
+
+    def __init__(self, profiles: pa.Table, pivots: np.ndarray, length: float):
+        cells, n_cells = profiles["cell"].to_numpy(), len(pivots)
+        #: The points in each pivot's cell.
+        self.counts = np.zeros(n_cells, np.int64)
+        self.counts[cells] = profiles["n_points"].to_numpy()
+        reach = np.zeros((n_cells, n_cells))
+        reach[cells] = vectors(profiles)
+
+        self._pivots, self._length = Targets(pivots), length
+        apart, slack = self._pivots.squares(pivots)
+        with np.errstate(all="ignore"):
+            self._radii = np.sqrt(reach.diagonal())
+            self._beyond = reach * (1 + _ROUNDING) - (apart - slack)
+
+    def facing(self, points: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """A cell, some rows in it, and a mask with a row for each of them and a column per cell.
+
+        A bound that overflows rules nothing out.
+        """
+        cells, radii = self._pivots.closest(points)
+        for members in rows_by_code(cells):
+            cell = cells[members[0]]
+            for part in strips(len(members), max(self._pivots.points.shape)):
+                rows = members[part]
+                squares, slack = self._pivots.squares(points[rows])
+                with np.errstate(all="ignore"):
+                    own = squares + slack + 2 * np.outer(self._radii, radii[rows])
+                    bound = own.T * (1 + _ROUNDING) + self._beyond[:, cell]
+                    too_short = np.isfinite(bound) & (np.sqrt(bound) < self._length)
+                yield cell, rows, ~too_short & (self.counts > 0)
+
+    def traffic(self, points: np.ndarray) -> np.ndarray:
+        """How many of the points in each cell, a row, face each cell, a column."""
+        sent = np.zeros(self._beyond.shape)
+        for cell, _, mask in self.facing(points):
+            sent[cell] += mask.sum(axis=0)
+        return sent
 
 
 def _profiles(cells: np.ndarray, counts: list[int], reach: np.ndarray) -> pa.Table:

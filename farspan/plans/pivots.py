@@ -1,26 +1,27 @@
 """Tiles for the long pairs of points that all lie about equally far out, such as unit vectors.
 
 Shells cannot tell such points apart, but their directions can. Each point joins the cell of its
-nearest pivot, one scan measures how far every cell reaches from every pivot, and a cell is then
-paired only with those across from it. A sample places the pivots and so decides the cost. The
+nearest pivot, one scan measures how far every cell reaches from every pivot, and a point is then
+sent only to the cells across from it. A sample places the pivots and so decides the cost. The
 bounds come from all points, so no long pair is lost.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farspan.kernels.distance import Targets
 from farspan.kernels.matching import take_greedily, tile_contenders
-from farspan.kernels.pivots import cell_profiles, choose_pivots, merge_profiles, partner_cells
+from farspan.kernels.pivots import CellBounds, cell_profiles, choose_pivots, merge_profiles
 from farspan.kernels.tables import vectors, with_columns
 from farspan.limits import Limits
-from farspan.plans.arrow import local_frame, map_tables, schema_of
+from farspan.plans.arrow import map_partitions, schema_of
 from farspan.plans.broadcast import row_width
 from farspan.plans.summaries import combine, complete
 from farspan.plans.tiles import Tiles, block_bounds, block_tiles
@@ -28,30 +29,28 @@ from farspan.plans.tiles import Tiles, block_bounds, block_tiles
 # Cells into which ``tile_rows`` points are cut at most. Smaller ones make poor matrix products.
 _CELLS_PER_SIDE = 4
 # Shuffling a point costs about as much as comparing it with this share of ``tile_rows`` others.
-_COPY_COST = 0.25
+_COPY_COST = 0.5
+# Strips of points whose lists of cells are sent back as one table.
+_STRIPS_PER_TABLE = 64
 
 
 @dataclass(frozen=True)
 class _Layout:
-    """Cells of ``counts`` points, each hashed into ``n_blocks``, and the mask of ``partners``."""
+    """Into how many blocks each cell is hashed, and about how many pairs their tiles hold."""
 
-    counts: np.ndarray
-    partners: np.ndarray
     n_blocks: np.ndarray
     n_pairs: float
     #: The work of comparing and of shuffling, counted in pairs.
     cost: float
 
     @classmethod
-    def of(cls, points: DataFrame, counts: np.ndarray, partners: np.ndarray) -> "_Layout":
+    def of(cls, points: DataFrame, counts: np.ndarray, traffic: np.ndarray) -> "_Layout":
         """Blocks as large as still gives every core some tiles, but never beyond a task's share."""
         side, (largest, enough) = Limits.of(points).tile_rows, block_bounds(points)
-        copies = counts.astype(float) @ partners
-        n_pairs = copies @ counts / 2
+        n_pairs = (traffic * traffic.T).sum() / 2
         block_rows = np.clip(math.sqrt(2 * n_pairs) / enough, side, largest)
         n_blocks = np.ceil(counts / block_rows).astype(np.int64)
-        cost = n_pairs + _COPY_COST * side * (copies @ n_blocks)
-        return cls(counts, partners, n_blocks, n_pairs, cost)
+        return cls(n_blocks, n_pairs, n_pairs + _COPY_COST * side * (traffic @ n_blocks).sum())
 
 
 def pivot_tiles(
@@ -70,38 +69,43 @@ def pivot_tiles(
     taken = take_greedily(tile_contenders(sample, None, n_pairs, owner), n_pairs)
     floor = max(floor, taken[-1].dist) if taken else floor
 
-    # The profiles and the lists of partners each have at most one number per pair of pivots.
+    # The profiles and the bounds that all tasks get each have one number per pair of pivots.
     n_values = min(limits.task_values, limits.broadcast_values) // 2
     most = min(math.isqrt(n_values), n_values // row_width(points))
     pivots = choose_pivots(vectors(sample), max(1, min(most, _CELLS_PER_SIDE * n_points // side)))
     profiles_of = partial(cell_profiles, pivots=pivots)
-    plain = _Layout.of(points, np.array([n_points]), np.ones((1, 1), bool))
+    plain = _Layout.of(points, np.array([n_points]), np.full((1, 1), float(n_points)))
+    weight = n_points / len(sample)
 
     # The sample's cells reach less far than the true ones. If even they don't pay, spare the scan.
-    counts, partners = partner_cells(profiles_of(sample), pivots, floor)
-    if _Layout.of(points, counts * (n_points / len(sample)), partners).cost >= plain.cost:
+    bounds = CellBounds(profiles_of(sample), pivots, floor)
+    hoped = _Layout.of(points, weight * bounds.counts, weight * bounds.traffic(vectors(sample)))
+    if hoped.cost >= plain.cost:
         return None
     schema = schema_of(points, [], "cell bigint, n_points bigint, v array<double>")
     partials = combine(points, merge_profiles, ["cell"], profiles_of, schema)
-    profiles = complete(partials, merge_profiles, ["cell"]).toArrow()
-    layout = _Layout.of(points, *partner_cells(profiles, pivots, floor))
-    return (_pair_cells(points, pivots, layout), floor) if layout.cost < plain.cost else None
+    bounds = CellBounds(complete(partials, merge_profiles, ["cell"]).toArrow(), pivots, floor)
+    layout = _Layout.of(points, bounds.counts, weight * bounds.traffic(vectors(sample)))
+    return (_pair_cells(points, bounds, layout), floor) if layout.cost < plain.cost else None
 
 
-def _pair_cells(points: DataFrame, pivots: np.ndarray, layout: _Layout) -> Tiles:
-    """Send each point to the blocks of its cell's partners. A cell without any is not shuffled."""
+def _pair_cells(points: DataFrame, bounds: CellBounds, layout: _Layout) -> Tiles:
+    """Send each point to the blocks of the cells that it faces. One that faces none stays out."""
 
-    def with_cell(table: pa.Table) -> pa.Table:
-        return with_columns(table, cell=Targets(pivots).closest(vectors(table))[0])
+    def with_cells(tables: Iterator[pa.Table]) -> Iterator[pa.Table]:
+        for table in tables:
+            for some in batched(bounds.facing(vectors(table)), _STRIPS_PER_TABLE):
+                cells, rows, masks = zip(*some)
+                cell, mask = np.repeat(cells, list(map(len, rows))), np.vstack(masks)
+                offsets = np.append(0, mask.sum(axis=1).cumsum())
+                facing = pa.ListArray.from_arrays(offsets, np.nonzero(mask)[1].astype(np.int32))
+                yield with_columns(table.take(np.concatenate(rows)), cell=cell, facing=facing)
 
     def at(values: np.ndarray, cell: str) -> Column:
         return F.from_json(F.lit(str(values.tolist())), "array<bigint>")[F.col(cell)]
 
-    lists = [(cell, np.flatnonzero(mask).tolist()) for cell, mask in enumerate(layout.partners)]
-    lists = local_frame(points.sparkSession, lists, "cell int, facing array<int>")
-    placed = map_tables(points, with_cell, schema_of(points, points.columns, "cell int"))
-    copies = placed.join(F.broadcast(lists), "cell").withColumn("facing", F.explode("facing"))
-
+    schema = schema_of(points, points.columns, "cell int, facing array<int>")
+    copies = map_partitions(points, with_cells, schema).withColumn("facing", F.explode("facing"))
     ends = np.cumsum(layout.n_blocks)
     starts = ends - layout.n_blocks
     block = at(starts, "cell") + F.pmod(F.xxhash64("id"), at(layout.n_blocks, "cell"))

@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from farspan.kernels.distance import Targets, exact
-from farspan.kernels.pivots import cell_profiles, choose_pivots, merge_profiles, partner_cells
+from farspan.kernels.pivots import CellBounds, cell_profiles, choose_pivots, merge_profiles
 from farspan.kernels.tables import concat, vector_array
 from farspan.operators.diameter import diameter_exact
 from farspan.operators.pairs import farthest_pairs
@@ -51,7 +51,8 @@ def matched_by_brute_force(points, owners, n_pairs):
 
 def tile_sizes(tiles):
     sides = tiles.rows.groupBy("tile_a", "tile_b").pivot("second", [False, True]).count()
-    return np.array([(left, right or left) for _, _, left, right in sides.collect()])
+    rows = sides.fillna(0).collect()
+    return np.array([(left, left if a == b else right) for a, b, left, right in rows])
 
 
 @settings(deadline=None)
@@ -68,9 +69,11 @@ def test_no_pair_is_longer_than_the_bound_of_its_cells(spots, scale, shift, n_pi
     profiles = merge_profiles(concat([cell_profiles(half, pivots) for half in halves]))
     cells, dist = Targets(pivots).closest(points)[0], exact(points[:, None], points)
     for length in np.unique(dist):
-        counts, partners = partner_cells(profiles, pivots, length)
-        assert partners[np.ix_(cells, cells)][dist >= length].all()
-        assert (partners == partners.T).all() and counts.sum() == len(points)
+        bounds = CellBounds(profiles, pivots, length)
+        meets = np.zeros(dist.shape, bool)
+        for _, rows, mask in bounds.facing(points):
+            meets[rows] = mask[:, cells]
+        assert meets[dist >= length].all() and bounds.counts.sum() == len(points)
 
 
 @pytest.mark.parametrize("shape, owner", [*((shape, "id") for shape in SHAPES), ("globe", "g")])
@@ -87,7 +90,7 @@ def test_most_pairs_of_a_globe_are_never_compared(spark, set_limits):
     points = SHAPES["globe"]
     table = frame_of(spark, points).drop("g")
     tiles, _ = shell_tiles(table, 1, "id")
-    assert tile_sizes(tiles).prod(axis=1).sum() < 0.3 * len(points) ** 2 / 2
+    assert tile_sizes(tiles).prod(axis=1).sum() < 0.1 * len(points) ** 2 / 2
     assert diameter_exact(table).first().diameter == exact(points[:, None], points).max()
 
 
