@@ -28,20 +28,17 @@ from farspan.plans.tiles import Tiles, block_bounds, block_tiles
 
 # Cells into which ``tile_rows`` points are cut at most. Smaller ones make poor matrix products.
 _CELLS_PER_SIDE = 4
-# Shuffling a point costs about as much as comparing it with this share of ``tile_rows`` others.
-_COPY_COST = 0.5
 # Strips of points whose lists of cells are sent back as one table.
 _STRIPS_PER_TABLE = 64
 
 
 @dataclass(frozen=True)
 class _Layout:
-    """Into how many blocks each cell is hashed, and about how many pairs their tiles hold."""
+    """Into how many blocks each cell is hashed, and about what the tiles then hold."""
 
     n_blocks: np.ndarray
     n_pairs: float
-    #: The work of comparing and of shuffling, counted in pairs.
-    cost: float
+    n_copies: float
 
     @classmethod
     def of(cls, points: DataFrame, counts: np.ndarray, traffic: np.ndarray) -> "_Layout":
@@ -50,7 +47,11 @@ class _Layout:
         n_pairs = (traffic * traffic.T).sum() / 2
         block_rows = np.clip(math.sqrt(2 * n_pairs) / enough, side, largest)
         n_blocks = np.ceil(counts / block_rows).astype(np.int64)
-        return cls(n_blocks, n_pairs, n_pairs + _COPY_COST * side * (traffic @ n_blocks).sum())
+        return cls(n_blocks, n_pairs, (traffic @ n_blocks).sum())
+
+    def beats(self, other: "_Layout") -> bool:
+        """Whether it compares fewer pairs without shuffling more points."""
+        return self.n_pairs < other.n_pairs and self.n_copies <= other.n_copies
 
 
 def pivot_tiles(
@@ -63,30 +64,34 @@ def pivot_tiles(
     """
     limits = Limits.of(points)
     side = limits.tile_rows
-    sample = points.sample(min(1.0, side / n_points), 0).limit(side).toArrow()
+    sample = points.sample(min(1.0, 2 * side / n_points), 0).limit(2 * side).toArrow()
     if len(sample) < 2:
         return None
-    taken = take_greedily(tile_contenders(sample, None, n_pairs, owner), n_pairs)
+    # Points lie unduly close to pivots that they placed, so the other half foretells the traffic.
+    placing, held_out = (sample.take(np.arange(start, len(sample), 2)) for start in (0, 1))
+    taken = take_greedily(tile_contenders(placing, held_out, n_pairs, owner), n_pairs)
     floor = max(floor, taken[-1].dist) if taken else floor
 
     # The profiles and the bounds that all tasks get each have one number per pair of pivots.
     n_values = min(limits.task_values, limits.broadcast_values) // 2
     most = min(math.isqrt(n_values), n_values // row_width(points))
-    pivots = choose_pivots(vectors(sample), max(1, min(most, _CELLS_PER_SIDE * n_points // side)))
+    pivots = choose_pivots(vectors(placing), max(1, min(most, _CELLS_PER_SIDE * n_points // side)))
     profiles_of = partial(cell_profiles, pivots=pivots)
     plain = _Layout.of(points, np.array([n_points]), np.full((1, 1), float(n_points)))
-    weight = n_points / len(sample)
+
+    def laid_out(bounds: CellBounds) -> _Layout:
+        counts = bounds.counts * (n_points / bounds.counts.sum())
+        traffic = bounds.traffic(vectors(held_out)) * (n_points / len(held_out))
+        return _Layout.of(points, counts, traffic)
 
     # The sample's cells reach less far than the true ones. If even they don't pay, spare the scan.
-    bounds = CellBounds(profiles_of(sample), pivots, floor)
-    hoped = _Layout.of(points, weight * bounds.counts, weight * bounds.traffic(vectors(sample)))
-    if hoped.cost >= plain.cost:
+    if not laid_out(CellBounds(profiles_of(sample), pivots, floor)).beats(plain):
         return None
     schema = schema_of(points, [], "cell bigint, n_points bigint, v array<double>")
     partials = combine(points, merge_profiles, ["cell"], profiles_of, schema)
     bounds = CellBounds(complete(partials, merge_profiles, ["cell"]).toArrow(), pivots, floor)
-    layout = _Layout.of(points, bounds.counts, weight * bounds.traffic(vectors(sample)))
-    return (_pair_cells(points, bounds, layout), floor) if layout.cost < plain.cost else None
+    layout = laid_out(bounds)
+    return (_pair_cells(points, bounds, layout), floor) if layout.beats(plain) else None
 
 
 def _pair_cells(points: DataFrame, bounds: CellBounds, layout: _Layout) -> Tiles:
