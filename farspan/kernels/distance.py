@@ -10,6 +10,8 @@ from itertools import chain
 
 import numpy as np
 
+from farspan.kernels.tables import rows_by_code
+
 #: Matrix cells worked on at a time, few enough to stay in the processor's cache.
 STRIP_CELLS = 1 << 16
 # Up to this many differences, one call for all dimensions beats a loop over them.
@@ -18,6 +20,8 @@ _FEW_VALUES = 1 << 13
 _FEW_COORDINATES = 64
 # Up to this many points, measuring all pairs beats a matrix product.
 _FEW_POINTS = 48
+# Allowances in the triangle inequality: relative for rounding, absolute for squares that underflow.
+_ROUNDING, _UNDERFLOW = 1e-9, 1e-150
 
 
 def exact(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -144,6 +148,36 @@ class Targets:
         return found
 
 
+class Radii:
+    """How far some sources and targets lie from the targets' mean.
+
+    Two points are at most the sum of their radii apart, so only the few outermost targets can be
+    far from a source that lies near the mean.
+    """
+
+    def __init__(self, sources: np.ndarray, targets: np.ndarray):
+        with np.errstate(all="ignore"):
+            mean = np.nan_to_num(targets.mean(axis=0, keepdims=True))
+        self._sources, self._targets = sources, targets
+        self.of_sources = distance_to_nearest(sources, mean)
+        self.of_targets = distance_to_nearest(targets, mean)
+
+    def reach(self, floor: float) -> np.ndarray:
+        """``Targets.reach``, but any value below ``floor`` where no target is that far away."""
+        if not np.isfinite([floor, self.of_sources.max(), self.of_targets.max()]).all():
+            return Targets(self._targets).reach(self._sources)
+        length, order = floor * (1 - _ROUNDING) - _UNDERFLOW, np.argsort(-self.of_targets)
+        n_far = np.searchsorted(-self.of_targets[order], self.of_sources - length, side="right")
+        if n_far.mean() > len(order) / 2:
+            return Targets(self._targets).reach(self._sources)
+        outermost = Targets(self._targets[order[: max(1, n_far.max())]])
+        bound, hopeful = np.full(len(n_far), -np.inf), np.flatnonzero(n_far)
+        for band in rows_by_code(np.log2(n_far[hopeful]).astype(int)):
+            rows = hopeful[band]
+            bound[rows] = outermost.reach(self._sources[rows], slice(n_far[rows].max()))
+        return bound
+
+
 def rough_total(sources: np.ndarray, partners: np.ndarray) -> float:
     """The sum of the distances from all sources to all partners, good to about seven digits."""
     targets, total = Targets(partners), 0.0

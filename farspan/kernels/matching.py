@@ -12,7 +12,7 @@ from typing import Any, NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from farspan.kernels.distance import Targets, by_column, exact
+from farspan.kernels.distance import Radii, by_column, exact
 from farspan.kernels.tables import group_codes, vectors, with_columns
 
 # Points whose distances are worked out exactly in one go.
@@ -64,12 +64,17 @@ def tile_contenders(
 ) -> list[Pair]:
     """A tile's ``contenders`` of length ``floor`` or more. Without ``right``, within ``left``.
 
-    The points of ``left`` are measured exactly in order of their reach, until it is too short.
+    The outermost points of ``left`` raise the floor, which in clustered data rules out most pairs
+    by their radii. The other points are measured exactly in order of their reach, until it is too
+    short.
     """
     partners = _Side.of((left if right is None else right).sort_by("id"), owner)
     own = partners if right is None else _Side.of(left, owner)
     depth = 2 * n_pairs - 1
-    reach = Targets(partners.points).reach(own.points)
+    radii = Radii(own.points, partners.points)
+    outermost = np.argsort(-radii.of_sources)[: min(2 * depth, _ROWS_AT_ONCE)]
+    floor = _raised(floor, _longest_pairs(own, outermost, partners, depth, floor), depth)
+    reach = radii.reach(floor)
     order = np.argsort(-reach)
     found = []
     for start in range(0, len(order), _ROWS_AT_ONCE):
@@ -77,13 +82,17 @@ def tile_contenders(
         if reach[rows[0]] < floor:
             break
         found += _longest_pairs(own, rows, partners, depth, floor)
-        # Of `depth` pairs without a common owner one is always free, so no shorter pair is taken.
-        disjoint = take_greedily(found, depth)
-        floor = max(floor, disjoint[-1].dist) if len(disjoint) == depth else floor
+        floor = _raised(floor, found, depth)
         found = contenders(found, n_pairs)
     return found
 
 
+def _raised(floor: float, pairs: Iterable[Pair], depth: int) -> float:
+    """Of ``depth`` pairs without a common owner one is always free, so no shorter pair is taken."""
+    disjoint = take_greedily(pairs, depth)
+    return max(floor, disjoint[-1].dist) if len(disjoint) == depth else floor
+
+
 class _Side(NamedTuple):
     """One block of a tile. ``code_of`` numbers its owners, and ``codes`` has each row's number."""
 

@@ -2,6 +2,7 @@
 
 import math
 from itertools import chain
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 
 from farspan.kernels import cover, hull
 from farspan.kernels.boxes import BoxTree
-from farspan.kernels.distance import Targets, exact, tile_statistics
+from farspan.kernels.distance import Radii, Targets, exact, tile_statistics
 from farspan.kernels.matching import contenders, diverse_rows, take_greedily, tile_contenders
 from farspan.kernels.tables import group_codes, locations
 from farspan.kernels.traversal import k_centers
@@ -147,6 +148,25 @@ def test_contenders_of_tiles_decide_the_whole_matching(vectors, n_pairs, n_owner
     assert [end for pair in taken for end in (pair.id_a, pair.id_b)] == expected
 
 
+@given(point_lists(max_size=80), st.integers(0, 79))
+def test_radii_rule_out_no_point_that_reaches_the_floor(vectors, place):
+    sources, targets = np.array(vectors), np.array(vectors[::2])
+    farthest = exact(sources[:, None], targets).max(axis=1)
+    floor = farthest[place % len(vectors)]
+    reach = Radii(sources, targets).reach(floor)
+    assert (reach >= farthest)[farthest >= floor].all()
+
+
+@pytest.mark.parametrize("n_pairs", [1, 5])
+def test_most_pairs_of_a_clustered_tile_are_never_estimated(n_pairs):
+    table = vector_table(cloud(2000))
+    with mock.patch.object(Targets, "squares", autospec=True, side_effect=Targets.squares) as spy:
+        tile_contenders(table[:1000], table[1000:], n_pairs)
+    strips = (call.args for call in spy.call_args_list)
+    n_estimated = sum(len(sources) * len(block.points[among]) for block, sources, among in strips)
+    assert 0 < n_estimated < 1000 * 1000 / 20
+
+
 @given(point_lists(), point_lists(), st.integers(1, 5))
 def test_tree_finds_the_nearest_point(spots, asking, leaf_size):
     found = BoxTree(np.array(spots), leaf_size).nearest(np.array(asking))
