@@ -6,10 +6,10 @@ A selection has the columns ``rnk``, the order of choice from 0, ``id`` and ``v`
 import math
 from collections.abc import Sequence
 from functools import partial
-from itertools import product
+from itertools import batched, product
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from farspan.kernels.matching import diverse_rows
@@ -23,13 +23,16 @@ from farspan.operators.partitioning import hashed_bucket
 from farspan.operators.traversal import k_center, k_center_per_bucket, k_center_per_group
 from farspan.plans.arrow import local_frame, map_groups, schema_of
 from farspan.plans.broadcast import collect_if_small, settled
-from farspan.plans.cluster import cached, checkpointed
+from farspan.plans.cluster import cached, checkpointed, fresh_folder, side_by_side
 from farspan.plans.groups import join_on, large_groups, union_all
 from farspan.plans.summaries import combine
 from farspan.plans.tiles import hashed_tiles, pairs_within
+from farspan.sources.sinks import replace_table
 
 # Tiles per core from which a group is matched faster on its own, with most pairs ruled out.
 _TILES_WORTH_OWN_JOBS = 16
+# Such groups that share the cluster, so that the short steps of one leave no cores idle.
+_GIANTS_AT_ONCE = 8
 
 
 def greedy_diverse_subset(points: DataFrame, k: int, at_most: int | None = None) -> DataFrame:
@@ -80,11 +83,8 @@ def diverse_subset_per_group(
     pairs = match_tiles(tiles, k // 2) if k > 1 else None
     found.append(_selection(members.drop("group_rows"), pairs, by, k))
 
-    keys = schema_of(points, by)
-    for giant in large.where(is_giant).select(*by).toLocalIterator():
-        own = join_on(points, local_frame(spark, [giant], keys), by, "semi")
-        names = {key.name: F.lit(value).cast(key.dataType) for key, value in zip(keys, giant)}
-        found.append(greedy_diverse_subset(own, k).withColumns(names))
+    if not large.where(is_giant).isEmpty():
+        found.append(_match_giants(points, large.where(is_giant), by, k))
     return union_all(found)
 
 
@@ -248,6 +248,24 @@ def _match_in_one_task(points: DataFrame, by: Sequence[str], k: int) -> DataFram
     return map_groups(points, by, match, schema).select(*by, "rnk", "id", "v")
 
 
+def _match_giants(points: DataFrame, giants: DataFrame, by: Sequence[str], k: int) -> DataFrame:
+    """Match groups in jobs of their own. One scan files them, so each job reads only its group."""
+    spark = points.sparkSession
+    numbered = checkpointed(giants.select(*by, F.monotonically_increasing_id().alias("giant_no")))
+    members = join_on(points, numbered, by).select("giant_no", "id", "v")
+    filed = replace_table(members, fresh_folder(spark, "groups"), folder_by="giant_no")
+
+    def match(giant: Row) -> DataFrame:
+        number = F.lit(giant.giant_no).cast("bigint")
+        own = filed.where(F.col("giant_no") == number)
+        return greedy_diverse_subset(own, k).withColumn("giant_no", number)
+
+    found = []
+    for wave in batched(numbered.select("giant_no").toLocalIterator(), _GIANTS_AT_ONCE):
+        found += side_by_side(spark, *(partial(match, giant) for giant in wave))
+    return union_all(found).join(numbered, "giant_no").select(*by, "rnk", "id", "v")
+
+
 def _ends(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
     """The two points of each matched pair as rows of ``rnk``, ``id`` and ``owner``."""
     ends = [

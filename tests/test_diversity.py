@@ -1,4 +1,6 @@
+import math
 from itertools import combinations
+from unittest import mock
 
 import pytest
 
@@ -56,6 +58,25 @@ def test_matching_within_groups_of_very_unequal_size(spark, either_plan, n, k):
     assert rows_of(found, "g", "rnk", "id") == sorted(expected, key=nulls_last)
 
 
+def test_each_giant_group_is_matched_from_its_own_files(spark, set_limits):
+    def group_of(i):
+        return [None, "", "a/b"][i % 3]
+
+    set_limits(tile_rows=8)
+    points = cloud(3 * 8 * math.isqrt(40 * spark.sparkContext.defaultParallelism))
+    expected = [
+        (key, rnk, i)
+        for key, group in brute_force.grouped(points, group_of).items()
+        for rnk, i in enumerate(brute_force.matching(group, 3))
+    ]
+    matching = diversity.greedy_diverse_subset
+    with mock.patch.object(diversity, "greedy_diverse_subset", wraps=matching) as matched:
+        found = diversity.diverse_subset_per_group(vector_frame(spark, points, group_of), ["g"], 3)
+    assert rows_of(found, "g", "rnk", "id") == sorted(expected, key=nulls_last)
+    plans = [call.args[0]._jdf.queryExecution().toString() for call in matched.call_args_list]
+    assert ["PartitionFilters: [isnotnull(giant_no" in plan for plan in plans] == [True] * 3
+
+
 @pytest.mark.parametrize("labels", [["a"], ["a", "A", "", None, "a"], list("abcdefghijk")], ids=len)
 def test_no_label_is_taken_twice(spark, either_plan, labels):
     def label(i):
