@@ -59,7 +59,7 @@ def test_reports_of_secrets_and_of_long_documents(spark, tmp_path):
     # The credentials are made up for the test.
     rows = [(0, f"é token={'ab' * 16} x://me:madeup@host", None), (1, None, None)]
     rows += [(i, " ".join(["the"] * i), None) for i in (4096, 4097)]
-    folder, base = folder_with(spark, tmp_path, rows), "assign:8:40,hex:8:40"
+    folder, base = folder_with(spark, tmp_path, rows), "assign:2:40,hex:8:40"
     assert rows_of(queries.secret_spans(spark, folder))[:2] == [
         (0, 1, 0, 1, sha256(base), f"{base},url_password:48:54"),
         (1, 0, 0, 0, sha256(""), ""),

@@ -12,6 +12,7 @@ from farspan.llm.secret_scan import (
     scan_secrets,
 )
 from tests.helpers import frame, nulls_last, rows_of
+from tests.llm.by_hand import sha256
 from tests.llm.corpus import ODD_ROWS, documents
 
 # All credentials in this file are made up for the tests.
@@ -21,8 +22,9 @@ ASSIGN = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-
 
 
 def base_spans(text):
+    assignments = re.finditer(ASSIGN, text, re.IGNORECASE | re.ASCII)
     matches = [
-        ("assign", 8, (m.span(2) for m in re.finditer(ASSIGN, text, re.IGNORECASE | re.ASCII))),
+        ("assign", 8, (m.span() for m in assignments if len(m[2]) >= 8)),
         ("access", 16, (m.span() for m in re.finditer("AKIA[A-Z0-9]+", text))),
         ("hex", 32, (m.span() for m in re.finditer("[0-9a-f]+", text))),
     ]
@@ -41,6 +43,15 @@ def test_base_rules_match_brute_force(spark, either_join, tmp_path):
     assert rows_of(found) == sorted(expected, key=nulls_last)
 
 
+def test_an_assignment_is_reported_whole_but_judged_and_masked_by_its_value(spark, tmp_path):
+    texts = ["😀 API_Key' : 'madeup00' end", "password=madeup0", "token=token: madeup00"]
+    docs = documents(spark, [(i, text, None) for i, text in enumerate(texts)])
+    found = rows_of(scan_secrets(docs, str(tmp_path)))
+    assert found == [(0, [("assign", 2, 22)]), (1, []), (2, [])]
+    redacted = rows_of(redact_secrets(docs, str(tmp_path)), "doc_id", "text")
+    assert redacted == list(enumerate(["😀 API_Key' : '[REDACTED]' end", *texts[1:]]))
+
+
 def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, tmp_path):
     ledger = str(tmp_path / "ledger")
     pin, key = SecretRule("pin", "[0-9]{4}"), SecretRule("key", "key-[a-z]+")
@@ -82,5 +93,19 @@ def test_redaction_masks_secrets_and_nothing_else(spark, either_join, tmp_path):
     assert scan_secrets(after, str(tmp_path)).where("size(spans) > 0").isEmpty()
 
 
+def test_a_ledger_without_offsets_of_secrets_is_still_used(spark, tmp_path):
+    text, ledger = f"token={HEX}.x {HEX}", str(tmp_path / "ledger")
+    assign, _, hexadecimal = (replace(rule, whole_match=False) for rule in BASE_RULES)
+    found = [(rule.version, *span) for rule in (assign, hexadecimal) for span in rule.spans(text)]
+    scan = (bytes.fromhex(sha256(text)), [assign.version, hexadecimal.version], found)
+    findings = "findings array<struct<rule_version: bigint, start: bigint, end: bigint>>"
+    frame(spark, [scan], f"blob binary, rule_versions array<bigint>, {findings}").write.save(ledger)
+
+    docs = documents(spark, [(0, text, None)])
+    spans = [("assign", 0, 40), ("hex", 6, 38), ("hex", 41, 73)]
+    assert rows_of(scan_secrets(docs, ledger)) == [(0, spans)]
+    assert rows_of(redact_secrets(docs, ledger), "text") == [("token=[REDACTED] [REDACTED]",)]
+
+
 def test_no_documents(spark, tmp_path):
     assert scan_secrets(documents(spark, []), str(tmp_path)).isEmpty()
