@@ -3,7 +3,8 @@
 Each task splices the stretches of the list that it holds into single items. The shorter list is
 ranked in the same way, and the sums are then handed back down. To make neighbours meet, an item
 goes to the task of whichever of its two ends hashes lower. That joins a third of all links, so the
-levels are logarithmic in number and together do linear work.
+levels are logarithmic in number and together do linear work. Once the list has shrunk to what one
+task may hold, it is brought together for a last level.
 """
 
 import math
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from farspan.kernels.tables import with_columns
 from farspan.limits import Limits
 from farspan.plans.arrow import map_tables, schema_of
-from farspan.plans.cluster import MAX_TASKS, stored_with
+from farspan.plans.cluster import MAX_TASKS, in_one_task, stored_with
 from farspan.plans.joins import attach
 
 
@@ -44,8 +45,9 @@ def prefix_sums(items: DataFrame, weights: Sequence[str], level: int = 0) -> Dat
         return within.drop("head").toDF("item", *weights)
 
     per_task = max(2, Limits.of(items).task_rows(2 * len(items.columns)))
+    n_tasks = min(MAX_TASKS, math.ceil((n_open + 1) / per_task))
     end = F.least(*(F.xxhash64(F.lit(level), name) for name in ("item", "next")))
-    dealt = stretches.repartition(min(MAX_TASKS, math.ceil((n_open + 1) / per_task)), end)
+    dealt = stretches.repartition(n_tasks, end) if n_tasks > 1 else in_one_task(stretches)
     ranked = prefix_sums(dealt.sortWithinPartitions(end), weights, level + 1)
     return attach(within, ranked.toDF("head", *weights), ["head"]).select("item", *totals)
 

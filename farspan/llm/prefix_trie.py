@@ -21,9 +21,8 @@ from farspan.limits import Limits
 from farspan.llm.list_ranking import prefix_sums
 from farspan.llm.text import digest, whole_text, word_count
 from farspan.plans.arrow import map_partitions, schema_of
-from farspan.plans.cluster import stored, task_count
-from farspan.plans.joins import attach
-from farspan.plans.sequences import Stretches, with_neighbours
+from farspan.plans.cluster import stored, stored_with, task_count
+from farspan.plans.sequences import Stretches
 
 # Numbers that one turn counts as while it is sorted.
 _TURN_WIDTH = 16
@@ -74,27 +73,31 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Pre
         digest(whole_text("role"), whole_text()).alias("content"),
         word_count(whole_text()).alias("n_words"),
     )
-    steps = stored(_steps(stored(said)))
-    ids = steps.select("conv_id")
+    said, n_turns = stored_with(said, F.count("*"))
+    steps = stored(_steps(said, n_turns))
+    ids = steps.where("depth = 1").select("conv_id")
     if conversations is not None:
         ids = ids.union(conversations.select("conv_id").dropna())
     at_root = {"depth": F.lit(0), "node": _node(F.lit(0), F.lit(0), F.lit(0)), "n_words": F.lit(0)}
-    members = steps.unionByName(ids.distinct().withColumns(at_root), allowMissingColumns=True)
 
-    nodes = members.groupBy("node", "parent", "depth", "n_words").agg(
-        F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs")
+    def with_root(ids: DataFrame) -> DataFrame:
+        return steps.unionByName(ids.withColumns(at_root), allowMissingColumns=True)
+
+    members = with_root(ids.distinct()).groupBy("node", "parent", "depth", "n_words")
+    nodes = members.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs"))
+    arcs = stored(_arcs(stored(nodes.withColumn("id", F.monotonically_increasing_id())), n_turns))
+    described = arcs.where("NOT is_exit").selectExpr(
+        "id", "family AS node", "depth", "n_words", "conv_id", "n_convs", "n_children"
     )
-    tree = stored(_with_relatives(stored(nodes.withColumn("id", F.monotonically_increasing_id()))))
-    described = tree.drop("parent_id", "first_child", "next_sibling")
-    ends = members.groupBy("conv_id").agg(F.max_by("node", "depth").alias("node"))
-    return PrefixTrie(described.join(_subtree_totals(tree), "id").drop("id"), ends)
+    ends = with_root(ids).groupBy("conv_id").agg(F.max_by("node", "depth").alias("node"))
+    return PrefixTrie(described.join(_subtree_totals(arcs), "id").drop("id"), ends)
 
 
 def _node(depth: Column, *halves: Column) -> Column:
     return F.unhex(F.concat(*(F.lpad(F.hex(half), 16, "0") for half in halves), F.hex(depth)))
 
 
-def _steps(said: DataFrame) -> DataFrame:
+def _steps(said: DataFrame, n_turns: int) -> DataFrame:
     """``conv_id, depth, node, parent, n_words`` for every turn.
 
     A prefix is hashed as the exclusive or of its numbered turns. Unlike a chain of hashes, that can
@@ -103,7 +106,7 @@ def _steps(said: DataFrame) -> DataFrame:
     max_rows = Limits.of(said).task_rows(_TURN_WIDTH)
     # Equal rows are interchangeable, so any number will do to deal them into several stretches.
     told_apart = said.withColumn("copy", F.col("_metadata.row_index"))
-    ordered = Stretches.of(told_apart, ["conv_id"], ["turn", "content", "copy"], max_rows)
+    ordered = Stretches.of(told_apart, ["conv_id"], ["turn", "content", "copy"], max_rows, n_turns)
     own = {half: F.xxhash64(F.lit(half), "depth", "content") for half in ("high", "low")}
     hashed = ordered.running(F.sum, depth=F.lit(1)).running(F.bit_xor, **own)
     return hashed.rows.select(
@@ -115,44 +118,52 @@ def _steps(said: DataFrame) -> DataFrame:
     )
 
 
-def _with_relatives(nodes: DataFrame) -> DataFrame:
-    """Add ``n_children, parent_conv_id`` and the ids of parent, first child and next sibling."""
-    children = nodes.where("depth > 0").select("parent", "conv_id", "id")
-    families = children.groupBy(F.col("parent").alias("node")).agg(
-        F.count("*").alias("n_children"), F.min_by("id", "conv_id").alias("first_child")
-    )
-    nodes = stored(nodes.join(families, "node", "left").fillna({"n_children": 0}))
-
-    parents = nodes.where("n_children > 0").selectExpr(
-        "node AS parent", "id AS parent_id", "conv_id AS parent_conv_id", "n_children AS n_siblings"
-    )
-    placed = stored(attach(nodes, parents, ["parent"], "left").drop("parent"))
-    siblings = placed.where("n_siblings > 1").select("parent_id", "conv_id", "id")
-    following = with_neighbours(siblings, ["parent_id"], ["conv_id"])
-    following = following.selectExpr("id", "after.id AS next_sibling")
-    return placed.drop("n_siblings").join(following, "id", "left")
-
+def _arcs(nodes: DataFrame, n_turns: int) -> DataFrame:
+    """Two rows per node, each with its ``next`` arc. ``item`` 2 id enters it; the next leaves it.
 
-def _subtree_totals(tree: DataFrame) -> DataFrame:
-    """``id, n_leaves, saved_tokens, enter, exit``. Arc 2 id enters a node; the next leaves it."""
-    arcs = tree.selectExpr(
+    A node's *family* is the arc that enters it and then those that leave its children. Each is
+    followed by the entry to the next child, or else by the node's exit, so one sort links them all.
+    An entry also has the node's ``n_children``, and an exit its ``parent_conv_id``.
+    """
+    arcs = nodes.selectExpr(
+        "id",
         "conv_id",
         "depth",
-        """stack(2,
-            2 * id, coalesce(2 * first_child, 2 * id + 1),
-                bigint(n_children = 0), (n_convs - 1) * n_words,
-            2 * id + 1, coalesce(2 * next_sibling, 2 * parent_id + 1),
-                0L, 0L
-        ) AS (item, next, n_leaves, saved_tokens)""",
-        "1L AS position",
+        """stack(2, false, node, n_words, n_convs, true, parent, NULL, NULL)
+           AS (is_exit, family, n_words, n_convs)""",
+    )
+    is_exit, own = F.col("is_exit"), F.struct("conv_id", "id")
+    max_rows = Limits.of(nodes).task_rows(len(arcs.columns))
+    families = Stretches.of(arcs, ["family"], ["is_exit", "conv_id"], max_rows, n_turns + 1)
+    folds = {"child": F.min, "n_later": F.sum}
+    linked = families.running(F.max, top=F.when(~is_exit, own)).remaining(
+        lambda name: folds[name](name), child=F.when(is_exit, own), n_later=F.lit(1)
+    )
+    return linked.rows.selectExpr(
+        *arcs.columns,
+        "2 * id + int(is_exit) AS item",
+        "coalesce(2 * child.id, 2 * top.id + 1) AS next",
+        "if(is_exit, NULL, coalesce(n_later, 0)) AS n_children",
+        "if(is_exit, top.conv_id, NULL) AS parent_conv_id",
     )
+
+
+def _subtree_totals(arcs: DataFrame) -> DataFrame:
+    """``id, parent_conv_id, n_leaves, saved_tokens, enter, exit`` from the two arcs of a node."""
+    weights = {
+        "n_leaves": (F.col("n_children") == 0).cast("bigint"),
+        "saved_tokens": (F.col("n_convs") - 1) * F.col("n_words"),
+    }
+    weighed = arcs.withColumns(weights).fillna(0, list(weights)).selectExpr("*", "1L AS position")
     # The tour mostly follows one conversation, or steps to a sibling with the next larger id.
-    near = arcs.repartitionByRange(task_count(tree.sparkSession), "conv_id", "depth")
-    weights = ["n_leaves", "saved_tokens"]
+    near = weighed.repartitionByRange(task_count(arcs.sparkSession), "conv_id", "depth")
     ranked = prefix_sums(near.sortWithinPartitions("conv_id", "depth"), [*weights, "position"])
 
+    exits = arcs.where("is_exit").select("item", "parent_conv_id")
+    known = ranked.unionByName(exits, allowMissingColumns=True)
     sign = F.col("item") % 2 * 2 - 1
-    return ranked.groupBy(F.shiftright("item", 1).alias("id")).agg(
+    return known.groupBy(F.shiftright("item", 1).alias("id")).agg(
+        F.max("parent_conv_id").alias("parent_conv_id"),
         *(F.sum(sign * F.col(name)).alias(name) for name in weights),
         F.min("position").alias("enter"),
         F.max("position").alias("exit"),

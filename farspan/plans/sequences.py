@@ -21,10 +21,18 @@ class Stretches:
 
     @classmethod
     def of(
-        cls, df: DataFrame, by: Sequence[str], order: Sequence[str], max_rows: int
+        cls,
+        df: DataFrame,
+        by: Sequence[str],
+        order: Sequence[str],
+        max_rows: int,
+        at_most: int | None = None,
     ) -> "Stretches":
-        """Cut up the groups above ``max_rows``. Rows that tie in ``order`` stay in one stretch."""
-        large = large_groups(df, by, max_rows)
+        """Cut up the groups above ``max_rows``. Rows that tie in ``order`` stay in one stretch.
+
+        ``at_most`` is a known bound on the groups, which may spare counting them.
+        """
+        large = large_groups(df, by, max_rows, at_most)
         if large is None:
             return cls(df, by, order)
         n_rows = large.agg(F.sum("group_rows")).first()[0]
@@ -45,21 +53,35 @@ class Stretches:
 
         ``fold`` must also combine its own results, as a sum, a minimum or an exclusive or does.
         """
+        return self._folded(fold, values, F.asc, last=0)
+
+    def remaining(self, fold: Callable[[str], Column], **values: Column) -> "Stretches":
+        """As ``running``, but over the rows of the group after each. The last row gets nulls."""
+        return self._folded(fold, values, F.desc, last=-1)
+
+    def _folded(
+        self,
+        fold: Callable[[str], Column],
+        values: dict[str, Column],
+        direction: Callable[[str], Column],
+        last: int,
+    ) -> "Stretches":
         rows, by = self.table.withColumns(values), list(self.by)
+        in_order = [direction(name) for name in self.order]
 
-        def folded(df: DataFrame, keys: list[str], order: list[str], last: int = 0) -> DataFrame:
+        def folded(df: DataFrame, keys: list[str], order: list[Column], last: int) -> DataFrame:
             so_far = Window.partitionBy(*keys).orderBy(*order)
             so_far = so_far.rowsBetween(Window.unboundedPreceding, last)
             return df.withColumns({name: fold(name).over(so_far) for name in values})
 
         if "stretch" not in rows.columns:
-            return replace(self, table=folded(rows, by, list(self.order)))
+            return replace(self, table=folded(rows, by, in_order, last))
         # Each stretch is lent one row that stands for all stretches before it.
         stretches = rows.where("stretch IS NOT NULL").groupBy(*by, "stretch")
         totals = stretches.agg(*(fold(name).alias(name) for name in values))
-        lent = folded(totals, by, ["stretch"], last=-1)
+        lent = folded(totals, by, [direction("stretch")], last=-1)
         padded = rows.withColumn("own", F.lit(True)).unionByName(lent, allowMissingColumns=True)
-        summed = folded(padded, [*by, "stretch"], ["own", *self.order])
+        summed = folded(padded, [*by, "stretch"], [F.asc("own"), *in_order], last)
         return replace(self, table=summed.where("own").drop("own"))
 
 

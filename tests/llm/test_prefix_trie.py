@@ -10,6 +10,7 @@ import pytest
 from farspan.llm import list_ranking
 from farspan.llm.list_ranking import prefix_sums
 from farspan.llm.prefix_trie import prefix_trie
+from farspan.plans import cluster
 from tests.helpers import frame, rows_of
 from tests.llm.by_hand import framed, nulls_first, sha256, trie_nodes
 from tests.llm.corpus import ODD_ROWS
@@ -63,6 +64,23 @@ def test_the_trie_matches_brute_force(spark, either_join):
         assert outer[0] < enter < leave < outer[1]
 
 
+def test_children_too_many_for_a_task_are_toured_in_order(spark, set_limits):
+    set_limits(task_values=900)
+    scripts = {i: ["hello there", f"reply {i}"][i % 2 :] for i in range(-150, 150)}
+    rows = [(i, turn, "u", text) for i in scripts for turn, text in enumerate(scripts[i])]
+    found = rows_of(prefix_trie(turn_frame(spark, rows)).nodes, *COLUMNS, "enter")
+    expected = trie_nodes({i: [("u", text) for text in script] for i, script in scripts.items()})
+    assert [node[:-1] for node in found] == [node[:-1] for node in expected]
+    toured = [node[0] for node in sorted(found, key=lambda node: node[-1])]
+    assert toured == [-150, -150, *range(-150, 150, 2), *range(-149, 150, 2)]
+
+
+def test_the_trie_is_stored_only_a_few_times(spark):
+    with mock.patch.object(cluster, "fresh_folder", wraps=cluster.fresh_folder) as tables:
+        prefix_trie(turn_frame(spark, [(i, 0, "u", f"hello {i % 9}") for i in range(30)]))
+    assert tables.call_count <= 7
+
+
 def test_no_conversations_and_only_turnless_ones(spark):
     assert prefix_trie(turn_frame(spark, [])).nodes.isEmpty()
     trie = prefix_trie(turn_frame(spark, []), spark.range(4, 6).toDF("conv_id"))
@@ -80,6 +98,22 @@ def test_a_scattered_list_is_ranked_in_a_few_levels(spark, set_limits):
     assert 1 < deeper.call_count < 7
 
 
+def test_a_list_that_fits_a_task_takes_one_more_level_however_wide_the_shuffles(spark):
+    order = random.Random(3).sample(range(40), 40)
+    items = frame(spark, sorted(zip(order, [*order[1:], None], [1] * 40)), ITEMS)
+    repartition = type(items).repartition
+
+    def widened(df, n_tasks, *keys):
+        return repartition(df, max(n_tasks, 8) if keys else n_tasks, *keys)
+
+    with (
+        mock.patch.object(type(items), "repartition", widened),
+        mock.patch.object(list_ranking, "prefix_sums", wraps=prefix_sums) as deeper,
+    ):
+        found = rows_of(prefix_sums(items, ["weight"]))
+    assert found == sorted(zip(order, range(40))) and deeper.call_count == 1
+
+
 @pytest.mark.parametrize(
     ("links", "message"),
     [([(1, 2), (2, 1)], "cycle"), ([(1, None), (2, None)], "single"), ([(1, 2), (2, 9)], "single")],
