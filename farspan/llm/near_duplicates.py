@@ -176,26 +176,26 @@ def _roots(candidates: Lookup, likeness: Likeness) -> Lookup:
     parts = connected_components(links, parts)
     if not crowded.n_bytes:
         return parts
-    crowd = crowded.attach_to(seats, ["cell"]).select("node").distinct()
-    return _joined_by_rare_shingles(crowd, parts, candidates, likeness)
+    members = crowded.attach_to(seats, ["cell"]).select("node", F.col("node").alias("part"))
+    members = to_roots(members.distinct(), "part", parts)
+    # The crowd's texts are picked out once, so that no later join moves those of other nodes.
+    crowd = Lookup.store(attach(candidates.table.drop("centrality"), members, ["node"]))
+    return _joined_by_rare_shingles(crowd, parts, likeness)
 
 
-def _joined_by_rare_shingles(
-    crowd: DataFrame, parts: Lookup, candidates: Lookup, likeness: Likeness
-) -> Lookup:
-    """``parts``, joined by all links between the nodes of ``crowd``."""
-    members = to_roots(crowd.withColumn("part", F.col("node")), "part", parts)
-    texts = candidates.table.select("node", "n_bytes", "text").join(members, "node")
+def _joined_by_rare_shingles(crowd: Lookup, parts: Lookup, likeness: Likeness) -> Lookup:
+    """``parts``, joined by all links within a ``crowd`` of candidates, each with its ``part``."""
+    texts = spread(crowd.table.select("node", "part", "n_bytes", "text"))
     followed = rare_shingle_leaders(texts, likeness.shingle_words, likeness.threshold - _ROUNDING)
 
     seats = _beside_best_leader(followed.where("part != leader.part"))
-    links = _verified_links(to_roots(seats, "part", parts), candidates, likeness)
+    links = _verified_links(to_roots(seats, "part", parts), crowd, likeness)
     parts = connected_components(links, parts)
 
     seats = followed.withColumns({"cell": F.col("leader.node"), "home": F.col("leader.node")})
     seats = to_roots(to_roots(seats.drop("leader"), "home", parts), "part", parts)
     seats = seats.withColumns({"bands": F.lit(_ALL_BANDS), "is_guest": F.expr("part != home")})
-    links = _verified_links(stored(seats.drop("home")), candidates, likeness, guests_meet=True)
+    links = _verified_links(stored(seats.drop("home")), crowd, likeness, guests_meet=True)
     return connected_components(links, parts)
 
 

@@ -87,6 +87,22 @@ def test_pages_with_one_template_are_not_compared_pairwise(spark):
     assert n_pairs < len(rows) ** 2 / 10
 
 
+def test_the_search_of_a_crowd_joins_no_other_texts(spark, set_limits):
+    set_limits(tile_rows=64)
+    template = prose("template", 165)
+    pages = [f"{template} {prose(i, 25 + i % 20, 10**9)}" for i in range(40)]
+    pages += [edited(page, 180) for page in pages[::8]]
+    others = [edited(prose(f"other {i}"), *places) for i in range(20) for places in ([], [79])]
+    rows = [(i, text, "a") for i, text in enumerate(pages + others)]
+    rows += [rows[0], (1, pages[2], "a"), (None, edited(pages[3], 182), "a"), *ODD_ROWS]
+    verify = near_duplicates._verified_links
+    with mock.patch.object(near_duplicates, "_verified_links", wraps=verify) as watched:
+        found = rows_of(duplicate_classes(documents(spark, rows)))
+    assert found == classes_by_brute_force(rows)
+    joined = [{row.text for row in call.args[1].table.collect()} for call in watched.call_args_list]
+    assert [texts.isdisjoint(others) for texts in joined] == [False, False, True, True]
+
+
 def test_the_ready_made_job_matches_brute_force(spark):
     table = pq.read_table(f"{tables()}/documents.parquet").to_pylist()
     rows = [(row["doc_id"], row["text"], None) for row in table]
