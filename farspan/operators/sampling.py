@@ -1,12 +1,21 @@
 """Repeatable samples and a first look at a point set."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farspan.functions.geometry import is_finite
 from farspan.limits import require_positive
+from farspan.plans.broadcast import side_table
+from farspan.plans.cluster import task_count
+from farspan.plans.groups import join_on
 from farspan.plans.ranking import first_rows
 
+_SPOT = ("x", "y")
+# A spot is busy from about 20,000 rows on, which is 20 rows of the sample.
+_SAMPLED_SHARE, _BUSY_SAMPLED_ROWS = 0.001, 20
+# Beyond this many of the busiest spots per task, each holds only a small part of a task's rows.
+_BUSY_SPOTS_PER_TASK = 8
+
 
 def ticket(seed: int) -> Column:
     """A number from 0 to 1 that looks random but depends only on the seed and the point's id."""
@@ -39,10 +48,7 @@ def point_count(df: DataFrame, id_col: str = "id") -> DataFrame:
     """
     usable = is_finite(F.col("x")) & is_finite(F.col("y"))
     rows = df.select(*(F.when(usable, F.col(name)).alias(name) for name in (id_col, "x", "y")))
-    spots = rows.groupBy("x", "y").agg(
-        F.count("*").alias("n_rows"), F.count_distinct(id_col).alias("n_points")
-    )
-    summary = spots.agg(
+    summary = _spot_counts(rows, id_col).agg(
         F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"),
         F.coalesce(F.sum("n_points"), F.lit(0)).alias("n_points"),
         F.count("x").alias("n_locations"),
@@ -52,3 +58,36 @@ def point_count(df: DataFrame, id_col: str = "id") -> DataFrame:
         F.max("y").alias("max_y"),
     )
     return summary.withColumn("max_k", F.floor(F.sqrt("n_points")))
+
+
+def _spot_counts(rows: DataFrame, id_col: str) -> DataFrame:
+    """Rows of ``x, y, n_rows, n_points`` that name each spot once and add up to its counts.
+
+    Most rows are shuffled once, by spot. A busy spot would overload one task that way, so its rows
+    are first spread by id. The sample that finds such spots decides only where rows meet.
+    """
+    sampled = rows.select(*_SPOT).sample(_SAMPLED_SHARE, 0).groupBy(*_SPOT).count()
+    busiest = sampled.where(F.col("count") >= _BUSY_SAMPLED_ROWS).orderBy(F.desc("count"))
+    n_busy = _BUSY_SPOTS_PER_TASK * task_count(rows.sparkSession)
+    busy = side_table(busiest.limit(n_busy).drop("count"))
+    if busy is None:
+        return _counted_in_order(rows, id_col)
+    of_busy = join_on(rows, busy, _SPOT, "left_semi").groupBy(*_SPOT)
+    of_others = _counted_in_order(join_on(rows, busy, _SPOT, "left_anti"), id_col)
+    return of_others.unionByName(
+        of_busy.agg(F.count("*").alias("n_rows"), F.count_distinct(id_col).alias("n_points"))
+    )
+
+
+def _counted_in_order(rows: DataFrame, id_col: str) -> DataFrame:
+    """``_spot_counts`` by one sort: a spot's first row names it, and an id's first is a point."""
+    by_id = Window.partitionBy(*_SPOT).orderBy(F.asc_nulls_first(id_col))
+    is_new_spot = F.row_number().over(by_id) == 1
+    is_new_point = ~F.col(id_col).eqNullSafe(F.lag(id_col).over(by_id))
+    # As in a grouping, -0.0 is reported as 0.0.
+    spot = {name: F.when(F.col(name) == 0, F.abs(name)).otherwise(F.col(name)) for name in _SPOT}
+    return rows.select(
+        *(F.when(is_new_spot, value).alias(name) for name, value in spot.items()),
+        F.lit(1).alias("n_rows"),
+        is_new_point.cast("bigint").alias("n_points"),
+    )
