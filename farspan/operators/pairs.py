avg_pairwise_distance: copy each point to half as many tiles

Symptom: The mean distance over 21 MB of embeddings wrote and read 162 MB of shuffle.
Evidence: A tile held two whole blocks, so each of 51,282 points was copied once for each of nine blocks, 461,538 rows in all.
Fix: Fill a tile with one slice of every block, arranged so that any two slices meet exactly once. This needs about half the copies under the same cap on a tile's size, and nothing is broadcast.
Effect: at 1 GB of input CPU 232 -> 218 s, shuffle 0.65 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3325 -> 3156 s, shuffle 15.02 -> 9.08 GB, spill 15.02 -> 9.08 GB, read 0.51 -> 0.51 GB, longest task 29 -> 24 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 160 -> 148 s, shuffle 0.32 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -68,8 +68,9 @@ def pair_statistics(
         yield pa.table({name: np.array([value]) for name, value in row.items()})
 
     schema = schema_of(points, by, "n bigint, pairs bigint, total double, low double, high double")
-    tiles = group_tiles(points.select(*by, "id", "v"), by, at_most).reduce(summarise, schema)
-    return tiles.groupBy(*by).agg(
+    tiles = group_tiles(points.select(*by, "id", "v"), by, at_most, mix=True)
+    summaries = tiles.reduce(summarise, schema)
+    return summaries.groupBy(*by).agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("n_points"),
         F.coalesce(F.sum("pairs"), F.lit(0)).alias("n_pairs"),
         F.try_divide(F.sum("total"), F.sum("pairs")).alias("avg_dist"),

@@ -3,6 +3,10 @@
 Points are hashed into blocks of bounded size, and a *tile* is a pair of blocks. Spark shuffles
 the points to their tiles, and a task reduces each tile at once, so pairs never become rows unless
 they are the result. Hashing by id makes all tiles equally large, whatever the groups look like.
+
+*Mixed* tiles need about half as many copies of a point for the same tile size. Each of p blocks,
+p being prime, is a tile by itself and is also cut into p slices. Tile (line, slope) takes slice
+(line + slope * b) mod p of every block b, so two slices of different blocks share exactly one tile.
 """
 
 import math
@@ -31,13 +35,15 @@ class Tiles(NamedTuple):
     """Points on their way to tiles. Unless they are ``split``, each group is a single tile.
 
     Adaptive execution would size tasks by their bytes, which say little about quadratic work. So
-    where that work is not known to be slight, tiles are dealt evenly to ``n_tasks`` tasks.
+    where that work is not known to be slight, tiles are dealt evenly to ``n_tasks`` tasks. Mixed
+    tiles are made of ``n_mixed`` blocks.
     """
 
     rows: DataFrame
     by: Sequence[str]
     split: bool
     n_tasks: int | None = None
+    n_mixed: int = 0
 
     def reduce(self, kernel: TileKernel, schema: StructType) -> DataFrame:
         """Apply ``kernel`` to pairs of tables of at most ``tile_rows`` rows that cover all tiles.
@@ -48,33 +54,52 @@ class Tiles(NamedTuple):
             dealt = self.n_tasks is not None
             rows = self.rows.repartition(self.n_tasks, *self.by) if dealt else self.rows
             return map_groups(rows, self.by, lambda table: kernel(table, None), schema, dealt)
-        side = Limits.of(self.rows).tile_rows
+        side, n_mixed = Limits.of(self.rows).tile_rows, self.n_mixed
 
         def pieces(block: pa.Table) -> list[pa.Table]:
             return [block[start : start + side] for start in range(0, len(block), side)]
 
+        def across_blocks(ordered: pa.Table) -> Iterator[tuple[pa.Table, pa.Table]]:
+            blocks = ordered["block"].to_numpy()
+            if blocks[0] < blocks[-1]:
+                middle = blocks.searchsorted((blocks[0] + blocks[-1]) // 2, side="right")
+                yield from product(pieces(ordered[:middle]), pieces(ordered[middle:]))
+                yield from across_blocks(ordered[:middle])
+                yield from across_blocks(ordered[middle:])
+
         def work(tile: pa.Table) -> Iterator[pa.Table]:
-            second = tile["second"].to_numpy()
-            lefts, rights = pieces(tile.filter(~second)), pieces(tile.filter(second))
             if tile["tile_a"][0] == tile["tile_b"][0]:
-                meetings = [*product(lefts, [None]), *combinations(lefts, 2)]
+                own = pieces(tile)
+                meetings = [*product(own, [None]), *combinations(own, 2)]
+            elif n_mixed:
+                meetings = across_blocks(tile.sort_by("block"))
             else:
-                meetings = product(lefts, rights)
+                second = tile["second"].to_numpy()
+                meetings = product(pieces(tile.filter(~second)), pieces(tile.filter(second)))
             for left, right in meetings:
                 yield from kernel(left, right)
 
-        number = F.expr("tile_b * (tile_b + 1L) div 2 + tile_a") + F.hash(F.lit(0), *self.by)
+        if n_mixed:
+            place = F.expr(f"greatest(tile_b - {n_mixed} + 1, 0) * {n_mixed} + tile_a")
+        else:
+            place = F.expr("tile_b * (tile_b + 1L) div 2 + tile_a")
+        number = place + F.hash(F.lit(0), *self.by)
         rows = self.rows.repartitionById(self.n_tasks, F.pmod(number, self.n_tasks).cast("int"))
         return map_groups(rows, [*self.by, "tile_a", "tile_b"], work, schema, dealt=True)
 
 
 def group_tiles(
-    points: DataFrame, by: Sequence[str] = (), at_most: int | None = None, side: int | None = None
+    points: DataFrame,
+    by: Sequence[str] = (),
+    at_most: int | None = None,
+    side: int | None = None,
+    mix: bool = False,
 ) -> Tiles:
     """Tiles that hold each pair of points of one group exactly once.
 
     ``at_most`` is a known bound on the size of the groups. It saves counting them. Groups are split
-    from ``side`` rows on, by default ``tile_rows``.
+    from ``side`` rows on, by default ``tile_rows``. With ``mix``, a whole set gets mixed tiles if
+    they save copies.
     """
     side = side or Limits.of(points).tile_rows
     if at_most is None and not by:
@@ -83,7 +108,8 @@ def group_tiles(
         if at_most <= side:
             return Tiles(points, by, split=False)
         sized = points.withColumn("group_rows", F.lit(at_most))
-        return hashed_tiles(sized, by, at_most**2 / 2, side)
+        n_mixed = _mixed_block_count(sized, at_most, side) if mix and not by else 0
+        return hashed_tiles(sized, by, at_most**2 / 2, side, n_mixed)
     large = large_groups(points, by, side)
     if large is None:
         return Tiles(points, by, split=False, n_tasks=task_count(points.sparkSession))
@@ -103,12 +129,32 @@ def block_bounds(points: DataFrame) -> tuple[int, int]:
     return largest, math.isqrt(2 * _TILES_PER_CORE * n_cores)
 
 
-def hashed_tiles(points: DataFrame, by: Sequence[str], n_pairs: float, side: int) -> Tiles:
+def _mixed_block_count(points: DataFrame, n_rows: int, side: int) -> int:
+    """The fewest blocks whose mixed tiles save copies and load no task more; 0 if there are none.
+
+    A tile may outgrow a pair of blocks only while it fits a task and every task still gets one.
+    """
+    (largest, enough), n_tasks = block_bounds(points), task_count(points.sparkSession)
+    n_paired = math.ceil(max(n_rows / largest, min(n_rows / side, enough)))
+    for n in range(max(2, math.ceil(n_rows / (2 * largest))), n_paired - 1):
+        is_prime = all(n % divisor for divisor in range(2, math.isqrt(n) + 1))
+        if is_prime and (2 * n >= n_paired or n * (n + 1) >= n_tasks):
+            return n
+    return 0
+
+
+def hashed_tiles(
+    points: DataFrame, by: Sequence[str], n_pairs: float, side: int, n_mixed: int = 0
+) -> Tiles:
     """Tiles of all ``n_pairs`` within groups whose sizes are given in the column ``group_rows``.
 
     A point is copied once per block. So as soon as there are a few tiles for every core, blocks
-    grow beyond ``side`` rows rather than in number, until a tile fills a task.
+    grow beyond ``side`` rows rather than in number, until a tile fills a task. A prime ``n_mixed``
+    asks for mixed tiles of that many blocks.
     """
+    if n_mixed:
+        block = F.pmod(F.xxhash64("id"), F.lit(n_mixed))
+        return block_tiles(points, by, block, F.lit(n_mixed), n_pairs, n_mixed=n_mixed)
     (largest, enough), n_rows = block_bounds(points), F.col("group_rows")
     n_blocks = F.ceil(F.greatest(n_rows / largest, F.least(n_rows / side, F.lit(enough))))
     return block_tiles(points, by, F.pmod(F.xxhash64("id"), n_blocks), n_blocks - 1, n_pairs)
@@ -121,13 +167,25 @@ def block_tiles(
     last_partner: Column,
     n_pairs: float,
     first_partner: Column | int = 0,
+    n_mixed: int = 0,
 ) -> Tiles:
-    """Tiles that pair each point's ``block`` with the blocks from its first to its last partner."""
+    """Tiles that pair each point's ``block`` with the blocks from its first to its last partner.
+
+    In mixed tiles the partners are the slopes below ``n_mixed``, and then the block's own tile.
+    """
     by_work = min(MAX_TASKS, math.ceil(n_pairs / _PAIRS_PER_TASK))
     n_tasks = max(by_work, task_count(points.sparkSession))
     copies = points.withColumn("block", block).withColumn(
         "partner", F.explode(F.sequence(F.lit(first_partner), last_partner))
     )
+    if n_mixed:
+        own_tile = F.when(F.col("partner") == n_mixed, F.col("block"))
+        own_slice = F.pmod(F.xxhash64("id", "block"), F.lit(n_mixed))
+        line = F.pmod(own_slice - F.col("partner") * F.col("block"), F.lit(n_mixed))
+        slope = n_mixed + F.col("partner")
+        tile = {"tile_a": own_tile.otherwise(line), "tile_b": own_tile.otherwise(slope)}
+        mixed = copies.withColumns(tile).drop("partner")
+        return Tiles(mixed, by, split=True, n_tasks=n_tasks, n_mixed=n_mixed)
     tiled = copies.withColumns(
         {
             "tile_a": F.least("block", "partner"),
